@@ -1,0 +1,101 @@
+"""Finding the themes of pages without labels, by latent Dirichlet allocation."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pageloom.functions.sql_text import literals, struct
+from pageloom.operators.classifiers import PAGE_WORDS
+from pageloom.session import checkpoint
+
+N_THEMES = 12
+WORDS_PER_THEME = 10
+PASSES = 20
+MIN_WEIGHT = 0.2
+
+VOCABULARY_SIZE = 50_000
+MIN_PAGES = 3
+# A word on a larger share of its language's pages is a function word.
+MAX_SHARE = 0.1
+# A word crosses languages if it is at least this common outside its main language, relative to inside.
+MIN_SPREAD = 0.1
+
+
+def discover(docs: DataFrame, n_themes: int = N_THEMES, across_languages: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The themes (``theme_id, words``), and every page with its main theme and all its weighty ``themes``.
+
+    In a corpus of several languages the strongest pattern is the language itself. ``across_languages``
+    therefore builds themes from the words that languages share, such as names and technical terms,
+    provided that there are enough of them. A page without any word of the vocabulary has no theme.
+    """
+    language = r"if(page_metadata.language RLIKE r'^[a-z]{2}\z', page_metadata.language, '') AS language"
+    pages = checkpoint(docs.selectExpr("source_key", "page_metadata.title", language, f"{PAGE_WORDS} AS words"))
+    if vocabulary := _vocabulary(pages, n_themes * WORDS_PER_THEME if across_languages else None):
+        typical_words, weighted = _fit(pages, vocabulary, n_themes)
+    else:
+        typical_words, weighted = [], pages.selectExpr("*", "cast(array() AS ARRAY<DOUBLE>) AS weights")
+
+    words = f"cast(array({', '.join(f'array({literals(theme)})' for theme in typical_words)}) AS ARRAY<ARRAY<STRING>>)"
+    ranked = f"sort_array(transform(weights, (w, i) -> {struct(weight='w', theme_id='i')}), false)"
+    themed = weighted.selectExpr("*", f"filter({ranked}, (theme, i) -> i = 0 OR theme.weight >= {MIN_WEIGHT}) AS themes")
+    page_themes = themed.selectExpr(
+        "source_key",
+        "title",
+        "get(themes, 0).theme_id AS theme_id",
+        "get(themes, 0).weight AS theme_weight",
+        f"get({words}, get(themes, 0).theme_id) AS theme_words",
+        "themes",
+    )
+    return docs.sparkSession.sql(f"SELECT posexplode({words}) AS (theme_id, words)"), page_themes
+
+
+def _vocabulary(pages: DataFrame, min_shared_words: int | None) -> list[str]:
+    """The commonest content words; only those that cross languages if there are ``min_shared_words`` of them."""
+    # Two-letter codes bound this side to a few hundred rows.
+    languages = F.broadcast(pages.groupBy("language").agg(F.expr("count(*) AS n_in_language")))
+    n_known = pages.where("language != ''").count()
+    uses = pages.selectExpr("language", "explode(array_distinct(words)) AS word").groupBy("word", "language").count()
+    words = (
+        uses.where(r"word RLIKE r'\p{L}.|.\p{L}'")
+        .join(languages, "language")
+        .groupBy("word")
+        .agg(
+            F.expr("sum(count) AS n_pages"),
+            F.expr("sum(count) FILTER (WHERE language != '') AS n_known"),
+            F.expr("max(struct(language != '' AS is_known, count, n_in_language)) AS main"),
+        )
+        .where(f"n_pages >= {MIN_PAGES} AND main.count <= greatest({MAX_SHARE} * main.n_in_language, {MIN_PAGES})")
+    )
+    share_elsewhere = f"try_divide(n_known - main.count, {n_known} - main.n_in_language)"
+    is_shared = f"coalesce({share_elsewhere} >= {MIN_SPREAD} * main.count / main.n_in_language, false)"
+
+    def commonest(candidates: DataFrame) -> list[str]:
+        return [row.word for row in candidates.orderBy(F.desc("n_pages"), "word").select("word").take(VOCABULARY_SIZE)]
+
+    if min_shared_words and len(shared := commonest(words.where(is_shared))) >= min_shared_words:
+        return shared
+    return commonest(words)
+
+
+def _fit(pages: DataFrame, vocabulary: list[str], n_themes: int) -> tuple[list[list[str]], DataFrame]:
+    """Each theme's typical words, and the pages with their theme ``weights``."""
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(pages)
+    # Every pass sees all pages and all but replaces the last estimate, which is batch variational Bayes.
+    model = LDA(
+        k=n_themes,
+        maxIter=PASSES,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        learningDecay=0.01,
+        docConcentration=[0.3],
+        optimizeDocConcentration=False,
+        seed=1,
+    ).fit(counts)
+    themes = sorted(model.describeTopics(WORDS_PER_THEME).collect())
+    weighted = model.transform(counts).withColumn("weights", vector_to_array("topicDistribution"))
+    weighted = weighted.withColumn("weights", F.expr("if(array_max(weights) > 0, weights, array())"))
+    return [[vocabulary[index] for index in theme.termIndices] for theme in themes], weighted

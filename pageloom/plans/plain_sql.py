@@ -1,7 +1,7 @@
 """What the jobs return, stated a second time in plain DuckDB SQL over the input tables.
 
 ``sql/<job>.sql`` ignores scale and says it in the simplest way, which makes it both a definition to
-read and a check to run. ``@name`` stands for the subquery in ``sql/shared/<name>.sql``.
+read and a check to run. ``@name`` stands for the text of ``sql/shared/<name>.sql``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import re
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
-_SHARED = re.compile(r"(?<=\s)@([a-z_]+)")
+_SHARED = re.compile(r"@([a-z_]+)")
 
 
 def statements() -> dict[str, str]:

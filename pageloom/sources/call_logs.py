@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pageloom.functions.sql_text import literal
 from pageloom.operators.joins import broadcast_if_small
@@ -26,6 +26,8 @@ PAYLOAD_LOG = f"""{SCHEMAS["gateway_payloads"]}, trace_id bigint, attempt int, t
 
 IS_TRANSIENT = "coalesce(status_code = 429 OR status_code >= 500, true)"
 
+_REQUEST = ("trace_id", "source_key")
+
 
 def usage_log(workspace: Workspace) -> AppendLog:
     return AppendLog(workspace.spark, workspace.path("usage_log"), USAGE_LOG, ["request_id"], "call_date")
@@ -70,58 +72,67 @@ class ModelClient:
         With ``fallbacks`` (``endpoint, fallback_endpoint``) a failed request moves on from endpoint to
         endpoint until one answers, the route ends, or it would return to one that was tried.
         """
-        routes = fallbacks and broadcast_if_small(fallbacks.select("endpoint", "fallback_endpoint"))
-        calls = requests.selectExpr("*", "request_id AS trace_id", "array(endpoint) AS tried")
-        attempts = []
-        while True:
-            attempts.append(self._with_next_endpoint(self._outcomes(calls), routes))
-            calls = attempts[-1].where("next_endpoint IS NOT NULL").selectExpr(
-                "xxhash64(trace_id, tried, next_endpoint) AS request_id",
-                "next_endpoint AS endpoint",
-                "task",
-                "source_key",
-                "request_body",
-                "trace_id",
-                "array_append(tried, next_endpoint) AS tried",
-            )
-            if (routes is None and not self.retries) or calls.isEmpty():
-                break
-        every_attempt = reduce(DataFrame.unionByName, attempts)
-        usage_log(self.workspace).append_missing(usage_from_payloads(every_attempt))
-        return every_attempt.where("next_endpoint IS NULL").drop("next_endpoint")
-
-    def _outcomes(self, calls: DataFrame) -> DataFrame:
-        """Make the calls that have no stored outcome, and return the stored outcomes of all."""
         log = payload_log(self.workspace)
-        holds_other_calls = not log.is_new()
-        for wave in in_waves(log.missing(calls), "request_id", self.calls_per_wave):
+        routes = None if fallbacks is None else broadcast_if_small(fallbacks.select("endpoint", "fallback_endpoint"))
+        first_attempts = requests.selectExpr("*", "request_id AS trace_id", "array(endpoint) AS tried")
+        # A new log will hold these requests and nothing else, so the first and largest run needs no join.
+        asked = None if log.is_new() else checkpoint(first_attempts.select(*_REQUEST))
+
+        self._send(log.missing(first_attempts), log)
+        attempts = _attempts_at(asked, log)
+        last_attempts = attempts if asked is None else _without_successor(attempts)
+        while (routes is not None or self.retries) and self._send(self._next_attempts(last_attempts, routes), log):
+            attempts = _attempts_at(asked, log)
+            last_attempts = _without_successor(attempts)
+
+        usage_log(self.workspace).append_missing(usage_from_payloads(attempts))
+        return last_attempts
+
+    def _send(self, calls: DataFrame, log: AppendLog) -> bool:
+        """Make and log the calls, and tell whether there were any."""
+        waves = in_waves(calls, "request_id", self.calls_per_wave)
+        for wave in waves:
             log.append(self._records(self.model.send(wave)))
-        if not holds_other_calls:
-            return log.read()
-        asked = checkpoint(calls.select(*log.key)).alias("asked")
-        return log.read().alias("stored").join(asked, same_key(log.key, "stored", "asked"), "left_semi")
+        return bool(waves)
 
     def _records(self, answered: DataFrame) -> DataFrame:
         caller = "NULL" if self.caller_id is None else int(self.caller_id)
         timed = answered.selectExpr("* EXCEPT (requested_at)", "coalesce(requested_at, now()) AS requested_at")
         return timed.selectExpr(
             "*",
-            "timestampadd(MILLISECOND, coalesce(latency_ms, 0), requested_at) AS logged_at",
+            "timestamp_micros(unix_micros(requested_at) + 1000 * coalesce(latency_ms, 0)) AS logged_at",
             "size(tried) AS attempt",
             f"bigint({caller}) AS caller_id",
             CALL_DATE,
         )
 
-    def _with_next_endpoint(self, outcomes: DataFrame, routes: DataFrame | None) -> DataFrame:
+    def _next_attempts(self, last_attempts: DataFrame, routes: DataFrame | None) -> DataFrame:
+        failed = last_attempts.where("NOT status_code <=> 200")
         if routes is None:
-            routed = outcomes.selectExpr("*", "string(NULL) AS fallback_endpoint")
+            failed = failed.selectExpr("*", "string(NULL) AS fallback_endpoint")
         else:
-            routed = outcomes.join(routes, "endpoint", "left")
-        return routed.selectExpr(
-            *outcomes.columns,
+            failed = failed.join(routes, "endpoint", "left")
+        addressed = failed.selectExpr(
+            "xxhash64(trace_id, attempt + 1) AS request_id",
             f"""CASE
-                WHEN status_code = 200 THEN NULL
                 WHEN {IS_TRANSIENT} AND size(filter(tried, name -> name = endpoint)) <= {self.retries} THEN endpoint
                 WHEN NOT array_contains(tried, fallback_endpoint) THEN fallback_endpoint
-                END AS next_endpoint""",
+                END AS endpoint""",
+            "task",
+            "source_key",
+            "request_body",
+            "trace_id",
+            "tried",
         )
+        return addressed.where("endpoint IS NOT NULL").withColumn("tried", F.expr("array_append(tried, endpoint)"))
+
+
+def _attempts_at(asked: DataFrame | None, log: AppendLog) -> DataFrame:
+    if asked is None:
+        return log.read()
+    return log.read().alias("stored").join(asked.alias("asked"), same_key(_REQUEST, "stored", "asked"), "left_semi")
+
+
+def _without_successor(attempts: DataFrame) -> DataFrame:
+    followed = attempts.where("attempt > 1").selectExpr(*_REQUEST, "attempt - 1 AS attempt").alias("followed")
+    return attempts.alias("made").join(followed, same_key([*_REQUEST, "attempt"], "made", "followed"), "left_anti")

@@ -44,6 +44,7 @@ class AppendLog:
     partition_by: str | None = None
 
     def read(self) -> DataFrame:
+        """The rows so far. Spark takes two readings of one folder for the same, so use only one in a query."""
         files.make_folder(self.spark, self.path)
         return self.spark.read.schema(self.schema).parquet(self.path)
 

@@ -54,16 +54,14 @@ def call_per_row(
     return rows.repartition(tasks, F.expr(assign_by)).mapInArrow(call_batches, StructType([*rows.schema, *results]))
 
 
-def in_waves(pending: DataFrame, key: str, rows_per_wave: int) -> Iterator[DataFrame]:
+def in_waves(pending: DataFrame, key: str, rows_per_wave: int) -> list[DataFrame]:
     """Split pending calls into parts to be made and stored one by one, so that a stop loses one at most."""
     n_waves = math.ceil(pending.count() / rows_per_wave)
-    if n_waves == 1:
-        yield pending
-    elif n_waves > 1:
-        spark = pending.sparkSession
-        folder = scratch_path(spark, "waves")
-        numbered = pending.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(n_waves)))
-        numbered.hint("rebalance", "wave").write.parquet(folder, partitionBy="wave")
-        saved = spark.read.schema(numbered.schema).parquet(folder)
-        for wave in range(n_waves):
-            yield saved.where(F.col("wave") == wave).drop("wave")
+    if n_waves <= 1:
+        return [pending] * n_waves
+    spark = pending.sparkSession
+    folder = scratch_path(spark, "waves")
+    numbered = pending.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(n_waves)))
+    numbered.hint("rebalance", "wave").write.parquet(folder, partitionBy="wave")
+    saved = spark.read.schema(numbered.schema).parquet(folder)
+    return [saved.where(f"wave = {wave}").drop("wave") for wave in range(n_waves)]
