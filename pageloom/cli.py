@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pageloom import flows
+from pageloom import flows, maintenance
 from pageloom.plans import catalog
 from pageloom.session import build_session
 from pageloom.sources import staging
@@ -82,7 +82,9 @@ def _extract(args: argparse.Namespace) -> None:
         raise SystemExit(f"Name the model service with --conf {URL_SETTING}=URL.")
     manifest = workspace.spark.read.schema(SCHEMAS["page_manifest"]).parquet(args.manifest)
     web = HttpWeb(dict(args.header))
-    outcomes = flows.run_extraction(manifest, args.endpoint, workspace, web, model, args.staging, args.refresh, args.retries)
+    outcomes = flows.run_extraction(
+        manifest, args.endpoint, workspace, web, model, args.staging, args.refresh, args.retries
+    )
     outcomes.groupBy("outcome").count().show()
 
 
@@ -96,8 +98,8 @@ def _load(args: argparse.Namespace) -> None:
 
 def _compact(args: argparse.Namespace) -> None:
     """Fold the updates that a workspace has gathered, to speed up reading. Run it while nothing else writes."""
-    for name in flows.compact(_workspace(args)):
-        print(f"compacted {name}")
+    for folder in maintenance.compact(_workspace(args)):
+        print(f"compacted {folder}")
 
 
 def _pair(text: str) -> tuple[str, str]:

@@ -13,9 +13,11 @@ from __future__ import annotations
 import re
 from html import unescape
 from html.entities import html5
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,22 +54,25 @@ CLOSES = {
     "/html": [],
 }
 
+# A made-up element around each page. No real tag starts with this character.
+_PAGE = "#page"
+_END_OF_PAGE = f"/{_PAGE}"
+
 _TOKEN = re.compile(
     r"""<(?:
-        !--(?:-?>|.*?(?:--!?>|\Z))                                      # a comment
-      | (?:(?=(script|style|title|textarea)[\s/>])|)                    # 1: an element that holds no tags
-        (/?[a-z](?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))*) (>?)     # 2: the tag, 3: empty if cut off
-        (?(1)([^<]*(?:<(?!/\1[\s/>])[^<]*)*))                           # 4: the content of group 1
-      | [!?/][^>]*>?                                                    # a doctype or the like
+        (?:(?=((?i:script|style|title|textarea))[\s/>])|)                  # 1: an element that holds no tags
+        (/?[A-Za-z][^>=]*(?:=\s*(?:"[^"]*"|'[^']*'|(?!["'\s]))[^>=]*)*)>   # 2: the tag
+        (?(1)([^<]*(?:<(?!/(?i:\1)[\s/>])[^<]*)*))                         # 3: the content of group 1
+      | !--(?:-?>|.*?(?:--!?>|\Z))                                         # a comment
+      | /?[A-Za-z].*                                                       # a tag that the page ends in
+      | [!?/][^>]*>?                                                       # a doctype or the like
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"/?[^\s/]+", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)", re.ASCII)
 
-_TEXT_NODE = 0
-
 
 def html_nodes(html: Column | str) -> Column:
     """The nodes of a page, without comments, scripts and styles; none for null."""
@@ -75,10 +80,63 @@ def html_nodes(html: Column | str) -> Column:
 
 
 def read_pages(pages: pa.Array) -> pa.Array:
-    builder = _NodeBuilder()
-    for page in pages:
-        builder.add_page(page.as_py() or "")
-    return builder.finish()
+    sources, texts = _tokenize(pages)
+    # Tags repeat, so each distinct one is read only once.
+    distinct = sources.dictionary_encode()
+    kinds = distinct.indices.to_numpy()
+    names, attrs, classes = zip(*map(_read_tag, distinct.dictionary.to_pylist()))
+    tags = np.array(names, object)[kinds]
+
+    # Slot 2i is the text before tag i, and slot 2i + 1 is that tag. Blank texts and end tags are no nodes.
+    is_start = np.array([not name.startswith("/") for name in names])[kinds]
+    is_node = np.column_stack([pc.binary_length(texts).to_numpy() > 0, is_start]).ravel()
+    n_nodes = np.cumsum(is_node, dtype=np.int32)
+    slots = np.flatnonzero(is_node)
+    token, is_text = slots // 2, slots % 2 == 0
+    last_slot = np.where(is_text, slots, np.maximum(2 * _closing_positions(tags.tolist())[token], slots))
+    page_starts = np.concatenate([[0], n_nodes[1::2][tags == _END_OF_PAGE]]).astype(np.int32)
+
+    kind = pa.array(kinds[token], mask=is_text)
+    columns = {
+        "id": np.arange(len(slots), dtype=np.int32) - np.repeat(page_starts[:-1], np.diff(page_starts)),
+        "size": n_nodes[last_slot] - n_nodes[slots],
+        "tag": pa.array(names, pa.string()).take(kind),
+        "attrs": pa.array(attrs, pa.map_(pa.string(), pa.string())).take(kind),
+        "classes": pa.array(classes, pa.list_(pa.string())).take(kind),
+        "text": texts.take(pa.array(token, mask=~is_text)),
+    }
+    return pa.ListArray.from_arrays(page_starts, pa.StructArray.from_arrays(list(columns.values()), list(columns)))
+
+
+def _tokenize(pages: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The tags of all pages, with one more that ends each page, and the cleaned text before each tag."""
+    parts: list[str | None] = []
+    for page in pages.to_pylist():
+        parts += (None, None, None)
+        parts += _TOKEN.split(page or "")
+        parts += (None, _END_OF_PAGE, None, "")
+    raw_tags, sources, contents, texts = (parts[i::4] for i in range(4))
+    for i in compress(count(), raw_tags):
+        if raw_tags[i].lower() in ("title", "textarea"):
+            texts[i] = contents[i]
+    decoded = pa.array([unescape(text) if "&" in text else text for text in texts], pa.string())
+
+    # A comment has no source, and the texts on its two sides become one.
+    tags = pa.array(sources, pa.string())
+    cuts = np.concatenate([[0], np.flatnonzero(tags.is_valid())]).astype(np.int32)
+    joined = pc.utf8_trim_whitespace(pc.binary_join(pa.ListArray.from_arrays(cuts, decoded), ""))
+    return tags.drop_null(), pc.binary_join(pc.utf8_split_whitespace(joined), " ")
+
+
+def _read_tag(source: str) -> tuple[str, dict | None, list | None]:
+    """A tag's lower-cased name, which starts with a slash for an end tag, its attributes and its classes."""
+    name = _TAG_NAME.match(source)[0]
+    attrs: dict[str, str | None] = {}
+    for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source, len(name)):
+        value = double_quoted or single_quoted or bare
+        decoded = _ATTRIBUTE_ENTITY.sub(_decode_in_attribute, value) if "&" in value else value
+        attrs.setdefault(key.lower(), decoded.strip() or None)
+    return name.lower(), attrs or None, (attrs.get("class") or "").split() or None
 
 
 def _decode_in_attribute(match: re.Match) -> str:
@@ -86,90 +144,35 @@ def _decode_in_attribute(match: re.Match) -> str:
     return unescape(match[0]) if match[1].startswith("#") or match[1] in html5 else match[0]
 
 
-def _attributes(source: str) -> dict[str, str | None]:
-    found: dict[str, str | None] = {}
-    for name, *value in _ATTRIBUTE.findall(source):
-        found.setdefault(name.lower(), _ATTRIBUTE_ENTITY.sub(_decode_in_attribute, "".join(value)).strip() or None)
-    return found
-
-
-class _NodeBuilder:
-    """Gathers the nodes of a batch by column. Tags repeat, so each distinct one is read only once."""
-
-    def __init__(self) -> None:
-        self.known_tags: dict[str, tuple] = {}
-        self.elements: list[tuple] = [(None, None, None)]
-        self.element_of_node: list[int] = []
-        self.sizes: list[int] = []
-        self.texts: list[str] = []
-        self.page_starts = [0]
-
-    def add_page(self, page: str) -> None:
-        stack: list[tuple[str, int]] = []
-        text, *parts = _TOKEN.split(page)
-        for _, source, is_whole, content, following in zip(*(parts[i::5] for i in range(5))):
-            if not is_whole:
-                text += following
-                continue
-            if text:
-                self._add_text(text)
-            tag, element, searches = self.known_tags.get(source) or self._read_tag(source)
-            for closed, stops in searches:
-                self._close_nearest(stack, closed, stops)
-            if element:
-                if tag not in VOID:
-                    stack.append((tag, len(self.sizes)))
-                self.element_of_node.append(element)
-                self.sizes.append(0)
-            text = content if tag in ("title", "textarea") else following
-        self._add_text(text)
-        self._close_from(stack, 0)
-        self.page_starts.append(len(self.sizes))
-
-    def finish(self) -> pa.Array:
-        starts = np.array(self.page_starts, np.int32)
-        element = np.array(self.element_of_node, np.int32)
-        is_text = element == _TEXT_NODE
-        tags, attrs, classes = zip(*self.elements)
-        columns = {
-            "id": pa.array(np.arange(len(element), dtype=np.int32) - np.repeat(starts[:-1], np.diff(starts))),
-            "size": pa.array(self.sizes, pa.int32()),
-            "tag": pa.array(tags, pa.string()).take(element),
-            "attrs": pa.array(attrs, pa.map_(pa.string(), pa.string())).take(element),
-            "classes": pa.array(classes, pa.list_(pa.string())).take(element),
-            "text": pa.array(self.texts, pa.string()).take(pa.array(np.cumsum(is_text) - 1, mask=~is_text)),
-        }
-        return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(list(columns.values()), list(columns)))
-
-    def _read_tag(self, source: str) -> tuple:
-        name = _TAG_NAME.match(source)[0]
-        tag = name.lower()
-        if tag.startswith("/"):
-            known = tag, None, CLOSES.get(tag, [({tag[1:]}, STRUCTURAL)])
-        else:
-            attrs = _attributes(source[len(name) :])
-            self.elements.append((tag, attrs or None, (attrs.get("class") or "").split() or None))
-            known = tag, len(self.elements) - 1, CLOSES.get(tag, [])
-        self.known_tags[source] = known
-        return known
-
-    def _add_text(self, text: str) -> None:
-        if text := " ".join(unescape(text).split()):
-            self.texts.append(text)
-            self.element_of_node.append(_TEXT_NODE)
-            self.sizes.append(0)
-
-    def _close_nearest(self, stack: list[tuple[str, int]], closed: set[str], stops: set[str]) -> None:
-        depth = len(stack)
-        for tag, _ in reversed(stack):
-            depth -= 1
-            if tag in closed:
-                self._close_from(stack, depth)
-                return
-            if tag in stops:
-                return
-
-    def _close_from(self, stack: list[tuple[str, int]], depth: int) -> None:
-        while len(stack) > depth:
-            _, node = stack.pop()
-            self.sizes[node] = len(self.sizes) - node - 1
+def _closing_positions(tags: list[str]) -> np.ndarray:
+    """For each start tag, the position of the tag at which its element ends, or 0 if it can hold nothing."""
+    ends = [0] * len(tags)
+    open_tags, open_positions = [_PAGE], [-1]
+    rules = {tag: _rule(tag) for tag in set(tags)}
+    for position, (opened, ended, searches) in enumerate(map(rules.get, tags)):
+        if open_tags[-1] == ended:
+            open_tags.pop()
+            ends[open_positions.pop()] = position
+            continue
+        for closed, stops in searches:
+            depth = -1
+            while open_tags[depth] not in closed and open_tags[depth] not in stops:
+                depth -= 1
+            if open_tags[depth] in closed:
+                for start in open_positions[depth:]:
+                    ends[start] = position
+                del open_tags[depth:], open_positions[depth:]
+        if opened:
+            open_tags.append(opened)
+            open_positions.append(position)
+    return np.array(ends)
+
+
+def _rule(tag: str) -> tuple[str | None, str | None, list]:
+    """The element that a tag opens, the one whose end tag it is, and its searches."""
+    if tag == _END_OF_PAGE:
+        return _PAGE, None, [({_PAGE}, set())]
+    ended = tag[1:] if tag.startswith("/") else None
+    inline_search = [({ended}, STRUCTURAL)] if ended else []
+    searches = [(closed, stops | {_PAGE}) for closed, stops in CLOSES.get(tag, inline_search)]
+    return None if ended or tag in VOID else tag, ended if searches else None, searches

@@ -17,7 +17,7 @@ def tag(*names: str) -> str:
 
 
 def has_class(*names: str) -> str:
-    return f"arrays_overlap(node.classes, array({literals(names)}))"
+    return "(" + " OR ".join(f"array_contains(node.classes, {literal(name)})" for name in names) + ")"
 
 
 HEADING = tag(*sorted(HEADINGS))

@@ -18,14 +18,10 @@ PATTERNS = {
     "ip": rf"{_START}(?:\d{{1,3}}\.){{3}}\d{{1,3}}{_END}",
 }
 
-COUNTS = tuple(f"n_{kind}" for kind in PATTERNS)
-
+# A fragment that every card, phone or IP match holds. Most texts have none, and need no further search.
+_NUMBER_FRAGMENT = r"\d(?:\d{3}[ -]?\d{4}|\d\d-\d{4}|\.\d{1,3}\.\d{1,3}\.\d)"
 
-def mask(text: str) -> str:
-    """The text with personal data replaced by [EMAIL], [CARD], [PHONE] and [IP]."""
-    for kind in PATTERNS:
-        text = _mask_kind(text, kind)
-    return text
+COUNTS = tuple(f"n_{kind}" for kind in PATTERNS)
 
 
 def scan(text: str) -> str:
@@ -36,19 +32,22 @@ def scan(text: str) -> str:
     stages = ["unmasked", *(f"without_{kind}" for kind in PATTERNS)]
     steps = list(zip(PATTERNS, stages, stages[1:]))
     counts = {
-        f"n_{kind}": f"if({before} <=> {after}, 0, regexp_count({before}, r'{PATTERNS[kind]}'))"
+        f"n_{kind}": f"if({before} = {after}, 0, regexp_count({before}, r'{PATTERNS[kind]}'))"
         for kind, before, after in steps
     }
-    result = struct(masked=stages[-1], **counts)
+    searched = struct(masked=stages[-1], **counts)
     for kind, before, after in reversed(steps):
-        result = let(after, _mask_kind(before, kind), result)
-    return let(stages[0], text, result)
+        searched = let(after, f"regexp_replace({before}, r'{PATTERNS[kind]}', '[{kind.upper()}]')", searched)
+    untouched = struct(masked="unmasked", **dict.fromkeys(COUNTS, "0"))
+    is_suspect = f"contains(unmasked, '@') OR unmasked RLIKE r'{_NUMBER_FRAGMENT}'"
+    return let("unmasked", text, f"if({is_suspect}, {searched}, {untouched})")
+
+
+def mask(text: str) -> str:
+    """The text with personal data replaced by [EMAIL], [CARD], [PHONE] and [IP]."""
+    return f"{scan(text)}.masked"
 
 
 def total(scanned: str) -> str:
     """The number of matches of all kinds in a result of ``scan``."""
     return "(" + " + ".join(f"{scanned}.{count}" for count in COUNTS) + ")"
-
-
-def _mask_kind(text: str, kind: str) -> str:
-    return f"regexp_replace({text}, r'{PATTERNS[kind]}', '[{kind.upper()}]')"

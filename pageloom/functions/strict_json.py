@@ -1,7 +1,7 @@
 """Strict JSON parsing and forgiving typed reads, both on Spark's variant type.
 
-``from_json`` is the wrong way round for model output: it accepts single quotes and trailing prose,
-but one mistyped value can cost its neighbours.
+``from_json`` does not suit model output: it accepts single quotes and trailing prose,
+while one mistyped value can cost its neighbours.
 """
 
 from __future__ import annotations
@@ -22,47 +22,32 @@ ACCEPTED_KINDS = {
 }
 
 
-def parse_value(text: str) -> str:
-    """The text as a variant if it is exactly one JSON value, else null. Repeated member names are refused.
+def read_value(text: str, data_type: str = "VARIANT") -> str:
+    """The text as a variant or cast from one, if it is exactly one JSON value without repeated member names.
 
     Spark stops reading after the first value, so the text is parsed as the first element of an array
     whose second is the text's own hash. Anything after the value breaks that array or displaces the hash.
     """
     pair = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
-    is_whole = f"try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})"
-    return let("pair", pair, f"if({is_whole}, variant_get(pair, '$[0]'), NULL)")
+    is_whole = f"try_variant_get(pair, '$[1]', 'BIGINT') = xxhash64({text})"
+    return let("pair", pair, f"if({is_whole}, try_variant_get(pair, '$[0]', '{data_type}'), NULL)")
 
 
-def opens_object(text: str) -> str:
-    return rf"startswith(ltrim(' \t\r\n', {text}), '{{')"
-
-
-def parse_object(text: str) -> str:
-    """The text as a variant if it is exactly one JSON object, else null."""
-    return f"if({opens_object(text)}, {parse_value(text)}, NULL)"
-
-
-def is_object(text: str) -> str:
-    return f"({parse_object(text)} IS NOT NULL)"
-
-
-def scalar_kind(value: str) -> str:
-    """The variant's type name without precision, such as STRING, DECIMAL or VOID."""
-    return f"substring_index(schema_of_variant({value}), '(', 1)"
-
-
-def typed(value: str, schema: StructType) -> str:
-    """A variant read under a schema.
+def read_object(text: str, schema: StructType) -> str:
+    """JSON text read under a schema, null unless it is exactly one JSON object.
 
     Unknown members are ignored. An absent or mistyped value is null and costs no other value, except
     that a number in a text field becomes text.
     """
-    return let("shaped", f"try_cast({value} AS {_with_variant_leaves(schema)})", _checked("shaped", schema))
+    return let("shaped", read_value(text, _with_variant_leaves(schema)), typed("shaped", schema))
 
 
-def read_object(text: str, schema: StructType) -> str:
-    """JSON text read under a schema, null unless it is exactly one JSON object."""
-    return typed(parse_object(text), schema)
+def is_value(text: str) -> str:
+    return f"({read_value(text)} IS NOT NULL)"
+
+
+def is_object(text: str) -> str:
+    return f"({read_value(text, 'STRUCT<>')} IS NOT NULL)"
 
 
 def to_json(value: str) -> str:
@@ -70,6 +55,20 @@ def to_json(value: str) -> str:
     return f"to_json({value}, map('ignoreNullFields', 'false'))"
 
 
+def typed(value: str, data_type: DataType) -> str:
+    """A value whose scalars are still variants, with each turned into its declared type or into null."""
+    if isinstance(data_type, StructType):
+        members = {field.name: typed(f"{value}.`{field.name}`", field.dataType) for field in data_type}
+        return f"if({value} IS NULL, NULL, {struct(**members)})"
+    if isinstance(data_type, ArrayType):
+        return f"transform({value}, item -> {typed('item', data_type.elementType)})"
+    name = data_type.simpleString()
+    if name == "variant":
+        return value
+    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
+    return f"if({kind} IN ({literals(ACCEPTED_KINDS[name])}), try_cast({value} AS {name}), NULL)"
+
+
 def _with_variant_leaves(data_type: DataType) -> str:
     if isinstance(data_type, StructType):
         members = ", ".join(f"`{field.name}`: {_with_variant_leaves(field.dataType)}" for field in data_type)
@@ -77,15 +76,3 @@ def _with_variant_leaves(data_type: DataType) -> str:
     if isinstance(data_type, ArrayType):
         return f"ARRAY<{_with_variant_leaves(data_type.elementType)}>"
     return "VARIANT"
-
-
-def _checked(value: str, data_type: DataType) -> str:
-    if isinstance(data_type, StructType):
-        members = {field.name: _checked(f"{value}.`{field.name}`", field.dataType) for field in data_type}
-        return f"if({value} IS NULL, NULL, {struct(**members)})"
-    if isinstance(data_type, ArrayType):
-        return f"transform({value}, item -> {_checked('item', data_type.elementType)})"
-    name = data_type.simpleString()
-    if name == "variant":
-        return value
-    return f"if({scalar_kind(value)} IN ({literals(ACCEPTED_KINDS[name])}), try_cast({value} AS {name}), NULL)"

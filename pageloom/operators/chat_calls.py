@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
 from pageloom.functions import chat, prompts, strict_json
 from pageloom.functions.sql_text import literal, struct
@@ -12,7 +12,7 @@ from pageloom.operators.columns import with_computed
 from pageloom.operators.documents import tag_lineage
 from pageloom.operators.fetches import FETCH_ORDER, captures
 from pageloom.operators.groups import latest
-from pageloom.schemas import PAGE_CONTENT
+from pageloom.schemas import PAGE_CONTENT, TEXT, record
 
 EXTRACT_PAGE = "extract_page"
 IS_EXTRACTION = f"task = '{EXTRACT_PAGE}'"
@@ -45,16 +45,17 @@ def extraction_requests(pages: DataFrame, endpoint: str) -> DataFrame:
 
 def unwrap_responses(payloads: DataFrame, *kept: str) -> DataFrame:
     """The state of each response body, with its reply, finish reason, token counts and error code."""
-    parsed = with_computed(
-        payloads, body=strict_json.parse_object("response_body"), response=strict_json.typed("body", chat.RESPONSE)
-    )
+    # An error of any shape makes the body an error, so that member is kept as it came.
+    schema = record(choices=chat.RESPONSE["choices"].dataType, usage=chat.USAGE, error=VariantType())
+    parsed = with_computed(payloads, response=strict_json.read_object("response_body", schema))
+    error_code = strict_json.typed("variant_get(response.error, '$.code')", TEXT)
     judged = parsed.selectExpr(
         "*",
         "get(response.choices, 0) AS choice",
         """CASE
             WHEN response_body IS NULL THEN 'missing'
-            WHEN body IS NULL THEN 'not_json'
-            WHEN try_variant_get(body, '$.error', 'string') IS NOT NULL THEN 'error'
+            WHEN response IS NULL THEN 'not_json'
+            WHEN string(response.error) IS NOT NULL THEN 'error'
             WHEN coalesce(array_size(response.choices), 0) = 0 THEN 'no_choice'
             ELSE 'ok' END AS body_state""",
     )
@@ -66,7 +67,7 @@ def unwrap_responses(payloads: DataFrame, *kept: str) -> DataFrame:
         "if(body_state = 'ok', choice.finish_reason, NULL) AS finish_reason",
         "response.usage.prompt_tokens",
         "response.usage.completion_tokens",
-        "response.error.code AS error_code",
+        f"{error_code} AS error_code",
     )
 
 
@@ -89,7 +90,7 @@ def parse_replies(replies: DataFrame, fail_on_reject: bool = False, schema: Stru
         f"{chat.is_fenced('reply')} AS fenced",
         f"""CASE
             WHEN doc IS NOT NULL THEN 'ok'
-            WHEN {strict_json.parse_value("json_text")} IS NOT NULL THEN 'not_object'
+            WHEN {strict_json.is_value("json_text")} THEN 'not_object'
             ELSE 'invalid' END AS verdict""",
     )
 

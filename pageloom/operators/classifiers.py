@@ -45,7 +45,7 @@ def content_type_examples(captures: DataFrame, docs: DataFrame) -> DataFrame:
         "host": f"slice({text.words(urls.host('url'))}, 1, 1)",
         "path": text.words(urls.path("url")),
     }
-    named = (f"transform(array_distinct({values}), value -> concat('{kind}:', value))" for kind, values in parts.items())
+    named = (f"transform(array_distinct({names}), name -> concat('{kind}:', name))" for kind, names in parts.items())
     pages = extract_fields(captures, ["source_key", "fetch_id"], tokens=f"concat({', '.join(named)})")
     judged = docs.selectExpr("source_key", "page_metadata.content_type AS label")
     labelled = pages.join(judged.where(f"label IN ({literals(CONTENT_TYPES)})"), "source_key", "left")
@@ -71,7 +71,8 @@ def train(examples: DataFrame) -> PipelineModel | None:
         NaiveBayes(labelCol="label_index", probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(StringIndexerModel.from_labels(labels, "label", "label_index").transform(training))
+    indexed = StringIndexerModel.from_labels(labels, "label", "label_index").transform(training)
+    return Pipeline(stages=stages).fit(indexed)
 
 
 def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
@@ -102,7 +103,8 @@ def _telling_tokens(training: DataFrame, label_counts: dict[str, int]) -> list[s
     shares = ", ".join(f"{literal(label)}, {n / n_examples!r}D" for label, n in label_counts.items())
     counts = training.selectExpr("label", "explode(tokens) AS token").groupBy("token", "label").count()
     statistic = f"round(sum(pow(count, 2) / map({shares})[label]) / sum(count) - sum(count), 6) AS chi_squared"
-    telling = counts.groupBy("token").agg(F.expr(statistic)).where(f"chi_squared > {_critical_value(len(label_counts))}")
+    tested = counts.groupBy("token").agg(F.expr(statistic))
+    telling = tested.where(f"chi_squared > {_critical_value(len(label_counts))}")
     return [row.token for row in telling.orderBy(F.desc("chi_squared"), "token").take(VOCABULARY_SIZE)]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pageloom.functions import times
 from pageloom.operators.chat_calls import EXTRACT_PAGE
-from pageloom.operators.joins import broadcast_if_small
+from pageloom.operators.joins import broadcast_if_small, is_small
 from pageloom.operators.usage import IS_ERROR, TOKENS, distinct_calls
 
 PRICED_BY = ("requested_at", "model_name", "input_tokens", "output_tokens")
@@ -16,14 +16,11 @@ _N_UNPRICED = "count_if(cost IS NULL) AS n_unpriced"
 
 
 def price_periods(prices: DataFrame) -> DataFrame:
-    """Each model's prices with the periods they hold for, which never overlap. A correction wins."""
-    corrected = prices.groupBy("model_name", "valid_from").agg(
-        F.expr("max_by(input_price, price_id) AS input_price"), F.expr("max_by(output_price, price_id) AS output_price")
-    )
-    return corrected.selectExpr(
+    """Each model's prices with the periods they hold for, which never overlap. A corrected price's is empty."""
+    return prices.selectExpr(
         "model_name AS priced_model",
         "valid_from",
-        "lead(valid_from) OVER (PARTITION BY model_name ORDER BY valid_from) AS valid_until",
+        "lead(valid_from) OVER (PARTITION BY model_name ORDER BY valid_from, price_id) AS valid_until",
         "input_price",
         "output_price",
     )
@@ -35,7 +32,8 @@ def with_cost(calls: DataFrame, prices: DataFrame) -> DataFrame:
         "model_name = priced_model AND requested_at >= valid_from AND coalesce(requested_at < valid_until, true)"
     )
     cost = "(coalesce(input_tokens, 0) * input_price + coalesce(output_tokens, 0) * output_price) * 0.001"
-    priced = calls.join(broadcast_if_small(price_periods(prices)), in_force, "left")
+    periods = price_periods(prices)
+    priced = calls.join(F.broadcast(periods) if is_small(prices) else periods, in_force, "left")
     return priced.selectExpr(*calls.columns, f"{cost} AS cost")
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageloom.operators.groups import latest, number_runs, with_next_run
+from pageloom.operators.groups import latest, run_pieces, with_next_run
+from pageloom.session import checkpoint
 
 IS_CAPTURE = "status_code < 400 AND html IS NOT NULL"
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -37,15 +38,15 @@ def html_measures(pages: DataFrame, *kept: str) -> DataFrame:
 
 def version_history(fetches: DataFrame) -> DataFrame:
     """One row per run of captures with equal HTML, valid until the next run begins."""
-    # Shuffling the hashes first lets the sort's sampling pass read them instead of hashing the pages again.
-    hashed = captures(fetches).selectExpr("source_key", *FETCH_ORDER, "sha2(html, 256) AS html_sha256")
+    # Sorting reads its input twice, first for a sample, and the pages should be read and hashed only once.
+    hashed = checkpoint(captures(fetches).selectExpr("source_key", *FETCH_ORDER, "sha2(html, 256) AS html_sha256"))
     versions = (
-        number_runs(hashed.repartition("fetch_id"), "source_key", FETCH_ORDER, "html_sha256")
+        run_pieces(hashed, "source_key", FETCH_ORDER, "html_sha256")
         .groupBy("source_key", "run_no", "html_sha256")
         .agg(
-            F.expr("min_by(fetch_id, struct(fetched_at, fetch_id)) AS first_fetch_id"),
-            F.expr("min(fetched_at) AS valid_from"),
-            F.expr("count(*) AS n_fetches"),
+            F.expr("min(first_row).fetch_id AS first_fetch_id"),
+            F.expr("min(first_row).fetched_at AS valid_from"),
+            F.expr("sum(n_rows) AS n_fetches"),
         )
     )
     return with_next_run(versions, "source_key", "valid_from", "valid_to").selectExpr(

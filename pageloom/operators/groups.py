@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.session import checkpoint
@@ -26,33 +26,38 @@ def most_frequent(value: str, count: str) -> str:
     return f"min_by({value}, struct(-{count}, {value})) FILTER (WHERE {value} IS NOT NULL)"
 
 
-def number_runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
-    """Add ``run_no``, which counts from 1 per key and goes up whenever ``value`` changes along ``order``.
+def run_pieces(rows: DataFrame, key: str, order: Sequence[str], value: str, *split_by: str) -> DataFrame:
+    """Cut each key's rows, taken in ``order``, into runs of equal ``value``, and summarize the runs in pieces.
 
-    The key must not be null and the order must have no ties. Range partitioning cuts the sorted rows
-    into even slices, however keys and times are distributed. Runs are numbered within each slice and
-    shifted by the number of runs in the key's earlier slices.
-    """
-    # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    sliced = checkpoint(rows.repartitionByRange(key, *order).withColumn("slice", F.spark_partition_id()))
+    A piece has its run's ``run_no``, counted from 1 per key, its ``n_rows``, and the order columns of its
+    ``first_row`` and ``last_row``. Group by key and ``run_no`` to get whole runs. Rows that differ in
+    ``split_by`` never share a piece. The key must not be null, and the order must have no ties.
 
-    in_slice = Window.partitionBy(key, "slice").orderBy(*order)
-    starts_run = (F.row_number().over(in_slice) == 1) | ~F.lag(value).over(in_slice).eqNullSafe(F.col(value))
-    numbered = sliced.withColumn("starts_run", starts_run).withColumn(
-        "slice_run", F.count_if("starts_run").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    Range partitioning cuts the sorted rows into even slices, however keys and times are distributed. Runs
+    are numbered within each slice, and shifted by the number of runs in the key's earlier slices.
+    """
+    in_slice = f"PARTITION BY {key}, slice ORDER BY {', '.join(order)}"
+    position = f"struct({', '.join(order)})"
+    sliced = rows.repartitionByRange(key, *order).selectExpr("*", "spark_partition_id() AS slice")
+    marked = sliced.selectExpr("*", f"NOT struct({value}) <=> lag(struct({value})) OVER ({in_slice}) AS starts_run")
+    numbered = marked.selectExpr("*", f"count_if(starts_run) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) AS slice_run")
+    summarized = numbered.groupBy(key, "slice", "slice_run", value, *split_by).agg(
+        F.expr("count(*) AS n_rows"), F.expr(f"min({position}) AS first_row"), F.expr(f"max({position}) AS last_row")
     )
+    # Range bounds come from a sample, so the slices are fixed before they are read twice.
+    pieces = checkpoint(summarized)
 
-    slices = numbered.groupBy(key, "slice").agg(
+    slices = pieces.groupBy(key, "slice").agg(
         F.expr("max(slice_run) AS n_runs"),
-        F.expr(f"min_by({value}, slice_run) AS first_value"),
-        F.expr(f"max_by({value}, slice_run) AS last_value"),
+        F.expr(f"min_by(struct({value}), slice_run) AS opening"),
+        F.expr(f"max_by(struct({value}), slice_run) AS closing"),
     )
-    in_key = Window.partitionBy(key).orderBy("slice")
-    continues = (F.row_number().over(in_key) > 1) & F.lag("last_value").over(in_key).eqNullSafe(F.col("first_value"))
-    shifts = slices.withColumn("new_runs", F.col("n_runs") - continues.cast("int")).select(
-        key, "slice", (F.sum("new_runs").over(in_key) - F.col("n_runs")).alias("shift")
+    in_key = f"PARTITION BY {key} ORDER BY slice"
+    counted = slices.selectExpr("*", f"n_runs - int(opening <=> lag(closing) OVER ({in_key})) AS new_runs")
+    shifts = counted.selectExpr(key, "slice", f"sum(new_runs) OVER ({in_key}) - n_runs AS shift")
+    return pieces.join(shifts, [key, "slice"]).selectExpr(
+        "* EXCEPT (slice, slice_run, shift)", "shift + slice_run AS run_no"
     )
-    return numbered.join(shifts, [key, "slice"]).selectExpr(*rows.columns, "shift + slice_run AS run_no")
 
 
 def with_next_run(runs: DataFrame, key: str, column: str, name: str) -> DataFrame:

@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 16 * 1024 * 1024
 SALTS = 1024
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a settings table and mark it for broadcast if it fits. Otherwise the join shuffles."""
-    size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
-    return F.broadcast(table) if size <= max_bytes else table
+def is_small(table: DataFrame) -> bool:
+    """Whether a settings table fits a broadcast. Measuring stops at the row limit, so it is always cheap."""
+    sizes = table.selectExpr("octet_length(to_json(struct(*)))").take(BROADCAST_ROWS + 1)
+    return len(sizes) <= BROADCAST_ROWS and sum(size for (size,) in sizes) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a settings table for broadcast if it fits. Otherwise a join with it shuffles."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def with_group_total(rows: DataFrame, key: str, row_id: str, combine: str, value: str, name: str) -> DataFrame:

@@ -1,18 +1,18 @@
 """The graph that related-content links and calls to action form between extracted pages.
 
-Every iteration is a join and an aggregation over numeric ids, and ends in a checkpoint. Much-linked
-pages cost no more than others: their inflow is summed before the shuffle, and both sides of each join
-come straight from a checkpoint, which is the shape in which Spark splits skewed partitions.
+Every iteration is a join and an aggregation over numeric ids, and ends in a checkpoint that also counts
+its rows. A side that was counted as small is broadcast. Otherwise both sides are shuffled straight from
+their checkpoints, which is the shape in which Spark splits the partition of a much-linked page.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pageloom.operators.joins import BROADCAST_ROWS
 from pageloom.schemas import EBOOK
 from pageloom.session import checkpoint, checkpoint_and_measure
 
@@ -27,6 +27,7 @@ class LinkGraph:
     nodes: DataFrame
     links: DataFrame
     n_nodes: int
+    n_ebooks: int
     n_links: int
 
 
@@ -38,16 +39,16 @@ def build_graph(docs: DataFrame, targets: str = ALL_LINKS) -> LinkGraph:
         f"{targets} AS targets",
     ).where("url IS NOT NULL")
     ordered = pages.groupBy("url").agg(F.expr("bool_or(is_ebook) AS is_ebook")).orderBy("url")
-    nodes, n_nodes = _checkpoint_and_count(ordered.selectExpr("monotonically_increasing_id() AS id", "*"))
-    links, n_links = _checkpoint_and_count(
+    numbered = ordered.selectExpr("monotonically_increasing_id() AS id", "*")
+    nodes, n_nodes, n_ebooks = checkpoint_and_measure(numbered, "count(*)", "count_if(is_ebook)")
+    resolved = (
         pages.selectExpr("url", "explode(targets) AS target")
         .where("url != target")
         .join(nodes.selectExpr("url AS target", "id AS dst"), "target")
         .join(nodes.selectExpr("url", "id AS src"), "url")
-        .select("src", "dst")
-        .distinct()
     )
-    return LinkGraph(nodes, links, n_nodes, n_links)
+    links, n_links = checkpoint_and_measure(resolved.select("src", "dst").distinct(), "count(*)")
+    return LinkGraph(nodes, links, n_nodes, n_ebooks, n_links)
 
 
 def page_rank(graph: LinkGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -58,55 +59,54 @@ def page_rank(graph: LinkGraph, iterations: int = 20, damping: float = 0.85) ->
     """
     ends = graph.links.selectExpr("stack(2, dst, 1, 0, src, 0, 1) AS (id, n_in, n_out)")
     degrees = checkpoint(ends.groupBy("id").agg(F.expr("sum(n_in) AS n_in"), F.expr("sum(n_out) AS n_out")))
-    links = checkpoint(graph.links.withColumnRenamed("src", "id").join(degrees.drop("n_in"), "id"))
+    out_degrees = _sized(degrees.drop("n_in"), graph.n_nodes)
+    links = checkpoint(graph.links.withColumnRenamed("src", "id").join(out_degrees, "id"))
 
-    n_nodes = max(graph.n_nodes, 1)
-    base, inflows = 1 / n_nodes, degrees.selectExpr("id", "0D AS inflow")
-
-    def score() -> str:
+    def score(base: float) -> str:
         return f"({base!r}D + {damping!r}D * coalesce(inflow, 0D))"
 
+    n_nodes = max(graph.n_nodes, 1)
+    base, inflows = 1 / n_nodes, degrees.selectExpr("id", "0D AS inflow").where("false")
     for _ in range(iterations):
-        shares = links.join(inflows, "id", "left").selectExpr("dst AS id", f"{score()} / n_out AS share")
+        shares = links.join(inflows, "id", "left").selectExpr("dst AS id", f"{score(base)} / n_out AS share")
         summed = shares.groupBy("id").agg(F.expr("sum(share) AS inflow"))
-        inflows, flowed = checkpoint_and_measure(summed, F.expr("coalesce(sum(inflow), 0D)"))
-        base = (1 - damping * flowed) / n_nodes
+        saved, n_saved, flowed = checkpoint_and_measure(summed, "count(*)", "coalesce(sum(inflow), 0D)")
+        base, inflows = (1 - damping * flowed) / n_nodes, _sized(saved, n_saved)
 
-    scored = graph.nodes.join(degrees, "id", "left").join(inflows, "id", "left")
-    return scored.selectExpr("url", "coalesce(n_in, 0) AS n_in", "coalesce(n_out, 0) AS n_out", f"{score()} AS score")
+    scored = graph.nodes.join(degrees, "id", "left").join(inflows, "id", "left").fillna(0, ["n_in", "n_out"])
+    return scored.selectExpr("url", "n_in", "n_out", f"{score(base)} AS score")
 
 
 def clusters(graph: LinkGraph) -> DataFrame:
     """Each page's connected component, ignoring direction, with its smallest URL and its size.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the lowest hash. The graph shrinks by a constant factor each time, so even one long
-    chain takes a logarithmic number of passes.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of
+    itself and its neighbours has the lowest hash. The graph shrinks by a constant factor each time, so
+    even one long chain takes a logarithmic number of passes.
     """
-    merges = []
+    merges: list[tuple[DataFrame, int]] = []
     links, n_links = graph.links, graph.n_links
     while n_links:
-        ends = links.selectExpr("stack(2, src, dst, dst, src) AS (id, other)")
-        choices = ends.selectExpr(
-            "id", f"if(xxhash64(other, {len(merges)}) < xxhash64(id, {len(merges)}), other, id) AS choice"
-        )
-        merge = checkpoint(choices.groupBy("id").agg(F.expr(f"min_by(choice, xxhash64(choice, {len(merges)})) AS root")))
-        merges.append(merge)
-        links, n_links = _checkpoint_and_count(
-            links.join(merge.selectExpr("id AS src", "root AS a"), "src")
-            .join(merge.selectExpr("id AS dst", "root AS b"), "dst")
+        seed = len(merges)
+        lower_end = f"if(xxhash64(src, {seed}) < xxhash64(dst, {seed}), src, dst)"
+        choices = links.selectExpr("explode(array(src, dst)) AS id", f"{lower_end} AS choice")
+        chosen = choices.groupBy("id").agg(F.expr(f"min_by(choice, xxhash64(choice, {seed})) AS root"))
+        merge, n_merged = checkpoint_and_measure(chosen, "count(*)")
+        merges.append((merge, n_merged))
+        contracted = (
+            links.join(_sized(merge, n_merged).toDF("src", "a"), "src")
+            .join(_sized(merge, n_merged).toDF("dst", "b"), "dst")
             .where("a != b")
             .selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
-            .distinct()
         )
+        links, n_links = checkpoint_and_measure(contracted.distinct(), "count(*)")
 
-    # Composed from the last and smallest merge backwards, the joins together cost as much as the first.
-    roots, *earlier = [*reversed(merges), graph.nodes.selectExpr("url AS id", "id AS root")]
-    for merge in earlier:
-        onward = roots.selectExpr("id AS root", "root AS final_root")
-        roots = merge.join(onward, "root", "left").selectExpr("id", "coalesce(final_root, root) AS root")
+    # Composed from the last and smallest merge backwards, all the joins cost a small multiple of one.
+    roots = graph.links.toDF("id", "root").where("false")
+    for merge, n_merged in reversed(merges):
+        roots = _sized(_follow(merge, roots), n_merged)
 
-    members = checkpoint(roots.selectExpr("id AS url", "root"))
+    members = checkpoint(_follow(graph.nodes.selectExpr("url", "id AS root"), roots))
     sizes = members.groupBy("root").agg(F.expr("min(url) AS cluster_url"), F.expr("count(*) AS cluster_size"))
     return members.join(checkpoint(sizes), "root").drop("root")
 
@@ -117,16 +117,23 @@ def nearest_ebooks(graph: LinkGraph) -> DataFrame:
     One breadth-first search runs backwards from all ebooks at once, until it reaches nothing new.
     """
     reached = graph.nodes.where("is_ebook").selectExpr("id", "0 AS hops", "id AS ebook")
-    for hops in count(1):
-        frontier = reached.where(f"hops = {hops - 1}").selectExpr("id AS dst", "ebook")
-        steps = graph.links.join(frontier, "dst").selectExpr("src AS id", f"{hops} AS hops", "ebook")
+    hops, n_frontier = 0, graph.n_ebooks
+    while n_frontier:
+        frontier = _sized(reached.where(f"hops = {hops}").withColumnRenamed("id", "dst"), n_frontier)
+        steps = graph.links.join(frontier, "dst").selectExpr("src", "hops + 1", "ebook")
         best = reached.union(steps).groupBy("id").agg(F.expr("min(struct(hops, ebook)) AS best"))
-        reached, n_new = checkpoint_and_measure(best.select("id", "best.*"), F.expr(f"count_if(hops = {hops})"))
-        if not n_new:
-            break
+        hops += 1
+        reached, n_frontier = checkpoint_and_measure(best.select("id", "best.*"), f"count_if(hops = {hops})")
     named = reached.join(graph.nodes.selectExpr("id AS ebook", "url AS ebook_url"), "ebook")
     return graph.nodes.join(named, "id", "left").select("url", "hops", "ebook_url")
 
 
-def _checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    return checkpoint_and_measure(rows, F.expr("count(*)"))
+def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Move each row's ``root`` on to where that node was merged later, if it was."""
+    followed = rows.join(roots.toDF("root", "later_root"), "root", "left")
+    return followed.selectExpr("* EXCEPT (root, later_root)", "coalesce(later_root, root) AS root")
+
+
+def _sized(numbers: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a frame of a few numeric columns for broadcast if its row count allows."""
+    return F.broadcast(numbers) if n_rows <= BROADCAST_ROWS else numbers

@@ -75,7 +75,7 @@ def _texts(values: Iterable[str]) -> str:
 
 def _names(reply: str, shown_as: str) -> str:
     """The sorted distinct names in a reply that maps labels to arrays, each as an expression of its own."""
-    by_label = f"try_cast({strict_json.parse_object(chat.unfenced(reply))} AS MAP<STRING, ARRAY<STRING>>)"
+    by_label = strict_json.read_value(chat.unfenced(reply), "MAP<STRING, ARRAY<STRING>>")
     entries = f"filter(map_entries({by_label}), entry -> entry.value IS NOT NULL)"
     names = f"flatten(transform({entries}, entry -> transform(entry.value, name -> {shown_as})))"
     return f"coalesce(sort_array(array_distinct(array_compact({names}))), array())"

@@ -43,4 +43,4 @@ def section_topics(pages: DataFrame, key: str) -> DataFrame:
         key, "heading_order", "content_type", "page_title", "section.heading AS section_topic", "section.key_points"
     )
     # A sort reads its input twice, first for a sample. Behind a shuffle, that does not parse the pages again.
-    return topics.repartition(key).where("spark_partition_id() >= 0").orderBy("content_type", "heading_order", key)
+    return topics.repartition(key).orderBy("content_type", "heading_order", key)

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import LongType, StructType
 
 from pageloom.functions import strict_json
-from pageloom.functions.sql_text import let, literals, struct
+from pageloom.functions.sql_text import literals
 from pageloom.operators.columns import with_computed
 from pageloom.operators.groups import latest
-from pageloom.schemas import DOCUMENT, field_paths
+from pageloom.schemas import DOCUMENT, TEXT, field_paths, record
 
 WRITE_ORDER = ("written_at", "write_id")
 
-JSON_TYPES = {"struct": "object", "array": "array", "string": "string", "integer": "number", "boolean": "boolean"}
+# The JSON type of each Spark type in the document schema, and of each type that Python parses JSON into.
+_DECLARED_TYPES = {"struct": "object", "array": "array", "string": "string", "integer": "number", "boolean": "boolean"}
+_PARSED_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
+
+_TALLY = record(path=TEXT, json_type=TEXT, n_values=LongType(), n_files=LongType())
 
 
 def parse_files(files: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
@@ -31,7 +41,7 @@ def corrupt_files(files: DataFrame) -> DataFrame:
         "written_at",
         rf"""CASE
             WHEN file_text NOT RLIKE r'\S' THEN 'empty'
-            WHEN {strict_json.parse_value("file_text")} IS NOT NULL THEN 'not_object'
+            WHEN {strict_json.is_value("file_text")} THEN 'not_object'
             ELSE 'invalid' END AS reason""",
         "file_text",
     )
@@ -53,16 +63,12 @@ def current_documents(files: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Every path and JSON type in the valid files, with counts and a verdict against the document schema."""
-    parsed = with_computed(files, root=strict_json.parse_object("file_text")).where("root IS NOT NULL")
-    walked = with_computed(parsed, found=f"sort_array({_all_values('root', 'file_text')})")
-    values = walked.selectExpr(
-        """inline(transform(found, (entry, i) -> named_struct(
-            'path', entry.path, 'json_type', entry.json_type, 'first_in_file', NOT entry <=> get(found, i - 1))))"""
-    )
-    counts = values.groupBy("path", "json_type").agg(
-        F.expr("count(*) AS n_values"), F.expr("count_if(first_in_file) AS n_files")
+    valid = with_computed(files, is_valid=strict_json.is_object("file_text")).where("is_valid")
+    tallies = valid.select("file_text").mapInArrow(_tally_values, _TALLY)
+    counts = tallies.groupBy("path", "json_type").agg(
+        F.expr("sum(n_values) AS n_values"), F.expr("sum(n_files) AS n_files")
     )
-    declared = [text for path, kind in field_paths(DOCUMENT) for text in (path, JSON_TYPES[kind.typeName()])]
+    declared = [text for path, kind in field_paths(DOCUMENT) for text in (path, _DECLARED_TYPES[kind.typeName()])]
     declared_type = f"map({literals(declared)})[path]"
     return counts.selectExpr(
         "*",
@@ -73,32 +79,24 @@ def schema_drift(files: DataFrame) -> DataFrame:
     )
 
 
-def _all_values(root: str, text: str) -> str:
-    """The path and type of every value below a variant, found level by level to any depth."""
-    children = f"""CASE parent.json_type
-        WHEN 'object' THEN transform(map_entries(parent.members), member ->
-            {_described("concat_ws('.', parent.path, member.key)", "member.value")})
-        ELSE transform(parent.items, item -> {_described("concat(parent.path, '[]')", "item")}) END"""
-    descended = struct(
-        parents="filter(level, child -> child.json_type IN ('object', 'array'))",
-        found=f"concat(walk.found, transform(level, child -> {struct(path='child.path', json_type='child.json_type')}))",
-    )
-    step = let("level", f"flatten(transform(walk.parents, parent -> {children}))", descended)
-    start = struct(
-        parents=f"array({_described('string(NULL)', root)})",
-        found="cast(array() AS ARRAY<STRUCT<path: STRING, json_type: STRING>>)",
-    )
-    # The text cannot nest deeper than it has opening brackets.
-    levels = rf"sequence(1, regexp_count({text}, r'[\[{{]'))"
-    return f"aggregate({levels}, {start}, (walk, depth) -> if(size(walk.parents) = 0, walk, {step})).found"
-
-
-def _described(path: str, value: str) -> str:
-    json_type = f"""CASE
-        WHEN members IS NOT NULL THEN 'object'
-        WHEN items IS NOT NULL THEN 'array'
-        ELSE decode(schema_of_variant({value}), 'STRING', 'string', 'VOID', 'null', 'BOOLEAN', 'boolean', 'number')
-        END"""
-    described = struct(path=path, json_type=json_type, members="members", items="items")
-    with_items = let("items", f"try_cast({value} AS ARRAY<VARIANT>)", described)
-    return let("members", f"try_cast({value} AS MAP<STRING, VARIANT>)", with_items)
+def _tally_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the values of each batch. Spark's expressions cannot recurse, and unknown fields have any depth."""
+    for batch in batches:
+        n_values: Counter = Counter()
+        n_files: Counter = Counter()
+        for text in batch["file_text"].to_pylist():
+            found = _paths_and_types(json.loads(text))
+            n_values.update(found)
+            n_files.update(set(found))
+        rows = [(path.encode(errors="replace"), kind, n, n_files[path, kind]) for (path, kind), n in n_values.items()]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, to_arrow_type(_TALLY)))
+
+
+def _paths_and_types(root: dict) -> list[tuple[str, str]]:
+    values = list(root.items())
+    for path, value in values:
+        if isinstance(value, dict):
+            values += [(f"{path}.{name}", member) for name, member in value.items()]
+        elif isinstance(value, list):
+            values += [(f"{path}[]", item) for item in value]
+    return [(path, _PARSED_TYPES.get(type(value), "null")) for path, value in values]

@@ -41,7 +41,7 @@ def discover(docs: DataFrame, n_themes: int = N_THEMES, across_languages: bool =
 
     words = f"cast(array({', '.join(f'array({literals(theme)})' for theme in typical_words)}) AS ARRAY<ARRAY<STRING>>)"
     ranked = f"sort_array(transform(weights, (w, i) -> {struct(weight='w', theme_id='i')}), false)"
-    themed = weighted.selectExpr("*", f"filter({ranked}, (theme, i) -> i = 0 OR theme.weight >= {MIN_WEIGHT}) AS themes")
+    themed = weighted.selectExpr("*", f"filter({ranked}, (one, i) -> i = 0 OR one.weight >= {MIN_WEIGHT}) AS themes")
     page_themes = themed.selectExpr(
         "source_key",
         "title",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.functions import times
-from pageloom.operators.groups import most_frequent, number_runs, with_next_run
+from pageloom.operators.groups import most_frequent, run_pieces, with_next_run
 from pageloom.operators.joins import broadcast_if_small
 from pageloom.operators.usage import TOKENS, distinct_calls
 
@@ -102,13 +102,13 @@ def outages(usage: DataFrame, min_failures: int = MIN_OUTAGE_FAILURES) -> DataFr
         decisive, "endpoint", "requested_at", "status_code >= 500 AS failed", "if(failed, caller_id, NULL) AS victim"
     )
     runs = (
-        number_runs(calls, "endpoint", ["requested_at", "request_id"], "failed")
+        run_pieces(calls, "endpoint", ["requested_at", "request_id"], "failed", "victim")
         .groupBy("endpoint", "run_no")
         .agg(
-            F.expr("min_by(request_id, struct(requested_at, request_id)) AS first_request_id"),
-            F.expr("min(requested_at) AS started_at"),
-            F.expr("max(requested_at) AS last_failure_at"),
-            F.expr("count_if(failed) AS n_failures"),
+            F.expr("min(first_row).request_id AS first_request_id"),
+            F.expr("min(first_row).requested_at AS started_at"),
+            F.expr("max(last_row.requested_at) AS last_failure_at"),
+            F.expr("sum(if(failed, n_rows, 0)) AS n_failures"),
             F.expr("count(DISTINCT victim) AS n_callers"),
         )
     )

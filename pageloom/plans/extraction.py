@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pageloom import flows
 from pageloom.functions import chat
@@ -20,7 +21,7 @@ from pageloom.sources import stand_ins
 from pageloom.sources.call_logs import ModelClient
 from pageloom.sources.models import TIMED_OUT, LiveModel, Model, RecordedModel, configured_endpoint, configured_model
 from pageloom.sources.staging import staging_area
-from pageloom.sources.tables import read_for_parsing, read_table
+from pageloom.sources.tables import read_current_captures, read_for_parsing, read_table
 from pageloom.sources.web import RecordedWeb
 from pageloom.sources.workspace import Workspace
 
@@ -47,7 +48,7 @@ def model_extract_documents(
     """
     workspace = workspace or Workspace.fresh(spark)
     client = ModelClient(workspace, model or configured_model(spark) or stand_ins.MarkupStandIn())
-    pages = fetches.current_captures(read_table(spark, data_dir, "page_fetches"))
+    pages = read_current_captures(spark, data_dir)
     endpoint = configured_endpoint(spark, DEFAULT_ENDPOINT)
     docs, failures = flows.extract_with_model(pages, endpoint, client, staging_area(workspace))
     failures = checkpoint(failures)
@@ -61,7 +62,7 @@ def build_chat_requests(spark: SparkSession, data_dir: str, workspace: Workspace
     captures = fetches.captures(read_for_parsing(spark, data_dir, "page_fetches"))
     bodies = captures.selectExpr("fetch_id", "source_key", f"{chat_calls.extraction_body()} AS request_body")
     written = (workspace or Workspace.fresh(spark)).overwrite_table("chat_requests", bodies)
-    requests = written.selectExpr("fetch_id", f"inline(array(from_json(request_body, '{chat.REQUEST.simpleString()}')))")
+    requests = written.withColumn("body", F.from_json("request_body", chat.REQUEST)).select("fetch_id", "body.*")
     return requests.selectExpr(
         "fetch_id",
         "messages.role AS roles",

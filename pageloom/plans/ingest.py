@@ -101,4 +101,5 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile documents with the page list: missing pages, leftovers, and URLs that break or multiply joins."""
-    return manifest.audit_lineage(read_table(spark, data_dir, "page_manifest"), read_table(spark, data_dir, "page_docs"))
+    entries, docs = (read_table(spark, data_dir, name) for name in ("page_manifest", "page_docs"))
+    return manifest.audit_lineage(entries, docs)

@@ -6,9 +6,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageloom.operators import classifiers, fetches, latency_model, themes
+from pageloom.operators import classifiers, latency_model, themes
 from pageloom.session import checkpoint, unique_name
-from pageloom.sources.tables import read_for_parsing, read_table
+from pageloom.sources.tables import read_current_captures, read_for_parsing, read_table
 from pageloom.sources.workspace import Workspace
 
 
@@ -28,7 +28,7 @@ def learned_content_type(spark: SparkSession, data_dir: str, workspace: Workspac
 
     The table ``content_type_classifier_accuracy`` reports the held-out accuracy and where the model is saved.
     """
-    captures = fetches.current_captures(read_table(spark, data_dir, "page_fetches"))
+    captures = read_current_captures(spark, data_dir)
     examples = classifiers.content_type_examples(captures, read_table(spark, data_dir, "page_docs"))
     predictions = _train_and_score("content_type_classifier", examples, workspace or Workspace.fresh(spark))
     return predictions.withColumnRenamed("predicted", "predicted_type")

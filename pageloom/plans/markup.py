@@ -11,7 +11,7 @@ from pageloom.operators import documents, fetches, page_fields
 from pageloom.session import checkpoint, run_together
 from pageloom.sources.staging import staging_area
 from pageloom.sources.star_tables import overwrite_tables
-from pageloom.sources.tables import read_for_parsing, read_table
+from pageloom.sources.tables import read_current_captures, read_for_parsing
 from pageloom.sources.workspace import Workspace
 
 
@@ -23,7 +23,7 @@ def html_to_topics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_to_documents(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Extract a whole document from each page's latest capture, stage it, and overwrite the six tables."""
     workspace = workspace or Workspace.fresh(spark)
-    captures = fetches.current_captures(read_table(spark, data_dir, "page_fetches"))
+    captures = read_current_captures(spark, data_dir)
     docs = checkpoint(page_fields.extract_documents(captures, "fetch_id"))
     run_together(spark, partial(staging_area(workspace).replace, docs), partial(overwrite_tables, docs, workspace))
     return documents.overview(docs, "source_key", "fetch_id")

@@ -8,7 +8,7 @@ WITH messages AS (
       AND words[position : position + len(term_words) - 1] = term_words
 )
 SELECT request_id,
-       CASE WHEN count(request) = 0 THEN 'unreadable' WHEN count(label) > 0 THEN 'blocked' ELSE 'allowed' END AS verdict,
+       if(count(request) = 0, 'unreadable', if(count(label) > 0, 'blocked', 'allowed')) AS verdict,
        list_sort(list_distinct(list(label))) AS reasons, count(label)::INT AS n_matches
 FROM @payloads LEFT JOIN matches USING (request_id)
 GROUP BY request_id

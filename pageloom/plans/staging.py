@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.functions.sql_text import length_of
-from pageloom.operators import documents, fetches, staged_json
+from pageloom.operators import documents, staged_json
 from pageloom.schemas import LINEAGE
 from pageloom.session import run_together
 from pageloom.sources.staging import staging_area
-from pageloom.sources.tables import read_for_parsing, read_table
+from pageloom.sources.tables import read_current_captures, read_for_parsing, read_table
 from pageloom.sources.workspace import Workspace
 
 
@@ -78,7 +78,7 @@ def conform_documents(spark: SparkSession, data_dir: str, workspace: Workspace |
 
 def verbatim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how many extracted headings and quotes stand word for word in the page's latest capture."""
-    captures = fetches.current_captures(read_table(spark, data_dir, "page_fetches"))
+    captures = read_current_captures(spark, data_dir)
     return documents.audit_verbatim(read_table(spark, data_dir, "page_docs"), captures)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pageloom.operators import star_schema
 from pageloom.sources.tables import read_table, stream_table
 from pageloom.sources.workspace import Workspace
-from pageloom.streaming import pages, usage
+from pageloom.streaming import audit, pages, usage
 from pageloom.streaming.running import wait_for
 
 
@@ -19,7 +19,8 @@ def stream_staged_pages(spark: SparkSession, data_dir: str, workspace: Workspace
     """Keep the six tables current as staged files arrive, and show each page's current write."""
     workspace = workspace or Workspace.fresh(spark)
     wait_for(pages.start_table_merges(stream_table(spark, data_dir, "staged_files"), workspace))
-    sections = workspace.table(star_schema.SECTIONS).groupBy("source_key").agg(F.expr("int(count(*)) AS n_section_rows"))
+    by_page = workspace.table(star_schema.SECTIONS).groupBy("source_key")
+    sections = by_page.agg(F.expr("int(count(*)) AS n_section_rows"))
     current = workspace.table(star_schema.PAGES).join(sections, "source_key")
     return current.select("source_key", "write_id", "written_at", "url", "title", "content_type", "n_section_rows")
 
@@ -30,8 +31,8 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, workspace: Workspace
     fetches = stream_table(spark, data_dir, "page_fetches")
     wait_for(pages.start_captures(fetches, workspace), pages.start_fetch_health(fetches, workspace))
     health, captures = pages.health_table(workspace).read(), pages.capture_table(workspace).read()
-    described = captures.selectExpr("source_key", "fetch_id AS good_fetch_id", "fetched_at AS captured_at", "html_sha256")
-    return health.join(described, "source_key", "left")
+    good = captures.selectExpr("source_key", "fetch_id AS good_fetch_id", "fetched_at AS captured_at", "html_sha256")
+    return health.join(good, "source_key", "left")
 
 
 def stream_usage_costs(
@@ -49,7 +50,8 @@ def stream_rate_limit_alerts(
 ) -> DataFrame:
     """Raise one alert per endpoint and minute over a cap. Records over ten minutes late go to a side output."""
     workspace = workspace or Workspace.fresh(spark)
-    records, endpoints = stream_table(spark, data_dir, "gateway_usage"), read_table(spark, data_dir, "gateway_endpoints")
+    records = stream_table(spark, data_dir, "gateway_usage")
+    endpoints = read_table(spark, data_dir, "gateway_endpoints")
     wait_for(
         usage.start_alerts(records, endpoints, workspace, horizon=horizon),
         usage.start_late_records(records, workspace, horizon=horizon),
@@ -57,14 +59,12 @@ def stream_rate_limit_alerts(
     return usage.alert_table(workspace).read()
 
 
-def stream_payload_audit(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, horizon: str | None = None
-) -> DataFrame:
+def stream_payload_audit(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Match usage and payload records as both logs arrive, building the audit trail live."""
     workspace = workspace or Workspace.fresh(spark)
     records, payloads = (stream_table(spark, data_dir, name) for name in ("gateway_usage", "gateway_payloads"))
-    wait_for(usage.start_payload_audit(records, payloads, workspace, horizon=horizon))
-    return usage.audit_table(workspace).selectExpr(
+    wait_for(audit.start_payload_audit(records, payloads, workspace))
+    return audit.audit_table(workspace).read().selectExpr(
         "* EXCEPT (request_body, response_body)",
         "bigint(length(request_body)) AS request_chars",
         "bigint(length(response_body)) AS response_chars",

@@ -9,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -57,11 +58,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint ``rows`` and take one aggregate over them in the same pass."""
+def checkpoint_and_measure(rows: DataFrame, *aggregates: str) -> tuple[Any, ...]:
+    """Checkpoint ``rows``, and return them followed by the values of aggregates taken in the same pass."""
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, aggregate.alias("value")))
-    return saved, observation.get["value"]
+    measures = (F.expr(f"{aggregate} AS value_{i}") for i, aggregate in enumerate(aggregates))
+    saved = checkpoint(rows.observe(observation, *measures))
+    values = observation.get
+    return saved, *(values[f"value_{i}"] for i in range(len(aggregates)))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -11,7 +11,6 @@ from urllib.parse import quote
 
 import requests
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampType
 
 from pageloom.operators.groups import latest
@@ -106,8 +105,11 @@ class RecordedModel:
         key = ["task", "source_key"]
         logged = self.payloads.select(*key, "request_id", "requested_at", "status_code", "response_body")
         recorded = latest(logged, key, ["requested_at", "request_id"]).drop("request_id")
-        return calls.join(recorded, key, "left").withColumns(
-            {"latency_ms": F.expr("bigint(NULL)"), "error": F.expr("if(requested_at IS NULL, 'not_recorded', NULL)")}
+        return calls.join(recorded, key, "left").selectExpr(
+            "* EXCEPT (requested_at)",
+            "if(requested_at IS NULL, 'not_recorded', NULL) AS error",
+            "now() AS requested_at",
+            "bigint(NULL) AS latency_ms",
         )
 
 

@@ -17,24 +17,25 @@ from pageloom.sources.workspace import Workspace
 STORED_PAGE = StructType([*record(source_key=TEXT, url=TEXT, outcome=TEXT), *ANSWER])
 
 
+def stored_pages(workspace: Workspace) -> KeyedFolder:
+    """Each key's last answer: its HTML if the ``outcome`` is fetched, else the status or error."""
+    return workspace.keyed_folder("raw_pages", STORED_PAGE, "source_key")
+
+
 @dataclass(frozen=True)
 class PageStore:
-    """Each key's last answer: its HTML if the ``outcome`` is fetched, else the status or error."""
+    """Fills a workspace's ``stored_pages`` through a transport."""
 
     workspace: Workspace
     web: Web
     pages_per_wave: int = 10_000_000
 
-    @property
-    def folder(self) -> KeyedFolder:
-        return self.workspace.keyed_folder("raw_pages", STORED_PAGE, "source_key")
-
     def fetch(self, listed: DataFrame, refresh: bool = False) -> DataFrame:
         """The stored answer for every ``source_key`` and non-null ``url``. A shared URL is requested once.
 
         A page is requested if it is new, failed before or has another URL now, or with ``refresh``.
         """
-        folder = self.folder
+        folder = stored_pages(self.workspace)
         is_first_run = folder.is_new()
         pending = listed = listed.where("url IS NOT NULL")
         if not (is_first_run or refresh):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pageloom.operators.fetches import current_captures
 from pageloom.schemas import KEYED_DOCUMENT
 
 SCHEMAS = {
@@ -41,10 +42,19 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return spread(read_table(spark, data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than cores out to all of them. A large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def read_current_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's latest capture, with at least one partition per core."""
+    fetches = read_table(spark, data_dir, "page_fetches")
+    return spread(current_captures(fetches), scan=fetches)
+
+
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores if their scan has fewer splits than that. Large inputs are left as they are.
+
+    Spark sizes partitions by compressed bytes, which says little about the cost of parsing them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if (scan or rows).rdd.getNumPartitions() < cores else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:

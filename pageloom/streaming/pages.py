@@ -17,7 +17,9 @@ from pageloom.sources.tables import spread
 from pageloom.sources.workspace import Workspace
 from pageloom.streaming.running import newer_than, start, upserts_into
 
-CAPTURE = record(source_key=TEXT, fetch_id=LongType(), url=TEXT, fetched_at=TimestampType(), html=TEXT, html_sha256=TEXT)
+CAPTURE = record(
+    source_key=TEXT, fetch_id=LongType(), url=TEXT, fetched_at=TimestampType(), html=TEXT, html_sha256=TEXT
+)
 HEALTH = record(
     source_key=TEXT, n_fetches=LongType(), n_failures=LongType(), last_status=IntegerType(), is_failing=BooleanType()
 )

@@ -1,4 +1,4 @@
-"""Streams of usage and payload records.
+"""Streams of usage records.
 
 By default a record counts however late it comes, which means remembering every call. A ``horizon`` such
 as ``"7 days"`` bounds that memory: calls older than that, measured from the newest one seen, are
@@ -8,7 +8,6 @@ forgotten, and a record that is later still is ignored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -24,8 +23,6 @@ IS_TOO_LATE = "logged_at > requested_at + INTERVAL 10 MINUTES"
 HOURLY = """endpoint string, hour_start timestamp, n_calls bigint, n_errors bigint, n_unpriced bigint,
     n_tokens bigint, cost decimal(38,9)"""
 ALERTS = "endpoint string, minute_start timestamp, n_requests bigint, n_tokens bigint, breach string"
-AUDIT = """request_id bigint, caller_id bigint, endpoint string, model_name string, status_code int,
-    complete_at timestamp, request_body string, response_body string"""
 
 
 def hourly_table(workspace: Workspace) -> KeyedFolder:
@@ -40,10 +37,6 @@ def late_records(workspace: Workspace) -> DataFrame:
     return workspace.spark.read.schema(SCHEMAS["gateway_usage"]).parquet(workspace.path("late_records"))
 
 
-def audit_table(workspace: Workspace) -> DataFrame:
-    return workspace.spark.read.schema(AUDIT).parquet(workspace.path("payload_audit"))
-
-
 def start_hourly_costs(
     usage: DataFrame, prices: DataFrame, workspace: Workspace, every: str | None = None, horizon: str | None = None
 ) -> StreamingQuery:
@@ -66,36 +59,11 @@ def start_late_records(
     usage: DataFrame, workspace: Workspace, every: str | None = None, horizon: str | None = None
 ) -> StreamingQuery:
     """Append each record that was logged too late for alerting to ``late_records``, once."""
-    return _start_appending(_once_per_call(usage.where(IS_TOO_LATE), horizon), workspace, "late_records", every)
-
-
-def start_payload_audit(
-    usage: DataFrame, payloads: DataFrame, workspace: Workspace, every: str | None = None, horizon: str | None = None
-) -> StreamingQuery:
-    """Append each call to ``audit_table`` once, as soon as both logs have it."""
-    in_both = ("request_id", "requested_at", "logged_at")
-    shown = ("caller_id", "endpoint", "model_name", "status_code")
-    used = _once_per_call(usage.select(*in_both, *shown), horizon).alias("used")
-    sent = _once_per_call(payloads.select(*in_both, "request_body", "response_body"), horizon).alias("sent")
-    same_call = "used.request_id = sent.request_id"
-    if horizon:
-        # Spark evicts join state only if the watermarked column is part of the key.
-        same_call += " AND used.requested_at = sent.requested_at"
-    matched = used.join(sent, F.expr(same_call)).selectExpr(
-        "used.request_id",
-        *shown,
-        "greatest(used.logged_at, sent.logged_at) AS complete_at",
-        "request_body",
-        "response_body",
-    )
-    return _start_appending(matched, workspace, "payload_audit", every)
+    writer = _once_per_call(usage.where(IS_TOO_LATE), horizon).writeStream.format("parquet")
+    return start(writer.option("path", workspace.path("late_records")), workspace, "late_records", every)
 
 
 def _once_per_call(records: DataFrame, horizon: str | None) -> DataFrame:
     if horizon is None:
         return records.dropDuplicates(["request_id"])
     return records.withWatermark("requested_at", horizon).dropDuplicates(["request_id", "requested_at"])
-
-
-def _start_appending(rows: DataFrame, workspace: Workspace, name: str, every: str | None) -> StreamingQuery:
-    return start(rows.writeStream.format("parquet").option("path", workspace.path(name)), workspace, name, every)

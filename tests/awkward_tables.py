@@ -42,7 +42,12 @@ TERMS = [
     ("blocked", "confidential", ["secret plan", "top secret"]),
     ("blocked", "abuse", ["top secret plan"]),
 ]
-ENDPOINTS = [("main", 2, 500, "backup"), ("backup", None, 200, "main"), ("lone", 1, None, "gone"), ("self", 0, 0, "self")]
+ENDPOINTS = [
+    ("main", 2, 500, "backup"),
+    ("backup", None, 200, "main"),
+    ("lone", 1, None, "gone"),
+    ("self", 0, 0, "self"),
+]
 PRICES = [("small", -DAY, "0.000001"), ("small", 60, "9.5"), ("small", 60, "0.25"), ("large", DAY, "999999.999999")]
 
 
@@ -157,14 +162,15 @@ class _Draw(random.Random):
             "related_content": self.some(lambda: {"url": link()}),
             "embedded_media": self.some(lambda: self.named("media_type", "platform", "embed_url")),
             "compliance": self.maybe(compliance),
-            "_pipeline": {"source_key": key, "extraction_timestamp": extracted_at, "model_endpoint": self.maybe("main")},
+            "_pipeline": dict(source_key=key, extraction_timestamp=extracted_at, model_endpoint=self.maybe("main")),
         }
 
     def json_text(self) -> str:
         doc = self.document("other")
         mistyped = {"authors": "none", "page_metadata": {"title": 7, "tags": "x", "content_type": "ebook_toc"}, "x": 1}
         text = json.dumps(self.choice([doc, doc, {**doc, **mistyped}, {}]), indent=self.choice([None, 2]))
-        return self.choice([text] * 8 + [f"\n {text}\r\n", text[:-1], text + "}", f"{text},{text}", f"[{text}]", "null", ""])
+        corrupt = [text[:-1], text + "}", f"{text},{text}", f"[{text}]", "null", ""]
+        return self.choice([text] * 8 + [f"\n {text}\r\n", *corrupt])
 
     def fetch(self, fetch_id: int) -> dict:
         return {
@@ -198,7 +204,8 @@ class _Draw(random.Random):
     def payload(self, request_id: int, fetches: list[dict]) -> dict:
         page = self.choice(fetches)
         prompt = self.choice([f"Source URL: {page['url']}\n\nHTML:\n{page['html']}", self.choice(TEXTS)])
-        request = chat_request(("system", "a secret"), ("user", self.choice(TEXTS)), (self.choice(["user", "x"]), prompt))
+        earlier = [("system", "a secret"), ("user", self.choice(TEXTS))]
+        request = chat_request(*earlier, (self.choice(["user", "x"]), prompt))
         doc = self.json_text()
         replies = [doc] * 4 + [f"```json\n{doc}\n``` done", f"```\n{doc}", f"``` {doc} ```", f" ```\n{doc}\n```"]
         response = chat_response(self.choice([*replies, self.choice(TEXTS)]))

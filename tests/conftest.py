@@ -6,11 +6,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
+import tests
 from pageloom.session import build_session, unique_name
 from pageloom.sources.workspace import Workspace
 
 pytest.register_assert_rewrite("tests.support")
+cloudpickle.register_pickle_by_value(tests)
 
 
 def pytest_addoption(parser):

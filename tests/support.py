@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,17 +25,22 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
-def add_rows(data_dir: Path, table: str, rows: Iterable[dict]) -> None:
+def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    """An input table in memory. Columns that a row leaves out are null."""
+    return spark.createDataFrame(_as_arrow(name, rows))
+
+
+def add_rows(data_dir: Path, name: str, rows: Iterable[dict]) -> None:
     """Add one file to an input table. Columns that a row leaves out are null."""
-    schema = SCHEMAS[table]
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    folder = data_dir / f"{table}.parquet"
+    folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema), folder / f"{unique_name('part')}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(_as_arrow(name, rows), folder / "_writing")
+    (folder / "_writing").rename(folder / f"{unique_name('part')}.parquet")
 
 
-def table_rows(data_dir: str | Path, table: str) -> list[dict]:
-    return [_plain(row) for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()]
+def table_rows(data_dir: str | Path, name: str) -> list[dict]:
+    return [_plain(row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
@@ -64,12 +69,30 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[dict]) -
     wanted = sorted(expected, key=_sort_key)
     for row, wanted_row in zip(found, wanted):
         assert list(row) == list(wanted_row)
-        assert {name: wanted_row[name] if _is_close(row[name], wanted_row[name]) else row[name] for name in row} == (
-            wanted_row
-        )
+        close = {name: value for name, value in wanted_row.items() if _is_close(row[name], value)}
+        assert {**row, **close} == wanted_row
     assert len(found) == len(wanted)
 
 
+def evaluate(spark: SparkSession, expression: str, texts: Iterable[str | None]) -> list:
+    """An expression over the column ``text``, for each of the texts."""
+    return [row[0] for row in spark.createDataFrame(pa.table({"text": list(texts)})).selectExpr(expression).collect()]
+
+
+class Tally:
+    """Records calls made in Python workers, as one file each."""
+
+    def __init__(self, folder: Path) -> None:
+        self.folder = folder / unique_name("calls")
+        self.folder.mkdir()
+
+    def add(self, entry: object) -> None:
+        (self.folder / unique_name("call")).write_text(json.dumps(entry))
+
+    def entries(self) -> list:
+        return sorted(json.loads(path.read_text()) for path in self.folder.iterdir())
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
@@ -83,8 +106,14 @@ def chat_response(reply: str | None, finish_reason: str = "stop") -> str:
     return json.dumps({"model": "small", "choices": [choice], "usage": {"prompt_tokens": 7, "completion_tokens": 3}})
 
 
+def _as_arrow(name: str, rows: Iterable[dict]) -> pa.Table:
+    schema = StructType.fromDDL(SCHEMAS[name]) if isinstance(SCHEMAS[name], str) else SCHEMAS[name]
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+
+
 def _plain(row: dict) -> dict:
-    return {name: value.astimezone(timezone.utc) if isinstance(value, datetime) else value for name, value in row.items()}
+    instants = {name: value.astimezone(timezone.utc) for name, value in row.items() if isinstance(value, datetime)}
+    return {**row, **instants}
 
 
 def _sort_key(row: dict) -> str:

@@ -37,8 +37,10 @@ def test_metadata(spark, data_dir, captures):
 
 
 def test_content_type(spark, data_dir, captures):
-    expected = per_page(captures, lambda page: {"url": page["url"], "content_type": page["page_metadata"]["content_type"]})
-    assert_same_rows(markup.html_content_type(spark, data_dir), expected)
+    def fields(page):
+        return {"url": page["url"], "content_type": page["page_metadata"]["content_type"]}
+
+    assert_same_rows(markup.html_content_type(spark, data_dir), per_page(captures, fields))
 
 
 def test_headlines(spark, data_dir, captures):
