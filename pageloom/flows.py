@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from pageloom.operators import chat_calls, staged_json, star_schema
 from pageloom.operators.manifest import listed_pages
-from pageloom.session import checkpoint, run_together
+from pageloom.session import checkpoint, materialize, run_together
 from pageloom.sources.call_logs import ModelClient
 from pageloom.sources.folders import KeyedFolder
 from pageloom.sources.models import Model
@@ -54,7 +54,7 @@ def run_extraction(
         )
     )
     failures = checkpoint(failures)
-    docs = staging.read()
+    docs = materialize(staging.read())
     run_together(
         workspace.spark,
         partial(workspace.quarantine, "pages", failures, *failures.columns),
@@ -97,10 +97,10 @@ def load_staged_files(files: DataFrame, workspace: Workspace) -> dict[str, DataF
     ``files`` comes from ``read_document_files``, ``read_document_lines`` or a table of writes. A key's
     last write is its file, so a corrupt one is quarantined and no earlier write stands in for it.
     """
-    current = checkpoint(staged_json.latest_write(files))
+    current = materialize(staged_json.latest_write(files))
     quarantine, docs = run_together(
         workspace.spark,
         partial(workspace.overwrite_table, "quarantine", staged_json.corrupt_files(current)),
         partial(staging_area(workspace).replace, staged_json.valid_documents(current)),
     )
-    return {**overwrite_tables(docs, workspace), "quarantine": quarantine}
+    return {**overwrite_tables(materialize(docs), workspace), "quarantine": quarantine}

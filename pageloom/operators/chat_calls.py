@@ -95,6 +95,37 @@ def parse_replies(replies: DataFrame, fail_on_reject: bool = False, schema: Stru
     )
 
 
+def reply_quality(payloads: DataFrame) -> DataFrame:
+    """Per endpoint and model, how many answered extraction calls gave a document, and why the others did not.
+
+    ``n_cut_off`` counts the unusable replies that hit the output limit, and ``n_malformed`` the rest.
+    """
+    answered = payloads.where(f"{IS_EXTRACTION} AND status_code = 200")
+    responses = with_computed(answered, response=strict_json.read_object("response_body", chat.RESPONSE))
+    replies = responses.selectExpr("*", "get(response.choices, 0).message.content AS reply")
+    calls = parse_replies(replies, schema=NO_FIELDS).selectExpr(
+        "request_id",
+        "endpoint",
+        "response.model AS model_name",
+        "coalesce(response.usage.prompt_tokens, 0) + coalesce(response.usage.completion_tokens, 0) AS tokens",
+        """CASE
+            WHEN doc IS NOT NULL THEN 'usable'
+            WHEN coalesce(reply, '') = '' THEN 'blank'
+            WHEN get(response.choices, 0).finish_reason = 'length' THEN 'cut_off'
+            ELSE 'malformed' END AS quality""",
+    )
+    qualities = ("usable", "blank", "cut_off", "malformed")
+    return (
+        calls.distinct()
+        .groupBy("endpoint", "model_name")
+        .agg(
+            F.expr("count(*) AS n_calls"),
+            *(F.expr(f"count_if(quality = '{quality}') AS n_{quality}") for quality in qualities),
+            F.expr("sum(if(quality = 'usable', 0, tokens)) AS wasted_tokens"),
+        )
+    )
+
+
 def rejected_replies(parsed: DataFrame) -> DataFrame:
     return parsed.where("doc IS NULL").selectExpr(
         "request_id", "source_key", "if(reply IS NULL, 'no_reply', verdict) AS reason", "reply"

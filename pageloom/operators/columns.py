@@ -12,5 +12,7 @@ def with_computed(rows: DataFrame, **expressions: str) -> DataFrame:
     scan, which would parse each row several times. It does not do that through a generator.
     """
     for name, expression in expressions.items():
-        rows = rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+        # A generator tracks its input by position, and pruning nested fields can shift all but the first.
+        boxed = rows.selectExpr(f"array({expression}) AS boxed", "*")
+        rows = boxed.selectExpr("* EXCEPT (boxed)", f"explode_outer(boxed) AS {name}")
     return rows

@@ -41,8 +41,8 @@ def ctas_by_page(pages: DataFrame, ctas: DataFrame) -> DataFrame:
 
 def cta_destinations(docs: DataFrame) -> DataFrame:
     """Calls to action per kind of target and host, with their commonest wording."""
-    links = _elements(docs, "calls_to_action", f"{urls.host('page_metadata.source_url')} AS page_host").selectExpr(
-        "*", "trim(cta_url) AS link", f"{urls.host('trim(cta_url)')} AS link_host"
+    links = _elements(docs, "calls_to_action", "page_metadata.source_url").selectExpr(
+        "*", "trim(cta_url) AS link", f"{urls.host('link')} AS link_host", f"{urls.host('source_url')} AS page_host"
     )
     classified = links.selectExpr(
         "*",

@@ -9,6 +9,7 @@ from pageloom.functions import times
 from pageloom.operators.chat_calls import EXTRACT_PAGE
 from pageloom.operators.joins import broadcast_if_small, is_small
 from pageloom.operators.usage import IS_ERROR, TOKENS, distinct_calls
+from pageloom.session import checkpoint
 
 PRICED_BY = ("requested_at", "model_name", "input_tokens", "output_tokens")
 
@@ -49,9 +50,8 @@ def monthly_spend(usage: DataFrame, callers: DataFrame, prices: DataFrame) -> Da
     """Each caller's spend per UTC month, and its share of that month."""
     calls = with_cost(distinct_calls(usage, "caller_id", *PRICED_BY), prices)
     month = F.expr(f"trunc({times.utc_date('requested_at')}, 'month') AS month_start")
-    spend = calls.groupBy(month, "caller_id").agg(
-        F.expr("count(*) AS n_calls"), F.expr(_N_UNPRICED), F.expr(f"{_total('cost')} AS cost")
-    )
+    totals = (F.expr("count(*) AS n_calls"), F.expr(_N_UNPRICED), F.expr(f"{_total('cost')} AS cost"))
+    spend = checkpoint(calls.groupBy(month, "caller_id").agg(*totals))
     months = spend.groupBy("month_start").agg(F.expr("sum(cost) AS month_cost"))
     return (
         spend.join(months, "month_start")
@@ -86,6 +86,27 @@ def page_spend(usage: DataFrame, prices: DataFrame, docs: DataFrame) -> DataFram
     )
 
 
+def ungoverned_spend(usage: DataFrame, callers: DataFrame, endpoints: DataFrame, prices: DataFrame) -> DataFrame:
+    """Calls, tokens and known cost per endpoint and gap in the registers. A call counts under each of its gaps."""
+    known_callers = broadcast_if_small(callers.selectExpr("caller_id", "true AS caller_is_known"))
+    known_endpoints = broadcast_if_small(endpoints.selectExpr("endpoint", "true AS endpoint_is_known"))
+    priced = with_cost(usage, prices)
+    checked = priced.join(known_callers, "caller_id", "left").join(known_endpoints, "endpoint", "left")
+    gaps = """array_compact(array(
+        CASE WHEN caller_id IS NULL THEN 'anonymous_caller' WHEN caller_is_known IS NULL THEN 'unregistered_caller' END,
+        if(endpoint_is_known IS NULL, 'unregistered_endpoint', NULL),
+        if(cost IS NULL, 'unpriced_model', NULL)))"""
+    # Most calls have no gap, so copies are dropped only among those that do.
+    per_gap = checked.selectExpr("*", f"{TOKENS} AS tokens", f"explode({gaps}) AS gap")
+    flagged = distinct_calls(per_gap, "gap", "endpoint", "requested_at", "tokens", "cost")
+    return flagged.groupBy("gap", "endpoint").agg(
+        F.expr("count(*) AS n_calls"),
+        F.expr("sum(tokens) AS n_tokens"),
+        F.expr(f"{_total('cost')} AS cost"),
+        F.expr("max(requested_at) AS last_seen_at"),
+    )
+
+
 def hourly_spend(calls: DataFrame, prices: DataFrame) -> DataFrame:
     """Calls, errors, tokens and spend per endpoint and UTC hour, from distinct calls or a stream of them."""
     totals = (

@@ -15,10 +15,13 @@ from pageloom.session import checkpoint
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row in ``order``. Every task sends on one row per key."""
-    values = [name for name in rows.columns if name not in key]
-    last = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS last_row")
-    return rows.groupBy(*key).agg(last).selectExpr(*key, "last_row.*")
+    """Each key's last row in an ``order`` without ties. Every task sends on one row per key.
+
+    With one aggregate per column, Spark still prunes the columns that nothing reads.
+    """
+    position = f"struct({', '.join(order)})"
+    values = (F.expr(f"max_by({name}, {position}) AS {name}") for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*values)
 
 
 def most_frequent(value: str, count: str) -> str:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pageloom.functions import chat, pii, strict_json, text
 from pageloom.functions.sql_text import let, struct
 from pageloom.operators.columns import with_computed
 from pageloom.operators.enrichment import page_matches
+from pageloom.operators.usage import distinct_calls
 from pageloom.operators.word_lists import BLOCKED, WordLists, matched_labels, of_list
 from pageloom.schemas import record
 
@@ -23,6 +25,19 @@ def count_pii(payloads: DataFrame) -> DataFrame:
     return scanned.selectExpr("request_id", "side", *counts, f"{pii.total('scan')} > 0 AS has_pii").distinct()
 
 
+def pii_by_caller(payloads: DataFrame, usage: DataFrame, callers: DataFrame) -> DataFrame:
+    """Per caller and endpoint, the logged prompts that held personal data. An unknown caller is null."""
+    scanned = with_computed(payloads, scan=pii.scan(chat.prompt("request_body"))).where(f"{pii.total('scan')} > 0")
+    exposed = distinct_calls(scanned, "endpoint", "requested_at", *(f"scan.{count}" for count in pii.COUNTS))
+    attributed = exposed.join(distinct_calls(usage, "caller_id"), "request_id", "left")
+    totals = attributed.groupBy("caller_id", "endpoint").agg(
+        F.expr("count(*) AS n_prompts"),
+        *(F.expr(f"sum({count}) AS {count}") for count in pii.COUNTS),
+        F.expr("max(requested_at) AS last_sent_at"),
+    )
+    return totals.join(callers, "caller_id", "left").select("caller_id", "caller_name", "team", *totals.columns[1:])
+
+
 def redact_payloads(payloads: DataFrame) -> DataFrame:
     """One record per call with every message masked, and each body's masks per message counted.
 

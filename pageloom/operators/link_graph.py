@@ -19,6 +19,8 @@ from pageloom.session import checkpoint, checkpoint_and_measure
 RELATED_LINKS = "related_content.url"
 ALL_LINKS = f"concat(coalesce({RELATED_LINKS}, array()), coalesce(calls_to_action.cta_url, array()))"
 
+PLAIN_PASSES = 12
+
 
 @dataclass(frozen=True)
 class LinkGraph:
@@ -114,18 +116,47 @@ def clusters(graph: LinkGraph) -> DataFrame:
 def nearest_ebooks(graph: LinkGraph) -> DataFrame:
     """Each page's fewest links to an ebook and that ebook, the smallest URL on a tie; null if out of reach.
 
-    One breadth-first search runs backwards from all ebooks at once, until it reaches nothing new.
+    One search runs backwards from all ebooks at once, until no distance improves. It advances a link per
+    pass. If it is still going after ``PLAIN_PASSES``, it is likely walking a series of pages, and each
+    further pass also doubles the reach of the links along such series.
     """
-    reached = graph.nodes.where("is_ebook").selectExpr("id", "0 AS hops", "id AS ebook")
-    hops, n_frontier = 0, graph.n_ebooks
-    while n_frontier:
-        frontier = _sized(reached.where(f"hops = {hops}").withColumnRenamed("id", "dst"), n_frontier)
-        steps = graph.links.join(frontier, "dst").selectExpr("src", "hops + 1", "ebook")
-        best = reached.union(steps).groupBy("id").agg(F.expr("min(struct(hops, ebook)) AS best"))
-        hops += 1
-        reached, n_frontier = checkpoint_and_measure(best.select("id", "best.*"), f"count_if(hops = {hops})")
+    links = graph.links.selectExpr("src", "dst", "1L AS length")
+    reached = graph.nodes.where("is_ebook").selectExpr("id", "0L AS hops", "id AS ebook", "true AS is_new")
+    n_passes, n_new = 0, graph.n_ebooks
+    while n_new:
+        frontier = _sized(reached.where("is_new"), n_new)
+        if (n_passes := n_passes + 1) > PLAIN_PASSES:
+            # An extended link may end at a page that was reached long ago.
+            links, frontier = _skip_corridors(links, graph), reached
+        steps = links.join(frontier, F.expr("dst = id")).selectExpr("src", "hops + length", "ebook", "true")
+        known = reached.withColumn("is_new", F.lit(False))
+        best = known.union(steps).groupBy("id").agg(F.expr("min(struct(hops, ebook, is_new)) AS best"))
+        reached, n_new = checkpoint_and_measure(best.select("id", "best.*"), "count_if(is_new)")
     named = reached.join(graph.nodes.selectExpr("id AS ebook", "url AS ebook_url"), "ebook")
-    return graph.nodes.join(named, "id", "left").select("url", "hops", "ebook_url")
+    return graph.nodes.join(named, "id", "left").selectExpr("url", "int(hops) AS hops", "ebook_url")
+
+
+def _skip_corridors(links: DataFrame, graph: LinkGraph) -> DataFrame:
+    """Extend each link past its target if that is no ebook and has one way on, besides leading straight back.
+
+    All distances stay the same, and there are never more links than before.
+    """
+    ways = links.groupBy(F.expr("src AS via")).agg(
+        F.expr("count(*) AS n_exits"),
+        F.expr("array_distinct(array(min(struct(dst, length)), max(struct(dst, length)))) AS exits"),
+    )
+    ebooks = graph.nodes.where("is_ebook").selectExpr("id AS via")
+    corridors = checkpoint(ways.where("n_exits <= 2").join(ebooks, "via", "left_anti"))
+    onward = links.join(corridors, F.expr("dst = via"), "left").selectExpr(
+        "*", "filter(exits, way -> way.dst != src) AS onward"
+    )
+    extended = onward.selectExpr(
+        "src",
+        "if(array_size(onward) = 1, get(onward, 0).dst, dst) AS dst",
+        "if(array_size(onward) = 1, length + get(onward, 0).length, length) AS length",
+    )
+    # A link that is longer than any path has been running in circles.
+    return checkpoint(extended.where(f"length < {graph.n_nodes}"))
 
 
 def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:

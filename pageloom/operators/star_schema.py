@@ -55,13 +55,18 @@ def authors(docs: DataFrame, *kept: str) -> DataFrame:
 
 
 def sections(docs: DataFrame, *kept: str) -> DataFrame:
-    numbered = docs.selectExpr(
+    # Exploding whole sections would make a query for headings read all the body texts as well.
+    fields = docs.selectExpr(
         *kept,
         _PAGE_URL,
         "page_metadata.content_type",
-        "posexplode_outer(content_body.sections) AS (section_order, section)",
+        *(f"content_body.sections.{name} AS all_{name}" for name in ("heading", "body_text", "key_points")),
+    )
+    return fields.selectExpr("*", "posexplode_outer(all_heading) AS (section_order, heading)").selectExpr(
+        "* EXCEPT (all_heading, all_body_text, all_key_points)",
+        "all_body_text[section_order] AS body_text",
+        "all_key_points[section_order] AS key_points",
     )
-    return numbered.selectExpr("* EXCEPT (section)", "section.*")
 
 
 def quotes(docs: DataFrame, *kept: str) -> DataFrame:

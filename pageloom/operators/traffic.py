@@ -1,4 +1,4 @@
-"""Load on endpoints over time: rate limits, peaks and outages.
+"""Endpoints over time: rate limits, peaks, outages and model swaps.
 
 There are few endpoints, so nothing here orders all of one endpoint's calls in one task.
 """
@@ -116,3 +116,17 @@ def outages(usage: DataFrame, min_failures: int = MIN_OUTAGE_FAILURES) -> DataFr
     return ended.where(f"n_failures >= {min_failures}").select(
         "endpoint", "first_request_id", "started_at", "last_failure_at", "recovered_at", "n_failures", "n_callers"
     )
+
+
+def model_periods(usage: DataFrame) -> DataFrame:
+    """The runs of answered calls for which an endpoint served one model, numbered from 1 per endpoint."""
+    served = usage.where("status_code = 200 AND model_name IS NOT NULL")
+    calls = distinct_calls(served, "endpoint", "requested_at", "model_name")
+    runs = (
+        run_pieces(calls, "endpoint", ["requested_at", "request_id"], "model_name")
+        .groupBy("endpoint", "run_no", "model_name")
+        .agg(F.expr("min(first_row).requested_at AS served_from"), F.expr("sum(n_rows) AS n_calls"))
+    )
+    return with_next_run(runs, "endpoint", "served_from", "replaced_at").selectExpr(
+        "endpoint", "run_no AS period_no", "model_name", "served_from", "replaced_at", "n_calls"
+    )

@@ -36,6 +36,7 @@ class WordLists:
     """
 
     def __init__(self, terms: DataFrame, *list_names: str, max_inline_terms: int = MAX_INLINE_TERMS) -> None:
+        self.names = list_names
         self.max_inline_terms = max_inline_terms
         self.terms = (
             terms.where(F.col("list_name").isin(*list_names))
@@ -43,18 +44,22 @@ class WordLists:
             .where("size(words) > 0")
         )
 
+    @property
+    def fit_an_expression(self) -> bool:
+        return self._buckets is not None
+
     def with_matches(self, rows: DataFrame, words: str, key: Sequence[str]) -> DataFrame:
         """Add ``matches``, one ``list_name, label, phrase`` per occurrence of a term, in no set order.
 
         ``words`` is an expression for a row's words. Rows that share the non-null ``key`` must be copies.
         """
-        if self._buckets is None:
+        if not self.fit_an_expression:
             return self._join_matches(rows, words, key)
         return with_computed(rows, matches=self.matches(words))
 
     def matches(self, words: str) -> str:
         """The matches as one expression, which needs lists short enough to be inlined."""
-        if self._buckets is None:
+        if not self.fit_an_expression:
             raise ValueError(f"More than {self.max_inline_terms} terms do not fit an expression; use with_matches.")
         index_type = f"ARRAY<ARRAY<STRUCT<words: ARRAY<STRING>, found: {_MATCH}>>>"
         index = f"from_json({literal(json.dumps(self._buckets))}, '{index_type}')"

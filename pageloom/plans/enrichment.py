@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pageloom import sql_functions
-from pageloom.operators import enrichment, model_enrichment
+from pageloom.operators import enrichment, model_enrichment, star_schema
 from pageloom.operators.word_lists import COMPETITOR, ENTITY, TOPIC, WordLists
 from pageloom.sources import stand_ins
 from pageloom.sources.call_logs import ModelClient
@@ -35,19 +36,44 @@ def enrich_pages(spark: SparkSession, data_dir: str, workspace: Workspace | None
     return written.select("source_key", "topic", "summary", "entities", "competitors")
 
 
+def enrich_with_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify, summarize and extract entities from the wide page table in one plain SQL statement.
+
+    The functions are answered by the configured model, or else from the word lists.
+    """
+    lists = _lists(spark, data_dir, TOPIC, ENTITY)
+    sql_functions.register_text_functions(spark)
+    if model := configured_model(spark):
+        sql_functions.register_model_functions(spark, model, configured_endpoint(spark, DEFAULT_ENDPOINT))
+    else:
+        sql_functions.register_word_list_functions(lists)
+    return spark.sql(
+        """
+        SELECT source_key, title, content_type,
+               ai_classify(full_text, :topics) AS topic,
+               ai_summarize(full_text, 100) AS summary,
+               ai_extract(full_text, array('person', 'organization', 'product', 'technology')) AS entities_json
+        FROM {web_content_raw}
+        """,
+        args={"topics": F.lit(lists.labels(TOPIC, MAX_TOPICS_IN_PROMPT))},
+        web_content_raw=star_schema.wide_table(_docs(spark, data_dir)),
+    )
+
+
 def classify_text(spark: SparkSession, data_dir: str, labels: Sequence[str] = SECTION_LABELS) -> DataFrame:
-    """Pick the best of the caller's labels for every page section. In SQL this is ``ai_classify``."""
-    return enrichment.classify_sections(_docs(spark, data_dir), _lists(spark, data_dir, TOPIC), labels)
+    """Pick the best of the caller's labels for every page section, and offer that to SQL as ``ai_classify``."""
+    return enrichment.classify_sections(_docs(spark, data_dir), _offered_to_sql(spark, data_dir, TOPIC), labels)
 
 
 def summarize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shorten every text to its leading whole sentences within 100 words. In SQL this is ``ai_summarize``."""
+    """Shorten every text to its leading sentences within 100 words, and offer that to SQL as ``ai_summarize``."""
+    sql_functions.register_text_functions(spark)
     return enrichment.summarize(read_for_parsing(spark, data_dir, "documents"), "text").drop("text")
 
 
 def extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull people, organizations, products and technologies out of each page. In SQL this is ``ai_extract``."""
-    return enrichment.page_entities(_docs(spark, data_dir), _lists(spark, data_dir, ENTITY))
+    """Pull people, organizations, products and technologies out of each page, in SQL too as ``ai_extract``."""
+    return enrichment.page_entities(_docs(spark, data_dir), _offered_to_sql(spark, data_dir, ENTITY))
 
 
 def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +143,11 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lists(spark: SparkSession, data_dir: str, *names: str) -> WordLists:
     return WordLists(read_table(spark, data_dir, "watch_terms"), *names)
+
+
+def _offered_to_sql(spark: SparkSession, data_dir: str, name: str) -> WordLists:
+    """A word list, registered behind its SQL function unless it is so long that only a join can match it."""
+    lists = _lists(spark, data_dir, name)
+    if lists.fit_an_expression:
+        sql_functions.register_word_list_functions(lists)
+    return lists

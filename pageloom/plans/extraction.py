@@ -16,7 +16,7 @@ from pageloom.functions import chat
 from pageloom.functions.sql_text import length_of, literal
 from pageloom.operators import chat_calls, documents, fetches, star_schema
 from pageloom.operators.groups import latest
-from pageloom.session import checkpoint, run_together
+from pageloom.session import checkpoint, materialize, run_together
 from pageloom.sources import stand_ins
 from pageloom.sources.call_logs import ModelClient
 from pageloom.sources.models import TIMED_OUT, LiveModel, Model, RecordedModel, configured_endpoint, configured_model
@@ -137,7 +137,7 @@ def parse_completions(
     """
     workspace = workspace or Workspace.fresh(spark)
     replies = _extraction_replies(spark, data_dir).where("reply IS NOT NULL")
-    parsed = checkpoint(chat_calls.parse_replies(replies, fail_on_reject))
+    parsed = materialize(chat_calls.parse_replies(replies, fail_on_reject))
     run_together(
         spark,
         partial(workspace.overwrite_table, "parsed_replies", chat_calls.documents_from_replies(parsed)),
@@ -146,10 +146,15 @@ def parse_completions(
     return parsed.select("request_id", "fenced", "json_text", "verdict", "doc.page_metadata.title")
 
 
+def reply_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each model's extraction replies are usable, cut off or malformed, and the tokens wasted."""
+    return chat_calls.reply_quality(read_for_parsing(spark, data_dir, "gateway_payloads"))
+
+
 def extract_and_stage(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Stage each page's latest valid logged reply as its document, and quarantine the invalid replies."""
     workspace = workspace or Workspace.fresh(spark)
-    replies = checkpoint(_extraction_replies(spark, data_dir).where("status_code = 200 AND source_key IS NOT NULL"))
+    replies = materialize(_extraction_replies(spark, data_dir).where("status_code = 200 AND source_key IS NOT NULL"))
     docs = chat_calls.documents_from_replies(chat_calls.parse_replies(replies))
     rejects = chat_calls.rejected_replies(chat_calls.parse_replies(replies, schema=chat_calls.NO_FIELDS))
     staging = staging_area(workspace)

@@ -48,6 +48,17 @@ def cost_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.page_spend(*_tables(spark, data_dir, "gateway_usage", "model_prices", "page_docs"))
 
 
+def ungoverned_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the calls that escape governance: unknown callers, unregistered endpoints and unpriced models."""
+    registers = _tables(spark, data_dir, "gateway_callers", "gateway_endpoints", "model_prices")
+    return costs.ungoverned_spend(read_table(spark, data_dir, "gateway_usage"), *registers)
+
+
+def endpoint_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when the model behind each endpoint was swapped, which its callers would not otherwise notice."""
+    return traffic.model_periods(read_table(spark, data_dir, "gateway_usage"))
+
+
 def rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the minutes in which an endpoint exceeded its request or token cap, and who called most."""
     return traffic.minutes_over_limit(*_tables(spark, data_dir, "gateway_usage", "gateway_endpoints"))

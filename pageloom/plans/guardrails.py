@@ -6,10 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pageloom.functions import chat
+from pageloom.functions import chat, prompts, text
 from pageloom.operators import guardrails
 from pageloom.operators.word_lists import BLOCKED, WordLists
-from pageloom.session import checkpoint, run_together
+from pageloom.session import materialize, run_together
 from pageloom.sources.tables import read_for_parsing, read_table
 from pageloom.sources.workspace import Workspace
 
@@ -19,6 +19,12 @@ def detect_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     return guardrails.count_pii(read_for_parsing(spark, data_dir, "gateway_payloads"))
 
 
+def pii_exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which callers sent personal data to which endpoints, so that it can be stopped at its source."""
+    usage, callers = (read_table(spark, data_dir, name) for name in ("gateway_usage", "gateway_callers"))
+    return guardrails.pii_by_caller(read_for_parsing(spark, data_dir, "gateway_payloads"), usage, callers)
+
+
 def redact_payload_log(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Write ``redacted_payloads``, the payload log with personal data masked, and list its messages.
 
@@ -40,14 +46,15 @@ def content_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def guarded_requests(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Before enrichment, hold back pages with blocked terms and mask personal data in the rest.
 
-    The table ``guarded_requests`` gets a chat request per page that may go out. Blocked pages are
+    The table ``guarded_requests`` gets a request to summarize each page that may go out. Blocked pages are
     quarantined with their reason and without their text.
     """
     workspace = workspace or Workspace.fresh(spark)
     docs = read_for_parsing(spark, data_dir, "page_docs")
-    decisions = checkpoint(guardrails.guard_pages(docs, _block_list(spark, data_dir)))
+    decisions = materialize(guardrails.guard_pages(docs, _block_list(spark, data_dir)))
     cleared = decisions.where("outgoing_text IS NOT NULL")
-    requests = cleared.selectExpr("source_key", "decision", f"{chat.request_body('outgoing_text')} AS request_body")
+    body = chat.request_body("outgoing_text", prompts.summarization(text.SUMMARY_WORDS))
+    requests = cleared.selectExpr("source_key", "decision", f"{body} AS request_body")
     blocked = decisions.where("decision = 'blocked'").select("source_key", "reason")
     run_together(
         spark,

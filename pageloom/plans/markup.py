@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.functions import page_rules
 from pageloom.operators import documents, fetches, page_fields
-from pageloom.session import checkpoint, run_together
+from pageloom.session import materialize, run_together
 from pageloom.sources.staging import staging_area
 from pageloom.sources.star_tables import overwrite_tables
 from pageloom.sources.tables import read_current_captures, read_for_parsing
@@ -24,7 +24,7 @@ def html_to_documents(spark: SparkSession, data_dir: str, workspace: Workspace |
     """Extract a whole document from each page's latest capture, stage it, and overwrite the six tables."""
     workspace = workspace or Workspace.fresh(spark)
     captures = read_current_captures(spark, data_dir)
-    docs = checkpoint(page_fields.extract_documents(captures, "fetch_id"))
+    docs = materialize(page_fields.extract_documents(captures, "fetch_id"))
     run_together(spark, partial(staging_area(workspace).replace, docs), partial(overwrite_tables, docs, workspace))
     return documents.overview(docs, "source_key", "fetch_id")
 

@@ -5,24 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.operators import content_reports, link_graph, star_schema
+from pageloom.sources.star_tables import MergedTables
 from pageloom.sources.tables import read_table
+from pageloom.sources.workspace import Workspace
 
 
-def topics_by_content_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def topics_by_content_type(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """List the section topics that pages cover, ordered by content type and position."""
-    docs = read_table(spark, data_dir, "page_docs")
-    return content_reports.section_topics(star_schema.pages(docs), star_schema.sections(docs))
+    pages, sections = _star_tables(spark, data_dir, workspace, star_schema.PAGES, star_schema.SECTIONS)
+    return content_reports.section_topics(pages, sections)
 
 
-def attributed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def attributed_quotes(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """List all quotes whose speaker is known."""
-    return content_reports.quotes_with_speaker(star_schema.quotes(read_table(spark, data_dir, "page_docs")))
+    (quotes,) = _star_tables(spark, data_dir, workspace, star_schema.QUOTES)
+    return content_reports.quotes_with_speaker(quotes)
 
 
-def cta_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def cta_targets(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Show every call to action with the page it stands on and where it points, ordered by page title."""
-    docs = read_table(spark, data_dir, "page_docs")
-    return content_reports.ctas_by_page(star_schema.pages(docs), star_schema.ctas(docs))
+    pages, ctas = _star_tables(spark, data_dir, workspace, star_schema.PAGES, star_schema.CTAS)
+    return content_reports.ctas_by_page(pages, ctas)
 
 
 def cta_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +62,12 @@ def related_content_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def hops_to_ebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many clicks on calls to action or related links take a reader from each page to an ebook."""
     return link_graph.nearest_ebooks(link_graph.build_graph(read_table(spark, data_dir, "page_docs")))
+
+
+def _star_tables(spark: SparkSession, data_dir: str, workspace: Workspace | None, *names: str) -> list[DataFrame]:
+    """The tables as published in a workspace, or without one, flattened from ``page_docs`` on the fly."""
+    if workspace:
+        MergedTables(workspace).publish()
+        return [workspace.table(name) for name in names]
+    docs = read_table(spark, data_dir, "page_docs")
+    return [star_schema.TABLES[name](docs) for name in names]

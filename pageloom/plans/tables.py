@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pageloom import flows
 from pageloom.operators import staged_json, star_schema
-from pageloom.session import checkpoint, run_together
+from pageloom.session import materialize, run_together
 from pageloom.sources.star_tables import MergedTables
 from pageloom.sources.tables import read_for_parsing, read_table
 from pageloom.sources.workspace import Workspace
@@ -36,7 +36,7 @@ def merge_star_schema(spark: SparkSession, data_dir: str, workspace: Workspace |
     files = read_for_parsing(spark, data_dir, "staged_files")
     changes, _ = run_together(
         spark,
-        partial(checkpoint, staged_json.current_documents(files)),
+        partial(materialize, staged_json.current_documents(files)),
         partial(workspace.quarantine, "staged_files", staged_json.corrupt_files(files), "write_id"),
     )
     tables.merge(changes)

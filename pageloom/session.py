@@ -58,6 +58,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for wide rows: they are kept as Parquet, so each reader loads only its columns."""
+    folder = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_and_measure(rows: DataFrame, *aggregates: str) -> tuple[Any, ...]:
     """Checkpoint ``rows``, and return them followed by the values of aggregates taken in the same pass."""
     observation = Observation()

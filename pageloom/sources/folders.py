@@ -23,9 +23,7 @@ from pageloom.sources import files
 
 BATCH = "batch"
 
-_COMMITTED = "_committed"
-_FULL = "full"
-_CHANGES = "changes"
+_MARKERS = "_committed"
 
 
 def same_key(key: Sequence[str], left: str, right: str) -> Column:
@@ -86,19 +84,19 @@ class Batches:
     @contextmanager
     def new(self, full: bool = False) -> Iterator[str]:
         """Name the next batch and mark it if the block succeeds. A full batch replaces all earlier ones."""
-        committed = self._committed()
-        number = int(committed[-1].partition("_")[0]) + 1 if committed else 0
-        name = unique_name(f"{number:010d}_{_FULL if full else _CHANGES}")
+        live = self.live()
+        number = int(live[-1].partition("_")[0]) + 1 if live else 0
+        name = unique_name(f"{number:010d}")
         yield name
-        files.make_marker(self.spark, f"{self.path}/{_COMMITTED}/{name}")
+        base = name if full or not live else live[0]
+        files.make_marker(self.spark, f"{self.path}/{_MARKERS}/{base}/{name}")
 
     def live(self) -> list[str]:
-        """The last full batch and all later ones, oldest first."""
-        committed = self._committed()
-        return committed[max((i for i, name in enumerate(committed) if _FULL in name), default=0) :]
-
-    def _committed(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/{_COMMITTED}")
+        """The last full batch and all later ones, oldest first. Their markers share a folder."""
+        for base in reversed(files.list_names(self.spark, f"{self.path}/{_MARKERS}")):
+            if names := files.list_names(self.spark, f"{self.path}/{_MARKERS}/{base}"):
+                return names
+        return []
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -50,17 +51,21 @@ class Model(Protocol):
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Posts to a chat completion service. ``{endpoint}`` in the URL stands for the endpoint's name."""
+    """Posts to a chat completion service.
+
+    The endpoint's name replaces ``{endpoint}`` in the URL or, if there is none, is the body's ``model``.
+    """
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     session: requests.Session = field(default_factory=requests.Session)
 
     def __call__(self, call: ChatCall) -> tuple[int, str]:
+        body = call.body if "{endpoint}" in self.url else json.dumps({**json.loads(call.body), "model": call.endpoint})
         try:
             response = self.session.post(
                 self.url.replace("{endpoint}", quote(call.endpoint, safe="")),
-                data=call.body.encode("utf-8"),
+                data=body.encode("utf-8"),
                 headers={"Content-Type": "application/json", **self.headers},
                 timeout=call.timeout,
             )

@@ -5,16 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from pageloom.operators.joins import salted_join
 from pageloom.schemas import TEXT, record
+from pageloom.session import checkpoint_and_measure
 from pageloom.sources.folders import KeyedFolder
 from pageloom.sources.remote import in_waves
 from pageloom.sources.web import ANSWER, Web
 from pageloom.sources.workspace import Workspace
 
-STORED_PAGE = StructType([*record(source_key=TEXT, url=TEXT, outcome=TEXT), *ANSWER])
+STORED_PAGE = StructType([*record(source_key=TEXT, url=TEXT, n_keys=LongType(), outcome=TEXT), *ANSWER])
 
 
 def stored_pages(workspace: Workspace) -> KeyedFolder:
@@ -41,13 +43,22 @@ class PageStore:
         if not (is_first_run or refresh):
             pending = listed.join(folder.read().where("outcome = 'fetched'"), ["source_key", "url"], "left_anti")
         for wave in in_waves(pending, "url", self.pages_per_wave):
-            answers = self.web.fetch(wave.select("url").distinct()).selectExpr(
-                "* EXCEPT (html)",
-                "if(status_code < 400, html, NULL) AS html",
-                """CASE
-                    WHEN status_code IS NULL THEN 'no_response'
-                    WHEN status_code >= 400 THEN 'http_error'
-                    ELSE 'fetched' END AS outcome""",
-            )
-            folder.upsert(salted_join(wave, answers, "url", "source_key"))
+            self._fetch_wave(wave, folder)
         return folder.read() if is_first_run else folder.read().join(listed, "source_key", "left_semi")
+
+    def _fetch_wave(self, pages: DataFrame, folder: KeyedFolder) -> None:
+        """Store each answer under its URL's first key without shuffling the HTML, then copy it to the others."""
+        per_url = pages.groupBy("url").agg(F.expr("min(source_key) AS source_key"), F.expr("count(*) AS n_keys"))
+        addresses, n_shared = checkpoint_and_measure(per_url, "count_if(n_keys > 1)")
+        answers = self.web.fetch(addresses).selectExpr(
+            "* EXCEPT (html)",
+            "if(status_code < 400, html, NULL) AS html",
+            """CASE
+                WHEN status_code IS NULL THEN 'no_response'
+                WHEN status_code >= 400 THEN 'http_error'
+                ELSE 'fetched' END AS outcome""",
+        )
+        stored = folder.upsert(answers)
+        if n_shared:
+            shared = stored.where("n_keys > 1").withColumnRenamed("source_key", "first_key")
+            folder.upsert(salted_join(pages, shared, "url", "source_key").where("source_key != first_key"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pageloom.schemas import KEYED_DOCUMENT, LINEAGE
 from pageloom.sources.files import read_loose_files
@@ -26,14 +25,15 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of JSON lines with the columns of ``staged_files``. Each line names its own key."""
+    """A folder of JSON lines with the columns of ``staged_files``. A line that names no key is keyed by its hash."""
     lines = spark.read.text(folder, recursiveFileLookup=True).where("trim(value) != ''")
-    key = F.coalesce(F.get_json_object("value", "$.source_key"), F.get_json_object("value", f"$.{LINEAGE}.source_key"))
     return _as_staged_files(
-        lines.select(
-            key.alias("source_key"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("value").alias("text"),
+        lines.selectExpr(
+            f"""coalesce(
+                get_json_object(value, '$.source_key'), get_json_object(value, '$.{LINEAGE}.source_key'),
+                sha2(value, 256)) AS source_key""",
+            "_metadata.file_modification_time AS modified_at",
+            "value AS text",
         )
     )
 

@@ -19,17 +19,12 @@ from pageloom.sources.workspace import Workspace
 
 
 def overwrite_tables(docs: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
-    """Rebuild all six tables from one reading of the documents and return them by name."""
+    """Rebuild all six tables and return them by name. Each reads ``docs``, so materialize costly ones."""
 
     def overwrite(name: str) -> DataFrame:
         return workspace.overwrite_table(name, star_schema.TABLES[name](docs))
 
-    workspace.create_namespace()
-    docs = docs.drop("related_content", "embedded_media", "compliance").persist()
-    try:
-        written = run_together(workspace.spark, *(partial(overwrite, name) for name in star_schema.TABLES))
-    finally:
-        docs.unpersist()
+    written = run_together(workspace.spark, *(partial(overwrite, name) for name in star_schema.TABLES))
     return dict(zip(star_schema.TABLES, written))
 
 

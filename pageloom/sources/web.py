@@ -30,7 +30,7 @@ ANSWER = record(fetched_at=TimestampType(), status_code=IntegerType(), fetch_err
 
 class Web(Protocol):
     def fetch(self, addresses: DataFrame) -> DataFrame:
-        """Add the ``ANSWER`` columns to a frame of distinct ``url`` values. A failure is a row, not an error."""
+        """Add the ``ANSWER`` columns to rows with distinct ``url`` values. A failure is a row, not an error."""
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from pageloom.functions.sql_text import literal
 from pageloom.session import shared_folder, unique_name
-from pageloom.sources.folders import AppendLog, KeyedFolder
+from pageloom.sources.folders import AppendLog, Batches, KeyedFolder
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,10 @@ class Workspace:
         return f"{self.namespace}.{name}"
 
     def table(self, name: str) -> DataFrame:
+        """A table by name. If the catalog did not outlive the run that wrote it, it is registered again."""
+        if not self.spark.catalog.tableExists(self.table_name(name)) and (versions := self._versions(name).live()):
+            self.create_namespace()
+            self.spark.catalog.createTable(self.table_name(name), self.path(f"tables/{name}/{versions[-1]}"), "parquet")
         return self.spark.table(self.table_name(name))
 
     def create_namespace(self) -> None:
@@ -44,9 +48,10 @@ class Workspace:
         Every version has its own folder, so running queries finish on the files they started with.
         """
         self.create_namespace()
-        folder = self.path(f"tables/{name}/{unique_name('version')}")
-        rows.write.saveAsTable(self.table_name(name), format="parquet", mode="overwrite", path=folder)
-        return self.table(name)
+        with self._versions(name).new(full=True) as version:
+            folder = self.path(f"tables/{name}/{version}")
+            rows.write.saveAsTable(self.table_name(name), format="parquet", mode="overwrite", path=folder)
+        return self.spark.table(self.table_name(name))
 
     def keyed_folder(self, name: str, schema: StructType, *key: str) -> KeyedFolder:
         return KeyedFolder(self.spark, self.path(name), schema, key)
@@ -59,3 +64,6 @@ class Workspace:
 
     def quarantined(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(f"quarantine/{name}"))
+
+    def _versions(self, name: str) -> Batches:
+        return Batches(self.spark, self.path(f"tables/{name}"))

@@ -36,14 +36,16 @@ def register_text_functions(spark: SparkSession) -> None:
 
 
 def register_word_list_functions(lists: WordLists) -> None:
-    """Register ``ai_classify`` over the topic list and ``ai_extract`` over the entity list.
+    """Register ``ai_classify`` if the lists include topics, and ``ai_extract`` if they include entities.
 
     Like the text functions they are SQL expressions, which Spark inlines and runs without Python.
     """
     spark = lists.terms.sparkSession
     matches = lists.matches(text.words("content"))
-    _define(spark, _CLASSIFY, f"{best_label(of_list(TOPIC, matches), 'labels')}.label")
-    _define(spark, _EXTRACT, phrases_json("labels", of_list(ENTITY, matches)))
+    if TOPIC in lists.names:
+        _define(spark, _CLASSIFY, f"{best_label(of_list(TOPIC, matches), 'labels')}.label")
+    if ENTITY in lists.names:
+        _define(spark, _EXTRACT, phrases_json("labels", of_list(ENTITY, matches)))
 
 
 def register_query_function(spark: SparkSession, model: LiveModel) -> None:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType, LongType, TimestampType
 
@@ -10,12 +13,12 @@ from pageloom.operators import star_schema
 from pageloom.operators.fetches import FETCH_ORDER, current_captures, fetch_health
 from pageloom.operators.staged_json import WRITE_ORDER, corrupt_files, current_documents
 from pageloom.schemas import TEXT, record
-from pageloom.session import checkpoint
+from pageloom.session import materialize
 from pageloom.sources.folders import KeyedFolder
 from pageloom.sources.star_tables import MergedTables
 from pageloom.sources.tables import spread
 from pageloom.sources.workspace import Workspace
-from pageloom.streaming.running import newer_than, start, upserts_into
+from pageloom.streaming.running import start, upserts_into
 
 CAPTURE = record(
     source_key=TEXT, fetch_id=LongType(), url=TEXT, fetched_at=TimestampType(), html=TEXT, html_sha256=TEXT
@@ -40,7 +43,7 @@ def start_captures(fetches: DataFrame, workspace: Workspace, every: str | None =
     def keep_newest(batch: DataFrame, _: int) -> None:
         newest = current_captures(batch)
         if not table.is_new():
-            newest = newer_than(newest, table.read(), "source_key", FETCH_ORDER)
+            newest = _newer_than(newest, table.read(), batch, FETCH_ORDER)
         table.upsert(newest.selectExpr("*", "sha2(html, 256) AS html_sha256"))
 
     return start(fetches.writeStream.foreachBatch(keep_newest), workspace, "current_captures", every)
@@ -59,9 +62,20 @@ def start_table_merges(files: DataFrame, workspace: Workspace, every: str | None
     def merge(batch: DataFrame, _: int) -> None:
         batch = spread(batch)
         workspace.quarantine("staged_files", corrupt_files(batch), "write_id")
-        docs = checkpoint(current_documents(batch))
+        docs = current_documents(batch)
         if not tables.is_new():
-            docs = checkpoint(newer_than(docs, workspace.table(star_schema.PAGES), "source_key", WRITE_ORDER))
-        tables.merge(docs, *WRITE_ORDER)
+            docs = _newer_than(docs, workspace.table(star_schema.PAGES), batch, WRITE_ORDER)
+        tables.merge(materialize(docs), *WRITE_ORDER)
 
     return start(files.writeStream.foreachBatch(merge), workspace, "table_merges", every)
+
+
+def _newer_than(pages: DataFrame, stored: DataFrame, batch: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The pages of a batch that come later in ``order`` than their stored row, if they have one.
+
+    Narrowing the stored side to the batch's keys first means that a small batch never shuffles it.
+    """
+    version = f"struct({', '.join(order)})"
+    touched = stored.join(batch.select("source_key").distinct(), "source_key", "left_semi")
+    rivals = touched.selectExpr("source_key AS stored_key", f"{version} AS stored_version")
+    return pages.join(rivals, F.expr(f"source_key = stored_key AND {version} <= stored_version"), "left_anti")

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pageloom.sources.folders import KeyedFolder
@@ -41,16 +38,6 @@ def upserts_into(totals: DataFrame, folder: KeyedFolder) -> DataStreamWriter:
     return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: folder.upsert(changed))
 
 
-def newer_than(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The rows, one per key, that come later in ``order`` than the stored row of their key, if any.
-
-    Narrowing the stored side to the batch's keys first means that a small batch only scans it.
-    """
-    version = f"struct({', '.join(order)})"
-    rivals = stored.join(rows, key, "left_semi").selectExpr(f"{key} AS stored_key", f"{version} AS stored_version")
-    return rows.join(rivals, F.expr(f"{key} = stored_key AND {version} <= stored_version"), "left_anti")
-
-
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until the streams end. If one fails, the others are stopped too."""
     try:

@@ -71,6 +71,9 @@ def test_http_calls_post_the_body_to_the_configured_endpoint(spark, settings):
     assert model.call(1, "slow", "{}")["error"] == "timeout"
     assert "made-up" not in repr(model)
 
+    one_url = LiveModel(HttpTransport("https://models.example/chat", configured.headers, FakeSession(answer)))
+    assert one_url.call(1, "large", '{"messages": []}')["response_body"].endswith('{"messages": [], "model": "large"}')
+
 
 def test_a_restart_calls_only_what_has_no_outcome(spark, workspace, tmp_path):
     tally = Tally(tmp_path)

@@ -72,11 +72,12 @@ def test_only_a_measured_small_table_is_broadcast(spark, many_partitions):
     assert not is_broadcast(spark.range(20).selectExpr("id", "repeat('x', 1000000) AS wide"))
 
 
-def test_graph_results_hold_for_a_hub_and_chains_without_broadcasts(spark, tmp_path, monkeypatch, settings):
-    def page(name, *targets, kind="article"):
-        metadata = {"source_url": name, "content_type": kind}
-        return {"source_key": name, "page_metadata": metadata, "related_content": [{"url": url} for url in targets]}
+def page(name, *targets, kind="article"):
+    metadata = {"source_url": name, "content_type": kind}
+    return {"source_key": name, "page_metadata": metadata, "related_content": [{"url": url} for url in targets]}
+
 
+def test_graph_results_hold_for_a_hub_and_chains_without_broadcasts(spark, tmp_path, monkeypatch, settings):
     pages = [page(f"chain {i:04}", f"chain {i + 1:04}") for i in range(500)]
     pages += [page(f"fan {i}", "step 0", f"fan {i}") for i in range(300)]
     pages += [page(f"step {i}", f"step {i + 1}", "step 0") for i in range(6)]
@@ -93,3 +94,23 @@ def test_graph_results_hold_for_a_hub_and_chains_without_broadcasts(spark, tmp_p
     }
     for name, algorithm in algorithms.items():
         assert_same_rows(algorithm(graph), run_sql(plain_sql.statements()[name], tmp_path))
+
+
+def test_long_series_of_pages_are_searched_in_few_passes(spark, tmp_path, monkeypatch):
+    draw = random.Random(0)
+    pages = [page(f"next {i}", f"next {i + 1}") for i in range(400)] + [page("next 400", "both 150")]
+    pages += [page(f"both {i}", f"both {i - 1}", f"both {i + 1}") for i in range(1, 300)]
+    pages += [page("both 0", "both 1", kind="ebook_toc"), page("both 300", kind="ebook_toc")]
+    pages += [page(f"ring {i}", f"ring {(i + 1) % 7}") for i in range(7)]
+    for i in range(400):
+        targets = [f"maze {i + draw.randint(-4, 4)}" for _ in range(draw.randint(1, 3))]
+        pages.append(page(f"maze {i}", *targets, kind="ebook_toc" if i % 25 == 0 else "article"))
+    add_rows(tmp_path, "page_docs", pages)
+
+    passes = []
+    skip_corridors = link_graph._skip_corridors
+    monkeypatch.setattr(link_graph, "PLAIN_PASSES", 1)
+    monkeypatch.setattr(link_graph, "_skip_corridors", lambda *args: passes.append(1) or skip_corridors(*args))
+    nearest = link_graph.nearest_ebooks(link_graph.build_graph(read_table(spark, str(tmp_path), "page_docs")))
+    assert_same_rows(nearest, run_sql(plain_sql.statements()["hops_to_ebook"], tmp_path))
+    assert len(passes) < 25

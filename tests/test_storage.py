@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from pageloom import flows, maintenance
 from pageloom.operators import documents, staged_json, star_schema
-from pageloom.plans import governance, ingest, staging, tables
+from pageloom.plans import governance, ingest, plain_sql, reports, staging, tables
 from pageloom.schemas import DOCUMENT
 from pageloom.session import shared_folder
 from pageloom.sources.call_logs import usage_log
 from pageloom.sources.raw_html import read_html_files
 from pageloom.sources.staging import read_document_files, read_document_lines, staging_area
-from pageloom.sources.star_tables import MergedTables
+from pageloom.sources.star_tables import MergedTables, overwrite_tables
 from pageloom.sources.tables import read_table
 from pageloom.sources.workspace import Workspace
-from tests.support import add_rows, assert_same_rows, at, by_key, rows_of, table, table_rows
+from tests.support import add_rows, assert_same_rows, at, by_key, rows_of, run_sql, table, table_rows
 
 AWKWARD_KEYS = ["plain", "_under", ".dot", "with space", "ünï+100%"]
 
@@ -107,6 +107,23 @@ def test_loose_document_files_load_whatever_their_name(spark, workspace, tmp_pat
     assert (chapters.count(), dict(chapters.dtypes)["chapter_number"]) == (0, "int")
 
 
+def test_reports_read_the_published_tables_in_order_even_with_a_new_catalog(spark, data_dir, workspace):
+    overwrite_tables(read_table(spark, data_dir, "page_docs").where("false"), workspace)
+    overwrite_tables(read_table(spark, data_dir, "page_docs"), workspace)
+    with_lost_catalog = Workspace(spark, workspace.root, f"{workspace.namespace}_again")
+    for job, sorted_by in ((reports.topics_by_content_type, "content_type"), (reports.cta_targets, "source_page")):
+        rows = rows_of(job(spark, "unread", with_lost_catalog))
+        expected = run_sql(plain_sql.statements()[job.__name__], data_dir)
+        assert_same_rows(rows, expected)
+        assert [row[sorted_by] for row in rows] == [row[sorted_by] for row in expected]
+
+
+def test_topics_of_one_type_are_ordered_by_position_across_pages(spark, tmp_path):
+    add_rows(tmp_path, "page_docs", [doc("a", "A", ["z", None, "x"]), doc("b", "B", ["z", "y"])])
+    topics = reports.topics_by_content_type(spark, str(tmp_path)).collect()
+    assert "".join(row.section_topic for row in topics) == "zzzzyyxx"
+
+
 def test_json_lines_are_read_like_files(spark, tmp_path):
     lines = [json.dumps(doc("a", 7)), '{"_pipeline": {"source_key": "b"}}', "", '{"source_key": "c"} junk']
     (tmp_path / "docs.jsonl").write_text("\n".join(lines))
