@@ -96,6 +96,7 @@ def load_staged_files(files: DataFrame, workspace: Workspace) -> dict[str, DataF
 
     ``files`` comes from ``read_document_files``, ``read_document_lines`` or a table of writes. A key's
     last write is its file, so a corrupt one is quarantined and no earlier write stands in for it.
+    The valid documents become the whole content of the workspace's staging area.
     """
     current = materialize(staged_json.latest_write(files))
     quarantine, docs = run_together(

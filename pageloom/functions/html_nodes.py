@@ -76,7 +76,7 @@ _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)", re.ASCII)
 
 def html_nodes(html: Column | str) -> Column:
     """The nodes of a page, without comments, scripts and styles; none for null."""
-    return F.arrow_udf(read_pages, NODES_TYPE)(html)
+    return F.arrow_udf(read_pages, NODES_TYPE)(F.make_valid_utf8(html))
 
 
 def read_pages(pages: pa.Array) -> pa.Array:
@@ -119,7 +119,7 @@ def _tokenize(pages: pa.Array) -> tuple[pa.Array, pa.Array]:
     for i in compress(count(), raw_tags):
         if raw_tags[i].lower() in ("title", "textarea"):
             texts[i] = contents[i]
-    decoded = pa.array([unescape(text) if "&" in text else text for text in texts], pa.string())
+    decoded = pa.array([_decode(text) if "&" in text else text for text in texts], pa.string())
 
     # A comment has no source, and the texts on its two sides become one.
     tags = pa.array(sources, pa.string())
@@ -139,9 +139,17 @@ def _read_tag(source: str) -> tuple[str, dict | None, list | None]:
     return name.lower(), attrs or None, (attrs.get("class") or "").split() or None
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a number of thousands of digits, which names no character anyway.
+        return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text))
+
+
 def _decode_in_attribute(match: re.Match) -> str:
     """Decode whole entities only, so that the ``&copy=2`` of a query string stays as it is."""
-    return unescape(match[0]) if match[1].startswith("#") or match[1] in html5 else match[0]
+    return _decode(match[0]) if match[1].startswith("#") or match[1] in html5 else match[0]
 
 
 def _closing_positions(tags: list[str]) -> np.ndarray:
@@ -154,14 +162,17 @@ def _closing_positions(tags: list[str]) -> np.ndarray:
             open_tags.pop()
             ends[open_positions.pop()] = position
             continue
-        for closed, stops in searches:
+        for closed, stops, fruitless in searches:
             depth = -1
-            while open_tags[depth] not in closed and open_tags[depth] not in stops:
+            while open_tags[depth] not in stops and open_positions[depth] not in fruitless:
                 depth -= 1
             if open_tags[depth] in closed:
                 for start in open_positions[depth:]:
                     ends[start] = position
                 del open_tags[depth:], open_positions[depth:]
+            elif depth < -1:
+                # Never passing the same elements twice in vain keeps a page of unclosed tags linear.
+                fruitless.update(open_positions[depth:])
         if opened:
             open_tags.append(opened)
             open_positions.append(position)
@@ -169,10 +180,13 @@ def _closing_positions(tags: list[str]) -> np.ndarray:
 
 
 def _rule(tag: str) -> tuple[str | None, str | None, list]:
-    """The element that a tag opens, the one whose end tag it is, and its searches."""
+    """The element that a tag opens, the one whose end tag it is, and its searches.
+
+    A search has the tags it closes, the tags it ends at, and the elements from which it has failed before.
+    """
     if tag == _END_OF_PAGE:
-        return _PAGE, None, [({_PAGE}, set())]
+        return _PAGE, None, [({_PAGE}, {_PAGE}, set())]
     ended = tag[1:] if tag.startswith("/") else None
     inline_search = [({ended}, STRUCTURAL)] if ended else []
-    searches = [(closed, stops | {_PAGE}) for closed, stops in CLOSES.get(tag, inline_search)]
+    searches = [(closed, {*closed, *stops, _PAGE}, set()) for closed, stops in CLOSES.get(tag, inline_search)]
     return None if ended or tag in VOID else tag, ended if searches else None, searches

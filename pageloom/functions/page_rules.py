@@ -86,7 +86,8 @@ def publish_date() -> str:
 
 
 def read_time() -> str:
-    return rf"get(regexp_extract_all({text(BODY)}, r'(?<!\d)\d++ min read', 0), 0)"
+    found = r"nullif(regexp_extract(body, r'\d(?<!\d\d)\d*+ min read', 0), '')"
+    return let("body", text(BODY), f"if(contains(body, ' min read'), {found}, NULL)")
 
 
 def categories() -> str:

@@ -89,7 +89,8 @@ def clusters(graph: LinkGraph) -> DataFrame:
     merges: list[tuple[DataFrame, int]] = []
     links, n_links = graph.links, graph.n_links
     while n_links:
-        seed = len(merges)
+        # A hub takes on the lowest hash around it, so a second pass with the same hashes swallows its star.
+        seed = len(merges) // 2
         lower_end = f"if(xxhash64(src, {seed}) < xxhash64(dst, {seed}), src, dst)"
         choices = links.selectExpr("explode(array(src, dst)) AS id", f"{lower_end} AS choice")
         chosen = choices.groupBy("id").agg(F.expr(f"min_by(choice, xxhash64(choice, {seed})) AS root"))

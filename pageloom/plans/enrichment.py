@@ -16,7 +16,7 @@ from pageloom.operators import enrichment, model_enrichment, star_schema
 from pageloom.operators.word_lists import COMPETITOR, ENTITY, TOPIC, WordLists
 from pageloom.sources import stand_ins
 from pageloom.sources.call_logs import ModelClient
-from pageloom.sources.models import LiveModel, Model, configured_endpoint, configured_model
+from pageloom.sources.models import LiveModel, Model, configured_endpoint, configured_model, model_or_rehearsal
 from pageloom.sources.tables import read_for_parsing, read_table
 from pageloom.sources.workspace import Workspace
 
@@ -131,9 +131,8 @@ def _ask_about_pages(
     spark: SparkSession, data_dir: str, workspace: Workspace, model: Model | None, tasks: Mapping[str, str]
 ) -> DataFrame:
     stand_in = stand_ins.WordListStandIn(_lists(spark, data_dir, TOPIC, ENTITY, COMPETITOR))
-    client = ModelClient(workspace, model or configured_model(spark) or stand_in)
-    endpoint = configured_endpoint(spark, DEFAULT_ENDPOINT)
-    calls = client.call(model_enrichment.page_requests(_docs(spark, data_dir), endpoint, tasks))
+    model, endpoint = model_or_rehearsal(spark, model, stand_in, DEFAULT_ENDPOINT)
+    calls = ModelClient(workspace, model).call(model_enrichment.page_requests(_docs(spark, data_dir), endpoint, tasks))
     return model_enrichment.pages_with_answers(read_table(spark, data_dir, "page_docs"), calls, tasks)
 
 

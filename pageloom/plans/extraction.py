@@ -17,9 +17,9 @@ from pageloom.functions.sql_text import length_of, literal
 from pageloom.operators import chat_calls, documents, fetches, star_schema
 from pageloom.operators.groups import latest
 from pageloom.session import checkpoint, materialize, run_together
-from pageloom.sources import stand_ins
+from pageloom.sources import models, stand_ins
 from pageloom.sources.call_logs import ModelClient
-from pageloom.sources.models import TIMED_OUT, LiveModel, Model, RecordedModel, configured_endpoint, configured_model
+from pageloom.sources.models import TIMED_OUT, LiveModel, Model, RecordedModel
 from pageloom.sources.staging import staging_area
 from pageloom.sources.tables import read_current_captures, read_for_parsing, read_table
 from pageloom.sources.web import RecordedWeb
@@ -32,7 +32,7 @@ def web_to_tables(spark: SparkSession, data_dir: str, workspace: Workspace | Non
     """Run the whole flow from page list to six tables, with recordings in place of the web and the model."""
     return flows.run_extraction(
         read_table(spark, data_dir, "page_manifest"),
-        configured_endpoint(spark, DEFAULT_ENDPOINT),
+        models.configured_endpoint(spark, DEFAULT_ENDPOINT),
         workspace or Workspace.fresh(spark),
         RecordedWeb(read_table(spark, data_dir, "page_fetches")),
         RecordedModel(read_table(spark, data_dir, "gateway_payloads").where(chat_calls.IS_EXTRACTION)),
@@ -47,10 +47,9 @@ def model_extract_documents(
     Returns each page's outcome with an overview of its document. Failed pages are quarantined.
     """
     workspace = workspace or Workspace.fresh(spark)
-    client = ModelClient(workspace, model or configured_model(spark) or stand_ins.MarkupStandIn())
+    model, endpoint = models.model_or_rehearsal(spark, model, stand_ins.MarkupStandIn(), DEFAULT_ENDPOINT)
     pages = read_current_captures(spark, data_dir)
-    endpoint = configured_endpoint(spark, DEFAULT_ENDPOINT)
-    docs, failures = flows.extract_with_model(pages, endpoint, client, staging_area(workspace))
+    docs, failures = flows.extract_with_model(pages, endpoint, ModelClient(workspace, model), staging_area(workspace))
     failures = checkpoint(failures)
     workspace.quarantine("pages", failures, *failures.columns)
     staged = documents.overview(docs, "source_key", "'staged' AS outcome")
@@ -80,8 +79,8 @@ def batch_inference(
 
     A restart sends only the requests that have no stored outcome.
     """
-    model = model or configured_model(spark) or LiveModel(stand_ins.unreliable_endpoint)
-    endpoint = configured_endpoint(spark, DEFAULT_ENDPOINT)
+    model = model or models.configured_model(spark) or LiveModel(stand_ins.unreliable_endpoint)
+    endpoint = models.configured_endpoint(spark, DEFAULT_ENDPOINT)
     payloads = read_table(spark, data_dir, "gateway_payloads")
     requests = payloads.where("request_body IS NOT NULL").selectExpr(
         "request_id", f"{literal(endpoint)} AS endpoint", "task", "source_key", "request_body"
@@ -107,7 +106,7 @@ def infer_with_fallback(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, model: Model | None = None
 ) -> DataFrame:
     """Send every logged request to its endpoint and, while it fails, along that endpoint's fallback route."""
-    model = model or configured_model(spark) or LiveModel(stand_ins.patchy_endpoints)
+    model = model or models.configured_model(spark) or LiveModel(stand_ins.patchy_endpoints)
     requests = read_table(spark, data_dir, "gateway_payloads").selectExpr(
         "request_id", "endpoint", "task", "source_key", "coalesce(request_body, '') AS request_body"
     )

@@ -13,7 +13,7 @@ from pageloom.operators.chat_calls import IS_EXTRACTION, extraction_states
 from pageloom.schemas import EBOOK, TEXT, record
 from pageloom.session import checkpoint, run_together
 from pageloom.sources.page_store import PageStore
-from pageloom.sources.raw_html import archive_html
+from pageloom.sources.raw_html import archive_html, read_html_files
 from pageloom.sources.tables import read_for_parsing, read_table
 from pageloom.sources.web import RecordedWeb, Web
 from pageloom.sources.workspace import Workspace
@@ -41,19 +41,31 @@ def fetch_manifest_pages(
 
     By default the recorded ``page_fetches`` answer; pass ``HttpWeb()`` to ask the sites themselves.
     """
+    workspace = workspace or Workspace.fresh(spark)
     web = web or RecordedWeb(read_table(spark, data_dir, "page_fetches"))
-    listed = manifest.listed_pages(read_table(spark, data_dir, "page_manifest"))
+    listed = checkpoint(manifest.listed_pages(read_table(spark, data_dir, "page_manifest")))
     is_fetchable = F.expr(urls.is_fetchable("url"))
-    stored = PageStore(workspace or Workspace.fresh(spark), web).fetch(listed.where(is_fetchable))
     unusable = listed.where(~is_fetchable).selectExpr("*", "'bad_url' AS outcome")
+    stored, _ = run_together(
+        spark,
+        partial(PageStore(workspace, web).fetch, listed.where(is_fetchable)),
+        partial(workspace.quarantine, "addresses", unusable, "source_key", "url"),
+    )
     pages = stored.unionByName(unusable, allowMissingColumns=True)
     return fetches.html_measures(pages, "source_key", "url", "outcome", "status_code").drop("n_bytes")
 
 
-def raw_html_store(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Archive all captured HTML as files, and report each capture's size and hash as read back."""
-    folder = (workspace or Workspace.fresh(spark)).path("raw_html")
-    archived = archive_html(fetches.captures(read_table(spark, data_dir, "page_fetches")), folder)
+def raw_html_store(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, html_folder: str | None = None
+) -> DataFrame:
+    """Archive all captured HTML as files, and report each capture's size and hash as read back.
+
+    Loose ``<source key>.html`` files in ``html_folder`` are archived as well.
+    """
+    captures = fetches.captures(read_table(spark, data_dir, "page_fetches"))
+    if html_folder:
+        captures = captures.unionByName(read_html_files(spark, html_folder), allowMissingColumns=True)
+    archived = archive_html(captures, (workspace or Workspace.fresh(spark)).path("raw_html"))
     return fetches.html_measures(archived, "fetch_id", "source_key", "url")
 
 

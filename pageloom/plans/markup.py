@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.functions import page_rules
 from pageloom.operators import documents, fetches, page_fields
-from pageloom.session import materialize, run_together
+from pageloom.session import materialize
 from pageloom.sources.staging import staging_area
 from pageloom.sources.star_tables import overwrite_tables
 from pageloom.sources.tables import read_current_captures, read_for_parsing
@@ -21,11 +19,17 @@ def html_to_topics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def html_to_documents(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Extract a whole document from each page's latest capture, stage it, and overwrite the six tables."""
+    """Extract a whole document from each page's latest capture, stage it, and overwrite the six tables.
+
+    The tables hold all staged documents, so pages that an earlier run extracted stay in them.
+    """
     workspace = workspace or Workspace.fresh(spark)
     captures = read_current_captures(spark, data_dir)
     docs = materialize(page_fields.extract_documents(captures, "fetch_id"))
-    run_together(spark, partial(staging_area(workspace).replace, docs), partial(overwrite_tables, docs, workspace))
+    staging = staging_area(workspace)
+    is_first_run = staging.is_new()
+    staging.upsert(docs)
+    overwrite_tables(docs if is_first_run else materialize(staging.read()), workspace)
     return documents.overview(docs, "source_key", "fetch_id")
 
 

@@ -15,12 +15,14 @@ from pageloom.sources.tables import read_current_captures, read_for_parsing, rea
 from pageloom.sources.workspace import Workspace
 
 
-def scan_staged_json(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def scan_staged_json(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, files: DataFrame | None = None
+) -> DataFrame:
     """Read every staged write under the document schema. Corrupt ones are flagged and their text quarantined.
 
-    ``sources.staging`` brings folders of one-document files and of JSON lines into the same form.
+    To scan a folder instead of the table, pass ``files`` from ``read_document_files`` or ``read_document_lines``.
     """
-    files = read_for_parsing(spark, data_dir, "staged_files")
+    files = files or read_for_parsing(spark, data_dir, "staged_files")
     (workspace or Workspace.fresh(spark)).quarantine("staged_files", staged_json.corrupt_files(files), "write_id")
     return staged_json.parse_files(files).selectExpr(
         "write_id",

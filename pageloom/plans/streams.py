@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageloom.operators import star_schema
+from pageloom.schemas import KEYED_DOCUMENT
+from pageloom.sources.star_tables import MergedTables
 from pageloom.sources.tables import read_table, stream_table
 from pageloom.sources.workspace import Workspace
 from pageloom.streaming import audit, pages, usage
@@ -19,6 +21,9 @@ def stream_staged_pages(spark: SparkSession, data_dir: str, workspace: Workspace
     """Keep the six tables current as staged files arrive, and show each page's current write."""
     workspace = workspace or Workspace.fresh(spark)
     wait_for(pages.start_table_merges(stream_table(spark, data_dir, "staged_files"), workspace))
+    if (tables := MergedTables(workspace)).is_new():
+        # No file has arrived yet, and readers should find empty tables rather than none.
+        tables.merge(spark.createDataFrame([], KEYED_DOCUMENT))
     by_page = workspace.table(star_schema.SECTIONS).groupBy("source_key")
     sections = by_page.agg(F.expr("int(count(*)) AS n_section_rows"))
     current = workspace.table(star_schema.PAGES).join(sections, "source_key")

@@ -9,14 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pageloom import flows
 from pageloom.operators import staged_json, star_schema
 from pageloom.session import materialize, run_together
+from pageloom.sources.staging import read_document_files
 from pageloom.sources.star_tables import MergedTables
 from pageloom.sources.tables import read_for_parsing, read_table
 from pageloom.sources.workspace import Workspace
 
 
-def load_star_schema(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Load the staged files, overwrite the six tables, and count each table's rows and URLs."""
-    tables = flows.load_staged_files(read_table(spark, data_dir, "staged_files"), workspace or Workspace.fresh(spark))
+def load_star_schema(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, folder: str | None = None
+) -> DataFrame:
+    """Load the staged files, overwrite the six tables, and count each table's rows and URLs.
+
+    The files are the ``<source key>.json`` documents in ``folder``, or else the table ``staged_files``.
+    """
+    files = read_document_files(spark, folder) if folder else read_table(spark, data_dir, "staged_files")
+    tables = flows.load_staged_files(files, workspace or Workspace.fresh(spark))
     urls = {star_schema.PAGES: "url", **dict.fromkeys(star_schema.CHILD_TABLES, "page_url")}
     counts = (
         table.selectExpr(

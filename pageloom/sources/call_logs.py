@@ -1,4 +1,4 @@
-"""Calling a model for a table of requests, with every call logged and none paid for twice."""
+"""Calling a model for a table of requests, with every call logged and no stored one paid for again."""
 
 from __future__ import annotations
 
@@ -55,9 +55,9 @@ class ModelClient:
     """Sends requests (``request_id, endpoint, task, source_key, request_body``) and keeps the outcomes.
 
     An outcome goes into the payload log before anything reads it, and a request whose outcome is there
-    is not sent again. Only the calls of a task that is lost before it commits are repeated. A timeout,
-    429 or server error is tried ``retries`` more times; raising that number for a later run sends only
-    the requests that still fail.
+    is not sent again. Only the calls of a lost task, or of the wave in which a run stopped, are repeated.
+    A timeout, 429 or server error is tried ``retries`` more times; raising that number for a later run
+    sends only the requests that still fail.
     """
 
     workspace: Workspace

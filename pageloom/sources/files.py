@@ -6,13 +6,19 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOOSE_FILES = "file_name string, modified_at timestamp, content binary"
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute location with its scheme. The catalog would resolve a relative one against the warehouse."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
@@ -54,7 +60,7 @@ def _files_spark_skips(spark: SparkSession, folder: str, suffix: str) -> DataFra
     file_system, base = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
     skipped = [
         (info.base_name, info.mtime, None)
-        for info in file_system.get_file_info(pa.fs.FileSelector(base))
+        for info in file_system.get_file_info(FileSelector(base))
         if info.is_file and info.base_name.endswith(suffix) and (info.size == 0 or info.base_name[0] in "_.")
     ]
 

@@ -8,6 +8,7 @@ Each expects one writer at a time.
 from __future__ import annotations
 
 import operator
+import secrets
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -55,7 +56,9 @@ class AppendLog:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        rows.write.parquet(self.path, mode="append", partitionBy=self.partition_by)
+        # Jobs with equal attempt ids share a work folder, and this one would publish what a killed one left.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.path, mode="append", partitionBy=self.partition_by)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add those of the rows, which are unique by key, that the log lacks.

@@ -130,3 +130,15 @@ def configured_model(spark: SparkSession) -> LiveModel | None:
 def configured_endpoint(spark: SparkSession, default: str) -> str:
     """The one setting that swaps models."""
     return spark.conf.get(ENDPOINT_SETTING, default)
+
+
+def model_or_rehearsal(spark: SparkSession, model: Model | None, stand_in: Model, default: str) -> tuple[Model, str]:
+    """The given or configured model and the endpoint to call, or else the stand-in.
+
+    The stand-in gets an endpoint name of its own. Its answers then never pass for the model's, neither
+    in a document's lineage nor among the stored outcomes that a later real run would reuse.
+    """
+    endpoint = configured_endpoint(spark, default)
+    if real_model := model or configured_model(spark):
+        return real_model, endpoint
+    return stand_in, f"rehearsal:{endpoint}"

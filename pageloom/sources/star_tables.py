@@ -47,10 +47,12 @@ class MergedTables:
     def is_new(self) -> bool:
         return not self.batches.live()
 
-    def merge(self, docs: DataFrame, *page_columns: str) -> None:
-        """Replace or add the pages of these documents. ``page_columns`` go into the page table too."""
+    def merge(self, docs: DataFrame) -> None:
+        """Replace or add the pages of these documents. The page table keeps the staged write behind each, if any."""
+        if "write_id" not in docs.columns:
+            docs = docs.selectExpr("*", "timestamp(NULL) AS written_at", "bigint(NULL) AS write_id")
         children = {name: flatten(docs, "source_key") for name, flatten in star_schema.CHILD_TABLES.items()}
-        self._write({star_schema.PAGES: star_schema.pages(docs, *page_columns), **children}, full=False)
+        self._write({star_schema.PAGES: star_schema.pages(docs, "written_at", "write_id"), **children}, full=False)
 
     def compact(self) -> None:
         """Fold all batches into one, which makes the views plain scans again."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from http.cookiejar import DefaultCookiePolicy
 from typing import Any, Protocol
 
 import requests
@@ -28,6 +29,13 @@ DEFAULT_HEADERS = {
 ANSWER = record(fetched_at=TimestampType(), status_code=IntegerType(), fetch_error=TEXT, html=TEXT)
 
 
+def _session_without_cookies() -> requests.Session:
+    """Cookies would pile up over a crawl and make a page depend on those fetched before it."""
+    session = requests.Session()
+    session.cookies.set_policy(DefaultCookiePolicy(allowed_domains=[]))
+    return session
+
+
 class Web(Protocol):
     def fetch(self, addresses: DataFrame) -> DataFrame:
         """Add the ``ANSWER`` columns to rows with distinct ``url`` values. A failure is a row, not an error."""
@@ -45,7 +53,7 @@ class HttpWeb:
     timeout: float = TIMEOUT_SECONDS
     concurrency: Concurrency = Concurrency()
     tasks_per_site: int = 64
-    session: requests.Session = field(default_factory=requests.Session)
+    session: requests.Session = field(default_factory=_session_without_cookies)
 
     def fetch(self, addresses: DataFrame) -> DataFrame:
         site_lane = f"struct({urls.host('url')}, pmod(xxhash64(url), {self.tasks_per_site}))"

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from pageloom.functions.sql_text import literal
 from pageloom.session import shared_folder, unique_name
+from pageloom.sources.files import qualified
 from pageloom.sources.folders import AppendLog, Batches, KeyedFolder
 
 
@@ -27,7 +28,7 @@ class Workspace:
         return cls(spark, f"{shared_folder(spark)}/{name}", name)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return qualified(self.spark, f"{self.root}/{name}")
 
     def table_name(self, name: str) -> str:
         return f"{self.namespace}.{name}"

@@ -65,7 +65,7 @@ def start_table_merges(files: DataFrame, workspace: Workspace, every: str | None
         docs = current_documents(batch)
         if not tables.is_new():
             docs = _newer_than(docs, workspace.table(star_schema.PAGES), batch, WRITE_ORDER)
-        tables.merge(materialize(docs), *WRITE_ORDER)
+        tables.merge(materialize(docs))
 
     return start(files.writeStream.foreachBatch(merge), workspace, "table_merges", every)
 

@@ -7,6 +7,10 @@ forgotten, and a record that is later still is ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -64,6 +68,14 @@ def start_late_records(
 
 
 def _once_per_call(records: DataFrame, horizon: str | None) -> DataFrame:
+    thinned = records.mapInArrow(_without_nearby_copies, records.schema)
     if horizon is None:
-        return records.dropDuplicates(["request_id"])
-    return records.withWatermark("requested_at", horizon).dropDuplicates(["request_id", "requested_at"])
+        return thinned.dropDuplicates(["request_id"])
+    return thinned.withWatermark("requested_at", horizon).dropDuplicates(["request_id", "requested_at"])
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` combines nothing before its shuffle, so one task would get all of a flood."""
+    for batch in batches:
+        ids = batch["request_id"]
+        yield batch.take(pc.index_in(ids.unique(), ids))

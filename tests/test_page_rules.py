@@ -75,6 +75,14 @@ def test_elements_nest_as_in_a_browser(html, expected):
     assert outline(html) == expected
 
 
+def test_hostile_pages_are_read_in_linear_time():
+    n = 100_000
+    pages = [f"<main>{'<b>' * n}{'</i></p><hr>' * n}</main>after", "<a " + "x= " * n, f"&#{'9' * n};"]
+    deep, cut_off, overlong = read_pages(pa.array(pages))
+    assert (deep[0]["size"].as_py(), len(deep), len(cut_off)) == (2 * n, 2 * n + 2, 0)
+    assert overlong[0]["text"].as_py() == "\ufffd"
+
+
 def test_attributes():
     html = """<a HREF="?a=1&copy=2&amp;b&#33;" href=second hidden class = ' x  y '>"""
     (link,) = read_pages(pa.array([html]))[0].as_py()

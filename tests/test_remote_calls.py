@@ -8,7 +8,6 @@ from hashlib import sha256
 
 import pytest
 import requests
-from pyspark.sql import functions as F
 
 from pageloom import flows
 from pageloom.operators import star_schema
@@ -218,7 +217,11 @@ def test_documents_survive_the_trip_through_requests_and_replies(spark, data_dir
     through_model = extraction.model_extract_documents(spark, data_dir, workspace)
     direct = markup.html_to_documents(spark, data_dir).drop("fetch_id", "extracted_at")
     assert_same_rows(through_model.select(direct.columns), rows_of(direct))
-    assert usage_log(workspace).read().agg(F.collect_set("endpoint")).first()[0] == ["swapped"]
+
+    real_model = LiveModel(lambda _: (200, chat_response('{"page_metadata": {"title": "Real"}}')))
+    after_rehearsal = extraction.model_extract_documents(spark, data_dir, workspace, real_model)
+    assert {row.title for row in after_rehearsal.collect()} == {"Real"}
+    assert {row.endpoint for row in usage_log(workspace).read().collect()} == {"rehearsal:swapped", "swapped"}
 
 
 def test_rejected_replies_are_quarantined_or_fail_the_run(spark, workspace, tmp_path):

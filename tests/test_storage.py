@@ -1,6 +1,7 @@
 """Folders, staging and tables: updates, reruns, and stops halfway. Corrupt files are made up for the tests."""
 
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,6 +14,7 @@ from pageloom.plans import governance, ingest, plain_sql, reports, staging, tabl
 from pageloom.schemas import DOCUMENT
 from pageloom.session import shared_folder
 from pageloom.sources.call_logs import usage_log
+from pageloom.sources.folders import AppendLog
 from pageloom.sources.raw_html import read_html_files
 from pageloom.sources.staging import read_document_files, read_document_lines, staging_area
 from pageloom.sources.star_tables import MergedTables, overwrite_tables
@@ -63,6 +65,20 @@ def test_staging_replaces_by_key_and_survives_a_failed_write(spark, workspace):
     assert titles(area.read()) == {"a": "newest", "A": "kept", "b": "added"}
 
 
+def test_files_of_a_killed_append_do_not_surface_with_the_next_one(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path / "log"), "id bigint", ["id"])
+    spark.range(3).write.parquet(f"{log.path}/_temporary/0/task_000000000000_0000_m_000000")
+    log.append_missing(spark.range(5))
+    assert sorted(row.id for row in log.read().collect()) == [0, 1, 2, 3, 4]
+
+
+def test_a_relative_workspace_keeps_its_tables_inside(spark, workspace, tmp_path):
+    folder = tmp_path / "my workspace"
+    relative = Workspace(spark, os.path.relpath(folder), workspace.namespace)
+    assert relative.overwrite_table("numbers", spark.range(3)).count() == 3
+    assert list(folder.glob("tables/numbers/*/*.parquet"))
+
+
 def test_a_merge_leaves_no_stale_child_row_even_after_a_stop(spark, workspace):
     def state(space=workspace):
         columns = {star_schema.PAGES: "title", star_schema.SECTIONS: "heading", star_schema.CHAPTERS: "chapter_title"}
@@ -139,6 +155,10 @@ def test_loose_html_files_keep_every_byte(spark, tmp_path):
         (tmp_path / f"{key}.html").write_bytes(html.encode())
     assert {key: row["html"] for key, row in by_key(read_html_files(spark, str(tmp_path))).items()} == bodies
 
+    add_rows(tmp_path / "tables", "page_fetches", [])
+    archived = by_key(ingest.raw_html_store(spark, str(tmp_path / "tables"), html_folder=str(tmp_path)))
+    assert {key: row["n_chars"] for key, row in archived.items()} == {key: len(html) for key, html in bodies.items()}
+
 
 @pytest.mark.parametrize(
     "job",

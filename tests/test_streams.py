@@ -1,11 +1,12 @@
 """Streams fed in shuffled parts, stopped and replayed, end with the same tables as a query over all rows."""
 
+import json
 import random
 from pathlib import Path
 
 import pytest
 
-from pageloom.plans import plain_sql, streams
+from pageloom.plans import plain_sql, streams, tables
 from pageloom.sources.tables import stream_table
 from pageloom.streaming import usage
 from tests.support import add_rows, assert_same_rows, at, run_sql, table, table_rows
@@ -53,6 +54,28 @@ def test_any_order_any_batches_and_a_crash(spark, data_dir, workspace, tmp_path,
         assert_same_rows(workspace.quarantined("staged_files").select("write_id"), run_sql(corrupt, data_dir))
 
 
+def test_a_stream_carries_on_from_merged_tables(spark, workspace, tmp_path):
+    def write(write_id, key, title):
+        text = json.dumps({"page_metadata": {"title": title}})
+        return {"write_id": write_id, "source_key": key, "written_at": at(0), "file_text": text}
+
+    add_rows(tmp_path / "batch", "page_docs", [{"source_key": key, "page_metadata": {"title": "old"}} for key in "abc"])
+    add_rows(tmp_path / "batch", "staged_files", [write(5, "b", "merged")])
+    tables.merge_star_schema(spark, str(tmp_path / "batch"), workspace)
+    add_rows(tmp_path / "live", "staged_files", [write(1, "a", "streamed"), write(2, "b", "outdated")])
+    current = streams.stream_staged_pages(spark, str(tmp_path / "live"), workspace)
+    assert dict(current.select("source_key", "title").collect()) == {"a": "streamed", "b": "merged", "c": "old"}
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_before_any_file_has_arrived(spark, workspace, tmp_path, name):
+    for fixed in ("model_prices", "gateway_endpoints"):
+        add_rows(tmp_path, fixed, [])
+    for streamed in STREAMED_TABLES[name]:
+        (tmp_path / f"{streamed}.parquet").mkdir()
+    assert getattr(streams, name)(spark, str(tmp_path), workspace).collect() == []
+
+
 def test_a_running_stream_with_a_horizon_ignores_only_what_is_older(spark, workspace, tmp_path):
     def arrive(*calls):
         rows = [{"request_id": i, "requested_at": at(hour * 3600), "endpoint": "main"} for i, hour in calls]
