@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from pageloom.functions import strict_json
 from pageloom.functions.sql_text import let, struct
-from pageloom.schemas import TEXT, record, records
+from pageloom.schemas import TEXT, narrowed, record, records
 
 TEMPERATURE = 0.0
 MAX_TOKENS = 8192
@@ -41,13 +41,13 @@ def prompt(body: str) -> str:
 
 def reply(body: str) -> str:
     """The first choice's text in a response body, null if it has none or is not valid JSON."""
-    schema = record(choices=records(message=record(content=TEXT)))
+    schema = narrowed(RESPONSE, "choices.message.content")
     return f"get({strict_json.read_object(body, schema)}.choices, 0).message.content"
 
 
 def model_and_usage(body: str) -> str:
     """A struct of a response body's ``model`` and ``usage``."""
-    return strict_json.read_object(body, record(model=TEXT, usage=USAGE))
+    return strict_json.read_object(body, narrowed(RESPONSE, "model", "usage"))
 
 
 def is_fenced(text: str) -> str:

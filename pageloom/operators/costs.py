@@ -95,7 +95,7 @@ def ungoverned_spend(usage: DataFrame, callers: DataFrame, endpoints: DataFrame,
     gaps = """array_compact(array(
         CASE WHEN caller_id IS NULL THEN 'anonymous_caller' WHEN caller_is_known IS NULL THEN 'unregistered_caller' END,
         if(endpoint_is_known IS NULL, 'unregistered_endpoint', NULL),
-        if(cost IS NULL, 'unpriced_model', NULL)))"""
+        if(cost IS NULL AND model_name IS NOT NULL, 'unpriced_model', NULL)))"""
     # Most calls have no gap, so copies are dropped only among those that do.
     per_gap = checked.selectExpr("*", f"{TOKENS} AS tokens", f"explode({gaps}) AS gap")
     flagged = distinct_calls(per_gap, "gap", "endpoint", "requested_at", "tokens", "cost")

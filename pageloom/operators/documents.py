@@ -13,6 +13,7 @@ from pageloom.operators.columns import with_computed
 from pageloom.schemas import CONTENT_TYPES, DOCUMENT, LINEAGE, MEDIA_TYPES, field_paths
 
 HEADINGS = "content_body.sections.heading"
+COMPARED_FIELDS = (f"{LINEAGE}.model_endpoint", "page_metadata.title", "page_metadata.content_type", HEADINGS)
 EXTRACTED_AT = f"{times.from_iso(f'{LINEAGE}.extraction_timestamp')} AS extracted_at"
 
 # When a non-null value is outside its domain, by field name in alphabetical order.
@@ -88,13 +89,9 @@ def compare_extractions(old_docs: DataFrame, new_docs: DataFrame) -> DataFrame:
     """How far two extractions of the same pages agree, per pair of endpoints."""
 
     def essentials(docs: DataFrame, side: str) -> DataFrame:
-        return docs.selectExpr(
-            "source_key",
-            f"{LINEAGE}.model_endpoint AS {side}_endpoint",
-            f"page_metadata.title AS {side}_title",
-            f"page_metadata.content_type AS {side}_type",
-            f"coalesce(array_compact({HEADINGS}), array()) AS {side}_headings",
-        )
+        names = (f"{side}_{name}" for name in ("endpoint", "title", "type", "headings"))
+        fields = docs.select("source_key", *COMPARED_FIELDS).toDF("source_key", *names)
+        return fields.withColumn(f"{side}_headings", F.expr(f"coalesce(array_compact({side}_headings), array())"))
 
     overlap = """try_divide(
         size(array_intersect(old_headings, new_headings)), size(array_union(old_headings, new_headings)))"""

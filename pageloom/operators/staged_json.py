@@ -47,18 +47,18 @@ def corrupt_files(files: DataFrame) -> DataFrame:
     )
 
 
-def valid_documents(files: DataFrame) -> DataFrame:
+def valid_documents(files: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
     """The document of every valid write, with the write's key, time and id."""
-    return parse_files(files).where("doc IS NOT NULL").selectExpr("source_key", *WRITE_ORDER, "doc.*")
+    return parse_files(files, schema).where("doc IS NOT NULL").selectExpr("source_key", *WRITE_ORDER, "doc.*")
 
 
 def latest_write(writes: DataFrame) -> DataFrame:
     return latest(writes, ["source_key"], WRITE_ORDER)
 
 
-def current_documents(files: DataFrame) -> DataFrame:
+def current_documents(files: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
     """Each key's latest valid document. An invalid write replaces nothing."""
-    return latest_write(valid_documents(files))
+    return latest_write(valid_documents(files, schema))
 
 
 def schema_drift(files: DataFrame) -> DataFrame:

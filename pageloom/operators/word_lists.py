@@ -61,12 +61,10 @@ class WordLists:
         """The matches as one expression, which needs lists short enough to be inlined."""
         if not self.fit_an_expression:
             raise ValueError(f"More than {self.max_inline_terms} terms do not fit an expression; use with_matches.")
-        index_type = f"ARRAY<ARRAY<STRUCT<words: ARRAY<STRING>, found: {_MATCH}>>>"
-        index = f"from_json({literal(json.dumps(self._buckets))}, '{index_type}')"
-        candidates = f"{index}[pmod(hash(word), {len(self._buckets)})]"
-        stands_here = "term.words[0] = word AND term.words = slice(text_words, i + 1, size(term.words))"
-        per_word = f"transform(text_words, (word, i) -> filter({candidates}, term -> {stands_here}))"
-        return let("text_words", words, f"flatten({per_word}).found")
+        lengths, terms = self._buckets
+        phrases = let("text_words", words, _phrases(_bucket_of("word", lengths, "INT")))
+        found = f"filter({_bucket_of('candidate', terms, _MATCH)}, term -> term.phrase = candidate)"
+        return f"flatten(transform({phrases}, candidate -> {found}))"
 
     def labels(self, list_name: str, at_most: int) -> list[str]:
         """A list's sorted labels, to be offered in a prompt."""
@@ -77,31 +75,45 @@ class WordLists:
         return found
 
     @cached_property
-    def _buckets(self) -> list[list[dict]] | None:
-        """The terms by the hash of their first word, so that a word meets about one; None if too many."""
-        terms = self.terms.selectExpr("list_name", "label", "array_join(words, ' ')", "hash(words[0])")
-        rows = terms.take(self.max_inline_terms + 1)
+    def _buckets(self) -> tuple[list[list[int]], list[list[dict]]] | None:
+        """The term lengths by the hash of the first word, and the terms by their own hash; None if too many.
+
+        Most words then start no candidate at all, and a candidate meets about one term.
+        """
+        phrase = "array_join(words, ' ') AS phrase"
+        hashed = self.terms.selectExpr("list_name", "label", phrase, "hash(phrase)", "size(words)", "hash(words[0])")
+        rows = hashed.take(self.max_inline_terms + 1)
         if len(rows) > self.max_inline_terms:
             return None
-        buckets: list[list[dict]] = [[] for _ in range(4 * len(rows) + 1)]
-        for list_name, label, phrase, first_word_hash in sorted(set(rows)):
-            found = {"list_name": list_name, "label": label, "phrase": phrase}
-            buckets[first_word_hash % len(buckets)].append({"words": phrase.split(" "), "found": found})
-        return buckets
+        lengths: list[set[int]] = [set() for _ in range(8 * len(rows) + 1)]
+        terms: list[list[dict]] = [[] for _ in range(len(rows) + 1)]
+        for list_name, label, phrase, phrase_hash, length, first_word_hash in sorted(set(rows)):
+            lengths[first_word_hash % len(lengths)].add(length)
+            terms[phrase_hash % len(terms)].append({"list_name": list_name, "label": label, "phrase": phrase})
+        return [sorted(bucket) for bucket in lengths], terms
 
     def _join_matches(self, rows: DataFrame, words: str, key: Sequence[str]) -> DataFrame:
         lengths = ", ".join(map(str, self.terms.selectExpr("collect_set(size(words))").first()[0]))
-        phrases = f"""flatten(transform(text_words, (word, i) -> transform(
-            filter(array({lengths}), n -> i + n <= size(text_words)),
-            n -> array_join(slice(text_words, i + 1, n), ' '))))"""
         texts = rows.selectExpr(*key, f"{words} AS text_words").distinct()
-        candidates = texts.selectExpr(*key, f"explode({phrases}) AS phrase")
+        candidates = texts.selectExpr(*key, f"explode({_phrases(f'array({lengths})')}) AS phrase")
         terms = self.terms.selectExpr("list_name", "label", "array_join(words, ' ') AS phrase").distinct()
         found = salted_join(candidates, terms, "phrase", ", ".join(key))
         per_row = found.groupBy(*key).agg(F.expr("collect_list(struct(list_name, label, phrase)) AS matches"))
         return rows.join(per_row, list(key), "left").withColumn("matches", F.expr("coalesce(matches, array())"))
 
 
+def _phrases(lengths: str) -> str:
+    """The word sequences in ``text_words`` with the given lengths, which may depend on the first ``word``."""
+    phrase = "if(i + n <= size(text_words), array_join(slice(text_words, i + 1, n), ' '), NULL)"
+    return f"array_compact(flatten(transform(text_words, (word, i) -> transform({lengths}, n -> {phrase}))))"
+
+
+def _bucket_of(value: str, buckets: list[list], element_type: str) -> str:
+    """A lookup by hash in a constant array. Spark would search a constant map entry by entry."""
+    constant = f"from_json({literal(json.dumps(buckets))}, 'ARRAY<ARRAY<{element_type}>>')"
+    return f"{constant}[pmod(hash({value}), {len(buckets)})]"
+
+
 def of_list(list_name: str, matches: str = "matches") -> str:
     return f"filter({matches}, hit -> hit.list_name = {literal(list_name)})"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pageloom.functions import urls
 from pageloom.operators import fetches, manifest, staged_json
 from pageloom.operators.chat_calls import IS_EXTRACTION, extraction_states
-from pageloom.schemas import EBOOK, TEXT, record
+from pageloom.schemas import DOCUMENT, EBOOK, narrowed
 from pageloom.session import checkpoint, run_together
 from pageloom.sources.page_store import PageStore
 from pageloom.sources.raw_html import archive_html, read_html_files
@@ -96,7 +96,7 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = captures.selectExpr("source_key", *fetches.FETCH_ORDER, "length(html) AS n_chars")
     calls = read_table(spark, data_dir, "gateway_payloads").where(f"{IS_EXTRACTION} AND status_code = 200")
     files = read_for_parsing(spark, data_dir, "staged_files")
-    writes = staged_json.parse_files(files, record(page_metadata=record(content_type=TEXT))).drop("file_text")
+    writes = staged_json.parse_files(files, narrowed(DOCUMENT, "page_metadata.content_type")).drop("file_text")
     stages = [
         listed.selectExpr("1 AS n_listed"),
         fetches.latest_fetch(sizes).selectExpr("1 AS n_fetched", "n_chars"),

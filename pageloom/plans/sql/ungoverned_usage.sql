@@ -7,5 +7,5 @@ FROM (SELECT *, 'anonymous_caller' AS gap FROM calls WHERE caller_id IS NULL
       UNION ALL
       SELECT *, 'unregistered_endpoint' FROM calls ANTI JOIN gateway_endpoints USING (endpoint)
       UNION ALL
-      SELECT *, 'unpriced_model' FROM calls WHERE cost IS NULL)
+      SELECT *, 'unpriced_model' FROM calls WHERE cost IS NULL AND model_name IS NOT NULL)
 GROUP BY ALL

@@ -8,12 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.functions.sql_text import length_of
 from pageloom.operators import documents, staged_json
-from pageloom.schemas import LINEAGE
+from pageloom.schemas import DOCUMENT, LINEAGE, narrowed
 from pageloom.session import run_together
 from pageloom.sources.staging import staging_area
 from pageloom.sources.tables import read_current_captures, read_for_parsing, read_table
 from pageloom.sources.workspace import Workspace
 
+SCANNED_FIELDS = {
+    "source_url": "page_metadata.source_url",
+    "title": "page_metadata.title",
+    "read_time": "page_metadata.read_time",
+    "tags": "page_metadata.tags",
+    "author_names": "authors.name",
+    "chapter_numbers": "ebook_structure.chapters.chapter_number",
+    "cookie_consent_required": "compliance.cookie_consent_required",
+    "model_endpoint": f"{LINEAGE}.model_endpoint",
+}
+
 
 def scan_staged_json(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, files: DataFrame | None = None
@@ -24,16 +35,9 @@ def scan_staged_json(
     """
     files = files or read_for_parsing(spark, data_dir, "staged_files")
     (workspace or Workspace.fresh(spark)).quarantine("staged_files", staged_json.corrupt_files(files), "write_id")
-    return staged_json.parse_files(files).selectExpr(
-        "write_id",
-        "source_key",
-        "doc IS NULL AS is_corrupt",
-        *(f"doc.page_metadata.{name}" for name in ("source_url", "title", "read_time", "tags")),
-        "doc.authors.name AS author_names",
-        "doc.ebook_structure.chapters.chapter_number AS chapter_numbers",
-        "doc.compliance.cookie_consent_required",
-        f"doc.{LINEAGE}.model_endpoint",
-    )
+    parsed = staged_json.parse_files(files, narrowed(DOCUMENT, *SCANNED_FIELDS.values()))
+    fields = (f"doc.{path} AS {name}" for name, path in SCANNED_FIELDS.items())
+    return parsed.selectExpr("write_id", "source_key", "doc IS NULL AS is_corrupt", *fields)
 
 
 def staged_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +90,6 @@ def verbatim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_swap_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far earlier and later extractions of the same pages agree, per pair of endpoints."""
-    later = staged_json.current_documents(read_for_parsing(spark, data_dir, "staged_files"))
+    files = read_for_parsing(spark, data_dir, "staged_files")
+    later = staged_json.current_documents(files, narrowed(DOCUMENT, *documents.COMPARED_FIELDS))
     return documents.compare_extractions(read_table(spark, data_dir, "page_docs"), later)

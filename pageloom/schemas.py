@@ -73,3 +73,16 @@ def field_paths(data_type: DataType, path: str = "") -> Iterator[tuple[str, Data
             yield from field_paths(field.dataType, f"{path}.{field.name}" if path else field.name)
     elif isinstance(data_type, ArrayType):
         yield from field_paths(data_type.elementType, f"{path}[]")
+
+
+def narrowed(data_type: DataType, *paths: str) -> DataType:
+    """The type with only the given dotted paths, such as ``authors.name``, so that reading it does less work."""
+    if "" in paths:
+        return data_type
+    if isinstance(data_type, ArrayType):
+        return ArrayType(narrowed(data_type.elementType, *paths))
+    below: dict[str, list[str]] = {}
+    for path in paths:
+        name, _, rest = path.partition(".")
+        below.setdefault(name, []).append(rest)
+    return record(**{name: narrowed(data_type[name].dataType, *rest) for name, rest in below.items()})

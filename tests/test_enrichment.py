@@ -31,6 +31,13 @@ def test_long_lists_are_joined_with_the_same_result(spark, data_dir):
         joined.matches("words")
 
 
+def test_many_terms_with_one_first_word_and_a_text_full_of_it(spark):
+    terms = spark.range(15_000).selectExpr("'entity' AS list_name", "concat('The ', id) AS term", "'x' AS term_label")
+    texts = spark.range(1).selectExpr("id", "concat(repeat('the ', 500000), id, ' the') AS text")
+    (row,) = WordLists(terms, ENTITY).with_matches(texts, text.words("text"), ["id"]).select("matches").collect()
+    assert row.matches == [(ENTITY, "x", "the 0")]
+
+
 def test_sql_functions_agree_with_the_jobs_and_need_no_python(spark, data_dir):
     sql_functions.register_text_functions(spark)
     sql_functions.register_word_list_functions(WordLists(read_table(spark, data_dir, "watch_terms"), TOPIC, ENTITY))
