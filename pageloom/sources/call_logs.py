@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pageloom.functions.sql_text import literal
 from pageloom.operators.joins import broadcast_if_small
 from pageloom.operators.usage import CALL_DATE, usage_from_payloads
-from pageloom.session import checkpoint
+from pageloom.session import materialize
 from pageloom.sources.folders import AppendLog, same_key
 from pageloom.sources.models import Model
 from pageloom.sources.remote import in_waves
@@ -76,13 +76,16 @@ class ModelClient:
         routes = None if fallbacks is None else broadcast_if_small(fallbacks.select("endpoint", "fallback_endpoint"))
         first_attempts = requests.selectExpr("*", "request_id AS trace_id", "array(endpoint) AS tried")
         # A new log will hold these requests and nothing else, so the first and largest run needs no join.
-        asked = None if log.is_new() else checkpoint(first_attempts.select(*_REQUEST))
+        asked = None if log.is_new() else materialize(first_attempts.select("request_id", *_REQUEST))
+        if asked is None:
+            self._send(first_attempts, log)
+        elif not (unsent := materialize(log.missing(asked))).isEmpty():
+            self._send(_among(first_attempts, unsent), log)
 
-        self._send(log.missing(first_attempts), log)
-        attempts = _attempts_at(asked, log)
+        attempts = _among(log.read(), asked)
         last_attempts = attempts if asked is None else _without_successor(attempts)
         while (routes is not None or self.retries) and self._send(self._next_attempts(last_attempts, routes), log):
-            attempts = _attempts_at(asked, log)
+            attempts = _among(log.read(), asked)
             last_attempts = _without_successor(attempts)
 
         usage_log(self.workspace).append_missing(usage_from_payloads(attempts))
@@ -127,10 +130,11 @@ class ModelClient:
         return addressed.where("endpoint IS NOT NULL").withColumn("tried", F.expr("array_append(tried, endpoint)"))
 
 
-def _attempts_at(asked: DataFrame | None, log: AppendLog) -> DataFrame:
-    if asked is None:
-        return log.read()
-    return log.read().alias("stored").join(asked.alias("asked"), same_key(_REQUEST, "stored", "asked"), "left_semi")
+def _among(attempts: DataFrame, requests: DataFrame | None) -> DataFrame:
+    """The attempts at some requests, or at all. Spark knows the size of written-out keys and broadcasts a few."""
+    if requests is None:
+        return attempts
+    return attempts.alias("made").join(requests.alias("asked"), same_key(_REQUEST, "made", "asked"), "left_semi")
 
 
 def _without_successor(attempts: DataFrame) -> DataFrame:

@@ -24,6 +24,11 @@ from pageloom.sources import files
 
 BATCH = "batch"
 
+# The kinds of batch: one replaces all earlier ones, one replaces some keys, and one holds new keys only.
+FULL = "full"
+CHANGES = "changes"
+ADDITIONS = "additions"
+
 _MARKERS = "_committed"
 
 
@@ -85,13 +90,13 @@ class Batches:
     path: str
 
     @contextmanager
-    def new(self, full: bool = False) -> Iterator[str]:
-        """Name the next batch and mark it if the block succeeds. A full batch replaces all earlier ones."""
+    def new(self, kind: str) -> Iterator[str]:
+        """Name the next batch, and mark it if the block succeeds."""
         live = self.live()
         number = int(live[-1].partition("_")[0]) + 1 if live else 0
-        name = unique_name(f"{number:010d}")
+        name = unique_name(f"{number:010d}_{kind}")
         yield name
-        base = name if full or not live else live[0]
+        base = name if kind == FULL or not live else live[0]
         files.make_marker(self.spark, f"{self.path}/{_MARKERS}/{base}/{name}")
 
     def live(self) -> list[str]:
@@ -125,26 +130,29 @@ class KeyedFolder:
     def read(self) -> DataFrame:
         live = self.batches.live()
         rows = self._scan(live)
-        if len(live) > 1:
-            changed = self._scan(live[1:]).groupBy(*self.key).agg(F.max(BATCH).alias(BATCH))
+        if changes := [batch for batch in live[1:] if CHANGES in batch]:
+            changed = self._scan(changes).groupBy(*self.key).agg(F.max(BATCH).alias(BATCH))
             is_replaced = same_key(self.key, "row", "changed") & F.expr(f"row.{BATCH} < changed.{BATCH}")
             rows = rows.alias("row").join(changed.alias("changed"), is_replaced, "left_anti")
         return rows.drop(BATCH)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace or add the keys of these rows, keep all others, and return the rows as written."""
-        return self._write(rows, full=False)
+    def upsert(self, rows: DataFrame, keys_are_new: bool = False) -> DataFrame:
+        """Replace or add the keys of these rows, keep all others, and return the rows as written.
+
+        A caller who knows that ``keys_are_new`` spares readers the anti-join against them.
+        """
+        return self._write(rows, ADDITIONS if keys_are_new else CHANGES)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole content, and return them as written."""
-        return self._write(rows, full=True)
+        return self._write(rows, FULL)
 
     def compact(self) -> None:
         """Fold all batches into one, which makes reading a plain scan again."""
         self.replace(self.read())
 
-    def _write(self, rows: DataFrame, full: bool) -> DataFrame:
-        with self.batches.new(full) as batch:
+    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+        with self.batches.new(kind) as batch:
             writer = rows.select(*self.schema.names).write.format(self.file_format)
             writer.option("ignoreNullFields", False).save(self._folder(batch))
         return self._scan([batch]).drop(BATCH)

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructType
 
 from pageloom.operators.joins import salted_join
 from pageloom.schemas import TEXT, record
-from pageloom.session import checkpoint_and_measure
+from pageloom.session import checkpoint_and_measure, materialize
 from pageloom.sources.folders import KeyedFolder
 from pageloom.sources.remote import in_waves
 from pageloom.sources.web import ANSWER, Web
@@ -43,10 +43,15 @@ class PageStore:
         if not (is_first_run or refresh):
             pending = listed.join(folder.read().where("outcome = 'fetched'"), ["source_key", "url"], "left_anti")
         for wave in in_waves(pending, "url", self.pages_per_wave):
-            self._fetch_wave(wave, folder)
-        return folder.read() if is_first_run else folder.read().join(listed, "source_key", "left_semi")
+            self._fetch_wave(wave, folder, is_first_run)
+        stored = folder.read()
+        if is_first_run:
+            return stored
+        # Few keys leave the list. Written out, their size is known, and Spark need not shuffle the HTML.
+        delisted = materialize(stored.select("source_key").join(listed, "source_key", "left_anti"))
+        return stored.join(delisted, "source_key", "left_anti")
 
-    def _fetch_wave(self, pages: DataFrame, folder: KeyedFolder) -> None:
+    def _fetch_wave(self, pages: DataFrame, folder: KeyedFolder, keys_are_new: bool) -> None:
         """Store each answer under its URL's first key without shuffling the HTML, then copy it to the others."""
         per_url = pages.groupBy("url").agg(F.expr("min(source_key) AS source_key"), F.expr("count(*) AS n_keys"))
         addresses, n_shared = checkpoint_and_measure(per_url, "count_if(n_keys > 1)")
@@ -58,7 +63,8 @@ class PageStore:
                 WHEN status_code >= 400 THEN 'http_error'
                 ELSE 'fetched' END AS outcome""",
         )
-        stored = folder.upsert(answers)
+        stored = folder.upsert(answers, keys_are_new)
         if n_shared:
             shared = stored.where("n_keys > 1").withColumnRenamed("source_key", "first_key")
-            folder.upsert(salted_join(pages, shared, "url", "source_key").where("source_key != first_key"))
+            copies = salted_join(pages, shared, "url", "source_key").where("source_key != first_key")
+            folder.upsert(copies, keys_are_new)

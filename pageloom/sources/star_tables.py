@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pageloom.functions.sql_text import literal
 from pageloom.operators import star_schema
 from pageloom.session import run_together
-from pageloom.sources.folders import BATCH, Batches
+from pageloom.sources.folders import BATCH, CHANGES, FULL, Batches
 from pageloom.sources.workspace import Workspace
 
 
@@ -52,12 +52,12 @@ class MergedTables:
         if "write_id" not in docs.columns:
             docs = docs.selectExpr("*", "timestamp(NULL) AS written_at", "bigint(NULL) AS write_id")
         children = {name: flatten(docs, "source_key") for name, flatten in star_schema.CHILD_TABLES.items()}
-        self._write({star_schema.PAGES: star_schema.pages(docs, "written_at", "write_id"), **children}, full=False)
+        self._write({star_schema.PAGES: star_schema.pages(docs, "written_at", "write_id"), **children}, CHANGES)
 
     def compact(self) -> None:
         """Fold all batches into one, which makes the views plain scans again."""
         self.publish()
-        self._write({name: self.workspace.table(name) for name in star_schema.TABLES}, full=True)
+        self._write({name: self.workspace.table(name) for name in star_schema.TABLES}, FULL)
 
     def publish(self) -> None:
         """Bring the catalog up to the batches that are complete. This also restores a lost catalog."""
@@ -67,8 +67,8 @@ class MergedTables:
                 self._add_partitions(name, live)
                 self._define_view(name, live)
 
-    def _write(self, tables: dict[str, DataFrame], full: bool) -> None:
-        with self.batches.new(full) as batch:
+    def _write(self, tables: dict[str, DataFrame], kind: str) -> None:
+        with self.batches.new(kind) as batch:
             writes = (partial(rows.write.parquet, self._folder(name, batch)) for name, rows in tables.items())
             run_together(self.workspace.spark, *writes)
         self.publish()

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from pageloom.functions.sql_text import literal
 from pageloom.session import shared_folder, unique_name
 from pageloom.sources.files import qualified
-from pageloom.sources.folders import AppendLog, Batches, KeyedFolder
+from pageloom.sources.folders import FULL, AppendLog, Batches, KeyedFolder
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class Workspace:
         Every version has its own folder, so running queries finish on the files they started with.
         """
         self.create_namespace()
-        with self._versions(name).new(full=True) as version:
+        with self._versions(name).new(FULL) as version:
             folder = self.path(f"tables/{name}/{version}")
             rows.write.saveAsTable(self.table_name(name), format="parquet", mode="overwrite", path=folder)
         return self.spark.table(self.table_name(name))

@@ -16,6 +16,7 @@ from pageloom.plans import extraction, markup
 from pageloom.sources import models
 from pageloom.sources.call_logs import ModelClient, payload_log, usage_log
 from pageloom.sources.models import HttpTransport, LiveModel
+from pageloom.sources.page_store import PageStore
 from pageloom.sources.remote import Concurrency
 from pageloom.sources.web import HttpWeb
 from tests.support import Tally, add_rows, assert_same_rows, at, by_key, chat_response, rows_of, table, table_rows
@@ -187,6 +188,21 @@ def test_the_whole_flow_pays_only_for_what_changed(spark, workspace, tmp_path):
     assert asked.entries() == ["Changed", "First", "First", "Second", "busy", "prose"]
 
 
+def test_fetching_in_waves_asks_once_per_url(spark, workspace, tmp_path):
+    fetched = Tally(tmp_path)
+
+    def serve(request, _):
+        fetched.add(request.url)
+        return 200, request.url
+
+    url = "concat('https://site.example/', if(id % 3 = 0, 0, id)) AS url"
+    listed = spark.range(30).selectExpr("string(id) AS source_key", url)
+    store = PageStore(workspace, HttpWeb(session=FakeSession(serve)), pages_per_wave=10)
+    assert_same_rows(store.fetch(listed).selectExpr("source_key", "html AS url"), rows_of(listed))
+    assert by_key(store.fetch(listed.where("source_key IN ('3', '4')"))).keys() == {"3", "4"}
+    assert fetched.entries() == sorted({row.url for row in listed.collect()})
+
+
 def test_batch_inference_with_the_stand_in(spark, data_dir):
     def expected(request_id, body):
         digest = sha256((body or "").encode()).hexdigest()

@@ -13,7 +13,6 @@ from pageloom.operators import documents, staged_json, star_schema
 from pageloom.plans import governance, ingest, plain_sql, reports, staging, tables
 from pageloom.schemas import DOCUMENT
 from pageloom.session import shared_folder
-from pageloom.sources.call_logs import usage_log
 from pageloom.sources.folders import AppendLog
 from pageloom.sources.raw_html import read_html_files
 from pageloom.sources.staging import read_document_files, read_document_lines, staging_area
@@ -197,7 +196,7 @@ def test_late_usage_records_reach_their_own_date(spark, workspace, tmp_path):
         (4, "payload", 1),
         (5, "usage", 1),
     ]
-    assert len(list(Path(usage_log(workspace).path).glob("call_date=*"))) == 3
+    assert len(list(Path(workspace.root).glob("usage_log/call_date=*"))) == 3
 
 
 def test_the_wide_table_keeps_the_whole_document(spark, data_dir, workspace):

@@ -23,7 +23,9 @@ N_PARTS = 3
 
 def forget_last_commits(workspace):
     """Leave each checkpoint as a crash would, between writing a batch's output and recording it as done."""
-    for commits in Path(workspace.path("checkpoints")).glob("*/commits"):
+    commit_logs = list(Path(workspace.root).glob("checkpoints/*/commits"))
+    assert commit_logs
+    for commits in commit_logs:
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for name in (str(last), f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
