@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageloom.operators.joins import BROADCAST_ROWS
+from pageloom.operators.components import component_roots, with_component
+from pageloom.operators.joins import broadcast_if_few
 from pageloom.schemas import EBOOK
 from pageloom.session import checkpoint, checkpoint_and_measure
 
@@ -61,7 +62,7 @@ def page_rank(graph: LinkGraph, iterations: int = 20, damping: float = 0.85) ->
     """
     ends = graph.links.selectExpr("stack(2, dst, 1, 0, src, 0, 1) AS (id, n_in, n_out)")
     degrees = checkpoint(ends.groupBy("id").agg(F.expr("sum(n_in) AS n_in"), F.expr("sum(n_out) AS n_out")))
-    out_degrees = _sized(degrees.drop("n_in"), graph.n_nodes)
+    out_degrees = broadcast_if_few(degrees.drop("n_in"), graph.n_nodes)
     links = checkpoint(graph.links.withColumnRenamed("src", "id").join(out_degrees, "id"))
 
     def score(base: float) -> str:
@@ -73,43 +74,15 @@ def page_rank(graph: LinkGraph, iterations: int = 20, damping: float = 0.85) ->
         shares = links.join(inflows, "id", "left").selectExpr("dst AS id", f"{score(base)} / n_out AS share")
         summed = shares.groupBy("id").agg(F.expr("sum(share) AS inflow"))
         saved, n_saved, flowed = checkpoint_and_measure(summed, "count(*)", "coalesce(sum(inflow), 0D)")
-        base, inflows = (1 - damping * flowed) / n_nodes, _sized(saved, n_saved)
+        base, inflows = (1 - damping * flowed) / n_nodes, broadcast_if_few(saved, n_saved)
 
     scored = graph.nodes.join(degrees, "id", "left").join(inflows, "id", "left").fillna(0, ["n_in", "n_out"])
     return scored.selectExpr("url", "n_in", "n_out", f"{score(base)} AS score")
 
 
 def clusters(graph: LinkGraph) -> DataFrame:
-    """Each page's connected component, ignoring direction, with its smallest URL and its size.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of
-    itself and its neighbours has the lowest hash. The graph shrinks by a constant factor each time, so
-    even one long chain takes a logarithmic number of passes.
-    """
-    merges: list[tuple[DataFrame, int]] = []
-    links, n_links = graph.links, graph.n_links
-    while n_links:
-        # A hub takes on the lowest hash around it, so a second pass with the same hashes swallows its star.
-        seed = len(merges) // 2
-        lower_end = f"if(xxhash64(src, {seed}) < xxhash64(dst, {seed}), src, dst)"
-        choices = links.selectExpr("explode(array(src, dst)) AS id", f"{lower_end} AS choice")
-        chosen = choices.groupBy("id").agg(F.expr(f"min_by(choice, xxhash64(choice, {seed})) AS root"))
-        merge, n_merged = checkpoint_and_measure(chosen, "count(*)")
-        merges.append((merge, n_merged))
-        contracted = (
-            links.join(_sized(merge, n_merged).toDF("src", "a"), "src")
-            .join(_sized(merge, n_merged).toDF("dst", "b"), "dst")
-            .where("a != b")
-            .selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
-        )
-        links, n_links = checkpoint_and_measure(contracted.distinct(), "count(*)")
-
-    # Composed from the last and smallest merge backwards, all the joins cost a small multiple of one.
-    roots = graph.links.toDF("id", "root").where("false")
-    for merge, n_merged in reversed(merges):
-        roots = _sized(_follow(merge, roots), n_merged)
-
-    members = checkpoint(_follow(graph.nodes.selectExpr("url", "id AS root"), roots))
+    """Each page's connected component, ignoring direction, with its smallest URL and its size."""
+    members = checkpoint(with_component(graph.nodes, "id", component_roots(graph.links)).select("url", "root"))
     sizes = members.groupBy("root").agg(F.expr("min(url) AS cluster_url"), F.expr("count(*) AS cluster_size"))
     return members.join(checkpoint(sizes), "root").drop("root")
 
@@ -125,7 +98,7 @@ def nearest_ebooks(graph: LinkGraph) -> DataFrame:
     reached = graph.nodes.where("is_ebook").selectExpr("id", "0L AS hops", "id AS ebook", "true AS is_new")
     n_passes, n_new = 0, graph.n_ebooks
     while n_new:
-        frontier = _sized(reached.where("is_new"), n_new)
+        frontier = broadcast_if_few(reached.where("is_new"), n_new)
         if (n_passes := n_passes + 1) > PLAIN_PASSES:
             # An extended link may end at a page that was reached long ago.
             links, frontier = _skip_corridors(links, graph), reached
@@ -158,14 +131,3 @@ def _skip_corridors(links: DataFrame, graph: LinkGraph) -> DataFrame:
     )
     # A link that is longer than any path has been running in circles.
     return checkpoint(extended.where(f"length < {graph.n_nodes}"))
-
-
-def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """Move each row's ``root`` on to where that node was merged later, if it was."""
-    followed = rows.join(roots.toDF("root", "later_root"), "root", "left")
-    return followed.selectExpr("* EXCEPT (root, later_root)", "coalesce(later_root, root) AS root")
-
-
-def _sized(numbers: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a frame of a few numeric columns for broadcast if its row count allows."""
-    return F.broadcast(numbers) if n_rows <= BROADCAST_ROWS else numbers

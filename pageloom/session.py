@@ -44,6 +44,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions this session shuffles, which its owner sized for the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
@@ -62,7 +67,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, for wide rows: they are kept as Parquet, so each reader loads only its columns."""
     folder = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -30,6 +30,12 @@ def make_marker(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all it holds. Callers pass only folders that they named and made in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is missing."""
     file_system, path = _locate(spark, folder)

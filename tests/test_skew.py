@@ -84,7 +84,7 @@ def test_graph_results_hold_for_a_hub_and_chains_without_broadcasts(spark, tmp_p
     pages += [page("step 6", "book b", "book a")]
     pages += [page("book a", kind="ebook_toc"), page("book b", "fan 1", kind="ebook_toc")]
     add_rows(tmp_path, "page_docs", pages)
-    monkeypatch.setattr(link_graph, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     graph = link_graph.build_graph(read_table(spark, str(tmp_path), "page_docs"))
     algorithms = {
