@@ -5,8 +5,8 @@
 3. Crowded nodes are compared in random parts, which joins most of a large family of near copies at a
    linear cost. Nodes that still hold many unconnected points keep branching.
 4. In a leaf, all pairs that are not yet connected are compared by their sketches, tile by tile.
-5. Promising pairs are confirmed on their full sets. Each point has a *room* that it shares with others of
-   its largest node. A text travels once to each room in which it has partners, and not once per partner.
+5. Promising pairs are confirmed on their full sets. Each point has a *room* that it shares with its family
+   or its largest node. A text travels once to each room in which it has partners, and not once per partner.
 
 Tasks report spanning links only, and no step gathers a whole node or group.
 """
@@ -97,13 +97,16 @@ class _SimilarityJoin:
             .join(texts.dropDuplicates(["key"]), "key")
             .drop("key", "digest")
         )
-        seats = self._seats(suspects)
         is_crowded = f"size > {self.trees.leaf_size}"
 
-        crowds = seats.where(is_crowded).selectExpr("room", "point", "true AS is_host")
-        families = component_roots(self._confirm(crowds, suspects.where(f"largest[0].{is_crowded}")))
-        homes = suspects.select("point", "sketch").join(seats.where("choice = 0").select("point", "room"), "point")
-        profiles = self.scratch.table(with_component(homes, "point", families))
+        # A point is compared in its two largest nodes, which ties the rooms of a family together.
+        crowds = suspects.selectExpr("point", "n_shingles", "inline(largest) AS (size, house)").where(is_crowded)
+        seats = _with_rooms(crowds).selectExpr("room", "point", "true AS is_host")
+        families = component_roots(self._confirm(seats, suspects.where(f"largest[0].{is_crowded}")))
+        housed = suspects.join(families.toDF("point", "family"), "point", "left").selectExpr(
+            "point", "n_shingles", "sketch", "nvl(family, point) AS root", "nvl(family, largest[0].node) AS house"
+        )
+        profiles = self.scratch.table(_with_rooms(housed))
 
         small = members.where(f"NOT {is_crowded}").selectExpr(
             "node", "point", "false AS is_main", "0L AS n_main", "size AS n_others"
@@ -121,15 +124,6 @@ class _SimilarityJoin:
         kinds = nodes.where("size > 1").groupBy("size", F.expr(f"if(size > {self.trees.leaf_size}, node, roster)"))
         return self.scratch.table(paths.join(kinds.agg(F.min("node").alias("node")).select("node", "size"), "node"))
 
-    def _seats(self, suspects: DataFrame) -> DataFrame:
-        """Give each point a room in each of its two largest nodes. The second ties the rooms of a family together."""
-        wishes = suspects.selectExpr("point", "n_shingles", "posexplode(largest) AS (choice, wish)")
-        wishes = wishes.select("point", "n_shingles", "choice", "wish.*")
-        n_rooms = F.expr(f"ceil(sum(greatest(n_shingles, {_LEAST_WEIGHT})) / {ROOM_SHINGLES}) AS n_rooms")
-        seats = wishes.join(checkpoint(wishes.groupBy("node").agg(n_rooms)), "node")
-        room = "xxhash64(node, pmod(xxhash64(point, node), n_rooms)) AS room"
-        return self.scratch.table(seats.selectExpr("point", "choice", "size", room))
-
     def _leaves_below(self, crowded: DataFrame, profiles: DataFrame) -> Iterator[DataFrame]:
         """Branch nodes until few of their points lie outside the *main* component, the largest known in the node."""
         members = crowded.join(profiles, "point").select("node", "point", "root")
@@ -155,15 +149,19 @@ class _SimilarityJoin:
             )
 
     def _screen(self, leaves: DataFrame) -> DataFrame:
-        """``room, point, is_host`` for the ends of all promising pairs. Blocks of the main component never meet."""
+        """``room, point, is_host`` for the ends of all promising pairs.
+
+        Blocks are made of whole rooms, so a leaf sends a guest to a room once, however many partners it has there.
+        The larger house hosts, as that takes fewer visits. Blocks of the main component never meet.
+        """
         other_blocks, main_blocks = (f"ceil({count} / {self.trees.leaf_size})" for count in ("n_others", "n_main"))
         tiles = into_tiles(
             leaves,
-            f"if(is_main, {other_blocks}, 0) + pmod(xxhash64(point), if(is_main, {main_blocks}, {other_blocks}))",
+            f"if(is_main, {other_blocks}, 0) + pmod(room, if(is_main, {main_blocks}, {other_blocks}))",
             f"{other_blocks} + if(is_main, 0, {main_blocks})",
         ).withColumn("tile", F.xxhash64("node", "low_block", "high_block"))
-        rows = tiles.select("tile", "side", "is_main", "point", "root", "room", "sketch")
-        ordered = rows.repartition("tile").sortWithinPartitions("tile", F.desc("is_main"), "room")
+        rows = tiles.select("tile", "side", "is_main", "point", "root", "room", "weight", "sketch")
+        ordered = rows.repartition("tile").sortWithinPartitions("tile", F.desc("is_main"), F.desc("weight"), "room")
         visits = ordered.mapInArrow(partial(_screen_tiles, self.trees), "room bigint, point bigint, is_host boolean")
         return visits.groupBy("room", "point").agg(F.max("is_host").alias("is_host"))
 
@@ -174,6 +172,13 @@ class _SimilarityJoin:
         return ordered.mapInArrow(partial(_confirm_rooms, self.trees), "src bigint, dst bigint")
 
 
+def _with_rooms(points: DataFrame) -> DataFrame:
+    """Deal the points of each ``house`` into as many rooms as its ``weight`` in shingles takes."""
+    houses = points.groupBy("house").agg(F.expr(f"sum(greatest(n_shingles, {_LEAST_WEIGHT})) AS weight"))
+    room = F.expr(f"xxhash64(house, pmod(xxhash64(point, house), ceil(weight / {ROOM_SHINGLES})))")
+    return points.join(checkpoint(houses), "house").withColumn("room", room)
+
+
 def _sketch_texts(trees: ChosenPaths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         described = [
