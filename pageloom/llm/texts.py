@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-KEY = "key struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
+_KEY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
+KEY = f"key {_KEY_TYPE}"
 
 
 def document_key() -> Column:
@@ -19,7 +20,8 @@ def document_key() -> Column:
 
     Only rows with the same id and the same text share a key.
     """
-    return F.expr("struct(doc_id IS NULL AS unnamed, bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash) AS key")
+    # A key read from Parquet has nullable fields. Joining it with one that has not would cost another shuffle.
+    return F.expr(f"cast(struct(doc_id IS NULL, doc_id, xxhash64(text)) AS {_KEY_TYPE}) AS key")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
