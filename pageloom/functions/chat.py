@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import DoubleType, IntegerType, LongType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, VariantType
 
 from pageloom.functions import strict_json
 from pageloom.functions.sql_text import let, struct
+from pageloom.functions.text import joined
 from pageloom.schemas import TEXT, narrowed, record, records
 
 TEMPERATURE = 0.0
@@ -14,6 +15,8 @@ MAX_TOKENS = 8192
 FENCE = "```"
 
 MESSAGES = records(role=TEXT, content=TEXT)
+# A message as others may send it, with a text or a list of parts as its content.
+ANY_MESSAGES = records(role=TEXT, content=VariantType())
 USAGE = record(prompt_tokens=LongType(), completion_tokens=LongType())
 
 REQUEST = record(messages=MESSAGES, temperature=DoubleType(), max_tokens=IntegerType())
@@ -33,10 +36,30 @@ def request_body(user: str, system: str | None = None, max_tokens: int = MAX_TOK
     return let("user_text", user, f"if(user_text IS NULL, NULL, to_json({body}))")
 
 
+def content_parts(content: str) -> str:
+    """The text of each part of a variant ``content``, null for a part without one. A plain text is one part."""
+    parts = f"coalesce(try_cast({content} AS ARRAY<VARIANT>), array({content}))"
+    text = let("said", "coalesce(try_variant_get(part, '$.text'), part)", strict_json.typed("said", TEXT))
+    return f"transform({parts}, part -> {text})"
+
+
+def content_text(content: str) -> str:
+    """All texts of a variant ``content``, one per line."""
+    return joined(content_parts(content), r"'\n'")
+
+
+def message_texts(body: str) -> str:
+    """The text of each message of a request body, null if it is not valid JSON."""
+    texts = f"coalesce(transform(request.messages, message -> {content_text('message.content')}), array())"
+    request = strict_json.read_object(body, record(messages=ANY_MESSAGES))
+    return let("request", request, f"if(request IS NULL, NULL, {texts})")
+
+
 def prompt(body: str) -> str:
     """The last user message of a request body, null if it has none or is not valid JSON."""
-    messages = f"{strict_json.read_object(body, record(messages=MESSAGES))}.messages"
-    return f"try_element_at(filter({messages}, message -> message.role = 'user'), -1).content"
+    messages = f"{strict_json.read_object(body, record(messages=ANY_MESSAGES))}.messages"
+    last = f"try_element_at(filter({messages}, message -> message.role = 'user'), -1).content"
+    return let("asked", last, content_text("asked"))
 
 
 def reply(body: str) -> str:

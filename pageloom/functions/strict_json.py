@@ -1,7 +1,8 @@
 """Strict JSON parsing and forgiving typed reads, both on Spark's variant type.
 
 ``from_json`` does not suit model output: it accepts single quotes and trailing prose,
-while one mistyped value can cost its neighbours.
+while one mistyped value can cost its neighbours. It only takes the valid texts that the variant parser
+refuses: those with a repeated member name, whose last value counts, or with a very long string.
 """
 
 from __future__ import annotations
@@ -21,16 +22,14 @@ ACCEPTED_KINDS = {
     "boolean": ("BOOLEAN",),
 }
 
+_OPTIONS = f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '{2**31 - 1}')"
 
-def read_value(text: str, data_type: str = "VARIANT") -> str:
-    """The text as a variant or cast from one, if it is exactly one JSON value without repeated member names.
 
-    Spark stops reading after the first value, so the text is parsed as the first element of an array
-    whose second is the text's own hash. Anything after the value breaks that array or displaces the hash.
-    """
-    pair = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
-    is_whole = f"try_variant_get(pair, '$[1]', 'BIGINT') = xxhash64({text})"
-    return let("pair", pair, f"if({is_whole}, try_variant_get(pair, '$[0]', '{data_type}'), NULL)")
+def read_value(text: str, data_type: str) -> str:
+    """The text as a struct or map of the given type, if it is exactly one JSON object."""
+    is_refused_object = rf"{text} RLIKE r'^\s*\{{' AND {_is_valid(text)}"
+    second_try = f"if({is_refused_object}, from_json({text}, '{data_type}', {_OPTIONS}), NULL)"
+    return f"coalesce({_from_variant(text, data_type)}, {second_try})"
 
 
 def read_object(text: str, schema: StructType) -> str:
@@ -43,7 +42,7 @@ def read_object(text: str, schema: StructType) -> str:
 
 
 def is_value(text: str) -> str:
-    return f"({read_value(text)} IS NOT NULL)"
+    return f"({_from_variant(text, 'VARIANT')} IS NOT NULL OR {_is_valid(text)})"
 
 
 def is_object(text: str) -> str:
@@ -69,6 +68,36 @@ def typed(value: str, data_type: DataType) -> str:
     return f"if({kind} IN ({literals(ACCEPTED_KINDS[name])}), try_cast({value} AS {name}), NULL)"
 
 
+def has_unknown_members(members: str, schema: StructType) -> str:
+    """Whether an object, given as a map of variants, has a member at any depth that the schema lacks."""
+    checks = [f"size(array_except(map_keys(members), array({literals(schema.names)}))) > 0"]
+    for field in schema:
+        is_array = isinstance(field.dataType, ArrayType)
+        if isinstance(inner := field.dataType.elementType if is_array else field.dataType, StructType):
+            value = f"members['{field.name}']" if is_array else f"array(members['{field.name}'])"
+            objects = f"try_cast({value} AS ARRAY<MAP<STRING, VARIANT>>)"
+            checks.append(f"exists({objects}, item -> {has_unknown_members('item', inner)})")
+    return let("members", members, f"coalesce({' OR '.join(checks)}, false)")
+
+
+def _from_variant(text: str, data_type: str) -> str:
+    is_whole = f"try_variant_get(pair, '$[1]', 'BIGINT') = xxhash64({text})"
+    value = f"if({is_whole}, try_variant_get(pair, '$[0]', '{data_type}'), NULL)"
+    return let("pair", f"try_parse_json({_sealed(text)})", value)
+
+
+def _is_valid(text: str) -> str:
+    return f"get(from_json({_sealed(text)}, 'ARRAY<STRING>', {_OPTIONS}), 1) <=> string(xxhash64({text}))"
+
+
+def _sealed(text: str) -> str:
+    """A JSON array of the text and its own hash.
+
+    Spark stops reading after the first value. Here, anything after it breaks the array or displaces the hash.
+    """
+    return f"concat('[', {text}, ',', string(xxhash64({text})), ']')"
+
+
 def _with_variant_leaves(data_type: DataType) -> str:
     if isinstance(data_type, StructType):
         members = ", ".join(f"`{field.name}`: {_with_variant_leaves(field.dataType)}" for field in data_type)

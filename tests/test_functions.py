@@ -170,3 +170,12 @@ def test_instants_are_utc_in_any_session_zone(spark):
         spark, f"struct({times.utc_date(instant)}, {times.floor_to(instant, times.HOUR)})", ["1969-12-31T23:59:59.5"]
     )
     assert (day, hour.astimezone(timezone.utc)) == (date(1969, 12, 31), datetime(1969, 12, 31, 23, tzinfo=timezone.utc))
+
+
+def test_very_long_strings_and_repeated_names_are_valid_json(spark):
+    def titled(title):
+        return f'{{"page_metadata": {{"title": "first", "language": {{}}, "title": "{title}"}}, "authors": "none"}}'
+
+    long = json.dumps({"page_metadata": {"title": "x" * 21_000_000}})
+    length = f"length({strict_json.read_object('text', DOCUMENT)}.page_metadata.title)"
+    assert evaluate(spark, length, [titled("last"), long, titled("last") + ",{}", long[:-1]]) == [4, 21e6, None, None]
