@@ -60,7 +60,8 @@ _END_OF_PAGE = f"/{_PAGE}"
 
 _TOKEN = re.compile(
     r"""<(?:
-        (?:(?=((?i:script|style|title|textarea))[\s/>])|)                  # 1: an element that holds no tags
+        (?i:title)\s*/>                                                    # the empty title of an inline image
+      | (?:(?=((?i:script|style|title|textarea|iframe))[\s/>])|)           # 1: an element that holds no tags
         (/?[A-Za-z][^>=]*(?:=\s*(?:"[^"]*"|'[^']*'|(?!["'\s]))[^>=]*)*)>   # 2: the tag
         (?(1)([^<]*(?:<(?!/(?i:\1)[\s/>])[^<]*)*))                         # 3: the content of group 1
       | !--(?:-?>|.*?(?:--!?>|\Z))                                         # a comment
@@ -75,7 +76,7 @@ _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)", re.ASCII)
 
 
 def html_nodes(html: Column | str) -> Column:
-    """The nodes of a page, without comments, scripts and styles; none for null."""
+    """The nodes of a page, without comments and the content of scripts, styles, frames and templates; none for null."""
     return F.arrow_udf(read_pages, NODES_TYPE)(F.make_valid_utf8(html))
 
 
@@ -90,10 +91,13 @@ def read_pages(pages: pa.Array) -> pa.Array:
     # Slot 2i is the text before tag i, and slot 2i + 1 is that tag. Blank texts and end tags are no nodes.
     is_start = np.array([not name.startswith("/") for name in names])[kinds]
     is_node = np.column_stack([pc.binary_length(texts).to_numpy() > 0, is_start]).ravel()
+    ends, templates = _closing_positions(tags.tolist()), np.flatnonzero(tags == "template")
+    entered, left = (np.bincount(at, minlength=len(is_node)) for at in (2 * templates + 2, 2 * ends[templates] + 1))
+    is_node &= np.cumsum(entered - left) == 0
     n_nodes = np.cumsum(is_node, dtype=np.int32)
     slots = np.flatnonzero(is_node)
     token, is_text = slots // 2, slots % 2 == 0
-    last_slot = np.where(is_text, slots, np.maximum(2 * _closing_positions(tags.tolist())[token], slots))
+    last_slot = np.where(is_text, slots, np.maximum(2 * ends[token], slots))
     page_starts = np.concatenate([[0], n_nodes[1::2][tags == _END_OF_PAGE]]).astype(np.int32)
 
     kind = pa.array(kinds[token], mask=is_text)

@@ -60,7 +60,7 @@ def all_texts(test: str, part: str = PAGE) -> str:
 
 def within(test: str) -> str:
     """The nodes inside any element that passes the test, each once."""
-    return by_id(f"array_distinct({ids_inside(test)})")
+    return by_id(ids_inside(test))
 
 
 def outside(test: str, part: str = PAGE) -> str:
@@ -70,8 +70,18 @@ def outside(test: str, part: str = PAGE) -> str:
 
 
 def ids_inside(test: str, part: str = PAGE) -> str:
-    parents = select(f"({test}) AND node.size > 0", part)
-    return f"flatten(transform({parents}, parent -> sequence(parent.id + 1, parent.id + parent.size)))"
+    """The ids inside elements that pass the test, in order, and each once however deeply those nest.
+
+    Starts and ends, each sorted on their own, pair up into ranges that cover the same ids and never nest.
+    """
+    start = "greatest(parent.id, get(ends, i - 1)) + 1"
+    ranges = f"transform(parents, (parent, i) -> if({start} <= ends[i], sequence({start}, ends[i]), array()))"
+    ends = "sort_array(transform(parents, parent -> parent.id + parent.size))"
+    return let("parents", select(f"({test}) AND node.size > 0", part), let("ends", ends, f"flatten({ranges})"))
+
+
+def children(element: str) -> str:
+    return outside("true", inside(element))
 
 
 def by_id(ids: str) -> str:

@@ -14,6 +14,7 @@ from pageloom.functions.markup import (
     any_node,
     attribute,
     by_id,
+    children,
     first,
     first_text,
     has_class,
@@ -194,7 +195,7 @@ def embedded_media() -> str:
         title=f"coalesce({attribute('player', 'title')}, {attribute('player', 'alt')})",
         embed_url="address",
     )
-    address = f"coalesce({attribute('player', 'src')}, {attribute(first(tag('source'), inside('player')), 'src')})"
+    address = f"coalesce({attribute('player', 'src')}, {attribute(first(tag('source'), children('player')), 'src')})"
     return f"transform({select(tag('audio', 'video', 'iframe', 'img'))}, player -> {let('address', address, item)})"
 
 

@@ -126,3 +126,23 @@ def test_a_page_with_very_many_elements_is_read_whole(spark):
     (doc,) = extracted(spark, [html]).collect()
     assert doc.content_body.sections == [(f"H{i}", f"C{i}", [f"P{i}"]) for i in range(n)]
     assert doc.calls_to_action == [(f"C{i}", None, f"H{i}") for i in range(n)]
+
+
+def test_images_templates_frames_and_sources_are_read_as_in_a_browser(spark):
+    pages = [
+        "<svg><title/></svg><h1>Real</h1><p>Body",
+        "<template><template></template><h1>Hidden</h1><a class=btn href=/t>T</a></template><h1>Real</h1><p>Body",
+        "<iframe src=f.html><img src=f.png><h1>No frames</h1></iframe><h1>Real</h1><p>Body<template>Cut off",
+        "<video><audio><source src=a.mp3></audio><source src=v.mp4></video><h1>Real</h1><p>Body",
+    ]
+    docs = extracted(spark, pages).collect()
+    assert [(doc.content_body.headline, doc.content_body.sections, doc.calls_to_action) for doc in docs] == [
+        ("Real", [("Real", "Body", [])], [])
+    ] * 4
+    assert [[item.embed_url for item in doc.embedded_media] for doc in docs] == [[], [], ["f.html"], ["v.mp4", "a.mp3"]]
+
+
+def test_deeply_nested_blocks_are_read_once(spark):
+    n = 30_000
+    (doc,) = extracted(spark, ["<div class='related toc'><a href=/x>X</a>" * n]).collect()
+    assert len(doc.related_content) == n
