@@ -7,21 +7,17 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.functions import text, urls
 from pageloom.functions.markup import PAGE
-from pageloom.functions.sql_text import literal, literals
+from pageloom.functions.sql_text import literals
 from pageloom.operators.page_fields import extract_fields
 from pageloom.schemas import CONTENT_TYPES
+from pageloom.session import checkpoint, checkpoint_and_measure
 
 TEST_ONE_IN = 5
-MAX_LABELS = 1_000
-VOCABULARY_SIZE = 100_000
 SIGNIFICANCE = 0.05
 
 PAGE_WORDS = text.words(
@@ -42,7 +38,7 @@ def content_type_examples(captures: DataFrame, docs: DataFrame) -> DataFrame:
     parts = {
         "tag": f"array_compact({PAGE}.tag)",
         "class": f"flatten(array_compact({PAGE}.classes))",
-        "host": f"slice({text.words(urls.host('url'))}, 1, 1)",
+        "host": text.words(urls.host("url")),
         "path": text.words(urls.path("url")),
     }
     named = (f"transform(array_distinct({names}), name -> concat('{kind}:', name))" for kind, names in parts.items())
@@ -52,33 +48,43 @@ def content_type_examples(captures: DataFrame, docs: DataFrame) -> DataFrame:
     return labelled.selectExpr("source_key", "fetch_id", _subset("fetch_id"), "label", "tokens")
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Naive Bayes on the presence of the tokens that tell labels apart; None without train examples.
+def train(examples: DataFrame) -> DataFrame:
+    """Naive Bayes on the presence of the tokens that tell labels apart, as a table of any size.
 
-    It takes a fixed number of passes and only counts, so equal examples always give an equal model.
+    Each row has a ``token``, a ``label`` that it was seen with, the ``evidence`` for that label, and the
+    label's ``prior`` and ``cost`` per token. One more row, under the empty token, offers the commonest label.
+    It only counts, so equal examples always give an equal model.
     """
     training = examples.where("subset = 'train'")
-    label_counts = dict(training.groupBy("label").count().take(MAX_LABELS + 1))
-    if not label_counts:
-        return None
-    if len(label_counts) > MAX_LABELS:
-        raise ValueError(f"The examples have more than {MAX_LABELS} labels.")
-    labels = sorted(label_counts)
-    # With no telling token, one that never occurs leaves the commonest label as the prediction.
-    vocabulary = _telling_tokens(training, label_counts) or [""]
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True),
-        NaiveBayes(labelCol="label_index", probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
-    ]
-    indexed = StringIndexerModel.from_labels(labels, "label", "label_index").transform(training)
-    return Pipeline(stages=stages).fit(indexed)
-
-
-def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-    """Replace the tokens by the ``predicted`` label, which is null without a model."""
-    scored = model.transform(examples) if model else examples.selectExpr("*", "string(NULL) AS predicted")
-    return scored.select(*examples.columns, "predicted").drop("tokens")
+    labels = training.groupBy("label").agg(F.expr("count(*) AS n_pages"))
+    labels, n_labels, n_pages = checkpoint_and_measure(labels, "count(*)", "coalesce(sum(n_pages), 0)")
+    counts = checkpoint(training.selectExpr("label", "explode(tokens) AS token").groupBy("token", "label").count())
+    telling, n_tokens = checkpoint_and_measure(_telling(counts.join(labels, "label"), n_labels, n_pages), "count(*)")
+    seen = checkpoint(
+        counts.join(telling, "token")
+        .selectExpr("token", "label", "count", "label = first_label AS is_first")
+        .union(labels.selectExpr("''", "min_by(label, struct(-n_pages, label))", "0", "false"))
+    )
+    costs = seen.groupBy("label").agg(F.expr(f"ln(sum(count) + {max(n_tokens, 1)}) AS cost"))
+    return seen.join(checkpoint(costs.join(labels, "label")), "label").selectExpr(
+        "token", "label", "ln(count + 1) AS evidence", "ln(n_pages + 1) AS prior", "cost", "is_first"
+    )
+
+
+def predict(model: DataFrame, examples: DataFrame) -> DataFrame:
+    """Replace the tokens by the ``predicted`` label, which is null if the model had no examples.
+
+    The candidates are the commonest label and all that were seen with one of the page's telling tokens.
+    """
+    hits = examples.selectExpr("source_key", "explode(array_append(coalesce(tokens, array()), '')) AS token")
+    candidates = (
+        hits.join(model, "token")
+        .groupBy("source_key", "label", "prior", "cost")
+        .agg(F.expr("sum(evidence) AS evidence"), F.expr("count_if(is_first) AS n_tokens"))
+        .selectExpr("*", "round(cost * sum(n_tokens) OVER (PARTITION BY source_key) - prior - evidence, 6) AS loss")
+    )
+    best = candidates.groupBy("source_key").agg(F.expr("min_by(label, struct(loss, label)) AS predicted"))
+    return examples.drop("tokens").join(best, "source_key", "left")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -94,18 +100,14 @@ def _subset(split_id: str) -> str:
         ELSE 'train' END AS subset"""
 
 
-def _telling_tokens(training: DataFrame, label_counts: dict[str, int]) -> list[str]:
-    """The tokens whose spread over the labels differs from chance by a chi-squared test, strongest first.
+def _telling(counts: DataFrame, n_labels: int, n_pages: int) -> DataFrame:
+    """The tokens whose spread over the labels differs from chance by a chi-squared test.
 
     Most of a page's words say nothing about its label, and together they would drown those that do.
     """
-    n_examples = sum(label_counts.values())
-    shares = ", ".join(f"{literal(label)}, {n / n_examples!r}D" for label, n in label_counts.items())
-    counts = training.selectExpr("label", "explode(tokens) AS token").groupBy("token", "label").count()
-    statistic = f"round(sum(pow(count, 2) / map({shares})[label]) / sum(count) - sum(count), 6) AS chi_squared"
-    tested = counts.groupBy("token").agg(F.expr(statistic))
-    telling = tested.where(f"chi_squared > {_critical_value(len(label_counts))}")
-    return [row.token for row in telling.orderBy(F.desc("chi_squared"), "token").take(VOCABULARY_SIZE)]
+    statistic = f"round(sum(pow(count, 2) * {n_pages} / n_pages) / sum(count) - sum(count), 6) AS chi_squared"
+    tested = counts.groupBy("token").agg(F.expr(statistic), F.expr("min(label) AS first_label"))
+    return tested.where(f"chi_squared > {_critical_value(n_labels)}")
 
 
 def _critical_value(n_labels: int) -> float:

@@ -3,39 +3,54 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.functions.sql_text import literals, struct
 from pageloom.operators.classifiers import PAGE_WORDS
-from pageloom.session import checkpoint
+from pageloom.schemas import record
+from pageloom.session import checkpoint, checkpoint_and_measure
 
 N_THEMES = 12
 WORDS_PER_THEME = 10
 PASSES = 20
 MIN_WEIGHT = 0.2
 
-VOCABULARY_SIZE = 50_000
+N_FEATURES = 1 << 15
+# Small, as most features are empty or nearly so, and their priors together would outweigh the words.
+WORD_PRIOR = 0.01
 MIN_PAGES = 3
 # A word on a larger share of its language's pages is a function word.
 MAX_SHARE = 0.1
 # A word crosses languages if it is at least this common outside its main language, relative to inside.
 MIN_SPREAD = 0.1
 
+# What a word counts for, beside a content word that crosses languages.
+ONE_LANGUAGE_WEIGHT = 0.02
+RARE_OR_FUNCTION_WEIGHT = 0.001
 
-def discover(docs: DataFrame, n_themes: int = N_THEMES, across_languages: bool = True) -> tuple[DataFrame, DataFrame]:
+
+def discover(
+    docs: DataFrame,
+    n_themes: int = N_THEMES,
+    one_language_weight: float = ONE_LANGUAGE_WEIGHT,
+    n_features: int = N_FEATURES,
+) -> tuple[DataFrame, DataFrame]:
     """The themes (``theme_id, words``), and every page with its main theme and all its weighty ``themes``.
 
-    In a corpus of several languages the strongest pattern is the language itself. ``across_languages``
-    therefore builds themes from the words that languages share, such as names and technical terms,
-    provided that there are enough of them. A page without any word of the vocabulary has no theme.
+    Every word counts, hashed into one of ``n_features``, so only a page without words has no theme. In a corpus
+    of several languages the strongest pattern is the language itself. Words that keep to one language therefore
+    weigh less than those that languages share, such as names and technical terms.
     """
     language = r"if(page_metadata.language RLIKE r'^[a-z]{2}\z', page_metadata.language, '') AS language"
-    pages = checkpoint(docs.selectExpr("source_key", "page_metadata.title", language, f"{PAGE_WORDS} AS words"))
-    if vocabulary := _vocabulary(pages, n_themes * WORDS_PER_THEME if across_languages else None):
-        typical_words, weighted = _fit(pages, vocabulary, n_themes)
+    pages = docs.selectExpr("source_key", "page_metadata.title", language, f"{PAGE_WORDS} AS words")
+    pages, n_known, n_worded = checkpoint_and_measure(pages, "count_if(language != '')", "count_if(size(words) > 0)")
+    if n_worded:
+        feature = F.expr(f"int(pmod(xxhash64(word), {n_features}))")
+        vocabulary = checkpoint(_weighted_words(pages, n_known, one_language_weight).withColumn("feature", feature))
+        typical_words, weighted = _fit(pages, vocabulary, n_themes, n_features)
     else:
         typical_words, weighted = [], pages.selectExpr("*", "cast(array() AS ARRAY<DOUBLE>) AS weights")
 
@@ -53,37 +68,45 @@ def discover(docs: DataFrame, n_themes: int = N_THEMES, across_languages: bool =
     return docs.sparkSession.sql(f"SELECT posexplode({words}) AS (theme_id, words)"), page_themes
 
 
-def _vocabulary(pages: DataFrame, min_shared_words: int | None) -> list[str]:
-    """The commonest content words; only those that cross languages if there are ``min_shared_words`` of them."""
+def _weighted_words(pages: DataFrame, n_known: int, one_language_weight: float) -> DataFrame:
+    """Every ``word`` with its ``n_pages`` and its ``weight``. ``n_known`` pages state their language."""
     # Two-letter codes bound this side to a few hundred rows.
     languages = F.broadcast(pages.groupBy("language").agg(F.expr("count(*) AS n_in_language")))
-    n_known = pages.where("language != ''").count()
     uses = pages.selectExpr("language", "explode(array_distinct(words)) AS word").groupBy("word", "language").count()
     words = (
-        uses.where(r"word RLIKE r'\p{L}.|.\p{L}'")
-        .join(languages, "language")
+        uses.join(languages, "language")
         .groupBy("word")
         .agg(
             F.expr("sum(count) AS n_pages"),
             F.expr("sum(count) FILTER (WHERE language != '') AS n_known"),
             F.expr("max(struct(language != '' AS is_known, count, n_in_language)) AS main"),
         )
-        .where(f"n_pages >= {MIN_PAGES} AND main.count <= greatest({MAX_SHARE} * main.n_in_language, {MIN_PAGES})")
     )
-    share_elsewhere = f"try_divide(n_known - main.count, {n_known} - main.n_in_language)"
-    is_shared = f"coalesce({share_elsewhere} >= {MIN_SPREAD} * main.count / main.n_in_language, false)"
+    is_content = rf"""word RLIKE r'\p{{L}}.|.\p{{L}}' AND n_pages >= {MIN_PAGES}
+        AND main.count <= greatest({MAX_SHARE} * main.n_in_language, {MIN_PAGES})"""
+    n_elsewhere = f"({n_known} - if(main.is_known, main.n_in_language, 0))"
+    expected_elsewhere = f"{MIN_SPREAD} * main.count / main.n_in_language * {n_elsewhere}"
+    weight = f"""CASE
+        WHEN NOT ({is_content}) THEN {RARE_OR_FUNCTION_WEIGHT}D
+        WHEN coalesce(n_known - main.count, 0) >= {expected_elsewhere} THEN 1D
+        ELSE {one_language_weight}D END AS weight"""
+    return words.selectExpr("word", "n_pages", weight)
 
-    def commonest(candidates: DataFrame) -> list[str]:
-        return [row.word for row in candidates.orderBy(F.desc("n_pages"), "word").select("word").take(VOCABULARY_SIZE)]
 
-    if min_shared_words and len(shared := commonest(words.where(is_shared))) >= min_shared_words:
-        return shared
-    return commonest(words)
+def _vectors(pages: DataFrame, vocabulary: DataFrame, n_features: int) -> DataFrame:
+    """The weighted word counts of each page that has words, as sparse ``features``."""
+    uses = pages.selectExpr("source_key", "explode(words) AS word").join(vocabulary, "word")
+    sums = uses.groupBy("source_key", "feature").agg(F.expr("sum(weight) AS weight"))
+    cells = sums.groupBy("source_key").agg(F.expr("sort_array(collect_list(struct(feature, weight))) AS cells"))
+    # JSON is the one way to build a sparse vector without leaving the JVM.
+    sparse = struct(features=struct(type="0", size=str(n_features), indices="cells.feature", values="cells.weight"))
+    vector = F.from_json(F.expr(f"to_json({sparse})"), record(features=VectorUDT())).features
+    return cells.select("source_key", vector.alias("features"))
 
 
-def _fit(pages: DataFrame, vocabulary: list[str], n_themes: int) -> tuple[list[list[str]], DataFrame]:
+def _fit(pages: DataFrame, vocabulary: DataFrame, n_themes: int, n_features: int) -> tuple[list[list[str]], DataFrame]:
     """Each theme's typical words, and the pages with their theme ``weights``."""
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(pages)
+    counts = checkpoint(_vectors(pages, vocabulary, n_features))
     # Every pass sees all pages and all but replaces the last estimate, which is batch variational Bayes.
     model = LDA(
         k=n_themes,
@@ -92,10 +115,14 @@ def _fit(pages: DataFrame, vocabulary: list[str], n_themes: int) -> tuple[list[l
         learningOffset=1.0,
         learningDecay=0.01,
         docConcentration=[0.3],
+        topicConcentration=WORD_PRIOR,
         optimizeDocConcentration=False,
         seed=1,
     ).fit(counts)
-    themes = sorted(model.describeTopics(WORDS_PER_THEME).collect())
-    weighted = model.transform(counts).withColumn("weights", vector_to_array("topicDistribution"))
-    weighted = weighted.withColumn("weights", F.expr("if(array_max(weights) > 0, weights, array())"))
-    return [[vocabulary[index] for index in theme.termIndices] for theme in themes], weighted
+    themes = [theme.termIndices for theme in sorted(model.describeTopics(WORDS_PER_THEME).collect())]
+    is_typical = F.col("feature").isin([feature for theme in themes for feature in theme])
+    typical = vocabulary.where(is_typical & (F.col("weight") > RARE_OR_FUNCTION_WEIGHT))
+    names = dict(typical.groupBy("feature").agg(F.expr("max_by(word, struct(n_pages * weight, word))")).collect())
+    weights = model.transform(counts).select("source_key", vector_to_array("topicDistribution").alias("weights"))
+    weighted = pages.join(weights, "source_key", "left").withColumn("weights", F.expr("coalesce(weights, array())"))
+    return [[names[feature] for feature in theme if feature in names] for theme in themes], weighted

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,12 +51,9 @@ def discover_topics(spark: SparkSession, data_dir: str, workspace: Workspace | N
 def _train_and_score(name: str, examples: DataFrame, workspace: Workspace) -> DataFrame:
     """Train, save, and score with the saved copy, so that the reported accuracy is that of what was kept."""
     examples = checkpoint(examples)
-    model, folder = classifiers.train(examples), None
-    if model:
-        folder = workspace.path(f"models/{unique_name(name)}")
-        model.save(folder)
-        model = PipelineModel.load(folder)
-    predictions = checkpoint(classifiers.predict(model, examples))
-    report = classifiers.accuracy(predictions).withColumn("model_folder", F.lit(folder).cast("string"))
+    folder = workspace.path(f"models/{unique_name(name)}")
+    classifiers.train(examples).write.parquet(folder)
+    predictions = checkpoint(classifiers.predict(workspace.spark.read.parquet(folder), examples))
+    report = classifiers.accuracy(predictions).withColumn("model_folder", F.lit(folder))
     workspace.overwrite_table(f"{name}_accuracy", report)
     return predictions
