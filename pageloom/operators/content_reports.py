@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pageloom.functions import text, urls
 from pageloom.functions.sql_text import literals, struct
 from pageloom.operators.groups import most_frequent
-from pageloom.operators.joins import salted_join
 from pageloom.schemas import MEDIA_TYPES
 
 
 def join_page(children: DataFrame, pages: DataFrame) -> DataFrame:
-    """Pair the rows of a child table with every page that has their URL. A null URL pairs with none."""
-    return salted_join(children, pages.withColumnRenamed("url", "page_url"), "page_url", ", ".join(children.columns))
+    """Pair the rows of a child table with every page that has their URL. A null URL pairs with none.
+
+    Both sides are shuffled as they are read, so adaptive execution can split the partition of a hot URL.
+    """
+    return children.join(pages.withColumnRenamed("url", "page_url"), "page_url")
 
 
 def section_topics(pages: DataFrame, sections: DataFrame) -> DataFrame:

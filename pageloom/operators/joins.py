@@ -21,9 +21,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def is_few(n_rows: int) -> bool:
+    return n_rows <= BROADCAST_ROWS
+
+
 def broadcast_if_few(numbers: DataFrame, n_rows: int) -> DataFrame:
     """Mark a frame of a few numeric columns for broadcast if its counted rows allow."""
-    return F.broadcast(numbers) if n_rows <= BROADCAST_ROWS else numbers
+    return F.broadcast(numbers) if is_few(n_rows) else numbers
 
 
 def with_group_total(rows: DataFrame, key: str, row_id: str, combine: str, value: str, name: str) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.operators.components import component_roots, with_component
-from pageloom.operators.joins import broadcast_if_few
+from pageloom.operators.joins import broadcast_if_few, is_few
 from pageloom.schemas import EBOOK
-from pageloom.session import checkpoint, checkpoint_and_measure
+from pageloom.session import checkpoint, checkpoint_and_measure, scratch_path, shuffle_partitions
+from pageloom.sources.buckets import write_bucketed
 
 RELATED_LINKS = "related_content.url"
 ALL_LINKS = f"concat(coalesce({RELATED_LINKS}, array()), coalesce(calls_to_action.cta_url, array()))"
@@ -62,8 +63,7 @@ def page_rank(graph: LinkGraph, iterations: int = 20, damping: float = 0.85) ->
     """
     ends = graph.links.selectExpr("stack(2, dst, 1, 0, src, 0, 1) AS (id, n_in, n_out)")
     degrees = checkpoint(ends.groupBy("id").agg(F.expr("sum(n_in) AS n_in"), F.expr("sum(n_out) AS n_out")))
-    out_degrees = broadcast_if_few(degrees.drop("n_in"), graph.n_nodes)
-    links = checkpoint(graph.links.withColumnRenamed("src", "id").join(out_degrees, "id"))
+    links = _links_by_source(graph, degrees)
 
     def score(base: float) -> str:
         return f"({base!r}D + {damping!r}D * coalesce(inflow, 0D))"
@@ -80,6 +80,15 @@ def page_rank(graph: LinkGraph, iterations: int = 20, damping: float = 0.85) ->
     return scored.selectExpr("url", "n_in", "n_out", f"{score(base)} AS score")
 
 
+def _links_by_source(graph: LinkGraph, degrees: DataFrame) -> DataFrame:
+    """``id, dst, n_out``. Unless scores can be broadcast, they are bucketed by source, so that only scores move."""
+    links = graph.links.withColumnRenamed("src", "id").join(broadcast_if_few(degrees.drop("n_in"), graph.n_nodes), "id")
+    if is_few(graph.n_nodes):
+        return checkpoint(links)
+    folder, n_buckets = scratch_path(links.sparkSession, "links"), shuffle_partitions(links.sparkSession)
+    return write_bucketed(links.repartition(n_buckets, "id"), folder, "id", n_buckets)
+
+
 def clusters(graph: LinkGraph) -> DataFrame:
     """Each page's connected component, ignoring direction, with its smallest URL and its size."""
     members = checkpoint(with_component(graph.nodes, "id", component_roots(graph.links)).select("url", "root"))
@@ -95,14 +104,17 @@ def nearest_ebooks(graph: LinkGraph) -> DataFrame:
     further pass also doubles the reach of the links along such series.
     """
     links = graph.links.selectExpr("src", "dst", "1L AS length")
-    reached = graph.nodes.where("is_ebook").selectExpr("id", "0L AS hops", "id AS ebook", "true AS is_new")
+    frontier = reached = graph.nodes.where("is_ebook").selectExpr("id", "0L AS hops", "id AS ebook")
     n_passes, n_new = 0, graph.n_ebooks
+    while n_new and (n_passes := n_passes + 1) <= PLAIN_PASSES:
+        steps = links.join(broadcast_if_few(frontier, n_new), F.expr("dst = id"))
+        nearest = steps.groupBy("src").agg(F.expr("min(hops) + 1"), F.min("ebook")).toDF("id", "hops", "ebook")
+        frontier, n_new = checkpoint_and_measure(nearest.join(reached, "id", "left_anti"), "count(*)")
+        reached = reached.union(frontier)
     while n_new:
-        frontier = broadcast_if_few(reached.where("is_new"), n_new)
-        if (n_passes := n_passes + 1) > PLAIN_PASSES:
-            # An extended link may end at a page that was reached long ago.
-            links, frontier = _skip_corridors(links, graph), reached
-        steps = links.join(frontier, F.expr("dst = id")).selectExpr("src", "hops + length", "ebook", "true")
+        # An extended link may end at a page that was reached long ago.
+        links = _skip_corridors(links, graph)
+        steps = links.join(reached, F.expr("dst = id")).selectExpr("src", "hops + length", "ebook", "true")
         known = reached.withColumn("is_new", F.lit(False))
         best = known.union(steps).groupBy("id").agg(F.expr("min(struct(hops, ebook, is_new)) AS best"))
         reached, n_new = checkpoint_and_measure(best.select("id", "best.*"), "count_if(is_new)")

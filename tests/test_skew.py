@@ -5,7 +5,7 @@ from itertools import groupby
 
 import pytest
 
-from pageloom.operators import joins, link_graph
+from pageloom.operators import content_reports, joins, link_graph
 from pageloom.operators.fetches import version_history
 from pageloom.plans import plain_sql
 from pageloom.sources.tables import read_table
@@ -114,3 +114,19 @@ def test_long_series_of_pages_are_searched_in_few_passes(spark, tmp_path, monkey
     nearest = link_graph.nearest_ebooks(link_graph.build_graph(read_table(spark, str(tmp_path), "page_docs")))
     assert_same_rows(nearest, run_sql(plain_sql.statements()["hops_to_ebook"], tmp_path))
     assert len(passes) < 25
+
+
+def test_equal_child_rows_of_a_hot_url_spread_over_tasks(spark, many_partitions, settings):
+    small = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    settings({f"spark.sql.adaptive.{name}": "100" for name in small})
+    children = spark.range(0, 80_000, 1, 8).selectExpr("if(id < 10, string(id), 'hot') AS page_url", "'same' AS text")
+    paired = content_reports.join_page(children, spark.createDataFrame([("hot",), ("1",)], "url string"))
+    assert plan_of(paired).count("Exchange") == 2
+    assert largest_share(paired) < 0.5
+
+
+def test_page_rank_does_not_shuffle_its_links_again(spark, data_dir, many_partitions, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    graph = link_graph.build_graph(read_table(spark, data_dir, "page_docs"))
+    links = link_graph._links_by_source(graph, graph.nodes.selectExpr("id", "1 AS n_in", "1 AS n_out"))
+    assert plan_of(links.join(spark.range(9), "id", "left")).count("Exchange") == 1
