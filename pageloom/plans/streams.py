@@ -40,26 +40,22 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, workspace: Workspace
     return health.join(good, "source_key", "left")
 
 
-def stream_usage_costs(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, horizon: str | None = None
-) -> DataFrame:
+def stream_usage_costs(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Track hourly calls, errors, tokens and spend per endpoint as usage records arrive."""
     workspace = workspace or Workspace.fresh(spark)
     records, prices = stream_table(spark, data_dir, "gateway_usage"), read_table(spark, data_dir, "model_prices")
-    wait_for(usage.start_hourly_costs(records, prices, workspace, horizon=horizon))
+    wait_for(usage.start_hourly_costs(records, prices, workspace))
     return usage.hourly_table(workspace).read()
 
 
-def stream_rate_limit_alerts(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, horizon: str | None = None
-) -> DataFrame:
+def stream_rate_limit_alerts(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Raise one alert per endpoint and minute over a cap. Records over ten minutes late go to a side output."""
     workspace = workspace or Workspace.fresh(spark)
     records = stream_table(spark, data_dir, "gateway_usage")
     endpoints = read_table(spark, data_dir, "gateway_endpoints")
     wait_for(
-        usage.start_alerts(records, endpoints, workspace, horizon=horizon),
-        usage.start_late_records(records, workspace, horizon=horizon),
+        usage.start_alerts(records, endpoints, workspace),
+        usage.start_late_records(records, workspace),
     )
     return usage.alert_table(workspace).read()
 

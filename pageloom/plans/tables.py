@@ -1,4 +1,7 @@
-"""The star schema of six ``extracted_*`` tables, and the wide table. Results are read back from the tables."""
+"""The star schema of six ``extracted_*`` tables, and the wide table. Results are read back from the tables.
+
+The six tables always change together, so the job for one of them rebuilds the other five as well.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from pageloom import flows
 from pageloom.operators import staged_json, star_schema
 from pageloom.session import materialize, run_together
 from pageloom.sources.staging import read_document_files
-from pageloom.sources.star_tables import MergedTables
+from pageloom.sources.star_tables import MergedTables, overwrite_tables
 from pageloom.sources.tables import read_for_parsing, read_table
 from pageloom.sources.workspace import Workspace
 
@@ -88,5 +91,6 @@ def web_content_raw_table(spark: SparkSession, data_dir: str, workspace: Workspa
 
 
 def _overwrite(name: str, spark: SparkSession, data_dir: str, workspace: Workspace | None) -> DataFrame:
-    rows = star_schema.TABLES[name](read_table(spark, data_dir, "page_docs"))
-    return (workspace or Workspace.fresh(spark)).overwrite_table(name, rows)
+    docs = read_table(spark, data_dir, "page_docs")
+    written = overwrite_tables(docs, workspace or Workspace.fresh(spark))
+    return written[name].select(star_schema.TABLES[name](docs).columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -28,6 +28,11 @@ BATCH = "batch"
 FULL = "full"
 CHANGES = "changes"
 ADDITIONS = "additions"
+# A batch of changes that stands in for all batches between the oldest and itself.
+FOLDED = f"folded_{CHANGES}"
+
+MAX_LIVE_BATCHES = 8
+WRITES_PER_COMPACTION = 256
 
 _MARKERS = "_committed"
 
@@ -93,19 +98,29 @@ class Batches:
     def new(self, kind: str) -> Iterator[str]:
         """Name the next batch, and mark it if the block succeeds."""
         live = self.live()
-        number = int(live[-1].partition("_")[0]) + 1 if live else 0
+        number = _number(live[-1]) + 1 if live else 0
         name = unique_name(f"{number:010d}_{kind}")
         yield name
         base = name if kind == FULL or not live else live[0]
         files.make_marker(self.spark, f"{self.path}/{_MARKERS}/{base}/{name}")
 
     def live(self) -> list[str]:
-        """The last full batch and all later ones, oldest first. Their markers share a folder."""
+        """The last full batch and all later ones that were not folded, oldest first. Their markers share a folder."""
         for base in reversed(files.list_names(self.spark, f"{self.path}/{_MARKERS}")):
             if names := files.list_names(self.spark, f"{self.path}/{_MARKERS}/{base}"):
-                return names
+                last_fold = max((i for i, name in enumerate(names) if FOLDED in name), default=1)
+                return [names[0], *names[last_fold:]]
         return []
 
+    def tidy(self, fold: Callable[[], None], compact: Callable[[], None]) -> None:
+        """Keep the live batches few: mostly by folding the small, recent ones, and now and then all of them."""
+        if len(live := self.live()) > MAX_LIVE_BATCHES:
+            (compact if _number(live[-1]) - _number(live[0]) >= WRITES_PER_COMPACTION else fold)()
+
+
+def _number(batch: str) -> int:
+    return int(batch.partition("_")[0])
+
 
 @dataclass(frozen=True)
 class KeyedFolder:
@@ -128,7 +143,13 @@ class KeyedFolder:
         return not self.batches.live()
 
     def read(self) -> DataFrame:
-        live = self.batches.live()
+        return self._resolve(self.batches.live())
+
+    def tidy(self) -> None:
+        """Call after each of many small writes, to keep reading cheap."""
+        self.batches.tidy(lambda: self._write(self._resolve(self.batches.live()[1:]), FOLDED), self.compact)
+
+    def _resolve(self, live: Sequence[str]) -> DataFrame:
         rows = self._scan(live)
         if changes := [batch for batch in live[1:] if CHANGES in batch]:
             changed = self._scan(changes).groupBy(*self.key).agg(F.max(BATCH).alias(BATCH))

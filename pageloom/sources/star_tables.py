@@ -1,7 +1,4 @@
-"""Publishing documents as the six ``extracted_*`` tables, by a full rebuild or by merging changed pages.
-
-A namespace uses one way or the other.
-"""
+"""Publishing documents as the six ``extracted_*`` tables, by a full rebuild or by merging changed pages."""
 
 from __future__ import annotations
 
@@ -11,21 +8,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pageloom.functions.sql_text import literal
+from pageloom.functions.sql_text import literal, literals
 from pageloom.operators import star_schema
 from pageloom.session import run_together
-from pageloom.sources.folders import BATCH, CHANGES, FULL, Batches
+from pageloom.sources.folders import BATCH, CHANGES, FOLDED, FULL, Batches
 from pageloom.sources.workspace import Workspace
 
 
 def overwrite_tables(docs: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
     """Rebuild all six tables and return them by name. Each reads ``docs``, so materialize costly ones."""
+    MergedTables(workspace).rebuild(docs)
+    return {name: workspace.table(name) for name in star_schema.TABLES}
 
-    def overwrite(name: str) -> DataFrame:
-        return workspace.overwrite_table(name, star_schema.TABLES[name](docs))
 
-    written = run_together(workspace.spark, *(partial(overwrite, name) for name in star_schema.TABLES))
-    return dict(zip(star_schema.TABLES, written))
+def _flattened(docs: DataFrame) -> dict[str, DataFrame]:
+    if "write_id" not in docs.columns:
+        docs = docs.selectExpr("*", "timestamp(NULL) AS written_at", "bigint(NULL) AS write_id")
+    children = {name: flatten(docs, "source_key") for name, flatten in star_schema.CHILD_TABLES.items()}
+    return {star_schema.PAGES: star_schema.pages(docs, "written_at", "write_id"), **children}
 
 
 @dataclass(frozen=True)
@@ -49,10 +49,12 @@ class MergedTables:
 
     def merge(self, docs: DataFrame) -> None:
         """Replace or add the pages of these documents. The page table keeps the staged write behind each, if any."""
-        if "write_id" not in docs.columns:
-            docs = docs.selectExpr("*", "timestamp(NULL) AS written_at", "bigint(NULL) AS write_id")
-        children = {name: flatten(docs, "source_key") for name, flatten in star_schema.CHILD_TABLES.items()}
-        self._write({star_schema.PAGES: star_schema.pages(docs, "written_at", "write_id"), **children}, CHANGES)
+        self._write(_flattened(docs), CHANGES)
+        self.batches.tidy(self._fold, self.compact)
+
+    def rebuild(self, docs: DataFrame) -> None:
+        """Make these documents the whole content. Later merges build on it."""
+        self._write(_flattened(docs), FULL)
 
     def compact(self) -> None:
         """Fold all batches into one, which makes the views plain scans again."""
@@ -63,9 +65,12 @@ class MergedTables:
         """Bring the catalog up to the batches that are complete. This also restores a lost catalog."""
         if live := self.batches.live():
             self.workspace.create_namespace()
-            for name in star_schema.TABLES:
-                self._add_partitions(name, live)
-                self._define_view(name, live)
+            for step in (self._add_partitions, self._define_view):
+                run_together(self.workspace.spark, *(partial(step, name, live) for name in star_schema.TABLES))
+
+    def _fold(self) -> None:
+        spark, recent = self.workspace.spark, self.batches.live()[1:]
+        self._write({name: spark.sql(self._current_rows(name, recent)) for name in star_schema.TABLES}, FOLDED)
 
     def _write(self, tables: dict[str, DataFrame], kind: str) -> None:
         with self.batches.new(kind) as batch:
@@ -84,14 +89,19 @@ class MergedTables:
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
 
     def _define_view(self, name: str, live: Sequence[str]) -> None:
-        oldest, newest = live[0], live[-1]
-        self.workspace.spark.sql(f"""
-            CREATE OR REPLACE VIEW {self.workspace.table_name(name)} AS
-            SELECT * EXCEPT ({BATCH}) FROM {self._batches_table(name)} AS stored
-            WHERE stored.{BATCH} BETWEEN '{oldest}' AND '{newest}' AND NOT EXISTS (
-                SELECT 1 FROM {self._batches_table(star_schema.PAGES)} AS changed
-                WHERE changed.{BATCH} > '{oldest}' AND changed.{BATCH} <= '{newest}'
-                  AND changed.source_key = stored.source_key AND changed.{BATCH} > stored.{BATCH})""")
+        view = self.workspace.table_name(name)
+        self.workspace.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._current_rows(name, live)}")
+
+    def _current_rows(self, name: str, batches: Sequence[str]) -> str:
+        """A query for the rows of these batches that no later one of them replaces."""
+        rows = f"""SELECT * EXCEPT ({BATCH}) FROM {self._batches_table(name)} AS stored
+            WHERE stored.{BATCH} IN ({literals(batches)})"""
+        if len(batches) == 1:
+            return rows
+        return f"""{rows} AND NOT EXISTS (
+            SELECT 1 FROM {self._batches_table(star_schema.PAGES)} AS changed
+            WHERE changed.{BATCH} IN ({literals(batches[1:])})
+              AND changed.source_key = stored.source_key AND changed.{BATCH} > stored.{BATCH})"""
 
     def _batches_table(self, name: str) -> str:
         return self.workspace.table_name(f"{name}_batches")

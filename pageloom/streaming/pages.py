@@ -45,6 +45,7 @@ def start_captures(fetches: DataFrame, workspace: Workspace, every: str | None =
         if not table.is_new():
             newest = _newer_than(newest, table.read(), batch, FETCH_ORDER)
         table.upsert(newest.selectExpr("*", "sha2(html, 256) AS html_sha256"))
+        table.tidy()
 
     return start(fetches.writeStream.foreachBatch(keep_newest), workspace, "current_captures", every)
 

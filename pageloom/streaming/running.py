@@ -35,7 +35,12 @@ def start(writer: DataStreamWriter, workspace: Workspace, name: str, every: str
 
 def upserts_into(totals: DataFrame, folder: KeyedFolder) -> DataStreamWriter:
     """Write the groups that each batch changes. They are whole totals, so a repeated batch does no harm."""
-    return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: folder.upsert(changed))
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        folder.upsert(changed)
+        folder.tidy()
+
+    return totals.writeStream.outputMode("update").foreachBatch(upsert)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

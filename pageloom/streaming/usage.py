@@ -1,16 +1,10 @@
 """Streams of usage records.
 
-By default a record counts however late it comes, which means remembering every call. A ``horizon`` such
-as ``"7 days"`` bounds that memory: calls older than that, measured from the newest one seen, are
-forgotten, and a record that is later still is ignored.
+A record counts however late it comes, which means remembering every call id in the state store, on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -42,40 +36,28 @@ def late_records(workspace: Workspace) -> DataFrame:
 
 
 def start_hourly_costs(
-    usage: DataFrame, prices: DataFrame, workspace: Workspace, every: str | None = None, horizon: str | None = None
+    usage: DataFrame, prices: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Keep calls, errors, tokens and spend per endpoint and hour in ``hourly_table``."""
-    calls = _once_per_call(usage.select("request_id", "endpoint", "status_code", *PRICED_BY), horizon)
+    calls = _once_per_call(usage.select("request_id", "endpoint", "status_code", *PRICED_BY))
     return start(upserts_into(hourly_spend(calls, prices), hourly_table(workspace)), workspace, "hourly_usage", every)
 
 
 def start_alerts(
-    usage: DataFrame, endpoints: DataFrame, workspace: Workspace, every: str | None = None, horizon: str | None = None
+    usage: DataFrame, endpoints: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per endpoint and minute over a cap in ``alert_table``, with its totals so far."""
     timely = usage.where(f"NOT {IS_TOO_LATE}")
     calls = timely.select("request_id", "requested_at", "endpoint", "input_tokens", "output_tokens")
-    alerts = minute_alerts(_once_per_call(calls, horizon), endpoints)
+    alerts = minute_alerts(_once_per_call(calls), endpoints)
     return start(upserts_into(alerts, alert_table(workspace)), workspace, "rate_limit_alerts", every)
 
 
-def start_late_records(
-    usage: DataFrame, workspace: Workspace, every: str | None = None, horizon: str | None = None
-) -> StreamingQuery:
+def start_late_records(usage: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
     """Append each record that was logged too late for alerting to ``late_records``, once."""
-    writer = _once_per_call(usage.where(IS_TOO_LATE), horizon).writeStream.format("parquet")
+    writer = _once_per_call(usage.where(IS_TOO_LATE)).writeStream.format("parquet")
     return start(writer.option("path", workspace.path("late_records")), workspace, "late_records", every)
 
 
-def _once_per_call(records: DataFrame, horizon: str | None) -> DataFrame:
-    thinned = records.mapInArrow(_without_nearby_copies, records.schema)
-    if horizon is None:
-        return thinned.dropDuplicates(["request_id"])
-    return thinned.withWatermark("requested_at", horizon).dropDuplicates(["request_id", "requested_at"])
-
-
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's ``dropDuplicates`` combines nothing before its shuffle, so one task would get all of a flood."""
-    for batch in batches:
-        ids = batch["request_id"]
-        yield batch.take(pc.index_in(ids.unique(), ids))
+def _once_per_call(records: DataFrame) -> DataFrame:
+    return records.dropDuplicates(["request_id"])

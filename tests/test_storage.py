@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from pageloom import flows, maintenance
 from pageloom.operators import documents, staged_json, star_schema
-from pageloom.plans import governance, ingest, plain_sql, reports, staging, tables
+from pageloom.plans import governance, ingest, plain_sql, reports, staging, streams, tables
 from pageloom.schemas import DOCUMENT
 from pageloom.session import shared_folder
+from pageloom.sources import folders
 from pageloom.sources.folders import AppendLog
 from pageloom.sources.raw_html import read_html_files
 from pageloom.sources.staging import read_document_files, read_document_lines, staging_area
@@ -230,3 +231,35 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_loads_merges_and_streams_take_turns_on_one_workspace(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "MAX_LIVE_BATCHES", 2)
+    steps = [
+        (tables.load_star_schema, "ab", ["a0", "b0"]),
+        (tables.merge_star_schema, "bc", ["a0", "b1", "c1"]),
+        (streams.stream_staged_pages, "c", ["a0", "b1", "c2"]),
+        (tables.load_star_schema, "d", ["d3"]),
+    ]
+    for step, (job, keys, headings) in enumerate(steps):
+        texts = [json.dumps(doc(key, key, [f"{key}{step}"])).replace("shared", key) for key in keys]
+        writes = [dict(write_id=step, written_at=at(step), source_key=k, file_text=t) for k, t in zip(keys, texts)]
+        add_rows(tmp_path / str(step), "staged_files", writes)
+        job(spark, str(tmp_path / str(step)), workspace)
+        topics = reports.topics_by_content_type(spark, "unread", workspace).collect()
+        assert [row.section_topic for row in topics] == headings
+        assert len(MergedTables(workspace).batches.live()) <= 2
+    assert reports.cta_targets(spark, "unread", workspace).collect() == [("d", None, None, None)]
+    assert reports.attributed_quotes(spark, "unread", workspace).isEmpty()
+
+
+def test_many_small_writes_leave_few_batches(spark, workspace, monkeypatch):
+    monkeypatch.setattr(folders, "MAX_LIVE_BATCHES", 3)
+    monkeypatch.setattr(folders, "WRITES_PER_COMPACTION", 8)
+    writes = [spark.range(1).selectExpr(f"{step % 7} AS key", f"{step} AS step") for step in range(12)]
+    folder = workspace.keyed_folder("steps", writes[0].schema, "key")
+    for rows in writes:
+        folder.upsert(rows)
+        folder.tidy()
+        assert len(folder.batches.live()) <= 3
+    assert sorted(row.step for row in folder.read().collect()) == list(range(5, 12))

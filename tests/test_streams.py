@@ -78,19 +78,19 @@ def test_before_any_file_has_arrived(spark, workspace, tmp_path, name):
     assert getattr(streams, name)(spark, str(tmp_path), workspace).collect() == []
 
 
-def test_a_running_stream_with_a_horizon_ignores_only_what_is_older(spark, workspace, tmp_path):
+def test_a_running_stream_counts_a_record_once_however_late(spark, workspace, tmp_path):
     def arrive(*calls):
         rows = [{"request_id": i, "requested_at": at(hour * 3600), "endpoint": "main"} for i, hour in calls]
         add_rows(tmp_path, "gateway_usage", rows)
 
     arrive((1, 0), (2, 100))
     records, prices = stream_table(spark, str(tmp_path), "gateway_usage"), table(spark, "model_prices", [])
-    query = usage.start_hourly_costs(records, prices, workspace, every="0 seconds", horizon="1 day")
+    query = usage.start_hourly_costs(records, prices, workspace, every="0 seconds")
     try:
         query.processAllAvailable()
         arrive((2, 100), (3, 99), (4, 0))
         query.processAllAvailable()
     finally:
         query.stop()
-    expected = [{"hour_start": at(hour * 3600), "n_calls": 1} for hour in (0, 99, 100)]
+    expected = [{"hour_start": at(hour * 3600), "n_calls": n} for hour, n in ((0, 2), (99, 1), (100, 1))]
     assert_same_rows(usage.hourly_table(workspace).read().select("hour_start", "n_calls"), expected)
