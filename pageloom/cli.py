@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,9 @@ from pageloom import flows, maintenance
 from pageloom.plans import catalog
 from pageloom.session import build_session
 from pageloom.sources import staging
-from pageloom.sources.models import URL_SETTING, configured_model
+from pageloom.sources.call_logs import configured_client
+from pageloom.sources.models import RETRIES_SETTING, URL_SETTING, configured_model
+from pageloom.sources.page_store import PAGES_PER_WAVE
 from pageloom.sources.tables import SCHEMAS
 from pageloom.sources.web import HttpWeb
 from pageloom.sources.workspace import Workspace
@@ -47,7 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--staging", help="staging folder, if not the workspace's own")
     extract.add_argument("--header", action="append", default=[], type=_pair, metavar="NAME=VALUE", help="for fetches")
     extract.add_argument("--refresh", action="store_true", help="fetch stored pages again and extract changed ones")
-    extract.add_argument("--retries", type=int, default=0, help="further tries of a model call that failed for now")
+    extract.add_argument("--retries", type=int, help="further tries of a model call that failed for now")
+    extract.add_argument("--retry-fetches", action="store_true", help="fetch pages again that failed in earlier runs")
+    extract.add_argument("--pages-per-wave", type=int, default=PAGES_PER_WAVE, help="fetches that are stored together")
+    extract.add_argument("--tasks-per-site", type=int, default=HttpWeb.tasks_per_site, help="limits a site's load")
+    extract.add_argument("--topic", action="append", help="also enrich the pages, and offer the model this topic")
 
     load = add_command("load", _load)
     load.add_argument("--files", required=True, help="folder of <source key>.json documents")
@@ -81,9 +88,21 @@ def _extract(args: argparse.Namespace) -> None:
     if model is None:
         raise SystemExit(f"Name the model service with --conf {URL_SETTING}=URL.")
     manifest = workspace.spark.read.schema(SCHEMAS["page_manifest"]).parquet(args.manifest)
-    web = HttpWeb(dict(args.header))
+    if args.retries is not None:
+        workspace.spark.conf.set(RETRIES_SETTING, args.retries)
+    client = configured_client(workspace, model, resend=True)
+    enrich = partial(flows.enrich_with_model, client=client, endpoint=args.endpoint, topics=args.topic)
     outcomes = flows.run_extraction(
-        manifest, args.endpoint, workspace, web, model, args.staging, args.refresh, args.retries
+        manifest,
+        args.endpoint,
+        workspace,
+        HttpWeb(dict(args.header), tasks_per_site=args.tasks_per_site),
+        model,
+        args.staging,
+        args.refresh,
+        enrich=enrich if args.topic else None,
+        retry_fetches=args.retry_fetches,
+        pages_per_wave=args.pages_per_wave,
     )
     outcomes.groupBy("outcome").count().show()
 

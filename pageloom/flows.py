@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pageloom.operators import chat_calls, staged_json, star_schema
+from pageloom.functions import text
+from pageloom.operators import chat_calls, enrichment, model_enrichment, staged_json, star_schema
 from pageloom.operators.manifest import listed_pages
 from pageloom.session import checkpoint, materialize, run_together
-from pageloom.sources.call_logs import ModelClient
+from pageloom.sources.call_logs import ModelClient, configured_client
 from pageloom.sources.folders import KeyedFolder
 from pageloom.sources.models import Model
-from pageloom.sources.page_store import PageStore
+from pageloom.sources.page_store import PAGES_PER_WAVE, PageStore
+from pageloom.sources.scratch import Scratch
 from pageloom.sources.staging import staging_area
 from pageloom.sources.star_tables import overwrite_tables
 from pageloom.sources.web import Web
 from pageloom.sources.workspace import Workspace
 
+# Makes rows of the enriched table from documents, as ``enrichment.enrich`` and ``enrich_with_model`` do.
+Enricher = Callable[[DataFrame], DataFrame]
+
+_CALL_FAILURE = "if(status_code IS NULL, coalesce(error, 'no_response'), concat('http_error ', status_code))"
+
 
 def run_extraction(
     manifest: DataFrame,
@@ -27,23 +36,29 @@ def run_extraction(
     model: Model,
     staging_folder: str | None = None,
     refresh: bool = False,
-    retries: int = 0,
-    caller_id: int | None = None,
+    *,
+    enrich: Enricher | None = None,
+    retry_fetches: bool = False,
+    pages_per_wave: int = PAGES_PER_WAVE,
+    **call_options: object,
 ) -> DataFrame:
     """Fetch the listed pages, have a model extract them, stage the documents and rebuild the six tables.
 
-    The tables go to the workspace's namespace and hold all staged documents, those of earlier runs too.
-    Returns each listed key's ``outcome`` (fetch_failed, model_failed, bad_json or loaded) and, if it was
-    loaded, its title and rows per child table. Failed keys are quarantined as ``pages`` with a reason.
+    The tables go to the workspace's namespace and hold all staged documents, those of earlier runs too. With
+    ``enrich``, the wide and the enriched table follow. ``call_options`` are fields of ``ModelClient``, such as
+    ``caller_id``, ``retries``, ``fallbacks`` and ``guard``, and take the place of the session's settings.
+
+    Returns each listed key's ``outcome`` (fetch_failed, blocked, model_failed, bad_json or loaded) and, if it
+    was loaded, its title and rows per child table. Failed keys are quarantined as ``pages`` with a reason.
 
-    A rerun repeats no stored fetch or call. With ``refresh`` all pages are fetched again, and only
-    those that changed go to the model.
+    A rerun repeats no stored fetch or call, and failed fetches only with ``retry_fetches``. With ``refresh``
+    all pages are fetched again, and only those that changed go to the model.
     """
     listed = checkpoint(listed_pages(manifest))
-    answers = PageStore(workspace, web).fetch(listed, refresh)
+    answers = PageStore(workspace, web, pages_per_wave, retry_fetches).fetch(listed, refresh)
     staging = staging_area(workspace, staging_folder)
-    client = ModelClient(workspace, model, caller_id, retries)
-    _, failed_calls = extract_with_model(answers.where("html IS NOT NULL"), endpoint, client, staging)
+    client = replace(configured_client(workspace, model), **call_options)
+    _, failed_calls, _ = extract_with_model(answers.where("html IS NOT NULL"), endpoint, client, staging)
 
     failed_fetches = answers.where("html IS NULL").unionByName(listed.where("url IS NULL"), allowMissingColumns=True)
     failures = failed_calls.union(
@@ -54,41 +69,99 @@ def run_extraction(
         )
     )
     failures = checkpoint(failures)
-    docs = materialize(staging.read())
-    run_together(
-        workspace.spark,
-        partial(workspace.quarantine, "pages", failures, *failures.columns),
-        partial(overwrite_tables, docs, workspace),
-    )
-
     outcomes = listed.join(failures.drop("reason"), "source_key", "left").fillna({"outcome": "loaded"})
-    loaded = star_schema.child_row_counts(docs, "source_key", "'loaded' AS outcome", "page_metadata.title")
-    return outcomes.join(loaded, ["source_key", "outcome"], "left").select("source_key", "url", *loaded.columns[1:])
+    with Scratch(workspace.spark) as scratch:
+        docs = scratch.table(staging.read())
+        loaded = star_schema.child_row_counts(docs, "source_key", "'loaded' AS outcome", "page_metadata.title")
+        report, *_ = run_together(
+            workspace.spark,
+            partial(materialize, outcomes.join(loaded, ["source_key", "outcome"], "left")),
+            partial(workspace.quarantine, "pages", failures, *failures.columns),
+            partial(overwrite_tables, docs, workspace),
+            *([partial(write_enriched, docs, workspace, enrich)] if enrich else []),
+        )
+    return report.select("source_key", "url", *loaded.columns[1:])
 
 
 def extract_with_model(
     pages: DataFrame, endpoint: str, client: ModelClient, staging: KeyedFolder
-) -> tuple[DataFrame, DataFrame]:
-    """Have a model extract pages (``source_key, url, html``, one per key) and stage the documents.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Have a model extract the pages (``source_key, url, html``, one per key) that pass the client's guard.
 
-    Returns the documents as staged, and the other pages as ``source_key, outcome, reason``.
+    Returns the documents as staged, the other pages as ``source_key, outcome, reason``, and for all pages the
+    guard's ``reasons`` and ``n_masked`` with the ``trace_id`` of their calls.
     """
-    calls = client.call(chat_calls.extraction_requests(pages, endpoint))
-    parsed = chat_calls.parse_replies(chat_calls.with_reply(calls))
-    addressed = parsed.where("status_code = 200").join(pages.select("source_key", "url"), "source_key")
-    staged = staging.upsert(chat_calls.with_source_url(chat_calls.documents_from_replies(addressed, "url"), "url"))
-
-    judged = chat_calls.parse_replies(chat_calls.with_reply(calls), schema=chat_calls.NO_FIELDS)
-    failures = judged.where("NOT status_code <=> 200 OR verdict != 'ok'").selectExpr(
+    messages = client.guard.check(pages, chat_calls.PAGE_MESSAGE)
+    calls = client.call(chat_calls.extraction_requests(messages, endpoint))
+    judged = chat_calls.parse_replies(chat_calls.with_reply(calls)).selectExpr(
         "source_key",
+        "endpoint",
+        *chat_calls.CALL_ORDER,
+        "doc",
         "if(status_code = 200 AND reply IS NOT NULL, 'bad_json', 'model_failed') AS outcome",
-        """CASE
-            WHEN status_code IS NULL THEN coalesce(error, 'no_response')
-            WHEN status_code != 200 THEN concat('http_error ', status_code)
+        f"""CASE
+            WHEN NOT status_code <=> 200 THEN {_CALL_FAILURE}
             WHEN reply IS NULL THEN 'no_reply'
-            ELSE verdict END AS reason""",
+            ELSE nullif(verdict, 'ok') END AS reason""",
     )
-    return staged, failures
+    with Scratch(pages.sparkSession) as scratch:
+        parsed = scratch.table(judged)
+        addressed = parsed.where("reason IS NULL").join(pages.select("source_key", "url"), "source_key")
+        docs = chat_calls.with_source_url(chat_calls.documents_from_replies(addressed, "url"), "url")
+        rejected = parsed.where("reason IS NOT NULL").select("source_key", "outcome", "reason")
+        staged, failures = run_together(
+            pages.sparkSession,
+            partial(staging.upsert, docs),
+            partial(materialize, rejected.union(client.guard.blocked(messages))),
+        )
+    return staged, failures, messages.drop("message").join(calls.select("source_key", "trace_id"), "source_key", "left")
+
+
+def ask_about_pages(docs: DataFrame, client: ModelClient, endpoint: str, tasks: Mapping[str, str]) -> DataFrame:
+    """Every page with a model's reply to each task about its text. Personal data is always masked.
+
+    Pages without words make no call. Blocked pages and unanswered tasks are quarantined as ``questions``.
+    """
+    guard = replace(client.guard, mask=True)
+    messages = guard.check(docs.where(text.has_words(text.PAGE_TEXT)), text.PAGE_TEXT)
+    calls = client.call(model_enrichment.page_requests(messages, endpoint, tasks))
+    failed = calls.where("NOT status_code <=> 200").selectExpr(
+        "source_key", "task", "'model_failed' AS outcome", f"{_CALL_FAILURE} AS reason"
+    )
+    unanswered = failed.unionByName(guard.blocked(messages), allowMissingColumns=True)
+    client.workspace.quarantine("questions", unanswered, *unanswered.columns)
+    return model_enrichment.pages_with_answers(docs, calls, tasks)
+
+
+def enrich_with_model(docs: DataFrame, client: ModelClient, endpoint: str, topics: Sequence[str]) -> DataFrame:
+    """Rows of the enriched table, with one of ``topics``, a summary, entities and competitors from a model."""
+    answered = ask_about_pages(docs, client, endpoint, model_enrichment.enrichment_tasks(topics))
+    return model_enrichment.enriched_from_answers(answered, topics)
+
+
+def write_enriched(docs: DataFrame, workspace: Workspace, enrich: Enricher) -> DataFrame:
+    """Write the wide table from documents and the enriched table from the wide one, and return the latter."""
+    wide = workspace.overwrite_table(star_schema.WIDE, star_schema.wide_table(docs))
+    return workspace.overwrite_table(enrichment.ENRICHED, enrich(star_schema.documents_of(wide)))
+
+
+def refresh_enriched(changed_docs: DataFrame, workspace: Workspace, enrich: Enricher) -> DataFrame:
+    """Upsert documents into both tables, enriching only those whose text is new, and return the enriched one.
+
+    The wide table, which says what was enriched, is written last, so a rerun finishes a run that was stopped.
+    """
+    stored = workspace.table(star_schema.WIDE).selectExpr("source_key", star_schema.TEXT_DIGEST)
+    answers = workspace.table(enrichment.ENRICHED).select("source_key", *enrichment.ANSWERS)
+    with Scratch(workspace.spark) as scratch:
+        changes = scratch.table(star_schema.wide_table(changed_docs))
+        docs = star_schema.documents_of(changes)
+        same_text = changes.selectExpr("source_key", star_schema.TEXT_DIGEST).intersect(stored).select("source_key")
+        reusable = scratch.table(answers.join(same_text, "source_key"))
+        reused = docs.selectExpr(*enrichment.PAGE_COLUMNS).join(reusable, "source_key")
+        rows = scratch.table(enrich(docs.join(reusable, "source_key", "left_anti")).unionByName(reused))
+        enriched = workspace.upsert_table(enrichment.ENRICHED, rows, "source_key")
+        workspace.upsert_table(star_schema.WIDE, changes, "source_key")
+    return enriched
 
 
 def load_staged_files(files: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
@@ -98,10 +171,13 @@ def load_staged_files(files: DataFrame, workspace: Workspace) -> dict[str, DataF
     last write is its file, so a corrupt one is quarantined and no earlier write stands in for it.
     The valid documents become the whole content of the workspace's staging area.
     """
-    current = materialize(staged_json.latest_write(files))
-    quarantine, docs = run_together(
-        workspace.spark,
-        partial(workspace.overwrite_table, "quarantine", staged_json.corrupt_files(current)),
-        partial(staging_area(workspace).replace, staged_json.valid_documents(current)),
-    )
-    return {**overwrite_tables(materialize(docs), workspace), "quarantine": quarantine}
+    with Scratch(workspace.spark) as scratch:
+        current = scratch.table(staged_json.latest_write(files))
+        docs = scratch.table(staged_json.valid_documents(current))
+        tables, quarantine, _ = run_together(
+            workspace.spark,
+            partial(overwrite_tables, docs, workspace),
+            partial(workspace.overwrite_table, "quarantine", staged_json.corrupt_files(current)),
+            partial(staging_area(workspace).replace, docs),
+        )
+    return {**tables, "quarantine": quarantine}

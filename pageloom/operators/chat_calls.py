@@ -17,6 +17,7 @@ from pageloom.schemas import PAGE_CONTENT, TEXT, record
 EXTRACT_PAGE = "extract_page"
 IS_EXTRACTION = f"task = '{EXTRACT_PAGE}'"
 CALL_ORDER = ("requested_at", "request_id")
+PAGE_MESSAGE = prompts.extraction_message("url", "html")
 
 # The schema under which to parse replies when only their verdict is wanted.
 NO_FIELDS = StructType()
@@ -34,13 +35,15 @@ def as_requests(rows: DataFrame, endpoint: str, task: str, body: str) -> DataFra
     return addressed.selectExpr("xxhash64(endpoint, task, source_key, request_body) AS request_id", "*")
 
 
-def extraction_body() -> str:
-    """The request body that asks for the document of the page in ``url`` and ``html``."""
-    return chat.request_body(prompts.extraction_message("url", "html"), literal(prompts.EXTRACTION_INSTRUCTIONS))
+def extraction_body(message: str = PAGE_MESSAGE) -> str:
+    """The request body that asks for the document of a page, by default the one in ``url`` and ``html``."""
+    return chat.request_body(message, literal(prompts.EXTRACTION_INSTRUCTIONS))
 
 
-def extraction_requests(pages: DataFrame, endpoint: str) -> DataFrame:
-    return as_requests(pages, endpoint, literal(EXTRACT_PAGE), extraction_body())
+def extraction_requests(messages: DataFrame, endpoint: str) -> DataFrame:
+    """One request for each page that has a ``message``."""
+    cleared = messages.where("message IS NOT NULL")
+    return as_requests(cleared, endpoint, literal(EXTRACT_PAGE), extraction_body("message"))
 
 
 def unwrap_responses(payloads: DataFrame, *kept: str) -> DataFrame:
@@ -98,7 +101,8 @@ def parse_replies(replies: DataFrame, fail_on_reject: bool = False, schema: Stru
 def reply_quality(payloads: DataFrame) -> DataFrame:
     """Per endpoint and model, how many answered extraction calls gave a document, and why the others did not.
 
-    ``n_cut_off`` counts the unusable replies that hit the output limit, and ``n_malformed`` the rest.
+    ``n_unreadable`` counts response bodies that are missing or no JSON object, ``n_cut_off`` the unusable
+    replies that hit the output limit, and ``n_malformed`` the rest.
     """
     answered = payloads.where(f"{IS_EXTRACTION} AND status_code = 200")
     responses = with_computed(answered, response=strict_json.read_object("response_body", chat.RESPONSE))
@@ -110,11 +114,12 @@ def reply_quality(payloads: DataFrame) -> DataFrame:
         "coalesce(response.usage.prompt_tokens, 0) + coalesce(response.usage.completion_tokens, 0) AS tokens",
         """CASE
             WHEN doc IS NOT NULL THEN 'usable'
+            WHEN response IS NULL THEN 'unreadable'
             WHEN coalesce(reply, '') = '' THEN 'blank'
             WHEN get(response.choices, 0).finish_reason = 'length' THEN 'cut_off'
             ELSE 'malformed' END AS quality""",
     )
-    qualities = ("usable", "blank", "cut_off", "malformed")
+    qualities = ("usable", "unreadable", "blank", "cut_off", "malformed")
     return (
         calls.distinct()
         .groupBy("endpoint", "model_name")
@@ -151,7 +156,7 @@ def extraction_states(listed: DataFrame, fetches: DataFrame, payloads: DataFrame
     Prompts are compared by SHA-256, so no HTML is shuffled. Expected and logged prompts meet in an
     aggregation and not in a join, which keeps a page with very many calls from filling one task.
     """
-    expected_prompt = f"sha2({prompts.extraction_message('url', 'html')}, 256) AS prompt_hash"
+    expected_prompt = f"sha2({PAGE_MESSAGE}, 256) AS prompt_hash"
     hashed = captures(fetches).selectExpr("source_key", "url", *FETCH_ORDER, expected_prompt)
     pages = listed.join(latest(hashed, ["source_key", "url"], FETCH_ORDER), ["source_key", "url"], "left")
     expected = pages.selectExpr("source_key", "prompt_hash", "struct(url, fetch_id) AS page")

@@ -23,9 +23,11 @@ from pageloom.operators.word_lists import (
     phrases_of,
 )
 from pageloom.schemas import LINEAGE
+from pageloom.session import checkpoint
 
 ENRICHED = "web_content_enriched"
 ENRICHER = "word-lists"
+ANSWERS = ("enriched_by", "topic", "summary", "entities", "competitors")
 
 # The entity labels, each with the name of its column.
 ENTITY_COLUMNS = {
@@ -131,3 +133,26 @@ def find_competitors(docs: DataFrame, lists: WordLists) -> DataFrame:
         F.expr("min(section_order) AS first_section"),
         F.expr("min_by(heading, section_order) AS first_heading"),
     )
+
+
+def mentions_by_topic(enriched: DataFrame) -> DataFrame:
+    """From the enriched table alone: per topic, the pages that mention each entity or competitor.
+
+    The kind ``all`` counts every page of the topic. ``topic_share`` is the part of the topic's pages, and
+    ``name_share`` the part of the name's pages. Ranks are taken over distinct counts and not over all names.
+    """
+    entity = "struct(substring_index(entity, ':', 1) AS kind, get(split(entity, ':', 2), 1) AS name)"
+    mentions = f"""concat(
+        array(struct('all' AS kind, string(NULL) AS name)),
+        transform(array_compact(nvl(entities, array())), entity -> {entity}),
+        transform(array_compact(nvl(competitors, array())), rival -> struct('competitor' AS kind, rival AS name)))"""
+    pages = enriched.selectExpr("topic", f"inline(array_distinct({mentions}))")
+    counts = checkpoint(pages.groupBy("topic", "kind", "name").agg(F.expr("count(*) AS n_pages")))
+    tier = "struct(topic, kind, n_pages) AS tier"
+    tiers = counts.groupBy("topic", "kind", "n_pages").count().selectExpr(
+        tier,
+        "n_pages / max(n_pages) OVER (PARTITION BY topic) AS topic_share",
+        "int(sum(count) OVER (PARTITION BY topic, kind ORDER BY n_pages DESC) - count + 1) AS kind_rank",
+    )
+    shared = counts.selectExpr("*", tier, "n_pages / sum(n_pages) OVER (PARTITION BY kind, name) AS name_share")
+    return shared.join(tiers, "tier").select(*counts.columns, "topic_share", "name_share", "kind_rank")

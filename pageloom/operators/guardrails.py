@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from pageloom.functions import chat, pii, strict_json, text
 from pageloom.functions.sql_text import let, struct
@@ -11,7 +14,44 @@ from pageloom.operators.columns import with_computed
 from pageloom.operators.enrichment import page_matches
 from pageloom.operators.usage import distinct_calls
 from pageloom.operators.word_lists import BLOCKED, WordLists, matched_labels, of_list
-from pageloom.schemas import record
+from pageloom.schemas import TEXT, record, records
+from pageloom.session import materialize
+
+# The members of the two bodies that a redacted log keeps.
+_REQUEST = record(model=TEXT, messages=chat.ANY_MESSAGES, temperature=DoubleType(), max_tokens=IntegerType())
+_RESPONSE = record(
+    model=TEXT,
+    choices=records(index=IntegerType(), message=chat.ANY_MESSAGES.elementType, finish_reason=TEXT),
+    usage=chat.USAGE,
+    error=record(code=TEXT),
+)
+
+
+@dataclass(frozen=True)
+class Guard:
+    """What stands between a page and a model: a block list, and the masking of personal data."""
+
+    block_list: WordLists | None = None
+    mask: bool = False
+
+    def check(self, pages: DataFrame, message: str) -> DataFrame:
+        """Per ``source_key``: the ``reasons`` to block it, or else the ``message`` to send and its ``n_masked``."""
+        drafts = pages.selectExpr("source_key", f"{message} AS draft")
+        if self.block_list:
+            matched = self.block_list.with_matches(drafts, text.words("draft"), ["source_key"])
+            judged = matched.selectExpr("source_key", "draft", f"{matched_labels(of_list(BLOCKED))} AS reasons")
+        else:
+            judged = drafts.selectExpr("*", "cast(array() AS ARRAY<STRING>) AS reasons")
+        cleared = _masked("draft") if self.mask else struct(content="draft", n_masked="0")
+        checked = with_computed(judged, cleared=f"if(size(reasons) = 0, {cleared}, NULL)").selectExpr(
+            "source_key", "reasons", "cleared.content AS message", "cleared.n_masked"
+        )
+        return materialize(checked) if self.block_list else checked
+
+    def blocked(self, checked: DataFrame) -> DataFrame:
+        """The pages that a check held back, as ``source_key, outcome, reason``."""
+        held = checked.where("size(reasons) > 0" if self.block_list else "false")
+        return held.selectExpr("source_key", "'blocked' AS outcome", "array_join(reasons, ', ') AS reason")
 
 
 def count_pii(payloads: DataFrame) -> DataFrame:
@@ -26,8 +66,9 @@ def count_pii(payloads: DataFrame) -> DataFrame:
 
 
 def pii_by_caller(payloads: DataFrame, usage: DataFrame, callers: DataFrame) -> DataFrame:
-    """Per caller and endpoint, the logged prompts that held personal data. An unknown caller is null."""
-    scanned = with_computed(payloads, scan=pii.scan(chat.prompt("request_body"))).where(f"{pii.total('scan')} > 0")
+    """Per caller and endpoint, the requests with personal data in any message. An unknown caller is null."""
+    all_messages = text.joined(chat.message_texts("request_body"), r"'\n'")
+    scanned = with_computed(payloads, scan=pii.scan(all_messages)).where(f"{pii.total('scan')} > 0")
     exposed = distinct_calls(scanned, "endpoint", "requested_at", *(f"scan.{count}" for count in pii.COUNTS))
     attributed = exposed.join(distinct_calls(usage, "caller_id"), "request_id", "left")
     totals = attributed.groupBy("caller_id", "endpoint").agg(
@@ -41,33 +82,41 @@ def pii_by_caller(payloads: DataFrame, usage: DataFrame, callers: DataFrame) ->
 def redact_payloads(payloads: DataFrame) -> DataFrame:
     """One record per call with every message masked, and each body's masks per message counted.
 
-    Bodies are rebuilt from their known members, since an unknown one could hold personal data too. A
-    body that is not valid JSON cannot be masked safely: it becomes null and is named in ``withheld``.
+    Bodies are rebuilt from their known members, since an unknown one could hold personal data too, and the
+    text parts of a message become one text. A body that is not valid JSON cannot be masked safely and becomes
+    null. ``withheld`` names each side that lost anything: the whole body, a member or a part that is no text.
     """
     bodies = ("request_body", "response_body")
     read = with_computed(
         payloads,
-        request=strict_json.read_object("request_body", chat.REQUEST),
-        response=strict_json.read_object("response_body", chat.RESPONSE),
-        sent=f"transform(request.messages, message -> {_masked('message')})",
-        received=f"transform(response.choices, choice -> {_masked('choice.message')})",
+        request=strict_json.read_object("request_body", _REQUEST),
+        response=strict_json.read_object("response_body", _RESPONSE),
+        sent=f"transform(request.messages, message -> {_masked(chat.content_text('message.content'))})",
+        received=f"transform(response.choices, choice -> {_masked(chat.content_text('choice.message.content'))})",
+    )
+    asked = struct(role="message.role", content="sent[i].content")
+    answered = struct(role="choice.message.role", content="received[i].content")
+    choice = struct(index="choice.index", message=answered, finish_reason="choice.finish_reason")
+    request = struct(
+        model="request.model",
+        messages=f"transform(request.messages, (message, i) -> {asked})",
+        temperature="request.temperature",
+        max_tokens="request.max_tokens",
     )
-    choice = struct(index="choice.index", message="received[i].message", finish_reason="choice.finish_reason")
-    request = struct(messages="sent.message", temperature="request.temperature", max_tokens="request.max_tokens")
     response = struct(
         model="response.model",
         choices=f"transform(response.choices, (choice, i) -> {choice})",
         usage="response.usage",
         error="response.error",
     )
-    unreadable = (f"if({side}_body IS NOT NULL AND {side} IS NULL, '{side}', NULL)" for side in ("request", "response"))
+    losses = (_loss("request", _REQUEST, "request.messages"), _loss("response", _RESPONSE, "response.choices.message"))
     return read.selectExpr(
         *(name for name in payloads.columns if name not in bodies),
         f"if(request IS NULL, NULL, to_json({request})) AS request_body",
         f"if(response IS NULL, NULL, to_json({response})) AS response_body",
         "sent.n_masked AS request_masks",
         "received.n_masked AS response_masks",
-        f"array_compact(array({', '.join(unreadable)})) AS withheld",
+        f"array_compact(array({', '.join(losses)})) AS withheld",
     ).distinct()
 
 
@@ -92,15 +141,15 @@ def redacted_messages(redacted: DataFrame) -> DataFrame:
 
 def filter_requests(payloads: DataFrame, lists: WordLists) -> DataFrame:
     """Whether each request is allowed, blocked or unreadable, with the labels of the terms in it."""
-    read = with_computed(payloads, request=strict_json.read_object("request_body", record(messages=chat.MESSAGES)))
+    read = with_computed(payloads, texts=chat.message_texts("request_body"))
     # No term holds an empty word, so one after each message keeps a term from spanning two of them.
-    words = f"flatten(transform(request.messages, message -> array_append({text.words('message.content')}, '')))"
-    matched = lists.with_matches(read.select("request_id", "request"), f"coalesce({words}, array())", ["request_id"])
+    words = f"flatten(transform(texts, message -> array_append({text.words('message')}, '')))"
+    matched = lists.with_matches(read.select("request_id", "texts"), f"coalesce({words}, array())", ["request_id"])
     blocked = of_list(BLOCKED)
     return matched.selectExpr(
         "request_id",
         f"""CASE
-            WHEN request IS NULL THEN 'unreadable'
+            WHEN texts IS NULL THEN 'unreadable'
             WHEN size({blocked}) > 0 THEN 'blocked'
             ELSE 'allowed' END AS verdict""",
         f"{matched_labels(blocked)} AS reasons",
@@ -128,6 +177,14 @@ def guard_pages(docs: DataFrame, lists: WordLists) -> DataFrame:
     )
 
 
-def _masked(message: str) -> str:
-    masked = struct(message=struct(role=f"{message}.role", content="scan.masked"), n_masked=pii.total("scan"))
-    return let("scan", pii.scan(f"{message}.content"), masked)
+def _masked(content: str) -> str:
+    return let("scan", pii.scan(content), struct(content="scan.masked", n_masked=pii.total("scan")))
+
+
+def _loss(side: str, schema: StructType, messages: str) -> str:
+    """The side's name if rebuilding its body drops anything, else null."""
+    members = strict_json.read_value(f"{side}_body", "MAP<STRING, VARIANT>")
+    has_other_part = f"exists({chat.content_parts('message.content')}, part -> part IS NULL)"
+    return f"""if(
+        {side}_body IS NOT NULL AND {side} IS NULL OR {strict_json.has_unknown_members(members, schema)}
+        OR exists({messages}, message -> {has_other_part} AND string(message.content) IS NOT NULL), '{side}', NULL)"""

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageloom.functions import chat, pii, prompts, strict_json, text
+from pageloom.functions import chat, prompts, strict_json, text
 from pageloom.functions.sql_text import literal, literals, struct
 from pageloom.operators.chat_calls import as_requests
 from pageloom.operators.columns import with_computed
@@ -36,12 +36,11 @@ def enrichment_tasks(topics: Sequence[str]) -> dict[str, str]:
     }
 
 
-def page_requests(docs: DataFrame, endpoint: str, tasks: Mapping[str, str]) -> DataFrame:
-    """One request per task about the whole text of every page that has any, with personal data masked."""
-    pages = with_computed(docs.where(text.has_words(text.PAGE_TEXT)), page_text=pii.mask(text.PAGE_TEXT))
+def page_requests(messages: DataFrame, endpoint: str, tasks: Mapping[str, str]) -> DataFrame:
+    """One request per task for every page that has a ``message``."""
     asked = ", ".join(struct(task=literal(task), instructions=instructions) for task, instructions in tasks.items())
-    per_task = pages.selectExpr("source_key", "page_text", f"inline(array({asked}))")
-    return as_requests(per_task, endpoint, "task", chat.request_body("page_text", "instructions"))
+    per_task = messages.where("message IS NOT NULL").selectExpr("source_key", "message", f"inline(array({asked}))")
+    return as_requests(per_task, endpoint, "task", chat.request_body("message", "instructions"))
 
 
 def pages_with_answers(docs: DataFrame, calls: DataFrame, tasks: Iterable[str]) -> DataFrame:
@@ -57,7 +56,10 @@ def pages_with_answers(docs: DataFrame, calls: DataFrame, tasks: Iterable[str])
 
 
 def enriched_from_answers(answered: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """The enriched table, in the same form as from word lists. A reply off the format counts as none."""
+    """The enriched table, in the same form as from word lists.
+
+    A question without an answer gives null. An answer off the format names no topic and no entity.
+    """
     topic = f"get(filter({_texts(topics)}, topic -> {text.words('topic')} = {text.words(CLASSIFY)}), 0)"
     entity = f"concat(entry.key, ':', {text.joined(text.words('name'))})"
     return answered.selectExpr(
@@ -78,4 +80,4 @@ def _names(reply: str, shown_as: str) -> str:
     by_label = strict_json.read_value(chat.unfenced(reply), "MAP<STRING, ARRAY<STRING>>")
     entries = f"filter(map_entries({by_label}), entry -> entry.value IS NOT NULL)"
     names = f"flatten(transform({entries}, entry -> transform(entry.value, name -> {shown_as})))"
-    return f"coalesce(sort_array(array_distinct(array_compact({names}))), array())"
+    return f"if({reply} IS NULL, NULL, coalesce(sort_array(array_distinct(array_compact({names}))), array()))"

@@ -13,7 +13,7 @@ from pageloom.functions import strict_json, times
 from pageloom.functions.sql_text import length_of
 from pageloom.functions.text import PAGE_TEXT
 from pageloom.operators.documents import EXTRACTED_AT
-from pageloom.schemas import DOCUMENT, EBOOK, LINEAGE
+from pageloom.schemas import DOCUMENT, EBOOK, LINEAGE, narrowed
 
 PAGES = "extracted_pages"
 AUTHORS = "extracted_authors"
@@ -23,6 +23,8 @@ CHAPTERS = "extracted_ebook_chapters"
 CTAS = "extracted_ctas"
 WIDE = "web_content_raw"
 
+TEXT_DIGEST = "sha2(full_text, 256) AS text_digest"
+
 _PAGE_URL = "page_metadata.source_url AS page_url"
 
 
@@ -123,3 +125,13 @@ def wide_table(docs: DataFrame) -> DataFrame:
         "content_body.quotes",
         f"{strict_json.to_json(whole_document)} AS raw_json",
     )
+
+
+def documents_of(wide: DataFrame) -> DataFrame:
+    """The rows of the wide table in the shape of documents, with the fields that enrichment reads."""
+    return wide.selectExpr(
+        "source_key",
+        "struct(source_url, title, content_type) AS page_metadata",
+        "struct(array(struct(full_text AS body_text)) AS sections) AS content_body",
+        f"from_json(raw_json, '{narrowed(DOCUMENT, LINEAGE).simpleString()}').{LINEAGE} AS {LINEAGE}",
+    )

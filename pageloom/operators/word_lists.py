@@ -7,9 +7,12 @@ label's terms with equal words count as one.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from pageloom.functions import text
 from pageloom.functions.sql_text import let, literal, struct
 from pageloom.operators.columns import with_computed
 from pageloom.operators.joins import salted_join
+from pageloom.session import scratch_path, unique_name
+from pageloom.sources.files import for_arrow
 
 TOPIC = "topic"
 ENTITY = "entity"
@@ -58,21 +63,47 @@ class WordLists:
         return with_computed(rows, matches=self.matches(words))
 
     def matches(self, words: str) -> str:
-        """The matches as one expression, which needs lists short enough to be inlined."""
+        """The matches as one expression, for use where a join is not possible."""
         if not self.fit_an_expression:
-            raise ValueError(f"More than {self.max_inline_terms} terms do not fit an expression; use with_matches.")
+            return f"{self._lookup_function}({words})"
         lengths, terms = self._buckets
         phrases = let("text_words", words, _phrases(_bucket_of("word", lengths, "INT")))
         found = f"filter({_bucket_of('candidate', terms, _MATCH)}, term -> term.phrase = candidate)"
         return f"flatten(transform({phrases}, candidate -> {found}))"
 
-    def labels(self, list_name: str, at_most: int) -> list[str]:
+    def labels(self, list_name: str) -> list[str]:
         """A list's sorted labels, to be offered in a prompt."""
         labels = self.terms.where(F.col("list_name") == list_name).select("label").distinct()
-        found = sorted(row.label for row in labels.take(at_most + 1))
-        if len(found) > at_most:
-            raise ValueError(f"List {list_name!r} has more than {at_most} labels.")
-        return found
+        return sorted(row.label for row in labels.collect())
+
+    @property
+    def _phrased_terms(self) -> DataFrame:
+        return self.terms.selectExpr("list_name", "label", "array_join(words, ' ') AS phrase").distinct()
+
+    @cached_property
+    def _lookup_function(self) -> str:
+        """The name of a SQL function from words to matches. Each task loads the terms from the shared folder."""
+        spark, name = self.terms.sparkSession, unique_name("match_terms")
+        self._phrased_terms.write.parquet(folder := scratch_path(spark, "terms"))
+        file_system, path = for_arrow(spark, folder)
+
+        def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            stored, terms, lengths = pq.read_table(path, filesystem=file_system), defaultdict(list), defaultdict(set)
+            for term in stored.to_pylist():
+                words = tuple(term["phrase"].split(" "))
+                terms[words].append(term)
+                lengths[words[0]].add(len(words))
+
+            def find(words: list[str]) -> list[dict]:
+                spans = ((i, i + n) for i, word in enumerate(words) for n in lengths.get(word, ()))
+                return [term for i, end in spans if end <= len(words) for term in terms.get(tuple(words[i:end]), ())]
+
+            for texts in batches:
+                match = pa.struct(dict.fromkeys(stored.column_names, pa.string()))
+                yield pa.array(map(find, texts.to_pylist()), pa.list_(match))
+
+        spark.udf.register(name, F.arrow_udf(look_up, f"ARRAY<{_MATCH}>"))
+        return name
 
     @cached_property
     def _buckets(self) -> tuple[list[list[int]], list[list[dict]]] | None:
@@ -96,8 +127,7 @@ class WordLists:
         lengths = ", ".join(map(str, self.terms.selectExpr("collect_set(size(words))").first()[0]))
         texts = rows.selectExpr(*key, f"{words} AS text_words").distinct()
         candidates = texts.selectExpr(*key, f"explode({_phrases(f'array({lengths})')}) AS phrase")
-        terms = self.terms.selectExpr("list_name", "label", "array_join(words, ' ') AS phrase").distinct()
-        found = salted_join(candidates, terms, "phrase", ", ".join(key))
+        found = salted_join(candidates, self._phrased_terms, "phrase", ", ".join(key))
         per_row = found.groupBy(*key).agg(F.expr("collect_list(struct(list_name, label, phrase)) AS matches"))
         return rows.join(per_row, list(key), "left").withColumn("matches", F.expr("coalesce(matches, array())"))
 

@@ -1,21 +1,25 @@
 """Enriching pages with topics, summaries, entities and analyses, from word lists or by a model.
 
 Jobs that take a ``model`` use the service that ``spark.pageloom.model.url`` names, and a stand-in if
-that is unset. ``spark.pageloom.model.endpoint`` chooses the endpoint.
+that is unset. ``spark.pageloom.model.endpoint`` chooses the endpoint, and ``configured_client`` reads the
+settings for the caller, retries, fallback routes and guardrails.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageloom import sql_functions
-from pageloom.operators import enrichment, model_enrichment, star_schema
+from pageloom import flows, sql_functions
+from pageloom.functions import chat
+from pageloom.operators import enrichment, model_enrichment, staged_json, star_schema
 from pageloom.operators.word_lists import COMPETITOR, ENTITY, TOPIC, WordLists
-from pageloom.sources import stand_ins
-from pageloom.sources.call_logs import ModelClient
+from pageloom.session import materialize
+from pageloom.sources import models, stand_ins
+from pageloom.sources.call_logs import ModelClient, configured_client, payload_log, usage_log
 from pageloom.sources.models import LiveModel, Model, configured_endpoint, configured_model, model_or_rehearsal
 from pageloom.sources.tables import read_for_parsing, read_table
 from pageloom.sources.workspace import Workspace
@@ -23,7 +27,12 @@ from pageloom.sources.workspace import Workspace
 DEFAULT_ENDPOINT = "enrich-main"
 SECTION_LABELS = ("security", "agents", "finance", "adoption")
 BUYER_QUESTION = "State the value for a technology buyer: "
-MAX_TOPICS_IN_PROMPT = 500
+STARTING_TOPICS = "starting_topics"
+
+_ENRICHING_COLUMNS = """
+    ai_classify(full_text, :topics) AS topic,
+    ai_summarize(full_text, 100) AS summary,
+    ai_extract(full_text, array('person', 'organization', 'product', 'technology')) AS entities_json"""
 
 
 def enrich_pages(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -36,30 +45,95 @@ def enrich_pages(spark: SparkSession, data_dir: str, workspace: Workspace | None
     return written.select("source_key", "topic", "summary", "entities", "competitors")
 
 
-def enrich_with_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_enriched_pages(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, model: Model | None = None
+) -> DataFrame:
+    """Apply re-extracted pages to the wide and enriched tables, enriching only those that are new or changed.
+
+    The tables start from ``page_docs`` if the workspace has none, and the ``action`` is relative to those. A given
+    or configured model takes the place of the word lists. Invalid writes are quarantined.
+    """
+    workspace, docs = workspace or Workspace.fresh(spark), _docs(spark, data_dir)
+    if model or configured_model(spark):
+        enrich = _model_enricher(spark, data_dir, workspace, model)
+    else:
+        enrich = partial(enrichment.enrich, lists=_lists(spark, data_dir, TOPIC, ENTITY, COMPETITOR))
+    if not (workspace.has_table(star_schema.WIDE) and workspace.has_table(enrichment.ENRICHED)):
+        flows.write_enriched(docs, workspace, enrich)
+    if not workspace.has_table(STARTING_TOPICS):
+        topics = workspace.table(enrichment.ENRICHED).selectExpr("source_key", "topic AS previous_topic")
+        workspace.overwrite_table(STARTING_TOPICS, topics)
+
+    files = read_for_parsing(spark, data_dir, "staged_files")
+    workspace.quarantine("staged_files", staged_json.corrupt_files(files), "write_id")
+    changes = materialize(staged_json.current_documents(files))
+    pages = flows.refresh_enriched(changes, workspace, enrich)
+    for name, rows in (("old", docs), ("new", changes)):
+        texts = star_schema.wide_table(rows).selectExpr("source_key", f"struct({star_schema.TEXT_DIGEST}) AS {name}")
+        pages = pages.join(texts, "source_key", "left")
+    action = """CASE
+        WHEN old IS NULL THEN 'added'
+        WHEN new IS NULL THEN 'kept'
+        WHEN old = new THEN 'reused'
+        ELSE 'redone' END AS action"""
+    return pages.join(workspace.table(STARTING_TOPICS), "source_key", "left").selectExpr(
+        "source_key", action, "title", "model_endpoint", "previous_topic", *enrichment.ANSWERS[1:]
+    )
+
+
+def enriched_content_report(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Report from ``web_content_enriched``, whoever wrote it, the names and competitors that go with each topic.
+
+    Only a workspace without that table gets it from the word lists first.
+    """
+    workspace = workspace or Workspace.fresh(spark)
+    if not workspace.has_table(enrichment.ENRICHED):
+        enrich_pages(spark, data_dir, workspace)
+    return enrichment.mentions_by_topic(workspace.table(enrichment.ENRICHED))
+
+
+def enrich_with_sql(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Classify, summarize and extract entities from the wide page table in one plain SQL statement.
 
-    The functions are answered by the configured model, or else from the word lists.
+    The functions are answered from the word lists, or by the configured model and then logged in the workspace.
     """
     lists = _lists(spark, data_dir, TOPIC, ENTITY)
     sql_functions.register_text_functions(spark)
     if model := configured_model(spark):
-        sql_functions.register_model_functions(spark, model, configured_endpoint(spark, DEFAULT_ENDPOINT))
+        sql_functions.register_model_functions(spark, model, configured_endpoint(spark, DEFAULT_ENDPOINT), workspace)
     else:
         sql_functions.register_word_list_functions(lists)
     return spark.sql(
-        """
-        SELECT source_key, title, content_type,
-               ai_classify(full_text, :topics) AS topic,
-               ai_summarize(full_text, 100) AS summary,
-               ai_extract(full_text, array('person', 'organization', 'product', 'technology')) AS entities_json
-        FROM {web_content_raw}
-        """,
-        args={"topics": F.lit(lists.labels(TOPIC, MAX_TOPICS_IN_PROMPT))},
+        f"SELECT source_key, title, content_type, {_ENRICHING_COLUMNS} FROM {{web_content_raw}}",
+        args={"topics": F.lit(lists.labels(TOPIC))},
         web_content_raw=star_schema.wide_table(_docs(spark, data_dir)),
     )
 
 
+def logged_sql_calls(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, model: LiveModel | None = None
+) -> DataFrame:
+    """Apply all four SQL model functions to every page's text, and show their calls as both logs have them.
+
+    The answers go to the table ``sql_answers``.
+    """
+    workspace = workspace or Workspace.fresh(spark)
+    model = model or configured_model(spark) or LiveModel(stand_ins.signing_endpoint)
+    endpoint = configured_endpoint(spark, DEFAULT_ENDPOINT)
+    sql_functions.register_model_functions(spark, model, endpoint, workspace, models.SERVICE_CALLER)
+    answers = spark.sql(
+        f"SELECT source_key, {_ENRICHING_COLUMNS}, ai_query(:endpoint, full_text) AS answer FROM {{web_content_raw}}",
+        args={"topics": F.lit(list(SECTION_LABELS)), "endpoint": endpoint},
+        web_content_raw=star_schema.wide_table(_docs(spark, data_dir)),
+    )
+    workspace.overwrite_table("sql_answers", answers)
+    texts = (f"{chat.prompt('request_body')} AS prompt", f"{chat.reply('response_body')} AS reply")
+    # Calls from SQL are tagged with no page.
+    bodies = payload_log(workspace).read().where("source_key IS NULL").selectExpr("request_id", *texts)
+    calls = usage_log(workspace).read().join(bodies, "request_id")
+    return calls.select("task", "caller_id", "endpoint", "status_code", "input_tokens", "prompt", "reply")
+
+
 def classify_text(spark: SparkSession, data_dir: str, labels: Sequence[str] = SECTION_LABELS) -> DataFrame:
     """Pick the best of the caller's labels for every page section, and offer that to SQL as ``ai_classify``."""
     return enrichment.classify_sections(_docs(spark, data_dir), _offered_to_sql(spark, data_dir, TOPIC), labels)
@@ -91,10 +165,12 @@ def competitor_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.find_competitors(_docs(spark, data_dir), _lists(spark, data_dir, COMPETITOR))
 
 
-def prompt_per_row(spark: SparkSession, data_dir: str, model: LiveModel | None = None) -> DataFrame:
+def prompt_per_row(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, model: LiveModel | None = None
+) -> DataFrame:
     """Ask a model a free question about every page's headline, from plain SQL with ``ai_query``."""
     model = model or configured_model(spark) or LiveModel(stand_ins.signing_endpoint)
-    sql_functions.register_query_function(spark, model)
+    sql_functions.register_query_function(spark, model, workspace)
     return spark.sql(
         """
         SELECT source_key, prompt, ai_query(:endpoint, prompt) AS answer
@@ -110,12 +186,12 @@ def model_enrich_pages(
 ) -> DataFrame:
     """Write ``web_content_enriched`` by asking a model for each page's topic, summary, entities and competitors.
 
-    The topics on offer are the labels of the topic list. Every call is logged, and none is repeated.
+    The topics on offer are the labels of the topic list. Every call is logged. A rerun asks again only where
+    a call timed out, was throttled or met a server error.
     """
     workspace = workspace or Workspace.fresh(spark)
-    topics = _lists(spark, data_dir, TOPIC).labels(TOPIC, MAX_TOPICS_IN_PROMPT)
-    answered = _ask_about_pages(spark, data_dir, workspace, model, model_enrichment.enrichment_tasks(topics))
-    return workspace.overwrite_table(enrichment.ENRICHED, model_enrichment.enriched_from_answers(answered, topics))
+    enrich = _model_enricher(spark, data_dir, workspace, model)
+    return workspace.overwrite_table(enrichment.ENRICHED, enrich(_docs(spark, data_dir)))
 
 
 def model_value_propositions(
@@ -123,17 +199,21 @@ def model_value_propositions(
 ) -> DataFrame:
     """Write ``page_analyses``: each page's value to a technology executive, and its stance on competitors."""
     workspace = workspace or Workspace.fresh(spark)
-    answered = _ask_about_pages(spark, data_dir, workspace, model, model_enrichment.ANALYSIS_TASKS)
+    client, endpoint = _client(spark, data_dir, workspace, model)
+    answered = flows.ask_about_pages(_docs(spark, data_dir), client, endpoint, model_enrichment.ANALYSIS_TASKS)
     return workspace.overwrite_table("page_analyses", answered)
 
 
-def _ask_about_pages(
-    spark: SparkSession, data_dir: str, workspace: Workspace, model: Model | None, tasks: Mapping[str, str]
-) -> DataFrame:
+def _client(spark: SparkSession, data_dir: str, workspace: Workspace, model: Model | None) -> tuple[ModelClient, str]:
     stand_in = stand_ins.WordListStandIn(_lists(spark, data_dir, TOPIC, ENTITY, COMPETITOR))
     model, endpoint = model_or_rehearsal(spark, model, stand_in, DEFAULT_ENDPOINT)
-    calls = ModelClient(workspace, model).call(model_enrichment.page_requests(_docs(spark, data_dir), endpoint, tasks))
-    return model_enrichment.pages_with_answers(read_table(spark, data_dir, "page_docs"), calls, tasks)
+    return configured_client(workspace, model, resend=True), endpoint
+
+
+def _model_enricher(spark: SparkSession, data_dir: str, workspace: Workspace, model: Model | None) -> flows.Enricher:
+    client, endpoint = _client(spark, data_dir, workspace, model)
+    topics = _lists(spark, data_dir, TOPIC).labels(TOPIC)
+    return partial(flows.enrich_with_model, client=client, endpoint=endpoint, topics=topics)
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +225,7 @@ def _lists(spark: SparkSession, data_dir: str, *names: str) -> WordLists:
 
 
 def _offered_to_sql(spark: SparkSession, data_dir: str, name: str) -> WordLists:
-    """A word list, registered behind its SQL function unless it is so long that only a join can match it."""
+    """A word list, registered behind its SQL function."""
     lists = _lists(spark, data_dir, name)
-    if lists.fit_an_expression:
-        sql_functions.register_word_list_functions(lists)
+    sql_functions.register_word_list_functions(lists)
     return lists

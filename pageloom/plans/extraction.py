@@ -1,11 +1,13 @@
 """Extraction by a chat model: requests, calls, replies and staged documents.
 
 Jobs that take a ``model`` use the service that ``spark.pageloom.model.url`` names, and a stand-in if
-that is unset. ``spark.pageloom.model.endpoint`` chooses the endpoint.
+that is unset. ``spark.pageloom.model.endpoint`` chooses the endpoint, and ``configured_client`` reads the
+settings for the caller, retries, fallback routes and guardrails.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +15,14 @@ from pyspark.sql import functions as F
 
 from pageloom import flows
 from pageloom.functions import chat
-from pageloom.functions.sql_text import length_of, literal
-from pageloom.operators import chat_calls, documents, fetches, star_schema
+from pageloom.functions.sql_text import length_of
+from pageloom.operators import chat_calls, documents, enrichment, extraction_audits, fetches, manifest, star_schema
 from pageloom.operators.groups import latest
-from pageloom.session import checkpoint, materialize, run_together
+from pageloom.operators.guardrails import Guard
+from pageloom.operators.word_lists import BLOCKED, COMPETITOR, ENTITY, TOPIC, WordLists
+from pageloom.session import materialize, run_together
 from pageloom.sources import models, stand_ins
-from pageloom.sources.call_logs import ModelClient
+from pageloom.sources.call_logs import configured_client, usage_log
 from pageloom.sources.models import TIMED_OUT, LiveModel, Model, RecordedModel
 from pageloom.sources.staging import staging_area
 from pageloom.sources.tables import read_current_captures, read_for_parsing, read_table
@@ -30,12 +34,59 @@ DEFAULT_ENDPOINT = "extract-main"
 
 def web_to_tables(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Run the whole flow from page list to six tables, with recordings in place of the web and the model."""
-    return flows.run_extraction(
-        read_table(spark, data_dir, "page_manifest"),
-        models.configured_endpoint(spark, DEFAULT_ENDPOINT),
-        workspace or Workspace.fresh(spark),
-        RecordedWeb(read_table(spark, data_dir, "page_fetches")),
-        RecordedModel(read_table(spark, data_dir, "gateway_payloads").where(chat_calls.IS_EXTRACTION)),
+    return _replay(spark, data_dir, workspace or Workspace.fresh(spark))
+
+
+def web_to_enriched(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Carry ``web_to_tables`` on to the wide and the enriched table, with word lists, and show each listed page."""
+    workspace = workspace or Workspace.fresh(spark)
+    lists = WordLists(read_table(spark, data_dir, "watch_terms"), TOPIC, ENTITY, COMPETITOR)
+    outcomes = _replay(spark, data_dir, workspace, partial(enrichment.enrich, lists=lists))
+    texts = workspace.table(star_schema.WIDE).select("source_key", "full_text")
+    loaded = texts.join(workspace.table(enrichment.ENRICHED), "source_key").selectExpr(
+        "source_key", "'loaded' AS outcome", "title", "content_type", "full_text", *enrichment.ANSWERS[1:]
+    )
+    pages = outcomes.select("source_key", "url", "outcome").join(loaded, ["source_key", "outcome"], "left")
+    return pages.select("source_key", "url", *loaded.columns[1:])
+
+
+def governed_extraction(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, model: Model | None = None
+) -> DataFrame:
+    """Extract every fetched page with block list, masking, fallback routes, caller and both logs on the call path.
+
+    Unless settings name others, the block list and the routes are those of the data folder. Blocked and
+    unanswered pages are quarantined.
+    """
+    workspace = workspace or Workspace.fresh(spark)
+    model = model or models.configured_model(spark)
+    client = configured_client(workspace, model or LiveModel(stand_ins.patchy_extractors))
+    block_list = client.guard.block_list or WordLists(read_table(spark, data_dir, "watch_terms"), BLOCKED)
+    client = replace(
+        client,
+        caller_id=models.configured_caller(spark, models.SERVICE_CALLER),
+        fallbacks=client.fallbacks or read_table(spark, data_dir, "gateway_endpoints"),
+        guard=Guard(block_list, mask=True),
+        is_rehearsal=model is None,
+    )
+    pages, endpoint = read_current_captures(spark, data_dir), models.configured_endpoint(spark, DEFAULT_ENDPOINT)
+    docs, failures, checks = flows.extract_with_model(pages, endpoint, client, staging_area(workspace))
+    workspace.quarantine("pages", failures, *failures.columns)
+
+    tried = F.expr("sort_array(collect_list(struct(attempt, endpoint))).endpoint AS tried")
+    attempts = usage_log(workspace).read()
+    traces = attempts.groupBy("source_key", "trace_id").agg(tried, F.expr("max_by(caller_id, attempt) AS caller_id"))
+    staged = star_schema.pages(docs).select("source_key", "model_endpoint", "title")
+    called = checks.join(traces, ["source_key", "trace_id"], "left").join(staged, "source_key", "left")
+    return called.selectExpr(
+        "source_key",
+        "if(size(reasons) > 0, 'blocked', if(model_endpoint IS NULL, 'unavailable', 'staged')) AS outcome",
+        "reasons",
+        "n_masked",
+        "coalesce(tried, array()) AS tried",
+        "caller_id",
+        "model_endpoint",
+        "title",
     )
 
 
@@ -44,13 +95,14 @@ def model_extract_documents(
 ) -> DataFrame:
     """Have a chat model fill the document schema from every page's latest HTML, and stage the documents.
 
-    Returns each page's outcome with an overview of its document. Failed pages are quarantined.
+    Returns each page's outcome with an overview of its document. Failed pages are quarantined, and a rerun
+    asks again where a call timed out, was throttled or met a server error.
     """
     workspace = workspace or Workspace.fresh(spark)
     model, endpoint = models.model_or_rehearsal(spark, model, stand_ins.MarkupStandIn(), DEFAULT_ENDPOINT)
     pages = read_current_captures(spark, data_dir)
-    docs, failures = flows.extract_with_model(pages, endpoint, ModelClient(workspace, model), staging_area(workspace))
-    failures = checkpoint(failures)
+    client = configured_client(workspace, model, resend=True)
+    docs, failures, _ = flows.extract_with_model(pages, endpoint, client, staging_area(workspace))
     workspace.quarantine("pages", failures, *failures.columns)
     staged = documents.overview(docs, "source_key", "'staged' AS outcome")
     return staged.unionByName(failures, allowMissingColumns=True)
@@ -77,17 +129,14 @@ def batch_inference(
 ) -> DataFrame:
     """Send every logged request body to one endpoint, keeping replies, failures and usage.
 
-    A restart sends only the requests that have no stored outcome.
+    A restart sends only the requests that have no stored outcome from that endpoint.
     """
-    model = model or models.configured_model(spark) or LiveModel(stand_ins.unreliable_endpoint)
     endpoint = models.configured_endpoint(spark, DEFAULT_ENDPOINT)
     payloads = read_table(spark, data_dir, "gateway_payloads")
-    requests = payloads.where("request_body IS NOT NULL").selectExpr(
-        "request_id", f"{literal(endpoint)} AS endpoint", "task", "source_key", "request_body"
-    )
-    calls = ModelClient(workspace or Workspace.fresh(spark), model).call(requests.dropDuplicates(["request_id"]))
-    sent = chat_calls.unwrap_responses(calls, "status_code", "error", "latency_ms").selectExpr(
-        "request_id",
+    requests = payloads.where("request_body IS NOT NULL").withColumn("endpoint", F.lit(endpoint))
+    calls = _send_logged(requests, workspace or Workspace.fresh(spark), model, stand_ins.unreliable_endpoint)
+    sent = chat_calls.unwrap_responses(calls, "trace_id", "status_code", "error", "latency_ms").selectExpr(
+        "trace_id AS request_id",
         f"""CASE
             WHEN status_code = 200 THEN 'ok'
             WHEN status_code IS NOT NULL THEN 'http_error'
@@ -106,13 +155,9 @@ def infer_with_fallback(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, model: Model | None = None
 ) -> DataFrame:
     """Send every logged request to its endpoint and, while it fails, along that endpoint's fallback route."""
-    model = model or models.configured_model(spark) or LiveModel(stand_ins.patchy_endpoints)
-    requests = read_table(spark, data_dir, "gateway_payloads").selectExpr(
-        "request_id", "endpoint", "task", "source_key", "coalesce(request_body, '') AS request_body"
-    )
-    last_attempts = ModelClient(workspace or Workspace.fresh(spark), model).call(
-        requests.dropDuplicates(["request_id"]), read_table(spark, data_dir, "gateway_endpoints")
-    )
+    workspace, routes = workspace or Workspace.fresh(spark), read_table(spark, data_dir, "gateway_endpoints")
+    requests = read_table(spark, data_dir, "gateway_payloads").fillna({"request_body": ""})
+    last_attempts = _send_logged(requests, workspace, model, stand_ins.patchy_endpoints, routes)
     return last_attempts.selectExpr(
         "trace_id AS request_id",
         "tried",
@@ -167,6 +212,57 @@ def extract_and_stage(spark: SparkSession, data_dir: str, workspace: Workspace |
     )
 
 
+def extraction_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the tokens, cost and run time of the pending work list on each endpoint, before paying for it."""
+    listed = manifest.listed_pages(read_table(spark, data_dir, "page_manifest"))
+    fetched, *history = (
+        read_table(spark, data_dir, name)
+        for name in ("page_fetches", "gateway_usage", "gateway_endpoints", "model_prices")
+    )
+    states = chat_calls.extraction_states(listed, fetched, read_for_parsing(spark, data_dir, "gateway_payloads"))
+    return extraction_audits.budget(states, fetched, *history)
+
+
+def document_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every extracted document to its call, caller, cost and capture, and flag pages that changed since."""
+    others = (read_table(spark, data_dir, name) for name in ("gateway_usage", "model_prices", "page_fetches"))
+    return extraction_audits.provenance(read_for_parsing(spark, data_dir, "gateway_payloads"), *others)
+
+
+def model_markup_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per field how far each model and the markup rules agree, to see where rules could replace calls."""
+    return extraction_audits.agreement_with_rules(read_for_parsing(spark, data_dir, "gateway_payloads"))
+
+
+def _replay(
+    spark: SparkSession, data_dir: str, workspace: Workspace, enrich: flows.Enricher | None = None
+) -> DataFrame:
+    return flows.run_extraction(
+        read_table(spark, data_dir, "page_manifest"),
+        models.configured_endpoint(spark, DEFAULT_ENDPOINT),
+        workspace,
+        RecordedWeb(read_table(spark, data_dir, "page_fetches")),
+        RecordedModel(read_table(spark, data_dir, "gateway_payloads").where(chat_calls.IS_EXTRACTION)),
+        enrich=enrich,
+        is_rehearsal=True,
+    )
+
+
+def _send_logged(
+    payloads: DataFrame,
+    workspace: Workspace,
+    model: Model | None,
+    stand_in: models.Transport,
+    routes: DataFrame | None = None,
+) -> DataFrame:
+    """Send logged requests anew. The logged id becomes the trace, and the new id depends on the endpoint."""
+    model = model or models.configured_model(workspace.spark)
+    client = replace(configured_client(workspace, model or LiveModel(stand_in)), is_rehearsal=model is None)
+    ids = ("xxhash64(request_id, endpoint) AS request_id", "request_id AS trace_id")
+    once = payloads.dropDuplicates(["request_id"])
+    return client.call(once.selectExpr(*ids, "endpoint", "task", "source_key", "request_body"), routes)
+
+
 def _extraction_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = read_for_parsing(spark, data_dir, "gateway_payloads")
     return chat_calls.with_reply(payloads.where(chat_calls.IS_EXTRACTION)).distinct()

@@ -1,7 +1,7 @@
 """What the jobs return, stated a second time in plain DuckDB SQL over the input tables.
 
 ``sql/<job>.sql`` ignores scale and says it in the simplest way, which makes it both a definition to
-read and a check to run. ``@name`` stands for the text of ``sql/shared/<name>.sql``.
+read and a check to run. ``@name`` stands for the text of ``sql/shared/<name>.sql``, or of another job.
 """
 
 from __future__ import annotations
@@ -20,5 +20,6 @@ def statements() -> dict[str, str]:
 
 
 def _expanded(name: str) -> str:
-    text = _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return _SHARED.sub(lambda match: f"(\n{_expanded(f'shared/{match[1]}')})", text)
+    own = _FOLDER / f"{name}.sql"
+    text = (own if own.is_file() else _FOLDER / "shared" / own.name).read_text(encoding="utf-8")
+    return _SHARED.sub(lambda match: f"(\n{_expanded(match[1])})", text)

@@ -1,4 +1,7 @@
-WITH texts AS (SELECT request_id, endpoint, requested_at, prompt AS text FROM @payloads)
+WITH texts AS (
+    SELECT request_id, endpoint, requested_at, array_to_string(request ->> '$.messages[*].content', chr(10)) AS text
+    FROM @payloads
+)
 SELECT caller_id, caller_name, team, t.endpoint, count(*) AS n_prompts,
        sum(n_email)::BIGINT AS n_email, sum(n_card)::BIGINT AS n_card,
        sum(n_phone)::BIGINT AS n_phone, sum(n_ip)::BIGINT AS n_ip, max(t.requested_at) AS last_sent_at

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.functions.sql_text import literal
+from pageloom.operators.guardrails import Guard
 from pageloom.operators.joins import broadcast_if_small
 from pageloom.operators.usage import CALL_DATE, usage_from_payloads
+from pageloom.operators.word_lists import BLOCKED, WordLists
 from pageloom.session import materialize
+from pageloom.sources import models
 from pageloom.sources.folders import AppendLog, same_key
 from pageloom.sources.models import Model
 from pageloom.sources.remote import in_waves
@@ -21,12 +25,16 @@ USAGE_TABLE = "model_usage"
 
 # Both logs extend the gateway's own, so every usage, cost and audit operator also runs on them.
 USAGE_LOG = f"{SCHEMAS['gateway_usage']}, origin string, call_date date"
-PAYLOAD_LOG = f"""{SCHEMAS["gateway_payloads"]}, trace_id bigint, attempt int, tried array<string>,
+PAYLOAD_LOG = f"""{SCHEMAS["gateway_payloads"]}, first_id bigint, trace_id bigint, attempt int, tried array<string>,
     caller_id bigint, latency_ms bigint, error string, call_date date"""
 
 IS_TRANSIENT = "coalesce(status_code = 429 OR status_code >= 500, true)"
 
-_REQUEST = ("trace_id", "source_key")
+CALLS_PER_WAVE = 100_000
+MAX_BACKOFF_SECONDS = 300
+
+# All attempts at a request carry the id of the first.
+_REQUEST = ("first_id", "source_key")
 
 
 def usage_log(workspace: Workspace) -> AppendLog:
@@ -56,44 +64,60 @@ class ModelClient:
 
     An outcome goes into the payload log before anything reads it, and a request whose outcome is there
     is not sent again. Only the calls of a lost task, or of the wave in which a run stopped, are repeated.
-    A timeout, 429 or server error is tried ``retries`` more times; raising that number for a later run
-    sends only the requests that still fail.
+    A timeout, 429 or server error is tried ``retries`` more times, after pauses that double. With ``resend``,
+    a later run also tries once more each request that ended in such a failure. Jobs pass their pages through
+    the ``guard`` before they make requests of them. A rehearsal stores its outcomes under ids of its own,
+    so that they never answer a real run.
     """
 
     workspace: Workspace
     model: Model
     caller_id: int | None = None
     retries: int = 0
-    calls_per_wave: int = 1_000_000
+    calls_per_wave: int = CALLS_PER_WAVE
+    fallbacks: DataFrame | None = None
+    guard: Guard = Guard()
+    resend: bool = False
+    backoff_seconds: float = 1.0
+    is_rehearsal: bool = False
 
     def call(self, requests: DataFrame, fallbacks: DataFrame | None = None) -> DataFrame:
         """The payload record of each request's last attempt. Requests need distinct ids and a body.
 
-        With ``fallbacks`` (``endpoint, fallback_endpoint``) a failed request moves on from endpoint to
+        The ``trace_id`` of all attempts is the request's own if it has one, or else its id. With ``fallbacks``
+        (``endpoint, fallback_endpoint``), by default the client's, a failed request moves on from endpoint to
         endpoint until one answers, the route ends, or it would return to one that was tried.
         """
-        log = payload_log(self.workspace)
+        log, fallbacks = payload_log(self.workspace), fallbacks or self.fallbacks
         routes = None if fallbacks is None else broadcast_if_small(fallbacks.select("endpoint", "fallback_endpoint"))
-        first_attempts = requests.selectExpr("*", "request_id AS trace_id", "array(endpoint) AS tried")
+        if self.is_rehearsal:
+            requests = requests.withColumn("request_id", F.expr("xxhash64(request_id, 'rehearsal')"))
+        traced = requests if "trace_id" in requests.columns else requests.selectExpr("*", "request_id AS trace_id")
+        first_attempts = traced.selectExpr("*", "request_id AS first_id", "array(endpoint) AS tried")
         # A new log will hold these requests and nothing else, so the first and largest run needs no join.
         asked = None if log.is_new() else materialize(first_attempts.select("request_id", *_REQUEST))
         if asked is None:
             self._send(first_attempts, log)
-        elif not (unsent := materialize(log.missing(asked))).isEmpty():
-            self._send(_among(first_attempts, unsent), log)
-
-        attempts = _among(log.read(), asked)
-        last_attempts = attempts if asked is None else _without_successor(attempts)
-        while (routes is not None or self.retries) and self._send(self._next_attempts(last_attempts, routes), log):
-            attempts = _among(log.read(), asked)
-            last_attempts = _without_successor(attempts)
+        else:
+            if self.resend:
+                failed = _without_successor(_attempts(log, asked)).where(IS_TRANSIENT)
+                self._send(_redirected(failed, "endpoint"), log)
+            if not (unsent := materialize(log.missing(asked))).isEmpty():
+                self._send(_among(first_attempts, unsent), log)
+
+        attempts, pause = _attempts(log, asked), self.backoff_seconds if self.retries else 0
+        last = attempts if asked is None else _without_successor(attempts)
+        while (routes is not None or self.retries) and self._send(self._next_attempts(last, routes), log, pause):
+            attempts, pause = _attempts(log, asked), min(2 * pause, MAX_BACKOFF_SECONDS)
+            last = _without_successor(attempts)
 
         usage_log(self.workspace).append_missing(usage_from_payloads(attempts))
-        return last_attempts
+        return last
 
-    def _send(self, calls: DataFrame, log: AppendLog) -> bool:
-        """Make and log the calls, and tell whether there were any."""
-        waves = in_waves(calls, "request_id", self.calls_per_wave)
+    def _send(self, calls: DataFrame, log: AppendLog, pause: float = 0) -> bool:
+        """Make and log the calls after a pause, and tell whether there were any."""
+        if waves := in_waves(calls, "request_id", self.calls_per_wave):
+            time.sleep(pause)
         for wave in waves:
             log.append(self._records(self.model.send(wave)))
         return bool(waves)
@@ -115,19 +139,42 @@ class ModelClient:
             failed = failed.selectExpr("*", "string(NULL) AS fallback_endpoint")
         else:
             failed = failed.join(routes, "endpoint", "left")
-        addressed = failed.selectExpr(
-            "xxhash64(trace_id, attempt + 1) AS request_id",
-            f"""CASE
-                WHEN {IS_TRANSIENT} AND size(filter(tried, name -> name = endpoint)) <= {self.retries} THEN endpoint
-                WHEN NOT array_contains(tried, fallback_endpoint) THEN fallback_endpoint
-                END AS endpoint""",
-            "task",
-            "source_key",
-            "request_body",
-            "trace_id",
-            "tried",
-        )
-        return addressed.where("endpoint IS NOT NULL").withColumn("tried", F.expr("array_append(tried, endpoint)"))
+        endpoint = f"""CASE
+            WHEN {IS_TRANSIENT} AND size(filter(tried, name -> name = endpoint)) <= {self.retries} THEN endpoint
+            WHEN NOT array_contains(tried, fallback_endpoint) THEN fallback_endpoint END"""
+        return _redirected(failed, endpoint)
+
+
+def configured_client(workspace: Workspace, model: Model, resend: bool = False) -> ModelClient:
+    """A client with the caller, retries, wave size, fallback routes and guardrails of the session's settings."""
+    spark = workspace.spark
+    routes, terms = (spark.conf.get(name, None) for name in (models.FALLBACKS_SETTING, models.BLOCK_LIST_SETTING))
+    return ModelClient(
+        workspace,
+        model,
+        models.configured_caller(spark),
+        int(spark.conf.get(models.RETRIES_SETTING, "0")),
+        int(spark.conf.get(models.WAVE_SETTING, str(CALLS_PER_WAVE))),
+        spark.read.parquet(routes) if routes else None,
+        Guard(
+            WordLists(spark.read.parquet(terms), BLOCKED) if terms else None,
+            spark.conf.get(models.MASK_SETTING, "false").lower() == "true",
+        ),
+        resend,
+    )
+
+
+def _redirected(failed: DataFrame, endpoint: str) -> DataFrame:
+    """The next attempt at each request for which the expression names an endpoint."""
+    request_id = "xxhash64(first_id, attempt + 1) AS request_id"
+    kept = ("task", "request_body", "trace_id", "tried", *_REQUEST)
+    addressed = failed.selectExpr(request_id, f"{endpoint} AS endpoint", *kept).where("endpoint IS NOT NULL")
+    return addressed.withColumn("tried", F.expr("array_append(tried, endpoint)"))
+
+
+def _attempts(log: AppendLog, requests: DataFrame | None) -> DataFrame:
+    """The logged attempts at some requests. In a record without a ``first_id``, the trace is that id."""
+    return _among(log.read().withColumn("first_id", F.coalesce("first_id", "trace_id")), requests)
 
 
 def _among(attempts: DataFrame, requests: DataFrame | None) -> DataFrame:

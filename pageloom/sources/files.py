@@ -19,6 +19,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def for_arrow(spark: SparkSession, location: str) -> tuple[FileSystem, str]:
+    """The file system and path through which Python workers reach a location."""
+    hadoop_system, path = _locate(spark, location)
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", hadoop_system.makeQualified(path).toUri().toASCIIString()))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
@@ -61,9 +67,7 @@ def read_loose_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame
 
 def _files_spark_skips(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """Spark's readers pass over empty files and names that start with ``_`` or ``.``, which are keys too."""
-    hadoop_system, path = _locate(spark, folder)
-    uri = hadoop_system.makeQualified(path).toUri().toASCIIString()
-    file_system, base = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    file_system, base = for_arrow(spark, folder)
     skipped = [
         (info.base_name, info.mtime, None)
         for info in file_system.get_file_info(FileSelector(base))

@@ -21,10 +21,19 @@ from pageloom.sources.remote import Concurrency, call_per_row
 TIMEOUT_SECONDS = 120
 TIMED_OUT = "timeout"
 
+# The account of the governed jobs, where no setting names another.
+SERVICE_CALLER = 7_000_000_001
+
 # Session settings. Spark hides settings whose name holds "token" in its logs and plans.
 URL_SETTING = "spark.pageloom.model.url"
 TOKEN_SETTING = "spark.pageloom.model.token"
 ENDPOINT_SETTING = "spark.pageloom.model.endpoint"
+CALLER_SETTING = "spark.pageloom.model.caller"
+RETRIES_SETTING = "spark.pageloom.model.retries"
+WAVE_SETTING = "spark.pageloom.model.callsPerWave"
+FALLBACKS_SETTING = "spark.pageloom.model.fallbacks"
+BLOCK_LIST_SETTING = "spark.pageloom.model.blockList"
+MASK_SETTING = "spark.pageloom.model.mask"
 
 ANSWER = record(
     requested_at=TimestampType(), status_code=IntegerType(), response_body=TEXT, latency_ms=LongType(), error=TEXT
@@ -132,6 +141,12 @@ def configured_endpoint(spark: SparkSession, default: str) -> str:
     return spark.conf.get(ENDPOINT_SETTING, default)
 
 
+def configured_caller(spark: SparkSession, default: int | None = None) -> int | None:
+    """The account under which this session's calls are logged."""
+    caller = spark.conf.get(CALLER_SETTING, None)
+    return int(caller) if caller else default
+
+
 def model_or_rehearsal(spark: SparkSession, model: Model | None, stand_in: Model, default: str) -> tuple[Model, str]:
     """The given or configured model and the endpoint to call, or else the stand-in.
 

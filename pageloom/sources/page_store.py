@@ -13,9 +13,11 @@ from pageloom.schemas import TEXT, record
 from pageloom.session import checkpoint_and_measure, materialize
 from pageloom.sources.folders import KeyedFolder
 from pageloom.sources.remote import in_waves
+from pageloom.sources.scratch import Scratch
 from pageloom.sources.web import ANSWER, Web
 from pageloom.sources.workspace import Workspace
 
+PAGES_PER_WAVE = 1_000_000
 STORED_PAGE = StructType([*record(source_key=TEXT, url=TEXT, n_keys=LongType(), outcome=TEXT), *ANSWER])
 
 
@@ -30,18 +32,21 @@ class PageStore:
 
     workspace: Workspace
     web: Web
-    pages_per_wave: int = 10_000_000
+    pages_per_wave: int = PAGES_PER_WAVE
+    retry_failures: bool = False
 
     def fetch(self, listed: DataFrame, refresh: bool = False) -> DataFrame:
         """The stored answer for every ``source_key`` and non-null ``url``. A shared URL is requested once.
 
-        A page is requested if it is new, failed before or has another URL now, or with ``refresh``.
+        A page is requested if it is new or has another URL now, with ``retry_failures`` also if it failed
+        before, and with ``refresh`` in any case. A failure never replaces the HTML stored for the same URL.
         """
         folder = stored_pages(self.workspace)
         is_first_run = folder.is_new()
         pending = listed = listed.where("url IS NOT NULL")
         if not (is_first_run or refresh):
-            pending = listed.join(folder.read().where("outcome = 'fetched'"), ["source_key", "url"], "left_anti")
+            settled = folder.read().where("html IS NOT NULL" if self.retry_failures else "true")
+            pending = listed.join(settled, ["source_key", "url"], "left_anti")
         for wave in in_waves(pending, "url", self.pages_per_wave):
             self._fetch_wave(wave, folder, is_first_run)
         stored = folder.read()
@@ -63,8 +68,14 @@ class PageStore:
                 WHEN status_code >= 400 THEN 'http_error'
                 ELSE 'fetched' END AS outcome""",
         )
-        stored = folder.upsert(answers, keys_are_new)
-        if n_shared:
+        with Scratch(pages.sparkSession) as scratch:
+            stored = folder.upsert(answers, keys_are_new) if keys_are_new else scratch.table(answers)
             shared = stored.where("n_keys > 1").withColumnRenamed("source_key", "first_key")
-            copies = salted_join(pages, shared, "url", "source_key").where("source_key != first_key")
-            folder.upsert(copies, keys_are_new)
+            keys = pages.select("source_key", "url")
+            copies = salted_join(keys, shared, "url", "source_key").where("source_key != first_key")
+            if not keys_are_new:
+                answers, captured = stored.unionByName(copies), folder.read().where("html IS NOT NULL")
+                failures = answers.where("html IS NULL").join(captured, ["source_key", "url"], "left_anti")
+                folder.upsert(answers.where("html IS NOT NULL").unionByName(failures))
+            elif n_shared:
+                folder.upsert(copies, keys_are_new)

@@ -1,6 +1,6 @@
 """Stand-ins for a model, to rehearse a job without a network or a bill. None of them is a model.
 
-The first three are transports that answer and fail by a hash, so that a rehearsal of error handling is
+The first four are transports that answer and fail by a hash, so that a rehearsal of error handling is
 repeatable. The last two answer real tasks from markup rules and word lists, under their own names.
 """
 
@@ -44,19 +44,26 @@ def unreliable_endpoint(call: ChatCall) -> tuple[int, str]:
         return _failure(500, "server_error")
     if digest.startswith("1"):
         return _failure(429, "rate_limited")
-    return _answer(call, digest)
+    return _answer(call.body, digest)
 
 
 def patchy_endpoints(call: ChatCall) -> tuple[int, str]:
     """Each endpoint is unavailable for its own quarter of the requests."""
     digest = _digest(f"{call.endpoint}:{call.trace_id}")
-    return _failure(503, "unavailable") if digest[0] in "0123" else _answer(call, digest)
+    return _failure(503, "unavailable") if digest[0] in "0123" else _answer(call.body, digest)
 
 
 def signing_endpoint(call: ChatCall) -> tuple[int, str]:
     """Replies with its own name and the prompt's hash, but breaks on about one prompt in sixteen."""
-    digest = _digest(json.loads(call.body)["messages"][-1]["content"])
-    return _failure(500, "server_error") if digest.startswith("0") else _answer(call, f"{call.endpoint}:{digest}")
+    digest = _digest(prompt := _prompt(call))
+    return _failure(500, "server_error") if digest.startswith("0") else _answer(prompt, f"{call.endpoint}:{digest}")
+
+
+def patchy_extractors(call: ChatCall) -> tuple[int, str]:
+    """Each endpoint is unavailable for its own quarter of the pages, and gives the others a hash as their title."""
+    digest = _digest(f"{call.endpoint}:{_prompt(call)}")
+    document = json.dumps({"page_metadata": {"title": digest}})
+    return _failure(503, "unavailable") if digest[0] in "0123" else _answer(call.body, document)
 
 
 class MarkupStandIn:
@@ -94,6 +101,10 @@ class WordListStandIn:
         return _as_answers(matched.selectExpr(*calls.columns, f"CASE task {cases} END AS reply"), ENRICHER)
 
 
+def _prompt(call: ChatCall) -> str:
+    return json.loads(call.body)["messages"][-1]["content"]
+
+
 def _digest(value: str) -> str:
     return sha256(value.encode("utf-8")).hexdigest()
 
@@ -102,10 +113,10 @@ def _failure(status: int, code: str) -> tuple[int, str]:
     return status, json.dumps({"error": {"code": code}})
 
 
-def _answer(call: ChatCall, reply: str) -> tuple[int, str]:
+def _answer(billed: str, reply: str) -> tuple[int, str]:
     choice = {"index": 0, "message": {"role": "assistant", "content": reply}, "finish_reason": "stop"}
     usage = {
-        "prompt_tokens": math.ceil(len(call.body) / CHARACTERS_PER_TOKEN),
+        "prompt_tokens": math.ceil(len(billed) / CHARACTERS_PER_TOKEN),
         "completion_tokens": math.ceil(len(reply) / CHARACTERS_PER_TOKEN),
     }
     return 200, json.dumps({"model": "stand-in", "choices": [choice], "usage": usage})

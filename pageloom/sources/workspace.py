@@ -54,6 +54,16 @@ class Workspace:
             rows.write.saveAsTable(self.table_name(name), format="parquet", mode="overwrite", path=folder)
         return self.spark.table(self.table_name(name))
 
+    def has_table(self, name: str) -> bool:
+        return bool(self._versions(name).live())
+
+    def upsert_table(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Write a new version of a table in which ``rows`` replace or join those with their key."""
+        current = self.spark.read.parquet(self.path(f"tables/{name}/{self._versions(name).live()[-1]}"))
+        # Spark refuses to replace a table that a query reads. This drops the catalog entry and no file.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
+        return self.overwrite_table(name, current.join(rows, key, "left_anti").unionByName(rows))
+
     def keyed_folder(self, name: str, schema: StructType, *key: str) -> KeyedFolder:
         return KeyedFolder(self.spark, self.path(name), schema, key)
 

@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from pageloom.functions import chat, pii, prompts, text
 from pageloom.functions.sql_text import literal
 from pageloom.operators.word_lists import ENTITY, TOPIC, WordLists, best_label, of_list, phrases_json
-from pageloom.sources.models import LiveModel
+from pageloom.sources.call_journal import CallJournal, stated
+from pageloom.sources.models import LiveModel, configured_caller
+from pageloom.sources.remote import ROWS_PER_OUTPUT_BATCH
+from pageloom.sources.workspace import Workspace
 
 _CLASSIFY = "ai_classify(content STRING, labels ARRAY<STRING>)"
 _SUMMARIZE = f"ai_summarize(content STRING, max_words INT DEFAULT {text.SUMMARY_WORDS})"
@@ -48,48 +51,61 @@ def register_word_list_functions(lists: WordLists) -> None:
         _define(spark, _EXTRACT, phrases_json("labels", of_list(ENTITY, matches)))
 
 
-def register_query_function(spark: SparkSession, model: LiveModel) -> None:
+def register_query_function(
+    spark: SparkSession, model: LiveModel, workspace: Workspace | None = None, caller_id: int | None = None
+) -> None:
     """Register ``ai_query``. A null prompt makes no call, and a failed call gives null.
 
-    It suits ad hoc questions. Its calls are neither stored nor logged; a ``ModelClient`` does both.
+    Every call goes into the usage and payload logs of the workspace, by default a fresh one. Its caller is the
+    one that ``spark.pageloom.model.caller`` names at this moment, or else ``caller_id``.
     """
+    journal = CallJournal(workspace or Workspace.fresh(spark), configured_caller(spark, caller_id))
 
-    def ask(endpoint: str | None, prompt: str | None) -> str | None:
-        if endpoint is None or prompt is None:
-            return None
-        messages = [{"role": "user", "content": prompt}]
+    def ask(task: str, endpoint: str | None, instructions: str | None, content: str | None) -> dict:
+        if None in (endpoint, instructions, content):
+            return {}
+        messages = [{"role": "system", "content": instructions}] if instructions else []
+        messages.append({"role": "user", "content": content})
         body = json.dumps({"messages": messages, "temperature": chat.TEMPERATURE, "max_tokens": chat.MAX_TOKENS})
-        answer = model.call(None, endpoint, body)
-        return _reply(answer["response_body"]) if answer.get("status_code") == 200 else None
+        return {"task": task, "endpoint": endpoint, "request_body": body, **model.call(None, endpoint, body)}
 
-    def ai_query(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def ai_call(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         with ThreadPoolExecutor(model.concurrency.calls_per_task) as pool:
-            for endpoints, questions in batches:
-                yield pa.array(pool.map(ask, endpoints.to_pylist(), questions.to_pylist()), pa.string())
+            for columns in batches:
+                for start in range(0, len(columns[0]), ROWS_PER_OUTPUT_BATCH):
+                    arguments = (column.slice(start, ROWS_PER_OUTPUT_BATCH).to_pylist() for column in columns)
+                    calls = list(pool.map(ask, *arguments))
+                    journal.append([call for call in calls if call])
+                    yield pa.array(map(_reply, calls), pa.string())
 
     # Spark would copy a deterministic function into a filter on its result, and call the model twice.
-    spark.udf.register("ai_query", F.arrow_udf(ai_query, "string").asNondeterministic())
-
-
-def register_model_functions(spark: SparkSession, model: LiveModel, endpoint: str) -> None:
-    """Register all four ``ai_`` functions on a model. The three fixed tasks go to ``endpoint``."""
-    register_query_function(spark, model)
+    spark.udf.register("ai_call", F.arrow_udf(ai_call, "string").asNondeterministic())
+    _define(spark, "ai_query(endpoint STRING, prompt STRING)", "ai_call('query', endpoint, '', prompt)")
+
+
+def register_model_functions(
+    spark: SparkSession,
+    model: LiveModel,
+    endpoint: str,
+    workspace: Workspace | None = None,
+    caller_id: int | None = None,
+) -> None:
+    """Register all four ``ai_`` functions on a model, logged alike. The three fixed tasks go to ``endpoint``."""
+    register_query_function(spark, model, workspace, caller_id)
     tasks = {
-        _CLASSIFY: prompts.classification("labels"),
-        _SUMMARIZE: prompts.summarization("max_words"),
-        _EXTRACT: prompts.entity_extraction("labels"),
+        "classify": (_CLASSIFY, prompts.classification("labels")),
+        "summarize": (_SUMMARIZE, prompts.summarization("max_words")),
+        "extract_entities": (_EXTRACT, prompts.entity_extraction("labels")),
     }
-    for signature, instructions in tasks.items():
-        _define(spark, signature, rf"ai_query({literal(endpoint)}, concat({instructions}, '\n\n', content))")
+    for task, (signature, instructions) in tasks.items():
+        _define(spark, signature, f"ai_call('{task}', {literal(endpoint)}, {instructions}, content)")
 
 
 def _define(spark: SparkSession, signature: str, expression: str) -> None:
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS STRING RETURN {expression}")
 
 
-def _reply(response_body: str) -> str | None:
-    try:
-        content = json.loads(response_body)["choices"][0]["message"]["content"]
-    except (ValueError, LookupError, TypeError):
+def _reply(call: dict) -> str | None:
+    if call.get("status_code") != 200:
         return None
-    return content if isinstance(content, str) else None
+    return stated(call["response_body"], str, "choices", 0, "message", "content")

@@ -3,8 +3,6 @@
 import json
 import re
 
-import pytest
-
 from pageloom import sql_functions
 from pageloom.functions import text
 from pageloom.operators.enrichment import ENRICHED, page_matches
@@ -27,8 +25,18 @@ def test_long_lists_are_joined_with_the_same_result(spark, data_dir):
     assert "Exchange" not in plan_of(by_expression) and "Join" in plan_of(by_join)
     assert_same_rows(by_join, rows_of(by_expression))
     assert_same_rows(filter_requests(payloads, joined), rows_of(filter_requests(payloads, inlined)))
-    with pytest.raises(ValueError, match="with_matches"):
-        joined.matches("words")
+    looked_up = docs.selectExpr("source_key", f"sort_array({joined.matches(text.words(text.PAGE_TEXT))}) AS matches")
+    assert_same_rows(looked_up, rows_of(by_expression))
+
+
+def test_sql_functions_take_any_number_of_terms_and_topics(spark, tmp_path):
+    terms = [dict(list_name=TOPIC, term=f"term {i}", term_label=f"topic {i % 600}") for i in range(25_000)]
+    add_rows(tmp_path, "watch_terms", [*terms, dict(list_name=ENTITY, term="Ada Quill", term_label="person")])
+    body = {"sections": [{"body_text": "Term 24599, term 599 and term 3, says Ada Quill. Term"}]}
+    add_rows(tmp_path, "page_docs", [{"source_key": "a", "content_body": body}, {"source_key": "b"}])
+    pages = by_key(enrichment.enrich_with_sql(spark, str(tmp_path)))
+    assert (pages["a"]["topic"], pages["b"]["topic"]) == ("topic 599", None)
+    assert json.loads(pages["a"]["entities_json"])["person"] == ["ada quill"]
 
 
 def test_many_terms_with_one_first_word_and_a_text_full_of_it(spark):
@@ -66,7 +74,7 @@ def test_a_filter_on_the_answer_causes_no_second_call(spark, tmp_path):
     tally = Tally(tmp_path)
 
     def transport(call):
-        prompt = json.loads(call.body)["messages"][0]["content"]
+        prompt = "".join(message["content"] for message in json.loads(call.body)["messages"])
         tally.add([call.endpoint, prompt[-1]])
         return {"1": (500, "{}"), "2": (200, "not json")}.get(prompt[-1], (200, chat_response(prompt)))
 
@@ -111,8 +119,8 @@ def test_untidy_model_replies(spark, workspace, tmp_path):
     assert sorted(enriched.select("source_key", "enriched_by", "topic", "summary", "entities").collect()) == [
         ("a", "small", "data security", "Data Security.", ["person:ada quill"]),
         ("b", "small", None, "Well, it depends.", []),
-        ("c", None, None, None, []),
-        ("d", None, None, None, []),
+        ("c", None, None, None, None),
+        ("d", None, None, None, None),
     ]
     analyses = by_key(enrichment.model_value_propositions(spark, str(tmp_path), workspace, LiveModel(transport)))
     assert analyses["b"]["value_proposition"] == analyses["b"]["competitive_analysis"] == "Well, it depends."
@@ -144,4 +152,4 @@ def test_the_redacted_log_is_valid_json_and_withholds_the_rest(spark, workspace,
     assert json.loads(log[1]["request_body"]) == {"messages": [{"role": "user", "content": "Mail\n[EMAIL]"}]}
     assert json.loads(log[2]["response_body"]) == json.loads(chat_response("Call [PHONE]"))
     assert log[1]["response_body"] is None
-    assert workspace.table("withheld_payloads").collect() == [(1, "response")]
+    assert sorted(workspace.table("withheld_payloads").collect()) == [(1, "request"), (1, "response")]

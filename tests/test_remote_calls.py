@@ -16,7 +16,7 @@ from pageloom.plans import extraction, markup
 from pageloom.sources import models
 from pageloom.sources.call_logs import ModelClient, payload_log, usage_log
 from pageloom.sources.models import HttpTransport, LiveModel
-from pageloom.sources.page_store import PageStore
+from pageloom.sources.page_store import PageStore, stored_pages
 from pageloom.sources.remote import Concurrency
 from pageloom.sources.web import HttpWeb
 from tests.support import Tally, add_rows, assert_same_rows, at, by_key, chat_response, rows_of, table, table_rows
@@ -179,11 +179,13 @@ def test_the_whole_flow_pays_only_for_what_changed(spark, workspace, tmp_path):
         ("no url", "fetch_failed", "no_url"),
         ("prose", "bad_json", "invalid"),
     ]
-    assert fetched.entries() == ["a", "b", "busy", "gone", "gone", "prose"]
+    assert fetched.entries() == ["a", "b", "busy", "gone", "prose"]
     assert asked.entries() == ["First", "First", "Second", "busy", "prose"]
 
     site["b"] = "Changed"
+    del site["a"]
     _, refreshed = run(refresh=True)
+    assert {by_key(stored_pages(workspace).read())[key]["html"] for key in ("a", "twin")} == {"First"}
     assert (refreshed["b"]["title"], refreshed["a"]) == ("Changed", pages["a"])
     assert asked.entries() == ["Changed", "First", "First", "Second", "busy", "prose"]
 
