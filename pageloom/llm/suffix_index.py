@@ -25,7 +25,8 @@ from pageloom.llm.batches import MEGABYTE, as_bytes, portions, whole_groups
 from pageloom.llm.spans import by_document, cut_out, with_content
 from pageloom.llm.suffixes import Matching
 from pageloom.llm.texts import KEY, keyed_texts
-from pageloom.session import checkpoint, checkpoint_and_measure, materialize, scratch_path, shuffle_partitions
+from pageloom.operators.joins import with_group_total
+from pageloom.session import checkpoint_and_measure, materialize, scratch_path, shuffle_partitions
 from pageloom.sources import files
 from pageloom.sources.buckets import read_bucketed, write_bucketed
 from pageloom.sources.folders import ADDITIONS, Batches
@@ -88,7 +89,9 @@ class SuffixIndex:
             matches.withColumn("head", F.xxhash64("head")).write.parquet(
                 f"{self.folder}/{batch}/matches", compression="zstd"
             )
-            merged = _merge([array, *(older[name] for name in absorbed)])
+            for name in absorbed[:-1]:
+                array = scratch.bucketed(_merge(array, older[name]), "head", self.n_buckets)
+            merged = _merge(array, older[absorbed[-1]]) if absorbed else array.dropDuplicates(["head"])
             write_bucketed(merged, f"{self.folder}/{batch}/level", "head", self.n_buckets)
         self._added.add(batch)
         for name in self._added.intersection(absorbed):
@@ -170,21 +173,25 @@ class SuffixIndex:
     def _repeated_windows(self, pieces: DataFrame) -> DataFrame:
         """The windows of these pieces that occur twice, found by 128-bit digests that spread over all tasks."""
         list_windows = partial(_list_windows, self.matching.length)
-        windows = materialize(pieces.mapInArrow(list_windows, f"{KEY}, start bigint, digest binary"))
-        repeated = checkpoint(windows.groupBy("digest").count().where("count > 1"))
-        end = f"start + {self.matching.length} AS end"
-        return windows.join(repeated, "digest", "left_semi").selectExpr("key", "start", end)
+        windows = pieces.repartition("key").mapInArrow(list_windows, f"{KEY}, start bigint, digest binary")
+        counted = with_group_total(windows, "digest", "key, start", "sum", "1", "n_places")
+        return counted.where("n_places > 1").selectExpr("key", "start", f"start + {self.matching.length} AS end")
+
+
+def _side_by_side(array: DataFrame, level: DataFrame, how: str) -> DataFrame:
+    """Walk two suffix arrays in step, and pair the ``new`` and the ``old`` suffix of each head."""
+    new, old = (side.select("head", F.struct("*").alias(name)) for side, name in ((array, "new"), (level, "old")))
+    return new.join(old.hint("merge"), "head", how)
 
 
 def _merge_scan(array: DataFrame, level: DataFrame) -> DataFrame:
     """The suffixes of both arrays whose head is in the other."""
-    new, old = (side.select("head", F.struct("*").alias(name)) for side, name in ((array, "new"), (level, "old")))
-    return new.join(old.hint("merge"), "head").select(F.inline(F.array("new", "old")))
+    return _side_by_side(array, level, "inner").select(F.inline(F.array("new", "old")))
 
 
-def _merge(arrays: Sequence[DataFrame]) -> DataFrame:
+def _merge(array: DataFrame, level: DataFrame) -> DataFrame:
     """One suffix per head. Those left out are on record as matches, so later batches need not meet them."""
-    return reduce(DataFrame.union, arrays).dropDuplicates(["head"])
+    return _side_by_side(array, level, "full").select(F.coalesce("old", "new").alias("suffix")).select("suffix.*")
 
 
 def _choose_suffixes(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,7 +63,7 @@ def test_levels_merge_like_a_binary_counter_and_survive_reopening(spark, tmp_pat
     assert found(index.remove_repeats(documents(spark, rows))) == in_order(brute_force(rows, 16))
 
     levels = [index._level(batch) for batch in index.levels().values()]
-    assert "Exchange" not in plan_of(suffix_index._merge_scan(*levels))
+    assert "Exchange" not in plan_of(suffix_index._merge_scan(*levels)) + plan_of(suffix_index._merge(*levels))
     for file in levels[1].inputFiles():
         heads = [row["head"] for row in spark.read.parquet(file).collect()]
         assert heads == sorted(set(heads))
