@@ -117,7 +117,9 @@ def extract_with_model(
     return staged, failures, messages.drop("message").join(calls.select("source_key", "trace_id"), "source_key", "left")
 
 
-def ask_about_pages(docs: DataFrame, client: ModelClient, endpoint: str, tasks: Mapping[str, str]) -> DataFrame:
+def ask_about_pages(
+    docs: DataFrame, client: ModelClient, endpoint: str, tasks: Mapping[str, str], *kept: str
+) -> DataFrame:
     """Every page with a model's reply to each task about its text. Personal data is always masked.
 
     Pages without words make no call. Blocked pages and unanswered tasks are quarantined as ``questions``.
@@ -130,12 +132,13 @@ def ask_about_pages(docs: DataFrame, client: ModelClient, endpoint: str, tasks:
     )
     unanswered = failed.unionByName(guard.blocked(messages), allowMissingColumns=True)
     client.workspace.quarantine("questions", unanswered, *unanswered.columns)
-    return model_enrichment.pages_with_answers(docs, calls, tasks)
+    return model_enrichment.pages_with_answers(docs, calls, tasks, *kept)
 
 
 def enrich_with_model(docs: DataFrame, client: ModelClient, endpoint: str, topics: Sequence[str]) -> DataFrame:
     """Rows of the enriched table, with one of ``topics``, a summary, entities and competitors from a model."""
-    answered = ask_about_pages(docs, client, endpoint, model_enrichment.enrichment_tasks(topics))
+    tasks = model_enrichment.enrichment_tasks(topics)
+    answered = ask_about_pages(docs, client, endpoint, tasks, model_enrichment.HAS_WORDS)
     return model_enrichment.enriched_from_answers(answered, topics)
 
 

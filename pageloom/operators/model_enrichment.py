@@ -20,6 +20,8 @@ LIST_COMPETITORS = "list_competitors"
 VALUE_PROPOSITION = "value_proposition"
 COMPETITIVE_ANALYSIS = "competitive_analysis"
 
+HAS_WORDS = f"{text.has_words(text.PAGE_TEXT)} AS has_words"
+
 ANALYSIS_TASKS = {
     VALUE_PROPOSITION: literal(prompts.VALUE_PROPOSITION),
     COMPETITIVE_ANALYSIS: literal(prompts.COMPETITIVE_ANALYSIS),
@@ -43,7 +45,7 @@ def page_requests(messages: DataFrame, endpoint: str, tasks: Mapping[str, str])
     return as_requests(per_task, endpoint, "task", chat.request_body("message", "instructions"))
 
 
-def pages_with_answers(docs: DataFrame, calls: DataFrame, tasks: Iterable[str]) -> DataFrame:
+def pages_with_answers(docs: DataFrame, calls: DataFrame, tasks: Iterable[str], *kept: str) -> DataFrame:
     """Every page with the model that answered and one reply per task, null if there was no call or it failed."""
     answered = calls.where("status_code = 200")
     responses = with_computed(answered, response=strict_json.read_object("response_body", chat.RESPONSE))
@@ -52,18 +54,18 @@ def pages_with_answers(docs: DataFrame, calls: DataFrame, tasks: Iterable[str])
         F.expr("max(coalesce(response.model, endpoint)) AS enriched_by"),
         *(F.expr(f"max({reply}) FILTER (WHERE task = {literal(task)}) AS {task}") for task in tasks),
     )
-    return docs.selectExpr(*PAGE_COLUMNS).join(answers, "source_key", "left")
+    return docs.selectExpr(*PAGE_COLUMNS, *kept).join(answers, "source_key", "left")
 
 
 def enriched_from_answers(answered: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """The enriched table, in the same form as from word lists.
+    """The enriched table, in the same form as from word lists, from pages with answers and ``HAS_WORDS``.
 
     A question without an answer gives null. An answer off the format names no topic and no entity.
     """
     topic = f"get(filter({_texts(topics)}, topic -> {text.words('topic')} = {text.words(CLASSIFY)}), 0)"
     entity = f"concat(entry.key, ':', {text.joined(text.words('name'))})"
     return answered.selectExpr(
-        f"* EXCEPT ({', '.join(enrichment_tasks(topics))})",
+        f"* EXCEPT (has_words, {', '.join(enrichment_tasks(topics))})",
         f"{topic} AS topic",
         f"{text.collapse(SUMMARIZE)} AS summary",
         f"{_names(EXTRACT_ENTITIES, entity)} AS entities",
@@ -80,4 +82,5 @@ def _names(reply: str, shown_as: str) -> str:
     by_label = strict_json.read_value(chat.unfenced(reply), "MAP<STRING, ARRAY<STRING>>")
     entries = f"filter(map_entries({by_label}), entry -> entry.value IS NOT NULL)"
     names = f"flatten(transform({entries}, entry -> transform(entry.value, name -> {shown_as})))"
-    return f"if({reply} IS NULL, NULL, coalesce(sort_array(array_distinct(array_compact({names}))), array()))"
+    found = f"coalesce(sort_array(array_distinct(array_compact({names}))), array())"
+    return f"if(has_words AND {reply} IS NULL, NULL, {found})"

@@ -74,7 +74,8 @@ class PageStore:
             keys = pages.select("source_key", "url")
             copies = salted_join(keys, shared, "url", "source_key").where("source_key != first_key")
             if not keys_are_new:
-                answers, captured = stored.unionByName(copies), folder.read().where("html IS NOT NULL")
+                answers = stored.unionByName(copies.drop("first_key"))
+                captured = folder.read().where("html IS NOT NULL")
                 failures = answers.where("html IS NULL").join(captured, ["source_key", "url"], "left_anti")
                 folder.upsert(answers.where("html IS NOT NULL").unionByName(failures))
             elif n_shared:
