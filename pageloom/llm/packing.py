@@ -34,7 +34,8 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY) -> D
     or repeated. Other columns are ignored.
     """
     columns = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(partial(_cut, encoder, capacity), columns)
+    cut = partial(_cut, encoder.for_job(docs.sparkSession), capacity)
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, columns)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PIECES) -> DataFrame:

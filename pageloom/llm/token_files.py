@@ -103,7 +103,7 @@ def write_token_files(
     # Texts are sorted before they are encoded, as they are no larger than their ids and cheap to sample.
     order = ("unnamed", "doc_id", "text_hash")
     ranges = keyed_texts(docs).select("key.*", "text").repartitionByRange(n_files or shuffle_partitions(spark), *order)
-    write = partial(_write_file, folder, encoder, layout, schema)
+    write = partial(_write_file, folder, encoder.for_job(spark), layout, schema)
     written = ranges.sortWithinPartitions(*order).mapInArrow(write, _FILE).toArrow().sort_by("file")
     starts = pc.subtract(pc.cumulative_sum(written["n_tokens"]), written["n_tokens"])
     spark.createDataFrame(written.append_column("start", starts)).coalesce(1).write.parquet(f"{folder}/manifest")

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from pageloom.llm.batches import MEGABYTE, as_bytes, portions
@@ -18,7 +20,7 @@ from pageloom.llm.texts import split_words
 
 ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_AT_ONCE = 5_000
 _PROBE = b" It's  one\ttwo,\n\n34 five.\r\nSix "
 
@@ -34,6 +36,7 @@ class Encoder:
     definition: str
     end_id: int
     by_word: bool = False
+    memory: Broadcast[dict[bytes, bytes]] | None = None
 
     @classmethod
     def load(cls, name: str, end_id: int, by_word: bool = False, folder: str | None = None) -> Encoder:
@@ -45,6 +48,10 @@ class Encoder:
                 raise ValueError(f"{name} encodes white space, so it cannot be applied word by word.")
         return encoder
 
+    def for_job(self, spark: SparkSession) -> Encoder:
+        """A copy that remembers words from task to task. Each Python worker fills its own copy of the broadcast."""
+        return replace(self, memory=spark.sparkContext.broadcast({}))
+
     def largest_id(self) -> int:
         return max(self.end_id, *self._tokenizer().get_vocab().values())
 
@@ -52,7 +59,8 @@ class Encoder:
         """For one portion of the rows after another, their ``doc_id`` and the ids of their ``text``. Null is empty."""
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, known, end = None, {}, struct.pack("<I", self.end_id)
+        known = self.memory.value if self.memory else {}
+        tokenizer, end = None, struct.pack("<I", self.end_id)
         n_bytes = 2 * MEGABYTE if self.by_word else MEGABYTE // 4
         for rows in (batch[portion] for batch in batches for portion in portions(batch["text"], n_bytes)):
             tokenizer, texts = tokenizer or self._tokenizer(), rows["text"]
