@@ -39,7 +39,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text, none for a null."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

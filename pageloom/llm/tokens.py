@@ -6,6 +6,7 @@ import os
 import struct
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,8 @@ from pageloom.llm.texts import split_words
 ID = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_AT_ONCE = 5_000
+_WORDS_AT_ONCE = 200
+_SEPARATOR = b" ~ "
 _PROBE = b" It's  one\ttwo,\n\n34 five.\r\nSix "
 
 
@@ -79,15 +81,25 @@ def _encode(tokenizer: Tokenizer, texts: Sequence[bytes]) -> list[bytes]:
     return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
 
 
+def _encode_words(tokenizer: Tokenizer, words: Sequence[bytes]) -> list[bytes]:
+    """Words are encoded faster as one text with separators, which works unless a word yields the separator's id."""
+    separator, joined = _encode(tokenizer, [_SEPARATOR, _SEPARATOR.join(words)])
+    cuts = np.flatnonzero(np.frombuffer(joined, ID) == int.from_bytes(separator[: ID.itemsize], "little"))
+    if len(separator) != ID.itemsize or len(cuts) != len(words) - 1:
+        return _encode(tokenizer, words)
+    bounds = [-ID.itemsize, *(cuts * ID.itemsize).tolist(), len(joined)]
+    return [joined[start + ID.itemsize : end] for start, end in pairwise(bounds)]
+
+
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[bytes, bytes]) -> list[bytes]:
     if len(known) > _REMEMBERED_WORDS:
         known.clear()
     words = split_words(texts)
-    vocabulary = as_bytes(words.vocabulary)
-    unknown = [word for word in vocabulary if word not in known]
+    remembered = pa.array(list(map(known.get, as_bytes(words.vocabulary))), pa.large_binary())
+    unknown, encoded = as_bytes(words.vocabulary.filter(remembered.is_null())), []
     for start in range(0, len(unknown), _WORDS_AT_ONCE):
-        some = unknown[start : start + _WORDS_AT_ONCE]
-        known.update(zip(some, _encode(tokenizer, some)))
-    ids = pa.array([known[word] for word in vocabulary], pa.large_binary()).take(words.ids)
+        encoded += _encode_words(tokenizer, unknown[start : start + _WORDS_AT_ONCE])
+    known.update(zip(unknown, encoded))
+    ids = pc.replace_with_mask(remembered, remembered.is_null(), pa.array(encoded, pa.large_binary())).take(words.ids)
     by_text = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(words.counts)), ids)
     return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()

@@ -39,6 +39,11 @@ def test_encoding_word_by_word_changes_no_id(encoder, ids_of, texts):
     assert found == [[*ids_of(text), 1] for text in texts]
 
 
+def test_words_that_hold_the_separator(encoder, ids_of):
+    ((_, encoded),) = encoder.encode([pa.record_batch({"doc_id": [1], "text": ["a ~ b~ ~c ~~"]})])
+    assert np.frombuffer(encoded[0], ID).tolist() == [*ids_of("a ~ b~ ~c ~~"), 1]
+
+
 def test_awkward_rows_and_random_access_without_copies(spark, tmp_path, encoder, ids_of):
     rows = awkward_rows() + [(number, prose(number, number)) for number in range(40)]
     folder, layout = tmp_path / "token files", Layout(sequence_length=16, batch_sequences=5, pad_id=9)
