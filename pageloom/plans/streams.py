@@ -60,13 +60,18 @@ def stream_rate_limit_alerts(spark: SparkSession, data_dir: str, workspace: Work
     return usage.alert_table(workspace).read()
 
 
-def stream_payload_audit(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Match usage and payload records as both logs arrive, building the audit trail live."""
+def stream_payload_audit(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, dates_agree: bool = False
+) -> DataFrame:
+    """Match usage and payload records as both logs arrive, building the audit trail live.
+
+    Set ``dates_agree`` if both logs give a call the same start time. No batch then reads other dates than its own.
+    """
     workspace = workspace or Workspace.fresh(spark)
     records, payloads = (stream_table(spark, data_dir, name) for name in ("gateway_usage", "gateway_payloads"))
-    wait_for(audit.start_payload_audit(records, payloads, workspace))
+    wait_for(audit.start_payload_audit(records, payloads, workspace, dates_agree=dates_agree))
     return audit.audit_table(workspace).read().selectExpr(
-        "* EXCEPT (request_body, response_body)",
+        "* EXCEPT (request_body, response_body, call_date)",
         "bigint(length(request_body)) AS request_chars",
         "bigint(length(response_body)) AS response_chars",
     )

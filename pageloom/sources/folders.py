@@ -145,9 +145,15 @@ class KeyedFolder:
     def read(self) -> DataFrame:
         return self._resolve(self.batches.live())
 
-    def tidy(self) -> None:
-        """Call after each of many small writes, to keep reading cheap."""
-        self.batches.tidy(lambda: self._write(self._resolve(self.batches.live()[1:]), FOLDED), self.compact)
+    def tidy(self, keep: str = "true") -> None:
+        """Call after each of many small writes, to keep reading cheap.
+
+        Rows that fail the condition ``keep`` only mark their key as gone, and go when all batches are folded.
+        """
+        self.batches.tidy(
+            fold=lambda: self._write(self._resolve(self.batches.live()[1:]), FOLDED),
+            compact=lambda: self.replace(self.read().where(keep)),
+        )
 
     def _resolve(self, live: Sequence[str]) -> DataFrame:
         rows = self._scan(live)

@@ -2,59 +2,101 @@
 
 Either record of a call may come first, and by any margin, so no watermark could ever evict the state of
 a stream-stream join, and that state would hold every request and response body for good. Here records
-wait in Parquet instead. A batch looks only at the range of request ids that it brought, which skips
-nearly all files when ids grow with time and is still exact when they do not.
+wait in Parquet instead. Usage records and matched calls are partitioned by the date of the call, so that
+a batch reads the dates that it touches, and bodies stop waiting once they are matched.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from pageloom.session import checkpoint, checkpoint_and_measure, run_together
-from pageloom.sources.folders import AppendLog
+from pageloom.operators.usage import CALL_DATE
+from pageloom.session import checkpoint, checkpoint_and_measure
+from pageloom.sources.folders import AppendLog, KeyedFolder
 from pageloom.sources.workspace import Workspace
 from pageloom.streaming.running import start
 
 _CALL = ("caller_id", "endpoint", "model_name", "status_code")
 _BODIES = ("request_body", "response_body")
+_KEY = ["request_id"]
+_DATE = "call_date"
+_HAS_USAGE = "used_at IS NOT NULL"
+_HAS_PAYLOAD = "sent_at IS NOT NULL"
 
 AUDIT = """request_id bigint, caller_id bigint, endpoint string, model_name string, status_code int,
-    complete_at timestamp, request_body string, response_body string"""
+    complete_at timestamp, request_body string, response_body string, call_date date"""
+WAITING = "request_id bigint, sent_at timestamp, request_body string, response_body string, call_date date"
 
 
 def audit_table(workspace: Workspace) -> AppendLog:
-    return AppendLog(workspace.spark, workspace.path("payload_audit/matched"), AUDIT, ["request_id"])
+    return AppendLog(workspace.spark, workspace.path("payload_audit/matched"), AUDIT, _KEY, _DATE)
+
+
+def waiting_payloads(workspace: Workspace) -> DataFrame:
+    """The payload records whose usage record has not arrived."""
+    return _waiting_room(workspace).read().where(_HAS_PAYLOAD)
 
 
 def start_payload_audit(
-    usage: DataFrame, payloads: DataFrame, workspace: Workspace, every: str | None = None
+    usage: DataFrame, payloads: DataFrame, workspace: Workspace, every: str | None = None, dates_agree: bool = False
 ) -> StreamingQuery:
-    """Append each call to ``audit_table`` once, with both bodies, as soon as both logs have it."""
-    used = usage.selectExpr("request_id", "logged_at AS used_at", *_CALL)
-    sent = payloads.selectExpr("request_id", "logged_at AS sent_at", *_BODIES)
-    audit = audit_table(workspace)
-    # Repeats in these two do no harm, so a batch that runs again simply appends again.
-    seen_usage = AppendLog(workspace.spark, workspace.path("payload_audit/usage"), used.schema, ["request_id"])
-    waiting = AppendLog(workspace.spark, workspace.path("payload_audit/waiting"), sent.schema, ["request_id"])
+    """Append each call to ``audit_table`` once, with both bodies, as soon as both logs have it.
+
+    A new payload without a usage record on its own date is looked up once under all dates. That search is
+    spared if ``dates_agree``: both logs give a call the same ``requested_at``, as those of this library do.
+    """
+    used = usage.selectExpr("request_id", "logged_at AS used_at", *_CALL, CALL_DATE)
+    sent = payloads.selectExpr("request_id", "logged_at AS sent_at", *_BODIES, CALL_DATE)
+    audit, waiting = audit_table(workspace), _waiting_room(workspace)
+    # Repeats do no harm here, so a batch that runs again simply appends again.
+    seen_usage = AppendLog(workspace.spark, workspace.path("payload_audit/usage"), used.schema, _KEY, _DATE)
+
+    def look_up(arrived: DataFrame) -> DataFrame:
+        paired = _with_usage(arrived, seen_usage.read().where(_on_dates_of(arrived)))
+        if dates_agree:
+            return paired
+        id_if_alone = f"if({_HAS_USAGE}, NULL, request_id)"
+        paired, low, high = checkpoint_and_measure(paired, f"min({id_if_alone})", f"max({id_if_alone})")
+        if low is None:
+            return paired
+        alone = paired.where(f"NOT {_HAS_USAGE}").select(sent.columns)
+        in_range = seen_usage.read().where(F.col("request_id").between(low, high))
+        return paired.where(_HAS_USAGE).union(_with_usage(alone, in_range))
 
     def match(batch: DataFrame, _: int) -> None:
-        batch, low, high = checkpoint_and_measure(batch, "min(request_id)", "max(request_id)")
-        in_range = F.col("request_id").between(low, high)
-        seen_usage.append(batch.where("used_at IS NOT NULL").select(used.columns))
+        batch = checkpoint(batch)
+        new_usage = batch.where(_HAS_USAGE).select(used.columns)
+        seen_usage.append(new_usage.hint("rebalance", _DATE))
+
+        arrived = look_up(batch.where(_HAS_PAYLOAD).select(sent.columns))
+        released = _with_usage(waiting_payloads(workspace), new_usage).where(_HAS_USAGE)
+        paired = checkpoint(arrived.selectExpr("*", "false AS waited").union(released.selectExpr("*", "true")))
 
-        arrived = batch.where("sent_at IS NOT NULL").selectExpr(*sent.columns, "true AS is_new")
-        waited = waiting.read().where(in_range).selectExpr("*", "false AS is_new")
-        candidates = audit.missing(arrived.union(waited).dropDuplicates(["request_id"]), in_range)
-        paired = checkpoint(candidates.join(seen_usage.read().where(in_range).distinct(), "request_id", "left"))
+        complete = paired.where(_HAS_USAGE).selectExpr(
+            "request_id", *_CALL, "greatest(used_at, sent_at) AS complete_at", *_BODIES, _DATE
+        )
+        audit.append(audit.missing(complete.dropDuplicates(_KEY), _on_dates_of(complete)))
 
-        complete = paired.where("used_at IS NOT NULL")
-        matched = complete.selectExpr("request_id", *_CALL, "greatest(used_at, sent_at) AS complete_at", *_BODIES)
-        early = paired.where("used_at IS NULL AND is_new").select(sent.columns)
-        run_together(workspace.spark, partial(audit.append, matched), partial(waiting.append, early))
+        # Bodies give way to a bare id only after the audit table has them, so a stop in between loses none.
+        early = paired.where(f"NOT {_HAS_USAGE}").select(sent.columns).dropDuplicates(_KEY)
+        waiting.upsert(early.unionByName(paired.where("waited").select(_KEY), allowMissingColumns=True))
+        waiting.tidy(keep=_HAS_PAYLOAD)
 
     both = used.unionByName(sent, allowMissingColumns=True)
     return start(both.writeStream.foreachBatch(match), workspace, "payload_audit", every)
+
+
+def _waiting_room(workspace: Workspace) -> KeyedFolder:
+    return KeyedFolder(workspace.spark, workspace.path("payload_audit/waiting"), StructType.fromDDL(WAITING), _KEY)
+
+
+def _with_usage(payloads: DataFrame, usage: DataFrame) -> DataFrame:
+    return payloads.join(usage.drop(_DATE).distinct(), _KEY, "left")
+
+
+def _on_dates_of(rows: DataFrame) -> Column:
+    """A filter that prunes partitions. One value per calendar day is gathered for it."""
+    return F.col(_DATE).isin([date for (date,) in rows.select(_DATE).distinct().collect()])

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from pageloom.plans import plain_sql, streams, tables
+from pageloom.sources import folders
 from pageloom.sources.tables import stream_table
-from pageloom.streaming import usage
+from pageloom.streaming import audit, usage
 from tests.support import add_rows, assert_same_rows, at, run_sql, table, table_rows
 
 STREAMED_TABLES = {
@@ -94,3 +95,44 @@ def test_a_running_stream_counts_a_record_once_however_late(spark, workspace, tm
         query.stop()
     expected = [{"hour_start": at(hour * 3600), "n_calls": n} for hour, n in ((0, 2), (99, 1), (100, 1))]
     assert_same_rows(usage.hourly_table(workspace).read().select("hour_start", "n_calls"), expected)
+
+
+def log_calls(folder, used, sent):
+    """Add to both logs the calls given as the day of each request id."""
+    for name, days in (("gateway_usage", used), ("gateway_payloads", sent)):
+        rows = [{"request_id": i, "requested_at": at(day * 86400), "logged_at": at(0)} for i, day in days.items()]
+        add_rows(folder, name, rows)
+
+
+def request_ids(rows):
+    return sorted(row.request_id for row in rows.collect())
+
+
+def test_payloads_stop_waiting_once_matched_even_if_the_logs_disagree_on_dates(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "MAX_LIVE_BATCHES", 1)
+    monkeypatch.setattr(folders, "WRITES_PER_COMPACTION", 1)
+    log_calls(tmp_path, used={1: 0}, sent={2: 0, 3: 0})
+    assert request_ids(streams.stream_payload_audit(spark, str(tmp_path), workspace)) == []
+    assert request_ids(audit.waiting_payloads(workspace)) == [2, 3]
+
+    log_calls(tmp_path, used={2: 9}, sent={1: 5, 2: 0})
+    assert request_ids(streams.stream_payload_audit(spark, str(tmp_path), workspace)) == [1, 2]
+    assert request_ids(audit.waiting_payloads(workspace)) == [3]
+
+    log_calls(tmp_path, used={4: 7}, sent={4: 8})
+    assert request_ids(streams.stream_payload_audit(spark, str(tmp_path), workspace)) == [1, 2, 4]
+
+
+@pytest.mark.parametrize("dates_agree, early", [(False, {}), (True, {7: 1})])
+def test_the_audit_reads_only_the_dates_of_a_batch_whatever_the_ids(spark, workspace, tmp_path, dates_agree, early):
+    log_calls(tmp_path, used={5: 0, 9: 1}, sent={5: 0, 1: 1})
+    streams.stream_payload_audit(spark, str(tmp_path), workspace, dates_agree)
+    first_day = list(Path(workspace.root).glob("payload_audit/*/call_date=2025-03-03/*.parquet"))
+    assert {file.parts[-3] for file in first_day} == {"matched", "usage"}
+    # Corrupted for the test, so that a batch that reads the first day fails.
+    for file in first_day:
+        file.write_bytes(b"unreadable")
+
+    log_calls(tmp_path, used={1: 1}, sent={9: 1, **early})
+    streams.stream_payload_audit(spark, str(tmp_path), workspace, dates_agree)
+    assert request_ids(audit.audit_table(workspace).read().where("call_date = DATE '2025-03-04'")) == [1, 9]
