@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageloom.session import scratch_path
+
 LOOSE_FILES = "file_name string, modified_at timestamp, content binary"
+NAMES_AT_ONCE = 100_000
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -21,8 +25,7 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 def for_arrow(spark: SparkSession, location: str) -> tuple[FileSystem, str]:
     """The file system and path through which Python workers reach a location."""
-    hadoop_system, path = _locate(spark, location)
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", hadoop_system.makeQualified(path).toUri().toASCIIString()))
+    return FileSystem.from_uri(_arrow_uri(spark, location))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -58,32 +61,50 @@ def read_loose_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
-    return scanned.unionByName(_files_spark_skips(spark, folder, suffix)).select(
+    # Spark's readers pass over empty files and names that start with "_" or ".", which are keys too.
+    listed = _name_table(spark, folder).where(F.col("file_name").endswith(suffix))
+    skipped = listed.join(scanned.select("file_name"), "file_name", "left_anti")
+    recovered = skipped.mapInArrow(partial(_read_files, _arrow_uri(spark, folder)), LOOSE_FILES)
+    return scanned.unionByName(recovered).select(
         F.regexp_replace("file_name", rf"{re.escape(suffix)}\z", "").alias("source_key"),
         "modified_at",
         F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
     )
 
 
-def _files_spark_skips(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """Spark's readers pass over empty files and names that start with ``_`` or ``.``, which are keys too."""
-    file_system, base = for_arrow(spark, folder)
-    skipped = [
-        (info.base_name, info.mtime, None)
-        for info in file_system.get_file_info(FileSelector(base))
-        if info.is_file and info.base_name.endswith(suffix) and (info.size == 0 or info.base_name[0] in "_.")
-    ]
+def _name_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``file_name`` in a folder, as a table in the shared folder."""
+    table = scratch_path(spark, "names")
+    make_folder(spark, table)
+    for names in _name_chunks(spark, folder):
+        spark.createDataFrame(pa.table({"file_name": names})).write.parquet(table, mode="append")
+    return spark.read.schema("file_name string").parquet(table)
+
+
+def _name_chunks(spark: SparkSession, folder: str) -> Iterator[list[str]]:
+    """The listing stays in the JVM, like that of any scan. Each chunk crosses to Python as one string."""
+    jvm, (file_system, path) = spark._jvm, _locate(spark, folder)
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    for start in range(0, len(paths), NAMES_AT_ONCE):
+        chunk = spark.sparkContext._gateway.new_array(jvm.Object, min(NAMES_AT_ONCE, len(paths) - start))
+        jvm.System.arraycopy(paths, start, chunk, 0, len(chunk))
+        locations = jvm.org.apache.commons.lang3.StringUtils.join(chunk, "\0").split("\0")
+        yield [location.rpartition("/")[2] for location in locations]
 
-    def read_file(name: str) -> bytes:
-        with file_system.open_input_stream(f"{base}/{name}") as stream:
-            return stream.read()
 
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents = pa.array(map(read_file, batch["file_name"].to_pylist()), pa.binary())
-            yield batch.drop_columns("content").append_column("content", contents)
+def _read_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        file_system, base = FileSystem.from_uri(folder_uri)
+        for info in file_system.get_file_info([f"{base}/{name}" for name in batch["file_name"].to_pylist()]):
+            if info.is_file:
+                with file_system.open_input_stream(info.path, compression=None) as stream:
+                    file = {"file_name": info.base_name, "modified_at": info.mtime, "content": stream.read()}
+                yield pa.RecordBatch.from_pylist([file])
 
-    return spark.createDataFrame(skipped, LOOSE_FILES).mapInArrow(read_batches, LOOSE_FILES)
+
+def _arrow_uri(spark: SparkSession, location: str) -> str:
+    file_system, path = _locate(spark, location)
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(path).toUri().toASCIIString())
 
 
 def _locate(spark: SparkSession, location: str):

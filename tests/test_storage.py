@@ -149,6 +149,19 @@ def test_json_lines_are_read_like_files(spark, tmp_path):
     assert [row.file_text for row in staged_json.corrupt_files(files).collect()] == lines[-1:]
 
 
+def test_loose_files_are_listed_in_chunks_and_read_once_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pageloom.sources.files.NAMES_AT_ONCE", 3)
+    assert read_html_files(spark, str(tmp_path)).collect() == []
+
+    bodies = {**{f"{start}{key}": key for key in AWKWARD_KEYS for start in ("", "_")}, "empty": "", "_two\nlines": "x"}
+    for key, html in bodies.items():
+        (tmp_path / f"{key}.html").write_text(html, encoding="utf-8")
+        os.utime(tmp_path / f"{key}.html", (0, at(5).timestamp()))
+    (tmp_path / "_folder.html").mkdir()
+    expected = [{"source_key": key, "html": html, "fetched_at": at(5)} for key, html in bodies.items()]
+    assert_same_rows(read_html_files(spark, str(tmp_path)).select("source_key", "html", "fetched_at"), expected)
+
+
 def test_loose_html_files_keep_every_byte(spark, tmp_path):
     bodies = {**{key: f"<p>{key}\r\n\U0001f642\n" for key in AWKWARD_KEYS}, "empty": ""}
     for key, html in bodies.items():
