@@ -242,3 +242,30 @@ def test_a_model_that_returns_starts_a_new_period(spark, folder):
     tables = folder(gateway_usage=[call(i, model_name=model) for i, model in enumerate("aaba")])
     history = governance.endpoint_model_history(spark, tables).select("model_name", "n_calls")
     assert tuples(history) == [("a", 1), ("a", 2), ("b", 1)]
+
+
+def test_ungoverned_calls_count_once_under_each_of_their_gaps(spark, folder):
+    def used(i, caller, endpoint, model):
+        tokens = {"input_tokens": 1000, "output_tokens": 500}
+        return {**call(i), "caller_id": caller, "endpoint": endpoint, "model_name": model, **tokens}
+
+    price = {"price_id": 1, "model_name": "small", "input_price": Decimal(1), "output_price": Decimal(4)}
+    tables = folder(
+        gateway_usage=[
+            used(1, 1, "main", "small"),
+            used(2, 1, "main", None),
+            used(3, None, "main", "small"),
+            used(3, None, "main", "small"),
+            used(4, 9, "retired", "small"),
+            used(5, 1, "retired", "large"),
+        ],
+        gateway_callers=[{"caller_id": 1}],
+        gateway_endpoints=[{"endpoint": "main"}],
+        model_prices=[{**price, "valid_from": at(0)}],
+    )
+    assert tuples(governance.ungoverned_usage(spark, tables).drop("last_seen_at")) == [
+        ("anonymous_caller", "main", 1, 1500, Decimal(3)),
+        ("unpriced_model", "retired", 1, 1500, Decimal(0)),
+        ("unregistered_caller", "retired", 1, 1500, Decimal(3)),
+        ("unregistered_endpoint", "retired", 2, 3000, Decimal(3)),
+    ]
