@@ -4,12 +4,14 @@ No sequence holds three *large* pieces, those above a third of the capacity, so
 problem, and pairing the largest with the largest that fits beside it solves it. The smaller pieces then go,
 largest first, into the tightest gap that holds them.
 
-Pieces are dealt at random into pools of a fixed size that are packed apart. Each pool has the length
-distribution of the whole corpus, so little is lost to the split.
+Pieces are sorted by length and dealt in turn into pools of a bounded size that are packed apart. Each pool thus
+has the length distribution of the whole corpus, so little is lost to the split, and the copies that a mix makes of
+a document go to different pools instead of side by side into one sequence.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -42,23 +44,25 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PI
     """Add ``sequence_id`` and the gapless ``offset`` in it to rows with ``doc_id, piece`` and ``length``.
 
     Every row is placed once, also repeated ones, and keeps its columns, but for those named like the added
-    ones. A null length counts as 0, and one above the capacity is an error. A hash of id and piece breaks ties,
-    so reruns agree however the input is split.
+    ones. A null length counts as 0, and one above the capacity is an error. Hashes break ties,
+    so reruns agree however the input is split. No rows fill no sequence.
     """
     numbered = materialize(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")))
     lengths = numbered.selectExpr(
         "xxhash64(row.doc_id, row.piece) AS lot", "bigint(coalesce(row.length, 0)) AS length", "serial", "1 AS one"
     )
-    ranked = with_running_total(lengths, ["lot", "length", "serial"], "one", "rank")
+    ranked = with_running_total(lengths, ["length", "lot", "serial"], "one", "rank")
+    n_pools = max(1, math.ceil(numbered.count() / pool_pieces))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by("rank")
+        pool = pool.sort_by("turn")
         sequences, offsets = place(pool["length"].to_pylist(), capacity)
         # A pool has no more sequences than pieces, so its ranks can number them.
         return pa.table({"serial": pool["serial"], "sequence_id": pool["rank"].take(sequences), "offset": offsets})
 
-    pools = ranked.selectExpr("serial", "length", "rank", f"rank DIV {pool_pieces} AS pool").groupBy("pool")
-    placed = numbered.join(pools.applyInArrow(pack_pool, "serial bigint, sequence_id bigint, offset bigint"), "serial")
+    dealt = ranked.selectExpr("serial", "length", "rank", f"rank % {n_pools} AS pool", "xxhash64(rank) AS turn")
+    places = dealt.groupBy("pool").applyInArrow(pack_pool, "serial bigint, sequence_id bigint, offset bigint")
+    placed = numbered.join(places, "serial")
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return placed.select(row.alias("row")).select("row.*")
 

@@ -71,5 +71,18 @@ def test_awkward_rows_in_many_pools_are_assembled_whole(spark, ids_of):
     assert tuples(packing.pack(pieces.repartition(7), 128, pool_pieces=100), *place) == tuples(placed, *place)
 
 
+@pytest.mark.parametrize(("pool_pieces", "most_repeats"), [(200, 0), (600, 5)])
+def test_the_copies_of_a_document_seldom_share_a_sequence(spark, pool_pieces, most_repeats):
+    thrice = spark.range(600).selectExpr("id DIV 3 AS doc_id", "0 AS piece", "50L AS length")
+    sequences = packing.pack(thrice, 100, pool_pieces).groupBy("sequence_id", "doc_id").count()
+    assert sequences.where("count > 1").count() <= most_repeats
+
+
+def test_every_pool_gets_its_share_of_each_length(spark):
+    pieces = spark.range(1200).selectExpr("id AS doc_id", "0 AS piece", "array(35, 40, 60, 65)[id % 4] AS length")
+    placed = packing.pack(pieces, 100, pool_pieces=40)
+    assert count_sequences(tuples(placed, "sequence_id", "offset", "length"), 100) == 600
+
+
 def test_no_documents_fill_no_sequence(spark):
     assert packing.pack(queries.checked_pieces(documents(spark, []))).isEmpty()
