@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageloom.llm import line_chunks, mixing, near_duplicates, packing, quality_rules, queries
-from pageloom.session import materialize
 from pageloom.sources.tables import spread
+from pageloom.sources.workspace import Workspace
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +50,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each writes Parquet to the shared folder for the next to read."""
+def run(spark: SparkSession, sf_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each writes the Parquet table ``corpus_<stage>`` for the next.
+
+    A table counts once it is complete, so a run on the same workspace resumes after the last finished stage.
+    Other documents therefore need another workspace. The default is a new one in the cluster's shared folder.
+    """
+    workspace = workspace or Workspace.fresh(spark)
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not workspace.has_table(table := f"corpus_{name}"):
+            workspace.overwrite_table(table, stage(spark, docs, sf_dir))
+        docs = workspace.table(table)
     return docs

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from pageloom.session import materialize
 from tests.llm.corpus import awkward_rows, documents, has_extras, in_order, tuples
@@ -49,3 +51,20 @@ def test_the_sample_becomes_full_sequences_without_junk(spark, data_dir):
     assert sum(length for *_, length in places) > 0.97 * 2048 * count_sequences(places, 2048)
     junk = {row["doc_id"] for row in table_rows(data_dir, "labels") if row["quality"] == 0}
     assert len(junk & {doc_id for (doc_id,) in tuples(packed, "doc_id")}) <= 0.05 * len(junk)
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, data_dir, sample, workspace, monkeypatch):
+    begun = []
+
+    def run_with(**conditions):
+        def stage(name):
+            return lambda spark, docs, data_dir: begun.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage(name)) for name in conditions])
+        return corpus_pipeline.run(spark, data_dir, workspace)
+
+    with pytest.raises(Exception, match="stopped"):
+        run_with(even="doc_id % 2 = 0", early="assert_true(doc_id < 10, 'stopped') IS NULL")
+    resumed = run_with(even="doc_id % 2 = 0", early="doc_id < 10")
+    assert begun == ["even", "early", "early"]
+    assert tuples(resumed, "doc_id") == in_order((doc_id,) for doc_id, *_ in sample if doc_id % 2 == 0 and doc_id < 10)
