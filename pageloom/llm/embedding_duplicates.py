@@ -5,30 +5,36 @@ Cauchy-Schwarz inequality, ``<x, y>`` is at most ``<x', y'> + e_x + e_y + e_x *
 reaches the threshold are computed again in double precision, so the result equals that of a full comparison.
 
 Equal vectors count as one weighted point. The work grows with the square of the points under one label, but it
-is cut into tiles of a fixed size, which report counts and spanning links and never their pairs.
+is cut into tiles of a fixed size. A point's codes travel to all its tiles, and its full vector only to those in
+which the bound leaves it a partner. Tiles report counts and spanning links, and never their pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.llm.batches import as_matrix
 from pageloom.llm.tiles import into_tiles, merge_roots
 from pageloom.operators.components import component_roots, with_component
+from pageloom.operators.joins import broadcast_if_small
 from pageloom.session import materialize, shuffle_partitions
 from pageloom.sources.scratch import Scratch
 
 _IS_COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
+# 128 bits by which a row finds its point again, without taking its vector along.
+_DIGEST = "struct(xxhash64(0, label, embedding) AS high, xxhash64(1, label, embedding) AS low)"
+_TILE = ("family", "low_block", "high_block")
 _LARGEST_CODE = 127
-# Far more than double precision loses in computing a bound.
-_ROUNDING = 1e-9
+# Far more than single precision loses in scaling a product and adding the errors.
+_ROUNDING = 1e-5
 _VALUES_AT_ONCE = 1 << 19
 
 
@@ -50,9 +56,20 @@ class Quantised:
         """For each left and right row, a number that their true cosine cannot exceed."""
         # BLAS has no integer products, but floats add integers exactly while they fit the mantissa.
         exact = np.float32 if self.codes.shape[1] * _LARGEST_CODE**2 <= 1 << 24 else np.float64
-        products = self.codes[left].astype(exact) @ self.codes[right].astype(exact).T
-        slack = np.outer(1 + self.errors[left], 1 + self.errors[right]) - (1 - _ROUNDING)
-        return products * np.outer(self.scales[left], self.scales[right]) + slack
+        scales, lengths = self.scales.astype(exact), (1 + self.errors).astype(exact)
+        bounds = self.codes[left].astype(exact) @ self.codes[right].astype(exact).T
+        bounds *= np.outer(scales[left], scales[right])
+        bounds += np.outer(lengths[left], lengths[right])
+        bounds -= 1 - _ROUNDING
+        return bounds
+
+    def screen(self, side: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Strip by strip of a tile: some left rows, the right rows, and which of their pairs may be linked."""
+        lefts, rights = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+        for left in _strips(lefts, len(rights)):
+            right = rights if side.any() else rights[left[0] :]
+            is_possible = self.cosine_bounds(left, right) >= threshold
+            yield left, right, is_possible if side.any() else np.triu(is_possible, 1)
 
 
 def embedding_duplicates(vectors: DataFrame, threshold: float = 0.93, block_size: int = 4096) -> DataFrame:
@@ -63,72 +80,103 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.93, block_size
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a null or
     non-finite number. Every row is a vector of its own, whether its id is null or repeated, and a null id leads
-    only a group without any other. Other columns are ignored.
+    only a group without any other. No rows make no groups. Other columns are ignored.
     """
     if not -1 <= threshold < 1:
         raise ValueError("The threshold must be a cosine below 1.")
-    rows = vectors.selectExpr("vec_id", "label", f"if({_IS_COMPARABLE}, embedding, NULL) AS embedding")
+    rows = vectors.select("vec_id", "label", "embedding")
     with Scratch(vectors.sparkSession) as scratch:
         points = scratch.table(
-            rows.where("embedding IS NOT NULL")
+            rows.where(_IS_COMPARABLE)
             .groupBy("label", "embedding")
             .agg(F.expr("min(vec_id) AS first_id"), F.expr("count(*) AS n_copies"))
-            .selectExpr("*", "array_size(embedding) AS width", "monotonically_increasing_id() AS point")
+            .selectExpr(
+                "*", f"{_DIGEST} AS digest", "array_size(embedding) AS width", "monotonically_increasing_id() AS point"
+            )
         )
-        found = scratch.table(_compare(points, threshold, block_size, scratch))
+        suspects = scratch.table(_suspects(points, threshold, block_size, scratch))
+        with_vectors = suspects.join(points.select("point", "n_copies", "width", "embedding"), "point")
+        columns = "point bigint, partner bigint, n_links bigint"
+        found = scratch.table(_per_tile(with_vectors, lambda tile: _confirm_tile(tile, threshold), columns))
         roots = component_roots(found.where("point != partner").selectExpr("point AS src", "partner AS dst"))
-        members = scratch.table(with_component(points.select("point", "first_id"), "point", roots))
+        members = scratch.table(with_component(points.drop("label", "width", "embedding"), "point", roots))
         leaders = scratch.table(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
         described = (
             members.join(leaders, "root")
             .join(found.groupBy("point").agg(F.sum("n_links").alias("n_links")), "point", "left")
-            .join(points, "point")
-            .selectExpr("label", "embedding", "component_id", "coalesce(n_links, 0) + n_copies - 1 AS n_links")
+            .selectExpr("digest", "component_id", "coalesce(n_links, 0) + n_copies - 1 AS n_links")
         )
-        judged = rows.join(described, ["label", "embedding"], "left").selectExpr(
+        digests = rows.selectExpr("vec_id", f"if({_IS_COMPARABLE}, {_DIGEST}, NULL) AS digest")
+        judged = digests.join(described, "digest", "left").selectExpr(
             "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
         )
         return materialize(judged.selectExpr("*", "vec_id <=> component_id AS kept"))
 
 
-def _compare(points: DataFrame, threshold: float, block_size: int, scratch: Scratch) -> DataFrame:
-    """Per tile and linked ``point``: its ``n_links`` there, and the ``partner`` that leads its group in the tile."""
-    blocks = scratch.table(points.groupBy("label", "width").agg(F.expr(f"ceil(count(*) / {block_size}) AS n_blocks")))
-    tiles = into_tiles(points.join(blocks, ["label", "width"]), "pmod(xxhash64(point), n_blocks)", "n_blocks")
-    tile = ("label", "width", "low_block", "high_block")
+def _suspects(points: DataFrame, threshold: float, block_size: int, scratch: Scratch) -> DataFrame:
+    """Per tile, each ``point`` that may have a link there, and its ``side``. A family is one label and width."""
+    sizes = F.expr("min(point) AS family"), F.expr(f"ceil(count(*) / {block_size}) AS n_blocks")
+    families = scratch.table(points.groupBy("label", "width").agg(*sizes))
+    full = points.select("point", "label", "width", "embedding")
+    coded = full.mapInArrow(_quantise, f"{full.schema[:-1].toDDL()}, codes binary, scale double, error double")
+    placed = coded.join(broadcast_if_small(families), ["label", "width"]).drop("label", "width")
+    tiles = into_tiles(placed, "pmod(xxhash64(point), n_blocks)", "n_blocks").drop("n_blocks")
+    columns = "family bigint, low_block bigint, high_block bigint, point bigint, side tinyint"
+    return _per_tile(tiles, lambda tile: _screen_tile(tile, threshold), columns)
+
+
+def _per_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
     # Tiles cost far more than their bytes suggest, so their partitions must not be coalesced.
-    spread = tiles.drop("first_id", "n_blocks").repartition(shuffle_partitions(points.sparkSession), *tile)
-    return spread.groupBy(*tile).applyInArrow(
-        lambda rows: _compare_tile(rows, threshold), "point bigint, partner bigint, n_links bigint"
-    )
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *_TILE).groupBy(*_TILE).applyInArrow(work, columns)
+
+
+def _quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for width in pc.unique(batch["width"]):
+            rows = batch.filter(pc.equal(batch["width"], width))
+            vectors, norms = _vectors_and_norms(rows)
+            quantised = Quantised.of(vectors / norms[:, None])
+            coded = {"codes": list(map(bytes, quantised.codes)), "scale": quantised.scales, "error": quantised.errors}
+            yield pa.record_batch({name: rows[name] for name in ("point", "label", "width")} | coded)
+
+
+def _screen_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    codes = np.frombuffer(b"".join(tile["codes"].to_pylist()), np.int8).reshape(len(tile), -1)
+    quantised = Quantised(codes, tile["scale"].to_numpy(), tile["error"].to_numpy())
+    is_suspect = np.zeros(len(tile), bool)
+    for left, right, is_possible in quantised.screen(tile["side"].to_numpy(), threshold):
+        is_suspect[left] |= is_possible.any(axis=1)
+        is_suspect[right] |= is_possible.any(axis=0)
+    return tile.select([*_TILE, "point", "side"]).filter(is_suspect)
 
 
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
+def _confirm_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """For each linked ``point``: its ``n_links`` in the tile, and the ``partner`` that leads its group there."""
     points, n_copies = tile["point"].to_numpy(), tile["n_copies"].to_numpy()
-    vectors = as_matrix(tile["embedding"], tile["width"][0].as_py())
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for ones, others in _linked_pairs(vectors, tile["side"].to_numpy(), threshold):
+    for ones, others in _linked_pairs(tile, threshold):
         np.add.at(n_links, ones, n_copies[others])
         np.add.at(n_links, others, n_copies[ones])
         roots = merge_roots(roots, ones, others)
     return pa.table({"point": points, "partner": points[roots], "n_links": n_links}).filter(n_links > 0)
 
 
-def _linked_pairs(vectors: np.ndarray, side: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    # Scaling by a power of two changes no cosine, and keeps squares within range.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
-    norms = np.linalg.norm(vectors, axis=1)
-    quantised = Quantised.of(vectors / norms[:, None])
-    lefts, rights = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    for left in _strips(lefts, len(rights)):
-        right = rights if side.any() else rights[left[0] :]
-        is_possible = quantised.cosine_bounds(left, right) >= threshold
-        for pairs in _strips(np.argwhere(is_possible if side.any() else np.triu(is_possible, 1)), vectors.shape[1]):
+def _linked_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    vectors, norms = _vectors_and_norms(tile)
+    for left, right, is_possible in Quantised.of(vectors / norms[:, None]).screen(tile["side"].to_numpy(), threshold):
+        for pairs in _strips(np.argwhere(is_possible), vectors.shape[1]):
             ones, others = left[pairs[:, 0]], right[pairs[:, 1]]
             cosines = np.einsum("ij,ij->i", vectors[ones], vectors[others]) / (norms[ones] * norms[others])
             yield ones[cosines >= threshold], others[cosines >= threshold]
 
 
+def _vectors_and_norms(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    vectors = as_matrix(rows["embedding"], rows["width"][0].as_py())
+    # Scaling by a power of two changes no cosine, and keeps squares within range.
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
+    return vectors, np.linalg.norm(vectors, axis=1)
+
+
 def _strips(rows: np.ndarray, values_per_row: int) -> Iterator[np.ndarray]:
     step = max(1, _VALUES_AT_ONCE // max(1, values_per_row))
     return (rows[start : start + step] for start in range(0, len(rows), step))

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pageloom.llm import embedding_duplicates as module
 from pageloom.llm import queries
 from pageloom.llm.embedding_duplicates import Quantised, embedding_duplicates
 from tests.llm.corpus import groups_of, in_order, smallest, tuples
-from tests.support import table_rows
+from tests.support import Tally, table_rows
 
 
 def brute_force(rows):
@@ -58,6 +59,26 @@ def test_crowds_near_the_threshold_and_awkward_rows(spark, block_size):
     assert tuples(embedding_duplicates(vectors(spark, rows), block_size=block_size)) == brute_force(rows)
 
 
+def test_full_vectors_travel_only_to_tiles_with_a_possible_partner(spark, tmp_path, monkeypatch):
+    tally, confirm = Tally(tmp_path), module._confirm_tile
+
+    def counted(tile, threshold):
+        tally.add(len(tile))
+        return confirm(tile, threshold)
+
+    monkeypatch.setattr(module, "_confirm_tile", counted)
+    apart = np.random.default_rng(1).normal(size=(200, 64))
+    rows = [(number, 1, vector.tolist()) for number, vector in enumerate([*apart, *(apart[:3] + 0.01)])]
+    assert tuples(embedding_duplicates(vectors(spark, rows), block_size=20)) == brute_force(rows)
+    assert sum(tally.entries()) == 6
+
+
+def test_copies_that_differ_in_the_sign_of_a_zero_find_their_point(spark):
+    rows = [(1, "a", [1.0, 0.0]), (2, "a", [1.0, -0.0]), (3, "b", [-0.0, 1.0]), (4, "b", [-0.0, 1.0])]
+    floats = spark.createDataFrame(rows, "vec_id bigint, label string, embedding array<float>")
+    assert tuples(embedding_duplicates(floats)) == brute_force(rows)
+
+
 @pytest.mark.parametrize("width", [2, 64, 1536])
 def test_the_bounds_are_safe_and_tight(width):
     units = np.random.default_rng(width).normal(size=(200, width))
