@@ -6,6 +6,8 @@ yields texts or token ids, the query returns their digests.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,11 @@ URL_RULES = (
 IS_HELD_OUT = "crc32(binary(string(doc_id))) % 3 <=> 1"
 
 
+def plain_sql(name: str) -> str:
+    """A DuckDB statement of the folder ``sql``, which states a result in the simplest way and ignores scale."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 

@@ -12,7 +12,7 @@ from pageloom.llm import embedding_duplicates as module
 from pageloom.llm import queries
 from pageloom.llm.embedding_duplicates import Quantised, embedding_duplicates
 from tests.llm.corpus import groups_of, in_order, smallest, tuples
-from tests.support import Tally, table_rows
+from tests.support import Tally, assert_same_rows, run_sql, table_rows
 
 
 def brute_force(rows):
@@ -38,9 +38,11 @@ def vectors(spark, rows):
     return frame.withColumns({name: F.lit(name) for name in ("point", "width", "n_links", "kept")})
 
 
-def test_the_sample_matches_brute_force(spark, data_dir):
+def test_the_sample_matches_brute_force_and_sql(spark, data_dir):
     rows = [(row["vec_id"], row["label"], row["embedding"]) for row in table_rows(data_dir, "embeddings")]
-    assert tuples(queries.embedding_groups(spark, data_dir)) == brute_force(rows)
+    result = queries.embedding_groups(spark, data_dir)
+    assert tuples(result) == brute_force(rows)
+    assert_same_rows(result, run_sql(queries.plain_sql("embedding_groups"), data_dir))
 
 
 @pytest.mark.parametrize("block_size", [40, 4096])

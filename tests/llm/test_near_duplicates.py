@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     smallest,
     tuples,
 )
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def brute_force(rows):
@@ -39,10 +39,11 @@ def found(result):
     return tuples(result, "doc_id", "n_shingles", "component_id")
 
 
-def test_the_sample_matches_brute_force(spark, data_dir, sample):
+def test_the_sample_matches_brute_force_and_sql(spark, data_dir, sample):
     result = queries.near_duplicate_groups(spark, data_dir)
     assert found(result) == brute_force(sample)
     assert result.where("kept != (doc_id = component_id)").isEmpty()
+    assert_same_rows(result, run_sql(queries.plain_sql("near_duplicate_groups"), data_dir))
 
 
 def test_the_threshold_chains_and_awkward_rows(spark):

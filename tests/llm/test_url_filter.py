@@ -1,7 +1,5 @@
 """Host and path rules against SQL, and the vocabulary against hand-written verdicts. All addresses are made up."""
 
-from importlib.resources import files
-
 from pyspark.sql import functions as F
 
 from pageloom.llm import queries
@@ -41,7 +39,7 @@ def pages(spark, urls):
 def test_the_rules_match_sql(spark, data_dir):
     judged = queries.url_verdicts(spark, data_dir)
     ruled = judged.selectExpr("page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict) AS verdict")
-    assert_same_rows(ruled, run_sql((files("pageloom.llm") / "sql" / "url_rules.sql").read_text(), data_dir))
+    assert_same_rows(ruled, run_sql(queries.plain_sql("url_rules"), data_dir))
 
 
 def test_rules_boundaries_weights_and_awkward_rows(spark):
