@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, remove repeats, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given. Null and repeated ids, null, empty and very long texts, repeated rows and
-empty tables are treated as the stage's operator describes, and other columns are passed on untouched.
+return the columns that they were given, and pass on untouched those they do not use, whatever their names and
+values. Every stage reads texts of any length whole, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -16,28 +16,45 @@ from pageloom.sources.workspace import Workspace
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rules reject, among them all without text. The folder's labels teach the trees."""
+    """Drop the documents that the rules reject. The folder's labels teach the trees.
+
+    Null and empty texts go, as they are too short. Each row is judged alone, so repeated rows stay or go together.
+    """
     labelled, labels = queries.read_documents(spark, sf_dir), queries.read_quality_labels(spark, sf_dir)
     return quality_rules.learn_rules(labelled, labels).keep(spread(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of equal chunks of lines. Documents with nothing else go, and ``n_chars`` is counted anew."""
+    """Keep the first of equal chunks of lines. Documents with nothing else go, and ``n_chars`` is counted anew.
+
+    The smallest id is first, and a null id last. Null and empty texts stay as they are. Repeated rows count as
+    one document, and all get its text.
+    """
     return line_chunks.drop_repeated_lines(spread(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, the one with the smallest id."""
+    """Keep one row of each group of near duplicates, the one with the smallest id.
+
+    A null id is last, and a hash of the text decides between equal ids. Null and empty texts are near nothing,
+    and stay. Of rows equal in id and text, one stays.
+    """
     return near_duplicates.drop_near_duplicates(spread(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it, from never to three times, under its own id."""
+    """Return each document as often as the mix takes it, from never to three times, under its own id.
+
+    Null is a source of its own. Null and empty texts are never taken, and each repeated row queues for itself.
+    """
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS)).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row, with its token ids and its place. ``packing.assemble`` joins them up."""
+    """One row per piece of each row, with its token ids and its place. ``packing.assemble`` joins them up.
+
+    A null or empty text is one piece that holds the end id. Each repeated row is packed, and hashes break ties.
+    """
     return packing.pack(queries.checked_pieces(spread(docs)))
 
 

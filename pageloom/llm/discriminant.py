@@ -62,7 +62,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shri
 
     The score is the probability of label 1 and depends on the whole text alone, whatever its length. A null
     text scores as an empty one. Rows with a null or repeated id are scored like all others. Labels other than
-    0 and 1 or without a document are ignored, and an id with both labels teaches both. Other columns are ignored.
+    0 and 1 or without a document are ignored, and an id with both labels teaches both. Equal texts score alike,
+    and without labels all score 0.5. No rows give no rows. Other columns are ignored.
     """
     described = materialize(docs.select("doc_id", features(F.col("text")).alias("features")))
     examples = described.join(labels.select("doc_id", "label").distinct(), "doc_id")

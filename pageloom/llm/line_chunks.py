@@ -68,7 +68,7 @@ def dedup_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
 
     A null text stays null and an empty one empty. Texts of any length are read whole. A null id sorts after
     all others, and a hash of the text decides between equal ids. Rows equal in id and text are one document
-    and get equal results. Other columns are ignored.
+    and get equal results. No rows give no rows. Other columns are ignored.
     """
     texts = keyed_texts(docs)
     return _cleaned(texts, texts, "text", chunking).selectExpr(

@@ -60,7 +60,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epo
     Null is a source of its own. A source without a positive weight gets nothing, and repeated weights add up.
     A null or wordless text has size 0 and is never taken. A text of any length is taken or left whole. Every
     row is a document, whether its id is null or repeated. Ties in time go to the smaller source. Other columns
-    are passed on by ``Mix.documents``, from any one of the rows that are equal in id, source and text.
+    are passed on by ``Mix.documents``, from any one of the rows that are equal in id, source and text. No rows
+    make an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
     serial = F.monotonically_increasing_id().alias("serial")

@@ -53,7 +53,8 @@ def near_duplicates(docs: DataFrame, trees: ChosenPaths = ChosenPaths()) -> Data
 
     A null or wordless text has no shingles and is a group of its own. Texts of any length are read whole.
     Rows with a null or repeated id are compared like all others. Null sorts after all ids, a hash of the
-    text decides between equal ids, and rows equal in id and text get equal results. Other columns are ignored.
+    text decides between equal ids, and rows equal in id and text get equal results. No rows make no groups.
+    Other columns are ignored.
     """
     groups = _groups(keyed_texts(docs), trees)
     return groups.selectExpr("key.doc_id", "n_shingles", "leader.doc_id AS component_id", "key = leader AS kept")

@@ -46,7 +46,8 @@ class QualityRules:
 
         ``n_repeat_words`` are the words within any three in a row that the text has twice or more. A null or
         empty text has no words and fails the base rules. Texts of any length are read whole. Each row is judged
-        alone, whether its id is null or repeated. Other columns are ignored.
+        alone, whether its id is null or repeated, and a score of exactly ``min_score`` keeps it. No rows give no
+        rows. Other columns are ignored.
         """
         return self._verdicts(docs, F.col("doc_id")).select("doc_id", "counts.*", "base_failed", "kept")
 

@@ -105,7 +105,7 @@ class SuffixIndex:
         A cut may fall inside a character.
 
         A null text is empty, and texts of any length are read whole. Every row is a document, whether its id
-        is null or repeated, so repeated rows remove each other. Other columns are ignored.
+        is null or repeated, so repeated rows remove each other. No rows give no rows. Other columns are ignored.
         """
         texts = keyed_texts(docs)
         marked = texts.join(by_document(self._repeated_spans(texts)), "key", "left")

@@ -67,7 +67,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: UrlVoca
     touches them, so ``sex`` is not found in ``essex``.
 
     Without ``://``, host and path are empty. A null address is empty, and allowed. Addresses of any length are
-    read whole. Each row is judged alone and keeps its columns, but for those named like the added ones.
+    read whole. Each row, repeated or not, is judged alone and keeps its columns, but for those named like the
+    added ones. No rows give no rows.
     """
     url = F.coalesce(F.make_valid_utf8("url"), F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
