@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--lines", action="store_true", help="the files hold one document per line instead")
 
     add_command("compact", _compact)
+    add_command("superseded", _superseded)
     return parser
 
 
@@ -121,6 +122,12 @@ def _compact(args: argparse.Namespace) -> None:
         print(f"compacted {folder}")
 
 
+def _superseded(args: argparse.Namespace) -> None:
+    """List the folders of a workspace that are no longer read and can be expired. Nothing is deleted."""
+    for folder in maintenance.superseded(_workspace(args)):
+        print(folder)
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value

@@ -6,19 +6,27 @@ from pageloom.sources.page_store import stored_pages
 from pageloom.sources.staging import staging_area
 from pageloom.sources.star_tables import MergedTables
 from pageloom.sources.workspace import Workspace
+from pageloom.streaming.audit import waiting_room
 from pageloom.streaming.pages import capture_table, health_table
 from pageloom.streaming.usage import alert_table, hourly_table
 
-_UPDATED_BY_KEY = (stored_pages, staging_area, MergedTables, capture_table, health_table, hourly_table, alert_table)
+_KEYED_FOLDERS = (stored_pages, staging_area, capture_table, health_table, hourly_table, alert_table)
 
 
 def compact(workspace: Workspace) -> list[str]:
     """Fold each dataset that has gathered several batches into one, and return their folders.
 
-    No file is deleted. The folded batches are no longer read, and can go once running queries are done.
+    No file is deleted. The folded batches are no longer read, and ``superseded`` lists them.
     """
-    datasets = (open_dataset(workspace) for open_dataset in _UPDATED_BY_KEY)
+    datasets = (open_dataset(workspace) for open_dataset in (*_KEYED_FOLDERS, MergedTables))
     grown = [dataset for dataset in datasets if len(dataset.batches.live()) > 1]
     for dataset in grown:
         dataset.compact()
     return [dataset.batches.path for dataset in grown]
+
+
+def superseded(workspace: Workspace) -> list[str]:
+    """The folders that no new query reads. Their owner can expire them once running queries are done."""
+    keyed = (open_dataset(workspace).batches for open_dataset in (*_KEYED_FOLDERS, waiting_room))
+    replaced = [folder for batches in keyed for folder in batches.superseded()]
+    return [*replaced, *MergedTables(workspace).superseded(), *workspace.superseded_versions()]

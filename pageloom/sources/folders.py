@@ -8,6 +8,7 @@ Each expects one writer at a time.
 from __future__ import annotations
 
 import operator
+import re
 import secrets
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -35,6 +36,7 @@ MAX_LIVE_BATCHES = 8
 WRITES_PER_COMPACTION = 256
 
 _MARKERS = "_committed"
+_BATCH_FOLDER = re.compile(rf"(?:{BATCH}=)?(\d{{10}}_\w+)")
 
 
 def same_key(key: Sequence[str], left: str, right: str) -> Column:
@@ -112,6 +114,16 @@ class Batches:
                 return [names[0], *names[last_fold:]]
         return []
 
+    def superseded(self, folder: str | None = None) -> list[str]:
+        """The batches in a folder, by default this one, that were replaced, folded, or stopped and then overtaken.
+
+        A write in progress has a higher number than all live batches, so it is never among them.
+        """
+        folder, live = folder or self.path, self.live()
+        found = filter(None, map(_BATCH_FOLDER.fullmatch, files.list_names(self.spark, folder) if live else []))
+        older = (match for match in found if _number(match[1]) <= _number(live[-1]))
+        return [f"{folder}/{match[0]}" for match in older if match[1] not in live]
+
     def tidy(self, fold: Callable[[], None], compact: Callable[[], None]) -> None:
         """Keep the live batches few: mostly by folding the small, recent ones, and now and then all of them."""
         if len(live := self.live()) > MAX_LIVE_BATCHES:

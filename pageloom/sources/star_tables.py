@@ -68,6 +68,12 @@ class MergedTables:
             for step in (self._add_partitions, self._define_view):
                 run_together(self.workspace.spark, *(partial(step, name, live) for name in star_schema.TABLES))
 
+    def superseded(self) -> list[str]:
+        """The folders that the views do not read. The views are published first, in case a stop left them behind."""
+        self.publish()
+        tables = (self.workspace.path(f"tables/{name}_batches") for name in star_schema.TABLES)
+        return [folder for table in tables for folder in self.batches.superseded(table)]
+
     def _fold(self) -> None:
         spark, recent = self.workspace.spark, self.batches.live()[1:]
         self._write({name: spark.sql(self._current_rows(name, recent)) for name in star_schema.TABLES}, FOLDED)

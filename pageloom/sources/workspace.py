@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from pageloom.functions.sql_text import literal
 from pageloom.session import shared_folder, unique_name
-from pageloom.sources.files import qualified
+from pageloom.sources.files import list_names, qualified
 from pageloom.sources.folders import FULL, AppendLog, Batches, KeyedFolder
 
 
@@ -64,6 +64,11 @@ class Workspace:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
         return self.overwrite_table(name, current.join(rows, key, "left_anti").unionByName(rows))
 
+    def superseded_versions(self) -> list[str]:
+        """The folders of all table versions that a later one has replaced."""
+        names = list_names(self.spark, self.path("tables"))
+        return [folder for name in names for folder in self._versions(name).superseded()]
+
     def keyed_folder(self, name: str, schema: StructType, *key: str) -> KeyedFolder:
         return KeyedFolder(self.spark, self.path(name), schema, key)
 

@@ -35,9 +35,13 @@ def audit_table(workspace: Workspace) -> AppendLog:
     return AppendLog(workspace.spark, workspace.path("payload_audit/matched"), AUDIT, _KEY, _DATE)
 
 
+def waiting_room(workspace: Workspace) -> KeyedFolder:
+    return KeyedFolder(workspace.spark, workspace.path("payload_audit/waiting"), StructType.fromDDL(WAITING), _KEY)
+
+
 def waiting_payloads(workspace: Workspace) -> DataFrame:
     """The payload records whose usage record has not arrived."""
-    return _waiting_room(workspace).read().where(_HAS_PAYLOAD)
+    return waiting_room(workspace).read().where(_HAS_PAYLOAD)
 
 
 def start_payload_audit(
@@ -50,7 +54,7 @@ def start_payload_audit(
     """
     used = usage.selectExpr("request_id", "logged_at AS used_at", *_CALL, CALL_DATE)
     sent = payloads.selectExpr("request_id", "logged_at AS sent_at", *_BODIES, CALL_DATE)
-    audit, waiting = audit_table(workspace), _waiting_room(workspace)
+    audit, waiting = audit_table(workspace), waiting_room(workspace)
     # Repeats do no harm here, so a batch that runs again simply appends again.
     seen_usage = AppendLog(workspace.spark, workspace.path("payload_audit/usage"), used.schema, _KEY, _DATE)
 
@@ -89,10 +93,6 @@ def start_payload_audit(
     return start(both.writeStream.foreachBatch(match), workspace, "payload_audit", every)
 
 
-def _waiting_room(workspace: Workspace) -> KeyedFolder:
-    return KeyedFolder(workspace.spark, workspace.path("payload_audit/waiting"), StructType.fromDDL(WAITING), _KEY)
-
-
 def _with_usage(payloads: DataFrame, usage: DataFrame) -> DataFrame:
     return payloads.join(usage.drop(_DATE).distinct(), _KEY, "left")
 

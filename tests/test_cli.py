@@ -28,6 +28,14 @@ def test_load_reports_each_table(spark, workspace, tmp_path, capsys):
     assert f"{workspace.namespace}.extracted_pages: 1 rows" in capsys.readouterr().out
 
 
+def test_superseded_lists_an_overwritten_version_and_deletes_nothing(spark, workspace, capsys):
+    for n_rows in (1, 2):
+        workspace.overwrite_table("numbers", spark.range(n_rows))
+    main(["superseded", "--workspace", workspace.root, "--namespace", workspace.namespace])
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert spark.read.parquet(folder).count() == 1
+
+
 def test_extract_needs_a_model(spark, workspace):
     with pytest.raises(SystemExit, match="spark.pageloom.model.url"):
         main(["extract", "--manifest", "unread", "--endpoint", "main", "--workspace", workspace.root])

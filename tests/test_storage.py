@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -65,6 +66,28 @@ def test_staging_replaces_by_key_and_survives_a_failed_write(spark, workspace):
     assert titles(area.read()) == {"a": "newest", "A": "kept", "b": "added"}
 
 
+def test_superseded_folders_can_go_without_changing_any_table(spark, workspace):
+    area, merged = staging_area(workspace), MergedTables(workspace)
+    assert maintenance.superseded(workspace) == []
+    for title in ("old", "new"):
+        docs = table(spark, "page_docs", [doc("a", title)])
+        area.replace(docs)
+        merged.rebuild(docs)
+        workspace.overwrite_table("copies", docs)
+        with pytest.raises(Exception, match="stopped"):
+            area.upsert(failing(docs, "authors"))
+    merged.merge(table(spark, "page_docs", [doc("b", "added")]))
+
+    # One staged batch, the first stopped write, six tables and one version. The second write might still be running.
+    expired = maintenance.superseded(workspace)
+    assert len(expired) == 9
+    for folder in expired:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert maintenance.superseded(workspace) == []
+    assert titles(area.read()) == titles(workspace.table("copies")) == {"a": "new"}
+    assert sorted(row.title for row in workspace.table(star_schema.PAGES).collect()) == ["added", "new"]
+
+
 def test_files_of_a_killed_append_do_not_surface_with_the_next_one(spark, tmp_path):
     log = AppendLog(spark, str(tmp_path / "log"), "id bigint", ["id"])
     spark.range(3).write.parquet(f"{log.path}/_temporary/0/task_000000000000_0000_m_000000")
