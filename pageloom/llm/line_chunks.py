@@ -7,6 +7,7 @@ digest, and only those whose digest repeats are read again and compared byte for
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,7 +30,8 @@ _BASE, _MODULUS = 0x9E3779B97F4A7C15, 1 << 64
 class Chunking:
     """Chunks have from ``min_lines`` to ``max_lines`` lines, and about ``mean_lines``. Blank lines do not count.
 
-    The hash rolls over ``window`` lines. The lines at the end of a text that fill no chunk are always kept.
+    The hash rolls over ``window`` lines. Where the end of a text fills no chunk, its last ``min_lines`` lines are
+    one, which overlaps the chunk before it.
     """
 
     min_lines: int = 2
@@ -46,10 +48,12 @@ class Chunking:
         cut_below = _MODULUS // (self.mean_lines - self.min_lines + 1)
         oldest_weight = pow(_BASE, self.window, _MODULUS)
         hashes, rolling = [0] * self.window, 0
+        starts = deque(maxlen=self.min_lines)
         start = end = position = n_lines = 0
         for line in text.split(b"\n"):
             if line.strip():
                 start, end, n_lines = start if n_lines else position, position + len(line), n_lines + 1
+                starts.append(position)
                 hashes.append(xxhash.xxh3_64_intdigest(line))
                 rolling = (rolling * _BASE + hashes[-1] - hashes.pop(0) * oldest_weight) % _MODULUS
                 if n_lines >= self.max_lines or (n_lines >= self.min_lines and rolling < cut_below):
@@ -58,24 +62,28 @@ class Chunking:
             position += len(line) + 1
         if n_lines >= self.min_lines:
             yield start, end
+        elif n_lines and len(starts) == self.min_lines:
+            yield starts[0], end
 
 
 def dedup_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, ``n_lines, n_removed_lines, n_removed_chunks``.
 
-    Lines end at ``\\n``. Of equal chunks, the first in the document with the smallest id stays, and all others
-    go, also within one document. Single lines are never removed on their own.
+    Lines end at ``\\n``. Of equal chunks, all but the first in the document with the smallest id go, also within
+    one document. A line that chunks share goes with any of them, and counts once. The first occurrence of a line
+    with a word always stays, and single lines are never removed on their own.
 
     A null text stays null and an empty one empty. Texts of any length are read whole. A null id sorts after
     all others, and a hash of the text decides between equal ids. Rows equal in id and text are one document
     and get equal results. No rows give no rows. Other columns are ignored.
     """
     texts = keyed_texts(docs)
-    return _cleaned(texts, texts, "text", chunking).selectExpr(
+    cleaned = _cleaned(texts, texts, "text", chunking)
+    return cleaned.withColumn("n_kept_lines", F.expr("regexp_count(string(kept), '\\n')")).selectExpr(
         "key.doc_id",
         "cleaned AS text",
         "bigint(coalesce(regexp_count(text, '\\n') + 1, 0)) AS n_lines",
-        "coalesce(n_removed_lines, 0) AS n_removed_lines",
+        "bigint(if(spans IS NULL, 0, regexp_count(text, '\\n') + 1 - n_kept_lines)) AS n_removed_lines",
         "bigint(coalesce(array_size(spans), 0)) AS n_removed_chunks",
     )
 
@@ -88,7 +96,7 @@ def drop_repeated_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> Dat
 
 
 def _cleaned(rows: DataFrame, texts: DataFrame, text: str, chunking: Chunking) -> DataFrame:
-    """Add to keyed rows the ``spans`` and ``n_removed_lines`` that their text loses, and the ``cleaned`` text."""
+    """Add to keyed rows the ``spans`` that their text loses, the lines then ``kept``, and the ``cleaned`` text."""
     marked = rows.join(_removals(texts, chunking), "key", "left")
     # With a line break added at the end, every chunk takes one along. Untouched texts stay in the JVM.
     ended = F.expr(f"if(spans IS NULL, NULL, concat({text}, '\\n'))")
@@ -97,7 +105,7 @@ def _cleaned(rows: DataFrame, texts: DataFrame, text: str, chunking: Chunking) -
 
 
 def _removals(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    columns = f"{KEY}, start bigint, end bigint, n_lines bigint, digest bigint"
+    columns = f"{KEY}, start bigint, end bigint, digest bigint"
     chunks = materialize(texts.mapInArrow(partial(_list_chunks, chunking), columns))
     repeated = materialize(chunks.groupBy("digest").count().where("count > 1"))
     suspects = with_content(chunks.join(repeated, "digest", "left_semi"), texts)
@@ -106,10 +114,7 @@ def _removals(texts: DataFrame, chunking: Chunking) -> DataFrame:
         F.expr("min(digest) AS digest"), F.expr("min(struct(key, start)) AS first")
     )
     later = suspects.join(firsts, ["digest", "content"]).where("struct(key, start) != first")
-    return later.groupBy("key").agg(
-        F.expr("sort_array(collect_list(struct(start, end + 1 AS end))) AS spans"),
-        F.expr("sum(n_lines) AS n_removed_lines"),
-    )
+    return later.groupBy("key").agg(F.expr("sort_array(collect_list(struct(start, end + 1 AS end))) AS spans"))
 
 
 def _digest(chunk: bytes) -> int:
@@ -119,10 +124,10 @@ def _digest(chunk: bytes) -> int:
 def _list_chunks(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[portion] for batch in batches for portion in portions(batch["text"])):
         found = [
-            (owner, start, end, text.count(b"\n", start, end) + 1, _digest(text[start:end]))
+            (owner, start, end, _digest(text[start:end]))
             for owner, text in enumerate(as_bytes(rows["text"]))
             for start, end in chunking.chunks(text)
         ]
         if found:
             owners, *columns = map(pa.array, zip(*found))
-            yield pa.record_batch([rows["key"].take(owners), *columns], ["key", "start", "end", "n_lines", "digest"])
+            yield pa.record_batch([rows["key"].take(owners), *columns], ["key", "start", "end", "digest"])

@@ -36,6 +36,15 @@ def test_a_block_is_cut_alike_wherever_it_stands():
         assert len(alone - chunks(f"{prose(n_lines, 12 * n_lines)}\n{FOOTER}")) <= 3
 
 
+def test_an_exact_copy_goes_entirely(spark):
+    originals = [(n_lines, prose(n_lines, 12 * n_lines)) for n_lines in range(2, 40)]
+    docs = documents(spark, [*originals, *((100 + n_lines, text) for n_lines, text in originals)])
+    untouched = [(n_lines, text, 0) for n_lines, text in originals]
+    emptied = [(100 + n_lines, "", n_lines) for n_lines, _ in originals]
+    assert tuples(line_chunks.dedup_lines(docs), "doc_id", "text", "n_removed_lines") == in_order(untouched + emptied)
+    assert tuples(line_chunks.drop_repeated_lines(docs), "doc_id", "text") == in_order(originals)
+
+
 def test_chunks_that_only_share_a_digest_stay(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_digest", lambda chunk: 7)
     rows = [(1, "a\nb"), (2, "a\nc"), (3, "a\nb"), (4, "a"), (5, "a"), (6, "a\n\n"), (7, "\na\nb\n"), (8, "a\nb\r")]
