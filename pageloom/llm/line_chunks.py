@@ -1,8 +1,8 @@
-"""Remove blocks of lines that the corpus repeats, by content-defined chunking.
+"""Remove blocks of lines that the corpus repeats, by overlapping chunks.
 
-A rolling hash over the hashes of the last few lines decides where a chunk ends. The same run of lines is
-therefore cut at the same places wherever it stands, apart from its first chunk or so. Chunks are counted by
-digest, and only those whose digest repeats are read again and compared byte for byte.
+A chunk starts at every line, so a repeated block is covered by repeated chunks from its first line to its last,
+whatever surrounds it. Chunks are counted by digest, and only those whose digest repeats are read again and
+compared byte for byte.
 """
 
 from __future__ import annotations
@@ -22,48 +22,29 @@ from pageloom.llm.spans import cut_out, with_content
 from pageloom.llm.texts import KEY, keyed_rows, keyed_texts
 from pageloom.session import materialize
 
-# The odd base and the modulus of the rolling polynomial hash.
-_BASE, _MODULUS = 0x9E3779B97F4A7C15, 1 << 64
-
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks have from ``min_lines`` to ``max_lines`` lines, and about ``mean_lines``. Blank lines do not count.
+    """Every run of ``min_lines`` lines is a chunk, so that is the length of the shortest block that goes.
 
-    The hash rolls over ``window`` lines. Where the end of a text fills no chunk, its last ``min_lines`` lines are
-    one, which overlaps the chunk before it.
+    Blank lines do not count, but those inside a chunk are part of its bytes. A text of fewer lines has no chunk.
     """
 
     min_lines: int = 2
-    mean_lines: int = 3
-    max_lines: int = 16
-    window: int = 2
 
     def __post_init__(self) -> None:
-        if not (2 <= self.min_lines < self.mean_lines <= self.max_lines and self.window > 0):
+        if self.min_lines < 2:
             raise ValueError(f"Impossible settings: {self}")
 
     def chunks(self, text: bytes) -> Iterator[tuple[int, int]]:
         """Where each chunk starts and ends, from its first line with a word to its last, without the line break."""
-        cut_below = _MODULUS // (self.mean_lines - self.min_lines + 1)
-        oldest_weight = pow(_BASE, self.window, _MODULUS)
-        hashes, rolling = [0] * self.window, 0
-        starts = deque(maxlen=self.min_lines)
-        start = end = position = n_lines = 0
+        starts, position = deque(maxlen=self.min_lines), 0
         for line in text.split(b"\n"):
             if line.strip():
-                start, end, n_lines = start if n_lines else position, position + len(line), n_lines + 1
                 starts.append(position)
-                hashes.append(xxhash.xxh3_64_intdigest(line))
-                rolling = (rolling * _BASE + hashes[-1] - hashes.pop(0) * oldest_weight) % _MODULUS
-                if n_lines >= self.max_lines or (n_lines >= self.min_lines and rolling < cut_below):
-                    yield start, end
-                    n_lines = 0
+                if len(starts) == self.min_lines:
+                    yield starts[0], position + len(line)
             position += len(line) + 1
-        if n_lines >= self.min_lines:
-            yield start, end
-        elif n_lines and len(starts) == self.min_lines:
-            yield starts[0], end
 
 
 def dedup_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

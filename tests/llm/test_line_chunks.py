@@ -1,5 +1,10 @@
 """Removing repeated chunks of lines, against a plain loop over the corpus."""
 
+import random
+from itertools import combinations, product
+
+import pytest
+
 from pageloom.llm import line_chunks, queries
 from pageloom.llm.line_chunks import Chunking
 from tests.llm.corpus import awkward_rows, documents, encoded, has_extras, in_order, prose, tuples
@@ -22,6 +27,21 @@ def brute_force(rows):
         yield doc_id, kept, len(lines), len(removed), n_chunks
 
 
+def without_repeated_blocks(rows, min_lines):
+    """Tries every block of every length, and knows nothing of chunks."""
+    seen = set()
+    for doc_id, text in sorted(rows):
+        lines, removed = text.split("\n"), set()
+        worded = [number for number, line in enumerate(lines) if line.strip()]
+        for first, last in combinations(range(len(worded)), 2):
+            numbers = range(worded[first], worded[last] + 1)
+            block = tuple(lines[number] for number in numbers)
+            if last - first + 1 >= min_lines and block in seen:
+                removed.update(numbers)
+            seen.add(block)
+        yield doc_id, "\n".join(line for number, line in enumerate(lines) if number not in removed), len(removed)
+
+
 def test_the_sample_matches_brute_force(spark, data_dir, sample):
     assert tuples(queries.deduplicated_lines(spark, data_dir)) == in_order(brute_force(sample))
 
@@ -45,6 +65,25 @@ def test_an_exact_copy_goes_entirely(spark):
     assert tuples(line_chunks.drop_repeated_lines(docs), "doc_id", "text") == in_order(originals)
 
 
+def test_a_short_block_goes_whatever_surrounds_it(spark):
+    blocks = {n_lines: prose(n_lines, 12 * n_lines) for n_lines in range(2, 6)}
+    rows, expected = list(blocks.items()), list(blocks.items())
+    for doc_id, (block, n_before) in enumerate(product(blocks.values(), range(1, 7)), 100):
+        before, after = prose(("before", doc_id), 12 * n_before), prose(("after", doc_id), 36)
+        rows.append((doc_id, f"{before}\n{block}\n{after}"))
+        expected.append((doc_id, f"{before}\n{after}"))
+    assert tuples(line_chunks.dedup_lines(documents(spark, rows)), "doc_id", "text") == in_order(expected)
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_all_repeated_blocks_go_and_nothing_else(spark, min_lines):
+    chance, lines = random.Random(0), ["", " ", *"abcdefghé"]
+    rows = [(doc_id, "\n".join(chance.choices(lines, k=chance.randint(0, 14)))) for doc_id in range(200)]
+    rows += [(200, "x\nx\nx\nx"), (201, "y\nz\ny\nz\ny")]
+    result = line_chunks.dedup_lines(documents(spark, rows), Chunking(min_lines))
+    assert tuples(result, "doc_id", "text", "n_removed_lines") == in_order(without_repeated_blocks(rows, min_lines))
+
+
 def test_chunks_that_only_share_a_digest_stay(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_digest", lambda chunk: 7)
     rows = [(1, "a\nb"), (2, "a\nc"), (3, "a\nb"), (4, "a"), (5, "a"), (6, "a\n\n"), (7, "\na\nb\n"), (8, "a\nb\r")]
