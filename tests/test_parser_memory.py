@@ -32,6 +32,7 @@ def long_pages(tmp_path_factory):
     ("job", "expected", "n_rows"),
     [
         ("html_to_documents", {"title": "Long", "n_authors": 1}, N_PAGES),
+        ("model_extract_documents", {"outcome": "staged", "title": "Long"}, N_PAGES),
     ],
 )
 def test_pages_are_parsed_in_small_portions(spark, long_pages, tmp_path, monkeypatch, job, expected, n_rows):
