@@ -34,6 +34,7 @@ def long_pages(tmp_path_factory):
         ("html_to_documents", {"title": "Long", "n_authors": 1}, N_PAGES),
         ("model_extract_documents", {"outcome": "staged", "title": "Long"}, N_PAGES),
         ("html_compliance", {"privacy_policy_url": "/privacy"}, N_PAGES),
+        ("html_authors", {"author_name": "Kim"}, N_PAGES),
     ],
 )
 def test_pages_are_parsed_in_small_portions(spark, long_pages, tmp_path, monkeypatch, job, expected, n_rows):
