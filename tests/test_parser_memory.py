@@ -36,6 +36,7 @@ def long_pages(tmp_path_factory):
         ("html_compliance", {"privacy_policy_url": "/privacy"}, N_PAGES),
         ("html_authors", {"author_name": "Kim"}, N_PAGES),
         ("verbatim_audit", {"n_headings_found": 1}, N_PAGES),
+        ("learned_content_type", {"predicted_type": "report"}, N_PAGES),
     ],
 )
 def test_pages_are_parsed_in_small_portions(spark, long_pages, tmp_path, monkeypatch, job, expected, n_rows):
