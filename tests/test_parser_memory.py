@@ -37,6 +37,7 @@ def long_pages(tmp_path_factory):
         ("html_authors", {"author_name": "Kim"}, N_PAGES),
         ("verbatim_audit", {"n_headings_found": 1}, N_PAGES),
         ("learned_content_type", {"predicted_type": "report"}, N_PAGES),
+        ("model_markup_agreement", {"field": "title", "n_both": N_PAGES}, 1),
     ],
 )
 def test_pages_are_parsed_in_small_portions(spark, long_pages, tmp_path, monkeypatch, job, expected, n_rows):
