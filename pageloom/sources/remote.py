@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from pageloom.session import scratch_path
 
 ROWS_PER_OUTPUT_BATCH = 512
+ROWS_PER_WAVE_FILE = 10_000
 
 
 @dataclass(frozen=True)
@@ -55,13 +56,18 @@ def call_per_row(
 
 
 def in_waves(pending: DataFrame, key: str, rows_per_wave: int) -> list[DataFrame]:
-    """Split pending calls into parts to be made and stored one by one, so that a stop loses one at most."""
+    """Split pending calls into parts to be made and stored one by one, so that a stop loses one at most.
+
+    A saved wave is so small on disk that a few tasks would get all its calls, so each is dealt out to all cores.
+    """
     n_waves = math.ceil(pending.count() / rows_per_wave)
     if n_waves <= 1:
         return [pending] * n_waves
     spark = pending.sparkSession
     folder = scratch_path(spark, "waves")
     numbered = pending.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(n_waves)))
-    numbered.hint("rebalance", "wave").write.parquet(folder, partitionBy="wave")
+    writer = numbered.hint("rebalance", "wave").write.option("maxRecordsPerFile", ROWS_PER_WAVE_FILE)
+    writer.parquet(folder, partitionBy="wave")
     saved = spark.read.schema(numbered.schema).parquet(folder)
-    return [saved.where(f"wave = {wave}").drop("wave") for wave in range(n_waves)]
+    cores = spark.sparkContext.defaultParallelism
+    return [saved.where(f"wave = {wave}").drop("wave").repartition(cores) for wave in range(n_waves)]

@@ -86,7 +86,8 @@ class WordListStandIn:
 
     def send(self, calls: DataFrame) -> DataFrame:
         asked = with_computed(calls, prompt=chat.prompt("request_body"))
-        matched = self.lists.with_matches(asked, text.words("prompt"), ["request_id"])
+        searched = f"if(task IN ({literals([tasks.SUMMARIZE, tasks.VALUE_PROPOSITION])}), NULL, prompt)"
+        matched = self.lists.with_matches(asked, text.words(searched), ["request_id"])
         competitors = matched_labels(of_list(COMPETITOR))
         named = text.joined(competitors, literal(", "))
         replies = {

@@ -4,6 +4,7 @@ import io
 import json
 import math
 import time
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -17,7 +18,7 @@ from pageloom.sources import models
 from pageloom.sources.call_logs import ModelClient, payload_log, usage_log
 from pageloom.sources.models import HttpTransport, LiveModel
 from pageloom.sources.page_store import PageStore, stored_pages
-from pageloom.sources.remote import Concurrency
+from pageloom.sources.remote import Concurrency, in_waves
 from pageloom.sources.web import HttpWeb
 from tests.support import Tally, add_rows, assert_same_rows, at, by_key, chat_response, rows_of, table, table_rows
 
@@ -190,6 +191,16 @@ def test_the_whole_flow_pays_only_for_what_changed(spark, workspace, tmp_path):
     assert asked.entries() == ["Changed", "First", "First", "Second", "busy", "prose"]
 
 
+def test_every_wave_is_shared_by_all_cores(spark):
+    cores, ids = spark.sparkContext.defaultParallelism, []
+    waves = in_waves(numbered_requests(spark, 3000), "request_id", 1000)
+    for wave in waves:
+        rows = wave.selectExpr("request_id", "spark_partition_id() AS task").collect()
+        assert max(Counter(row.task for row in rows).values()) < 1.2 * len(rows) / cores
+        ids += [row.request_id for row in rows]
+    assert (len(waves), sorted(ids)) == (3, list(range(3000)))
+
+
 def test_fetching_in_waves_asks_once_per_url(spark, workspace, tmp_path):
     fetched = Tally(tmp_path)
 
