@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.functions.sql_text import literals, struct
 from pageloom.operators.classifiers import PAGE_WORDS
-from pageloom.schemas import record
+from pageloom.operators.lda import Lda
 from pageloom.session import checkpoint, checkpoint_and_measure
 
 N_THEMES = 12
@@ -94,35 +92,23 @@ def _weighted_words(pages: DataFrame, n_known: int, one_language_weight: float)
 
 
 def _vectors(pages: DataFrame, vocabulary: DataFrame, n_features: int) -> DataFrame:
-    """The weighted word counts of each page that has words, as sparse ``features``."""
+    """The weighted word counts of each page that has words, as parallel arrays ``features`` and ``counts``."""
     uses = pages.selectExpr("source_key", "explode(words) AS word").join(vocabulary, "word")
     sums = uses.groupBy("source_key", "feature").agg(F.expr("sum(weight) AS weight"))
     cells = sums.groupBy("source_key").agg(F.expr("sort_array(collect_list(struct(feature, weight))) AS cells"))
-    # JSON is the one way to build a sparse vector without leaving the JVM.
-    sparse = struct(features=struct(type="0", size=str(n_features), indices="cells.feature", values="cells.weight"))
-    vector = F.from_json(F.expr(f"to_json({sparse})"), record(features=VectorUDT())).features
-    return cells.select("source_key", vector.alias("features"))
+    return cells.selectExpr("source_key", "cells.feature AS features", "cells.weight AS counts")
 
 
 def _fit(pages: DataFrame, vocabulary: DataFrame, n_themes: int, n_features: int) -> tuple[list[list[str]], DataFrame]:
     """Each theme's typical words, and the pages with their theme ``weights``."""
     counts = checkpoint(_vectors(pages, vocabulary, n_features))
-    # Every pass sees all pages and all but replaces the last estimate, which is batch variational Bayes.
-    model = LDA(
-        k=n_themes,
-        maxIter=PASSES,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        learningDecay=0.01,
-        docConcentration=[0.3],
-        topicConcentration=WORD_PRIOR,
-        optimizeDocConcentration=False,
-        seed=1,
-    ).fit(counts)
-    themes = [theme.termIndices for theme in sorted(model.describeTopics(WORDS_PER_THEME).collect())]
+    # Every pass redraws the whole corpus and all but replaces the last estimate.
+    lda = Lda(n_themes, n_features, PASSES, theme_prior=0.3, word_prior=WORD_PRIOR, decay=0.01, seed=1)
+    model = lda.fit(counts)
+    themes = np.argsort(-model, axis=0, kind="stable")[:WORDS_PER_THEME].T.tolist()
     is_typical = F.col("feature").isin([feature for theme in themes for feature in theme])
     typical = vocabulary.where(is_typical & (F.col("weight") > RARE_OR_FUNCTION_WEIGHT))
     names = dict(typical.groupBy("feature").agg(F.expr("max_by(word, struct(n_pages * weight, word))")).collect())
-    weights = model.transform(counts).select("source_key", vector_to_array("topicDistribution").alias("weights"))
+    weights = lda.score(counts, model)
     weighted = pages.join(weights, "source_key", "left").withColumn("weights", F.expr("coalesce(weights, array())"))
     return [[names[feature] for feature in theme if feature in names] for theme in themes], weighted
