@@ -49,6 +49,20 @@ def test_exact_lengths_periodic_texts_and_awkward_rows(spark):
     assert {(0, 402, 1, b"<>"), (7, 1001, 2, b"-"), (8, 400, 0, b"x" * 400), (9, 401, 1, b"")} <= set(result)
 
 
+def test_shared_passages_go_by_their_bytes_and_not_by_their_words(spark, tmp_path):
+    # The passages are made up: both have 60 words, but only the first reaches 400 bytes.
+    long, short = (" ".join(f"{stem}{number:02}" for number in range(60)) for stem in ("passage", "bit"))
+    texts = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", prose("clean", 300)]
+    documents(spark, enumerate(texts)).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(queries.repeated_passages(spark, str(tmp_path)), "doc_id", "n_bytes", "n_removed") == [
+        (0, 601, 599),
+        (1, 601, 599),
+        (2, 361, 0),
+        (3, 361, 0),
+        (4, len(encoded(texts[4])), 0),
+    ]
+
+
 def test_levels_merge_like_a_binary_counter_and_survive_reopening(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(suffix_index, "PIECES_PER_HEAD", 12)
     # With two letters, many suffixes share a head and their matches end in all possible ways.
