@@ -34,6 +34,7 @@ def found(result):
 def test_the_sample_matches_brute_force(spark, data_dir, sample):
     assert tuples(queries.repeated_passages(spark, data_dir)) == in_order(
         (doc_id, size, size - len(kept), n_spans, hashlib.sha256(kept).hexdigest())
+        + (n_spans == 0, kept.decode(errors="replace"))
         for doc_id, size, n_spans, kept in brute_force(sample)
     )
 
@@ -63,6 +64,25 @@ def test_shared_passages_go_by_their_bytes_and_not_by_their_words(spark, tmp_pat
     ]
 
 
+def test_the_report_shows_the_remaining_text_and_which_documents_are_intact(spark, tmp_path):
+    # The texts are made up. "é" and "è" share their first byte, so the cut after the passage splits them.
+    passage, clean = prose("shared", 100), prose("clean", 300)
+    texts = [f"<{passage}>", f"[{passage}]", passage, f"a{passage}é!", f"b{passage}è?", clean, "", None]
+    documents(spark, enumerate(texts)).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passages(spark, str(tmp_path))
+    assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "intact", "text"]
+    assert tuples(report, "doc_id", "intact", "text") == [
+        (0, False, "<>"),
+        (1, False, "[]"),
+        (2, False, ""),
+        (3, False, "a\ufffd!"),
+        (4, False, "b\ufffd?"),
+        (5, True, clean),
+        (6, True, ""),
+        (7, True, ""),
+    ]
+
+
 def test_levels_merge_like_a_binary_counter_and_survive_reopening(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(suffix_index, "PIECES_PER_HEAD", 12)
     # With two letters, many suffixes share a head and their matches end in all possible ways.
